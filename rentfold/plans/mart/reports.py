@@ -7,11 +7,10 @@ from rentfold.functions.measures import row_rate, weighted_rate
 from rentfold.operators.frames import aggregate, computed_once, sums
 from rentfold.operators.ordered import with_dense_rank
 from rentfold.period import DEFAULT_PERIOD, Period
-from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS
+from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS, TOTAL
 from rentfold.sources.tables import read_table
 
 DASHBOARD_VIEW = "portfolio_dashboard"
-TOTAL = "decimal(28,2)"
 
 # Averages that agree to this many decimals share a rank, so that floating-point noise cannot break a tie.
 RANK_DECIMALS = 9

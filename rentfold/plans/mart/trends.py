@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions.measures import RATES, ratio, row_rate, weighted_rates
 from rentfold.operators.frames import aggregate, subtotals, sums
-from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS
+from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS, TOTAL
 from rentfold.sources.tables import read_table
 
 
@@ -41,7 +41,7 @@ def roll_up(facts: DataFrame, properties: DataFrame) -> DataFrame:
         quarters.join(properties, "property_id"),
         {"city": "city", "quarter": "quarter_start"},
         "count(distinct property_id) as property_count",
-        *sums(amounts),
+        *(f"cast(sum({amount}) as {TOTAL}) as {amount}" for amount in amounts),
         *weighted_rates(),
     )
 
