@@ -15,5 +15,5 @@ def merged_sketch(sketch: str) -> str:
 
 
 def distinct_estimate(sketch: str) -> str:
-    """A sketch's estimate. Merging it with itself drops its insertion history, so row order cannot affect the result."""
+    """A sketch's estimate. Merging it with itself drops its insertion history, so row order has no effect."""
     return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"

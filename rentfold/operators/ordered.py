@@ -27,22 +27,24 @@ def with_dense_rank(rows: DataFrame, score: str, band: str, name: str) -> DataFr
     return lookup(rows, ranks, [score])
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: str, value: str, cuts: Sequence[int] = ()) -> DataFrame:
-    """Add as `previous` the non-null `value` of the key's row with the next lower integer `order`.
+def with_blocks(values: DataFrame, order: str) -> DataFrame:
+    """Add a `block` number that never falls as `order` rises. A block is a range partition, so it fits one task."""
+    return materialize(values.repartitionByRange(order).selectExpr("*", "spark_partition_id() as block"))
 
-    `cuts` divide the range of `order` into blocks. A hot key is sorted block by block, and only the last value of
-    each block is handed on to the next.
+
+def with_previous(rows: DataFrame, initial: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add as `previous` the non-null `value` of the key's row with the next lower `order`, or else its `initial` one.
+
+    `rows` have a `block` as from `with_blocks`. A hot key is sorted block by block, and only the last value of each
+    block is handed on to the next.
     """
     by_key = ", ".join(keys)
-    if not cuts:
-        return rows.selectExpr("*", f"lag({value}) over (partition by {by_key} order by {order}) as previous")
-    block = f"size(filter(array({', '.join(map(str, cuts))}), cut -> cut <= {order}))"
-    blocked = rows.selectExpr("*", f"{block} as block")
-    handed_on = aggregate(blocked, [*keys, "block"], f"max_by({value}, {order}) as last_value").selectExpr(
-        *keys, "block", f"lag(last_value) over (partition by {by_key} order by block) as before_block"
+    block_ends = aggregate(rows, [*keys, "block"], f"max_by({value}, {order}) as {value}")
+    handed_on = block_ends.union(initial.selectExpr(*keys, "-1 as block", value)).selectExpr(
+        *keys, "block", f"lag({value}) over (partition by {by_key} order by block) as before_block"
     )
     in_block = f"lag({value}) over (partition by {by_key}, block order by {order})"
-    return blocked.join(handed_on, [*keys, "block"]).selectExpr(
+    return rows.join(handed_on, [*keys, "block"]).selectExpr(
         *rows.columns, f"coalesce({in_block}, before_block) as previous"
     )
 

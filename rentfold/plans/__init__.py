@@ -1,6 +1,7 @@
 """The batch jobs and queries.
 
-A function with the signature `(spark, data_dir)` runs one of them on the input tables of a data folder. The functions
+A function with the signature `(spark, data_dir)` runs one of them on the input tables of a data folder. Where it
+matters, it also takes the reporting `period`, and an `out_dir` to write to in place of a new folder. The functions
 beside it do the work, and take DataFrames and an output layout, so that they can be used on any other input.
 The `sql` folder next to a module states its results once more in DuckDB's SQL, for the tests to compare with.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.operators.frames import aggregate
 from rentfold.operators.intervals import with_overlap_counts, with_overlap_groups
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.curated.snapshot import at_month_ends
 from rentfold.plans.portfolio import Extracts
 from rentfold.sources.extracts import LEASES
@@ -45,6 +46,6 @@ def lease_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_lease_conflicts(Extracts.from_tables(spark, data_dir))
 
 
-def month_end_lease_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_lease_conflicts(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Flag units with several leases in force at a month end, whose rent would otherwise count twice."""
-    return find_month_end_conflicts(Extracts.from_tables(spark, data_dir))
+    return find_month_end_conflicts(Extracts.from_tables(spark, data_dir, period))

@@ -6,6 +6,7 @@ from rentfold.functions.measures import month_of, weighted_rate
 from rentfold.operators.frames import aggregate
 from rentfold.operators.joins import lookup
 from rentfold.operators.ordered import exact_medians
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.curated.snapshot import at_month_ends
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
 from rentfold.runtime import materialize
@@ -45,11 +46,11 @@ def find_energy_outliers(portfolio: Portfolio, factor: float = OUTLIER_FACTOR) -
     return compared.where(f"intensity > {factor} * median").selectExpr(*readings.columns, "median as median_intensity")
 
 
-def vacant_unit_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacant_unit_energy(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Split energy use among occupied, vacant and inactive units, to find waste in empty space."""
-    return split_energy_by_unit_state(accepted_portfolio(spark, data_dir))
+    return split_energy_by_unit_state(accepted_portfolio(spark, data_dir, period))
 
 
-def energy_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_outliers(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Find units that use far more energy per square metre than their building does in the same month."""
-    return find_energy_outliers(accepted_portfolio(spark, data_dir))
+    return find_energy_outliers(accepted_portfolio(spark, data_dir, period))

@@ -6,6 +6,7 @@ from rentfold.functions.measures import ratio
 from rentfold.operators.frames import aggregate
 from rentfold.operators.intervals import gaps
 from rentfold.operators.joins import on_month_spine
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
 from rentfold.sources.extracts import LEASES
 
@@ -96,25 +97,26 @@ def schedule_expiries(portfolio: Portfolio) -> DataFrame:
     )
     # Years have four digits, so the labels sort by time, with 'open' last.
     in_order = "partition by property_id order by expiry_quarter rows between unbounded preceding and"
-    so_far, overall = (f"sum(monthly_rent_usd) over ({in_order} {end})" for end in ("current row", "unbounded following"))
+    so_far = f"sum(monthly_rent_usd) over ({in_order} current row)"
+    overall = f"sum(monthly_rent_usd) over ({in_order} unbounded following)"
     return quarters.selectExpr("*", f"{ratio(so_far, overall)} as cumulative_rent_share")
 
 
-def prorated_occupancy_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+def prorated_occupancy_rent(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Set day-weighted occupancy and prorated rent beside month-end rent."""
-    return prorate_occupancy(accepted_portfolio(spark, data_dir))
+    return prorate_occupancy(accepted_portfolio(spark, data_dir, period))
 
 
-def rent_roll_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_roll_bridge(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Explain each month's change in rent by leases started and ended, with move-ins, move-outs and relets."""
-    return bridge_rent_roll(accepted_portfolio(spark, data_dir))
+    return bridge_rent_roll(accepted_portfolio(spark, data_dir, period))
 
 
-def vacancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacancy_spells(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """List the stretches in which active units stood empty, with the leases before and after."""
-    return find_vacancy_spells(accepted_portfolio(spark, data_dir))
+    return find_vacancy_spells(accepted_portfolio(spark, data_dir, period))
 
 
-def lease_expiry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def lease_expiry_schedule(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Show how much rent and area comes up for renewal in each coming quarter."""
-    return schedule_expiries(accepted_portfolio(spark, data_dir))
+    return schedule_expiries(accepted_portfolio(spark, data_dir, period))

@@ -7,6 +7,7 @@ from rentfold.functions.sketches import distinct_estimate, distinct_sketch, merg
 from rentfold.functions.text import trimmed
 from rentfold.operators.frames import aggregate, subtotals
 from rentfold.operators.joins import lookup, on_month_spine
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
 from rentfold.sources.extracts import LEASES, WORK_ORDERS
 from rentfold.sources.tables import read_table
@@ -70,7 +71,10 @@ def find_call_backs(portfolio: Portfolio, within_days: int = 7) -> DataFrame:
     orders = portfolio.own_rows(WORK_ORDERS)
     events = orders.selectExpr("unit_id", "stack(2, opened_date, null, closed_date, work_order_id) as (day, closed_id)")
     days = aggregate(
-        events.where("day is not null"), ["unit_id", "day"], "count(closed_id) as closures", "max(closed_id) as closed_id"
+        events.where("day is not null"),
+        ["unit_id", "day"],
+        "count(closed_id) as closures",
+        "max(closed_id) as closed_id",
     )
     before = f"(partition by unit_id order by day range between {within_days} preceding and 1 preceding)"
     recent = days.selectExpr(
@@ -80,7 +84,8 @@ def find_call_backs(portfolio: Portfolio, within_days: int = 7) -> DataFrame:
         f"last(closed_id, true) over {before} as previous_work_order_id",
         f"datediff(day, max(if(closures > 0, day, null)) over {before}) as days_since_closure",
     ).where("recent_closures > 0")
-    return portfolio.at_units(lookup(orders, recent, ["unit_id", "opened_date"])).select("work_order_id", *recent.columns)
+    call_backs = lookup(orders, recent, ["unit_id", "opened_date"])
+    return portfolio.at_units(call_backs).select("work_order_id", *recent.columns)
 
 
 def attribute_costs_to_leases(portfolio: Portfolio) -> DataFrame:
@@ -184,9 +189,9 @@ def sla_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_levels_by_priority(accepted_portfolio(spark, data_dir))
 
 
-def work_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_backlog(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Reconstruct the backlog of unfinished work orders and its age at every month end."""
-    return reconstruct_backlog(accepted_portfolio(spark, data_dir))
+    return reconstruct_backlog(accepted_portfolio(spark, data_dir, period))
 
 
 def repeat_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +199,9 @@ def repeat_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_call_backs(accepted_portfolio(spark, data_dir))
 
 
-def lease_maintenance_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def lease_maintenance_cost(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Attribute repair cost to the lease in force, and compare it with the rent that lease earned."""
-    return attribute_costs_to_leases(accepted_portfolio(spark, data_dir))
+    return attribute_costs_to_leases(accepted_portfolio(spark, data_dir, period))
 
 
 def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,9 @@ def judge_arrivals(events: DataFrame, addressable: DataFrame) -> DataFrame:
     A message without records keeps one row with a null `record_index`. The window spans the records of one message,
     which came out of a single input row.
     """
-    records = unpack_messages(distinct_messages(events)).selectExpr("*", "coalesce(version_id, '') as requested_version")
-    found = lookup(records, addressable, ["bucket_name", "object_key", "requested_version"], "left")
+    records = unpack_messages(distinct_messages(events))
+    requests = records.selectExpr("*", "coalesce(version_id, '') as requested_version")
+    found = lookup(requests, addressable, ["bucket_name", "object_key", "requested_version"], "left")
     first_failure = f"min(if({IS_FAILURE}, record_index, null)) over (partition by message_id)"
     return found.selectExpr("*", f"{_OUTCOME} as outcome").selectExpr(
         "*", f"coalesce(record_index <= {first_failure}, true) as reached"

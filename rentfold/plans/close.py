@@ -18,12 +18,12 @@ from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.curated.kpis import curate_staging
 from rentfold.plans.ingest.manifest import ingest_csv_folder, ingest_raw_tables
 from rentfold.plans.mart.exports import export_reports
-from rentfold.plans.mart.load import load_mart_twice
+from rentfold.plans.mart.load import load_mart
 from rentfold.plans.mart.model import Mart
 from rentfold.plans.mart.reconcile import verify_mart
 from rentfold.plans.mart.reports import period_dashboard
 from rentfold.plans.quality.run import Ingestion, run_quality
-from rentfold.runtime import new_run_folder, new_run_id
+from rentfold.runtime import new_run_id
 from rentfold.sources.files import require_apart
 from rentfold.sources.layout import Layout
 from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS
@@ -66,7 +66,7 @@ class MonthlyClose:
 
     def loading(self) -> None:
         """Load and verify the mart, then export its reports."""
-        mart = load_mart_twice(self.spark, self.layout, self.period)
+        mart = load_mart(self.spark, self.layout, self.period, repeat=True)
         verdict = verify_mart(self.spark, self.layout, self.period)
         if not verdict.acceptable:
             raise DataCheckError(f"The mart disagrees with the curated table: {verdict}; see {self.layout.findings}.")
@@ -88,9 +88,11 @@ class MonthlyClose:
             raise failure from error
 
 
-def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_close(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Run the whole close on a copy of the stored mart, and return the period's dashboard."""
-    layout = Layout(new_run_folder(spark, "close"))
+    layout = Layout.for_job(spark, "close", out_dir)
     Mart.copy_of(spark, data_dir, layout)
-    MonthlyClose(spark, data_dir, layout, ingest=ingest_raw_tables).run()
-    return period_dashboard(Mart(spark, layout.mart).table(FACTS))
+    MonthlyClose(spark, data_dir, layout, period, ingest=ingest_raw_tables).run()
+    return period_dashboard(Mart(spark, layout.mart).table(FACTS), period)

@@ -7,7 +7,6 @@ from rentfold.operators.frames import aggregate, schema_of, sums, union_all
 from rentfold.period import Period
 from rentfold.plans.curated.kpis import KPI_TYPES
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
-from rentfold.runtime import new_run_folder
 from rentfold.sources.datasets import write_months
 from rentfold.sources.layout import Layout
 
@@ -53,8 +52,10 @@ def read_occupancy_history(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.schema(schema).parquet(layout.occupancy_history).selectExpr(*_COLUMNS)
 
 
-def occupancy_backfill(spark: SparkSession, data_dir: str, history: Period = DEFAULT_HISTORY) -> DataFrame:
+def occupancy_backfill(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_HISTORY, out_dir: str | None = None
+) -> DataFrame:
     """Backfill month-end occupancy and rent from the lease records."""
-    layout = Layout(new_run_folder(spark, "backfill"))
-    backfill_occupancy(accepted_portfolio(spark, data_dir), layout, history)
+    layout = Layout.for_job(spark, "backfill", out_dir)
+    backfill_occupancy(accepted_portfolio(spark, data_dir), layout, period)
     return read_occupancy_history(spark, layout)

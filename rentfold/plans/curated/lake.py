@@ -1,5 +1,7 @@
 """The curated table in the data lake: publishing it, querying it by name, and checking its folders."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.errors import DataCheckError, SettingsError
@@ -7,13 +9,15 @@ from rentfold.functions.text import literal
 from rentfold.operators.frames import aggregate, schema_of, sums, union_all
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.arrivals.outcomes import latest_objects
-from rentfold.plans.curated.kpis import KPI_TYPES, curate_raw_tables, read_curated
+from rentfold.plans.curated.kpis import KPI_TYPES, curate, read_curated
 from rentfold.plans.mart.reports import energy_by_month
+from rentfold.plans.portfolio import accepted_portfolio
 from rentfold.sources.datasets import distinct_months, write_months
 from rentfold.sources.files import join_path, qualified, require_apart
 from rentfold.sources.layout import Layout
 from rentfold.sources.tables import read_table
 
+LAKE_TABLE = "property_month_kpis"
 LAKE_PREFIX = "curated/property_month_kpis/"
 
 # Lake crawlers take every file for data, so no success markers or local checksum files are written.
@@ -38,7 +42,7 @@ def _register(spark: SparkSession, table: str, location: str) -> list[str]:
     return sorted(row.partition.removeprefix("month=") for row in spark.sql(f"show partitions {table}").collect())
 
 
-def publish_to_lake(spark: SparkSession, layout: Layout, lake_dir: str, table: str) -> None:
+def publish_to_lake(spark: SparkSession, layout: Layout, lake_dir: str, table: str = LAKE_TABLE) -> None:
     """Replace the lake's copy of the curated table, register it as `table`, and confirm that every month shows."""
     location = qualified(spark, join_path(lake_dir, LAKE_PREFIX))
     require_apart(spark, layout.curated, [location])
@@ -79,19 +83,27 @@ def inventory_partitions(objects: DataFrame, period: Period = DEFAULT_PERIOD) ->
     )
 
 
-def lake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_publish(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Publish the curated table to the lake, and read property counts and energy per month through the catalog."""
-    layout = curate_raw_tables(spark, data_dir)
-    table = f"property_month_kpis_{layout.root[-12:]}"
-    publish_to_lake(spark, layout, layout.path("lake"), table)
+    layout = Layout.for_job(spark, "lake", out_dir)
+    curate(accepted_portfolio(spark, data_dir, period), layout)
+    # The catalog is shared, so each lake folder gets a table name of its own.
+    table = f"{LAKE_TABLE}_{hashlib.sha256(layout.lake.encode()).hexdigest()[:12]}"
+    publish_to_lake(spark, layout, layout.lake, table)
     return energy_by_month(spark.table(table))
 
 
-def top_occupancy_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_occupancy_months(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Find the five property-months with the highest occupancy in the curated month folders."""
-    return highest_occupancy(read_curated(spark, curate_raw_tables(spark, data_dir)))
+    layout = Layout.for_job(spark, "curated", out_dir)
+    curate(accepted_portfolio(spark, data_dir, period), layout)
+    return highest_occupancy(read_curated(spark, layout))
 
 
-def lake_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_partition_inventory(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Flag months that are missing from the lake, and files that lost their month folder."""
-    return inventory_partitions(read_table(spark, data_dir, "stored_objects"))
+    return inventory_partitions(read_table(spark, data_dir, "stored_objects"), period)

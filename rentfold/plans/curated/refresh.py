@@ -8,15 +8,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentfold.errors import SettingsError
 from rentfold.functions.text import cleaned
 from rentfold.operators.frames import union_all
 from rentfold.operators.joins import lookup
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.curated.kpis import checked_kpis
 from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.replay import with_delivered_rows
-from rentfold.runtime import materialize, new_run_folder, side_by_side
+from rentfold.runtime import materialize, side_by_side
 from rentfold.sources.extracts import PROPERTIES, SOURCES, UNIT_CHILDREN, UNITS
+from rentfold.sources.layout import Layout
 from rentfold.sources.store import TableStore
 from rentfold.sources.tables import read_table
 
@@ -66,8 +69,11 @@ def narrowed_to(extracts: Extracts, property_ids: DataFrame) -> Extracts:
 
 def refresh_kpis(extracts: Extracts, files: DataFrame, store: TableStore) -> None:
     """Take in the complete deliveries among `files` that are not applied yet. The first run builds the table."""
+    months = extracts.period.months
     if KPIS not in store:
-        store.commit(store.replace_months(KPIS, checked_kpis(extracts.accepted), extracts.period.months))
+        store.commit(store.replace_months(KPIS, checked_kpis(extracts.accepted), months), months=months)
+    if store.notes["months"] != months:
+        raise SettingsError(f"{store.root} holds the months {store.notes['months']}; use a new folder for {months}.")
     if APPLIED_DELIVERIES in store:
         files = lookup(files, store.read(APPLIED_DELIVERIES), ["delivery_id"], "left_anti")
         extracts = with_delivered_rows(extracts, store.read(DELIVERED_ROWS))
@@ -81,14 +87,16 @@ def refresh_kpis(extracts: Extracts, files: DataFrame, store: TableStore) -> Non
     # An affected property that is no longer accepted has no recomputed rows, and so drops out.
     untouched = store.read(KPIS).join(affected.selectExpr("id as property_id"), "property_id", "left_anti")
     store.commit(
-        store.replace_months(KPIS, untouched.unionByName(recomputed), extracts.period.months),
+        store.replace_months(KPIS, untouched.unionByName(recomputed), months),
         store.append(DELIVERED_ROWS, new_rows),
         store.append(APPLIED_DELIVERIES, new_rows.select("delivery_id").distinct()),
     )
 
 
-def kpi_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_incremental_refresh(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Build the curated table, bring it up to date with the deliveries, and return all of it."""
-    store = TableStore(spark, new_run_folder(spark, "refresh"))
-    refresh_kpis(Extracts.from_tables(spark, data_dir), read_table(spark, data_dir, "extract_files"), store)
+    store = TableStore(spark, Layout.for_job(spark, "refresh", out_dir).refreshed)
+    refresh_kpis(Extracts.from_tables(spark, data_dir, period), read_table(spark, data_dir, "extract_files"), store)
     return store.read(KPIS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.operators.frames import aggregate
 from rentfold.operators.joins import every_month
-from rentfold.period import Period
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
 from rentfold.sources.extracts import LEASES
 
@@ -42,6 +42,6 @@ def snapshot_units(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def unit_month_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_month_snapshot(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Give every active unit its lease, occupancy and rent at each month end."""
-    return snapshot_units(accepted_portfolio(spark, data_dir))
+    return snapshot_units(accepted_portfolio(spark, data_dir, period))

@@ -5,7 +5,8 @@ WITH occupancy AS (
     GROUP BY ALL
 ), orders AS (
     SELECT property_id, month, count(*) FILTER (resolved) AS done, count(*) FILTER (compliant) AS in_time,
-           count(*) FILTER (resolved AND response_hours IS NULL) AS unanswered, count(*) FILTER (NOT resolved) AS waiting
+           count(*) FILTER (resolved AND response_hours IS NULL) AS unanswered,
+           count(*) FILTER (NOT resolved) AS waiting
     FROM accepted_work_orders
     GROUP BY ALL
 ), energy AS (

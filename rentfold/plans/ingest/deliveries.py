@@ -103,6 +103,26 @@ def complete_delivery_rows(files: DataFrame) -> DataFrame:
     return text_rows(lookup(passed, complete, ["delivery_id"]), "delivery_id")
 
 
+def find_resent_deliveries(files: DataFrame) -> DataFrame:
+    """The deliveries whose five source files repeat an earlier delivery's byte for byte. No file is parsed."""
+    hashes = ", ".join(f"max(if(filename = '{source.filename}', sha256, null))" for source in SOURCES)
+    hashed = files.where(f"{_REQUIRED_COLUMNS} is not null").selectExpr("*", "sha2(content, 256) as sha256")
+    deliveries = aggregate(
+        hashed, ["delivery_id"], "max(uploaded_at) as uploaded_at", f"sha2(concat({hashes}), 256) as fingerprint"
+    ).where("fingerprint is not null")
+    originals = aggregate(deliveries, ["fingerprint"], "min(struct(uploaded_at, delivery_id)) as original")
+    return (
+        lookup(deliveries, originals, ["fingerprint"])
+        .where("delivery_id <> original.delivery_id")
+        .selectExpr(
+            "delivery_id",
+            "uploaded_at",
+            "original.delivery_id as original_delivery_id",
+            "original.uploaded_at as original_uploaded_at",
+        )
+    )
+
+
 def extract_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each of a delivery's five source files whether it can be ingested, and if not, why."""
     verdicts = file_verdicts(read_table(spark, data_dir, "extract_files"))
@@ -112,3 +132,8 @@ def extract_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every sound file into text rows by column name, without changing a value."""
     return text_rows(inspect_files(read_table(spark, data_dir, "extract_files")), "delivery_id")
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find deliveries that only repeat an earlier one, so that a site office's stale export is noticed."""
+    return find_resent_deliveries(read_table(spark, data_dir, "extract_files"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentfold.errors import ExtractError
 from rentfold.operators.frames import aggregate, union_all
 from rentfold.plans.ingest.deliveries import file_verdicts, inspect_files, source_rows, text_rows
-from rentfold.runtime import materialize, new_run_folder, new_run_id, side_by_side
+from rentfold.runtime import materialize, new_run_id, side_by_side
 from rentfold.sources.extracts import SOURCES, Source
 from rentfold.sources.files import exists, join_path, require_apart
 from rentfold.sources.layout import Layout
@@ -123,9 +123,9 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, layout: Layout) -> dic
     return tables
 
 
-def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest every delivery all or nothing, and return the row count and hash of each file that got in."""
-    layout = Layout(new_run_folder(spark, "ingest"))
+    layout = Layout.for_job(spark, "ingest", out_dir)
     require_apart(spark, data_dir, [layout.manifest])
     ingest_deliveries(read_table(spark, data_dir, "extract_files"), layout)
     return read_manifest(spark, layout).drop("ingest_timestamp_utc")

@@ -1,7 +1,5 @@
 """Staged loads of fact rows: checking each as a whole, applying those that pass, and auditing what they restate."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions.measures import RATES
@@ -9,19 +7,15 @@ from rentfold.functions.text import code_list
 from rentfold.operators.constraints import breaks, flag_violations, violation_report, violations_per_key
 from rentfold.operators.frames import aggregate, sums
 from rentfold.operators.joins import lookup
-from rentfold.operators.ordered import with_previous
+from rentfold.operators.ordered import with_blocks, with_previous
 from rentfold.plans.mart.model import Mart
-from rentfold.runtime import materialize, new_run_folder
+from rentfold.runtime import materialize
 from rentfold.sources.datasets import distinct_months
 from rentfold.sources.layout import Layout
-from rentfold.sources.mart_tables import DIM_PROPERTY, FACT_MEASURES, FACTS
+from rentfold.sources.mart_tables import DIM_PROPERTY, FACT_MEASURES, FACTS, STAGED_FACTS
 from rentfold.sources.tables import read_table
 
 LOAD_LOG = "load_log"
-LOADS_PER_BLOCK = 50_000
-
-# A load brings its months with it, so only its properties have to be known beforehand.
-STAGED_FACTS = replace(FACTS, foreign_keys={"property_fk": DIM_PROPERTY})
 
 _SHARES = (RATES["occupancy_rate"], RATES["sla_compliance_rate"])
 _HAS_BAD_RATE = " or ".join(f"({whole} > 0 and {part} not between 0 and {whole})" for part, whole in _SHARES)
@@ -78,39 +72,27 @@ def apply_loads(staged: DataFrame, mart: Mart) -> None:
     )
 
 
-def _block_cuts(loads: DataFrame, loads_per_block: int) -> list[int]:
-    """Load ids that divide the loads into blocks. A key has one row per load at most, so this bounds a key's block."""
-    blocks = loads.count() // loads_per_block + 1
-    if blocks == 1:
-        return []
-    shares = ", ".join(f"{block / blocks}D" for block in range(1, blocks))
-    return aggregate(loads, [], f"approx_percentile(load_id, array({shares})) as cuts").first().cuts
-
-
-def audit_restatements(
-    staged: DataFrame, properties: DataFrame, facts: DataFrame, loads_per_block: int = LOADS_PER_BLOCK
-) -> DataFrame:
+def audit_restatements(staged: DataFrame, properties: DataFrame, facts: DataFrame) -> DataFrame:
     """Each row of the applicable loads beside the figures it replaces: an earlier load's, or else the stored ones."""
-    loads = materialize(_applicable(review_loads(staged, properties)))
-    figures = f"struct({', '.join(FACT_MEASURES)})"
-    loaded = as_loaded(lookup(staged, loads, ["load_id"]))
-    versions = loaded.selectExpr("last_load_id as load_id", *FACTS.key, f"{figures} as new")
-    action = "case when old is null then 'inserted' when old = new then 'unchanged' else 'updated' end"
-    chained = with_previous(versions, FACTS.key, "load_id", "new", _block_cuts(loads, loads_per_block))
-    return (
-        lookup(chained, facts.selectExpr(*FACTS.key, f"{figures} as stored"), FACTS.key, "left")
-        .selectExpr("*", "coalesce(previous, stored) as old")
-        .selectExpr(
-            "load_id",
-            *FACTS.key,
-            f"{action} as load_action",
-            "new.occupied_units",
-            "old.occupied_units as previous_occupied_units",
-            "new.earned_monthly_rent_usd",
-            "old.earned_monthly_rent_usd as previous_rent_usd",
-            "new.energy_kwh",
-            "old.energy_kwh as previous_energy_kwh",
-        )
+    # A key has one row per applicable load at most, so blocks of loads bound what one task sorts for it.
+    loads = with_blocks(_applicable(review_loads(staged, properties)), "load_id")
+    figures = f"struct({', '.join(FACT_MEASURES)}) as figures"
+    versions = (
+        lookup(staged, loads, ["load_id"])
+        .selectExpr("load_id", "block", *FACTS.casts)
+        .selectExpr("load_id", "block", *FACTS.key, figures)
+    )
+    action = "case when previous is null then 'inserted' when previous = figures then 'unchanged' else 'updated' end"
+    return with_previous(versions, facts.selectExpr(*FACTS.key, figures), FACTS.key, "load_id", "figures").selectExpr(
+        "load_id",
+        *FACTS.key,
+        f"{action} as load_action",
+        "figures.occupied_units",
+        "previous.occupied_units as previous_occupied_units",
+        "figures.earned_monthly_rent_usd",
+        "previous.earned_monthly_rent_usd as previous_rent_usd",
+        "figures.energy_kwh",
+        "previous.energy_kwh as previous_energy_kwh",
     )
 
 
@@ -125,9 +107,15 @@ def fact_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return violation_report(read_table(spark, data_dir, "stage_property_month"), STAGED_FACTS, parents, ["load_id"])
 
 
-def fact_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each staged load whether it would be applied, and if not, every reason, without touching the mart."""
+    staged = read_table(spark, data_dir, "stage_property_month")
+    return review_loads(staged, read_table(spark, data_dir, DIM_PROPERTY.name))
+
+
+def fact_batch_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the backlog of staged loads to a copy of the fact table, each all or nothing, later loads winning."""
-    mart = Mart.copy_of(spark, data_dir, Layout(new_run_folder(spark, "mart")))
+    mart = Mart.copy_of(spark, data_dir, Layout.for_job(spark, "mart", out_dir))
     apply_loads(read_table(spark, data_dir, "stage_property_month"), mart)
     return mart.tracked_facts()
 

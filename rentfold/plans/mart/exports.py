@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentfold.operators.frames import aggregate, literal_rows, union_all
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.mart import reports
-from rentfold.runtime import new_run_folder, side_by_side
+from rentfold.runtime import side_by_side
 from rentfold.sources.datasets import read_csv, write_csv
 from rentfold.sources.layout import Layout
 from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS, MART_TABLES
@@ -49,7 +49,9 @@ def export_reports(
     return union_all(summaries)
 
 
-def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_export(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Export the five reports over the stored mart and its list of constraints as CSV."""
     facts, properties = read_table(spark, data_dir, FACTS.name), read_table(spark, data_dir, DIM_PROPERTY.name)
-    return export_reports(facts, properties, Layout(new_run_folder(spark, "exports")))
+    return export_reports(facts, properties, Layout.for_job(spark, "exports", out_dir), period)

@@ -32,7 +32,11 @@ class Mart(TableStore):
         """A table's declared columns. It is empty until its first load."""
         if table.name in self:
             return self.read(table.name).selectExpr(*table.columns)
-        return self.spark.range(0).selectExpr(*(f"cast(null as {kind}) as {name}" for name, kind in table.types.items()))
+        columns = [f"cast(null as {sql_type}) as {column}" for column, sql_type in table.types.items()]
+        return self.spark.range(0).selectExpr(*columns)
+
+    def tables(self) -> dict[Table, DataFrame]:
+        return {table: self.table(table) for table in MART_TABLES}
 
     def rated_facts(self) -> DataFrame:
         """The facts with the rates that follow from them."""

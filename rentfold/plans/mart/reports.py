@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentfold.functions.measures import row_rate, weighted_rate
+from rentfold.functions.measures import RATES, row_rate, weighted_rate
 from rentfold.operators.frames import aggregate, computed_once, sums
 from rentfold.operators.ordered import with_dense_rank
 from rentfold.period import DEFAULT_PERIOD, Period
@@ -11,6 +11,19 @@ from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS, TOTAL
 from rentfold.sources.tables import read_table
 
 DASHBOARD_VIEW = "portfolio_dashboard"
+DASHBOARD_MEASURES = (
+    "total_units",
+    "occupied_units",
+    "occupancy_rate",
+    "earned_monthly_rent_usd",
+    "sla_eligible_orders",
+    "sla_compliant_orders",
+    "open_orders",
+    "sla_compliance_rate",
+    "energy_kwh",
+    "floor_area_sqm",
+    "energy_intensity_kwh_sqm",
+)
 
 # Averages that agree to this many decimals share a rank, so that floating-point noise cannot break a tie.
 RANK_DECIMALS = 9
@@ -63,16 +76,8 @@ def service_levels(facts: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFra
 
 def monthly_dashboard(facts: DataFrame) -> DataFrame:
     """Portfolio totals and weighted rates for every month that has facts."""
-    return aggregate(
-        facts,
-        ["month"],
-        *sums(["total_units", "occupied_units"]),
-        f"{weighted_rate('occupancy_rate')} as occupancy_rate",
-        *sums(["earned_monthly_rent_usd", "sla_eligible_orders", "sla_compliant_orders", "open_orders"]),
-        f"{weighted_rate('sla_compliance_rate')} as sla_compliance_rate",
-        *sums(["energy_kwh", "floor_area_sqm"]),
-        f"{weighted_rate('energy_intensity_kwh_sqm')} as energy_intensity_kwh_sqm",
-    )
+    measures = {name: weighted_rate(name) if name in RATES else f"sum({name})" for name in DASHBOARD_MEASURES}
+    return aggregate(facts, ["month"], *(f"{measure} as {name}" for name, measure in measures.items()))
 
 
 def register_dashboard(facts: DataFrame) -> DataFrame:
@@ -117,29 +122,31 @@ def energy_by_month(figures: DataFrame) -> DataFrame:
     return totals.selectExpr("string(month) as month", "property_count", "total_energy_kwh")
 
 
-def occupancy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_ranking(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Rank properties by average monthly occupancy, with the unit-months behind the figure."""
-    return rank_by_occupancy(read_table(spark, data_dir, FACTS.name), read_table(spark, data_dir, DIM_PROPERTY.name))
+    facts, properties = read_table(spark, data_dir, FACTS.name), read_table(spark, data_dir, DIM_PROPERTY.name)
+    return rank_by_occupancy(facts, properties, period)
 
 
-def rent_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_by_city(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Report month-end rent by month and city."""
-    return total_rent_by_city(read_table(spark, data_dir, FACTS.name), read_table(spark, data_dir, DIM_PROPERTY.name))
+    facts, properties = read_table(spark, data_dir, FACTS.name), read_table(spark, data_dir, DIM_PROPERTY.name)
+    return total_rent_by_city(facts, properties, period)
 
 
-def sla_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_by_property(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Report maintenance service levels per property, showing which orders are included and excluded."""
-    return service_levels(read_table(spark, data_dir, FACTS.name))
+    return service_levels(read_table(spark, data_dir, FACTS.name), period)
 
 
-def energy_above_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_above_portfolio(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Find property-months whose energy intensity exceeds the portfolio's area-weighted intensity."""
-    return above_portfolio_intensity(read_table(spark, data_dir, FACTS.name))
+    return above_portfolio_intensity(read_table(spark, data_dir, FACTS.name), period)
 
 
-def portfolio_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_dashboard(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Give monthly portfolio totals with weighted occupancy, service-level and energy rates."""
-    return period_dashboard(read_table(spark, data_dir, FACTS.name))
+    return period_dashboard(read_table(spark, data_dir, FACTS.name), period)
 
 
 def monthly_energy_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ SELECT * EXCLUDE (rounded_usd, rounded_kwh, rounded_sqm)
     list_distinct([
         if(count(property_id || month) OVER (PARTITION BY load_id, property_id, month) > 1, 'primary_key', NULL),
         if(property_id IS NOT NULL AND property_id NOT IN (SELECT property_id FROM dim_property), 'property_fk', NULL),
-        if(list_count([*COLUMNS('_units$|_orders$')]) < 8 OR property_id IS NULL OR month IS NULL
-           OR earned_monthly_rent_usd IS NULL OR energy_kwh IS NULL, 'not_null', NULL),
+        if(property_id IS NULL OR month IS NULL OR total_units IS NULL OR occupied_units IS NULL
+           OR earned_monthly_rent_usd IS NULL OR resolved_orders IS NULL OR sla_eligible_orders IS NULL
+           OR sla_compliant_orders IS NULL OR sla_noncompliant_orders IS NULL OR missing_response_orders IS NULL
+           OR open_orders IS NULL OR energy_kwh IS NULL, 'not_null', NULL),
         if(day(month) > 1, 'month', NULL),
         if(total_units < 0 OR total_units > 2147483647, 'total_units', NULL),
         if(resolved_orders < 0 OR resolved_orders > 2147483647, 'resolved_orders', NULL),

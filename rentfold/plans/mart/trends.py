@@ -10,7 +10,8 @@ from rentfold.sources.tables import read_table
 
 def _months_back(furthest: int, nearest: int) -> str:
     """A window over a property's calendar months rather than its rows, so that an older row never bridges a gap."""
-    return f"(partition by property_id order by month_number range between {furthest} preceding and {nearest} preceding)"
+    months = f"range between {furthest} preceding and {nearest} preceding"
+    return f"(partition by property_id order by month_number {months})"
 
 
 def compare_over_time(facts: DataFrame) -> DataFrame:
@@ -32,6 +33,17 @@ def compare_over_time(facts: DataFrame) -> DataFrame:
     )
 
 
+def find_month_gaps(facts: DataFrame) -> DataFrame:
+    """The runs of months without a fact between a property's first and last fact."""
+    neighbours = facts.selectExpr(*FACTS.key, "lag(month) over (partition by property_id order by month) as previous")
+    return neighbours.selectExpr(
+        "property_id",
+        "add_months(previous, 1) as first_missing_month",
+        "add_months(month, -1) as last_missing_month",
+        "int(months_between(month, previous)) - 1 as missing_months",
+    ).where("missing_months > 0")
+
+
 def roll_up(facts: DataFrame, properties: DataFrame) -> DataFrame:
     """Totals and weighted rates by city and quarter, by either alone, and overall."""
     amounts = ["earned_monthly_rent_usd", "energy_kwh"]
@@ -54,3 +66,8 @@ def kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give rent and weighted rates by city and quarter, with subtotals and a portfolio total."""
     return roll_up(read_table(spark, data_dir, FACTS.name), read_table(spark, data_dir, DIM_PROPERTY.name))
+
+
+def mart_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the months that a property's facts skip. They make portfolio totals dip without any real change."""
+    return find_month_gaps(read_table(spark, data_dir, FACTS.name))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.operators.frames import aggregate
 from rentfold.operators.joins import lookup
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.models.evaluation import report_error
 from rentfold.plans.models.pooling import pool_levels, times_area
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
-from rentfold.runtime import materialize, new_run_folder
+from rentfold.runtime import materialize
 from rentfold.sources.extracts import METER_READINGS
 from rentfold.sources.layout import Layout
 
@@ -28,7 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _unit_series(portfolio: Portfolio) -> DataFrame:
     """Every unit with `kwh`, an array of its accepted reading for each month of the period, null where it has none."""
     period = portfolio.period
-    readings = portfolio.own_rows(METER_READINGS).selectExpr("*", f"{period.months_before('reading_month')} as position")
+    month_position = f"{period.months_before('reading_month')} as position"
+    readings = portfolio.own_rows(METER_READINGS).selectExpr("*", month_position)
     slots = ", ".join(f"max(if(position = {position}, energy_kwh, null))" for position in range(len(period)))
     series = portfolio.units.join(aggregate(readings, ["unit_id"], f"array({slots}) as kwh"), "unit_id", "left")
     return series.selectExpr("* except (kwh)", f"coalesce(kwh, array_repeat(double(null), {len(period)})) as kwh")
@@ -65,7 +67,8 @@ def forecast_last_month(portfolio: Portfolio) -> DataFrame:
     trends = aggregate(units, ["city"], f"coalesce(sum({slope}), 0) / (count({slope}) + {TRENDLESS_UNITS}) as trend")
     levels = (
         lookup(units, trends, ["city"])
-        .selectExpr("*", "sort_array(transform(recent, p -> p.level + trend * p.age)) as ahead", "size(recent) as weight")
+        .selectExpr("*", "sort_array(transform(recent, p -> p.level + trend * p.age)) as ahead")
+        .selectExpr("*", "size(recent) as weight")
         .selectExpr("*", "(get(ahead, int((weight - 1) div 2)) + get(ahead, int(weight div 2))) / 2 as level")
     )
     return pool_levels(levels, fit.level, PROPERTY_WEIGHT).selectExpr(
@@ -139,14 +142,16 @@ def estimate_missing_readings(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def energy_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_forecast_model(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Forecast each unit's energy use in the period's last month from its earlier readings."""
-    scored = materialize(forecast_last_month(accepted_portfolio(spark, data_dir)))
-    model_dir = Layout(new_run_folder(spark, "models")).model("energy_forecast")
+    scored = materialize(forecast_last_month(accepted_portfolio(spark, data_dir, period)))
+    model_dir = Layout.for_job(spark, "models", out_dir).model("energy_forecast")
     report_error(scored, "mean_absolute_error", "actual_kwh", "forecast_kwh", model_dir)
     return scored.drop("baseline")
 
 
-def missing_energy_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_energy_estimates(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Estimate the use behind missing meter readings from each unit's level and its city's season."""
-    return estimate_missing_readings(accepted_portfolio(spark, data_dir))
+    return estimate_missing_readings(accepted_portfolio(spark, data_dir, period))

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.operators.frames import aggregate
 from rentfold.operators.joins import lookup
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.models.evaluation import report_error
 from rentfold.plans.models.pooling import pool_levels, times_area
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
-from rentfold.runtime import materialize, new_run_folder
+from rentfold.runtime import materialize
 from rentfold.sources.extracts import LEASES
 from rentfold.sources.layout import Layout
 
@@ -65,10 +66,12 @@ def predict_rents(portfolio: Portfolio, cutoff: date) -> DataFrame:
     )
 
 
-def market_rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_rent_model(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Learn going rents from the leases before the reporting period, to judge how the later ones were priced."""
-    portfolio = accepted_portfolio(spark, data_dir)
+    portfolio = accepted_portfolio(spark, data_dir, period)
     scored = materialize(predict_rents(portfolio, portfolio.period.first_month))
-    model_dir = Layout(new_run_folder(spark, "models")).model("market_rent")
+    model_dir = Layout.for_job(spark, "models", out_dir).model("market_rent")
     report_error(scored, "mean_absolute_error", "monthly_rent_usd", "predicted_rent_usd", model_dir)
     return scored.drop("baseline")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.operators.frames import aggregate
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.curated.snapshot import snapshot_units
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
 
@@ -30,6 +31,6 @@ def project_occupancy(portfolio: Portfolio, months_ahead: int = 12) -> DataFrame
     )
 
 
-def occupancy_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_projection(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Project each property's occupancy a year ahead from its observed move-in and move-out rates."""
-    return project_occupancy(accepted_portfolio(spark, data_dir))
+    return project_occupancy(accepted_portfolio(spark, data_dir, period))

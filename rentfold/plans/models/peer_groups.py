@@ -45,7 +45,8 @@ def _find_centres(points: DataFrame, groups: int) -> list[Centre]:
     for seed in range(ATTEMPTS):
         model = KMeans(k=groups, seed=seed, tol=TOLERANCE, maxIter=100).fit(features)
         empty_groups = groups - sum(size > 0 for size in model.summary.clusterSizes)
-        attempts.append((empty_groups, model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        attempts.append((empty_groups, model.summary.trainingCost, centres))
         if not empty_groups and model.summary.trainingCost <= variation / 2:
             break
     return min(attempts)[-1]

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from rentfold.functions.measures import IS_COMPLIANT, IS_RESOLVED, RESPONSE_LIMIT_HOURS
 from rentfold.operators.frames import aggregate
 from rentfold.operators.joins import lookup
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.models.evaluation import report_error
 from rentfold.plans.portfolio import accepted_portfolio
-from rentfold.runtime import materialize, new_run_folder
+from rentfold.runtime import materialize
 from rentfold.sources.layout import Layout
 from rentfold.sources.store import TableStore
 
@@ -42,8 +43,8 @@ def label_orders(orders: DataFrame) -> DataFrame:
 
 def _risk(breaches: str, orders: str, base_rate: float) -> str:
     """The log odds ratio between a property's smoothed breach rate and the portfolio's."""
-    rate = f"double({base_rate!r})"
-    return f"ln(({breaches}) / {rate} + {PRIOR_ORDERS}) - ln((({orders}) - ({breaches})) / (1 - {rate}) + {PRIOR_ORDERS})"
+    rate, in_time = f"double({base_rate!r})", f"({orders}) - ({breaches})"
+    return f"ln(({breaches}) / {rate} + {PRIOR_ORDERS}) - ln(({in_time}) / (1 - {rate}) + {PRIOR_ORDERS})"
 
 
 def _fit(cells: DataFrame, base_rate: float) -> tuple[float, dict[str, float]]:
@@ -92,11 +93,13 @@ def score_orders(orders: DataFrame, model: TableStore) -> DataFrame:
     )
 
 
-def sla_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_breach_model(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Learn from earlier orders which of those opened from the period's last month on will miss their limit."""
-    portfolio = accepted_portfolio(spark, data_dir)
+    portfolio = accepted_portfolio(spark, data_dir, period)
     labelled, cutoff = materialize(label_orders(portfolio.work_orders)), portfolio.period.last_month
-    model = TableStore(spark, Layout(new_run_folder(spark, "models")).model("sla_breach"))
+    model = TableStore(spark, Layout.for_job(spark, "models", out_dir).model("sla_breach"))
     train_breach_model(labelled, cutoff, model)
     scored = score_orders(labelled.where(f"opened_date >= date'{cutoff}'"), model)
     report_error(scored, "mean_squared_error", "int(breached)", "breach_probability", model.root)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,10 @@ from rentfold.operators.intervals import without_overlaps
 from rentfold.operators.joins import lookup
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.quality.validation import distinct_rows, judge, sound_rows
+from rentfold.runtime import materialize
 from rentfold.sources.extracts import LEASES, METER_READINGS, PROPERTIES, UNITS, WORK_ORDERS, Source
+from rentfold.sources.layout import Layout
+from rentfold.sources.staging import read_staging
 from rentfold.sources.tables import read_table
 
 RowsBySource = Callable[[Source], DataFrame]
@@ -66,6 +69,10 @@ class Portfolio:
     def meter_readings(self) -> DataFrame:
         return self.at_units(self.own_rows(METER_READINGS))
 
+    def store_units(self) -> None:
+        """Compute the accepted units now, for a job that goes on to look them up in several Spark actions."""
+        self.units = materialize(self.units)
+
     def at_units(self, rows: DataFrame) -> DataFrame:
         """The rows whose `unit_id` is accepted, with their unit's columns."""
         return lookup(rows, self.units, ["unit_id"])
@@ -103,3 +110,8 @@ class Extracts:
 def accepted_portfolio(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Portfolio:
     """The rows of a data folder's raw tables that pass validation."""
     return Extracts.from_tables(spark, data_dir, period).accepted
+
+
+def staged_portfolio(spark: SparkSession, layout: Layout, period: Period = DEFAULT_PERIOD) -> Portfolio:
+    """The rows that the quality job staged. Analyses that start from here do not pay for validation again."""
+    return Portfolio(partial(read_staging, spark, layout), period)

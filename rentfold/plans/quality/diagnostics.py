@@ -8,6 +8,7 @@ from rentfold.functions.measures import month_of, ratio
 from rentfold.functions.text import join_codes, split_codes
 from rentfold.operators.frames import aggregate, union_all
 from rentfold.operators.joins import on_month_spine
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.rules import UNKNOWN_PARENT
 from rentfold.plans.quality.validation import weighted_verdicts
@@ -23,14 +24,12 @@ def reasons_by_id(verdicts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _trace_orphans(extracts: Extracts, parent: Source, children: Sequence[Source]) -> DataFrame:
-    orphans = union_all(
-        weighted_verdicts(
-            extracts.judged(child).where("has_parent is null"), f"'{child.name}' as source", f"{parent.key} as parent_id"
-        )
-        for child in children
-    )
+    def orphans_in(child: Source) -> DataFrame:
+        orphans = extracts.judged(child).where("has_parent is null")
+        return weighted_verdicts(orphans, f"'{child.name}' as source", f"{parent.key} as parent_id")
+
     counts = aggregate(
-        orphans,
+        union_all(map(orphans_in, children)),
         ["source", "parent_id"],
         "sum(row_count) as rejected_rows",
         f"count_if(reason_code = '{UNKNOWN_PARENT[parent]}') as sole_reason_rows",
@@ -103,16 +102,16 @@ def measure_reading_coverage(extracts: Extracts) -> DataFrame:
     )
 
 
-def rejection_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_cascade(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Trace rows rejected for an unknown parent back to the parent that caused it."""
-    return trace_rejections(Extracts.from_tables(spark, data_dir))
+    return trace_rejections(Extracts.from_tables(spark, data_dir, period))
 
 
-def quarantine_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_impact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Show per property how much rent, repair cost and energy the quarantine keeps out of the reports."""
-    return measure_withheld_amounts(Extracts.from_tables(spark, data_dir))
+    return measure_withheld_amounts(Extracts.from_tables(spark, data_dir, period))
 
 
-def meter_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_reading_coverage(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Tell missing meter data from true zero use, per property and month."""
-    return measure_reading_coverage(Extracts.from_tables(spark, data_dir))
+    return measure_reading_coverage(Extracts.from_tables(spark, data_dir, period))

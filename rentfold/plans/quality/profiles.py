@@ -1,6 +1,6 @@
 """Profiles of the raw extracts, taken before anything is validated or removed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,22 +98,27 @@ def find_key_violations(raw: DataFrame, source: Source) -> DataFrame:
     )
 
 
+def _per_source(
+    spark: SparkSession, data_dir: str, profile: Callable[[DataFrame, Source], DataFrame], sources: Sequence[Source]
+) -> DataFrame:
+    return union_all(profile(read_table(spark, data_dir, source.raw_table), source) for source in sources)
+
+
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw extracts: rows, blank values and repeated ids."""
-    return union_all(profile_columns(read_table(spark, data_dir, source.raw_table), source) for source in SOURCES)
+    return _per_source(spark, data_dir, profile_columns, SOURCES)
 
 
 def field_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per date and number column, the values that strict parsing accepts and refuses."""
-    typed = (UNITS, *UNIT_CHILDREN)
-    return union_all(profile_parsing(read_table(spark, data_dir, source.raw_table), source) for source in typed)
+    return _per_source(spark, data_dir, profile_parsing, (UNITS, *UNIT_CHILDREN))
 
 
 def approx_source_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every raw column without shuffling any of them."""
-    return union_all(estimate_cardinalities(read_table(spark, data_dir, source.raw_table), source) for source in SOURCES)
+    return _per_source(spark, data_dir, estimate_cardinalities, SOURCES)
 
 
 def source_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List missing and repeated ids, with the columns in which their rows disagree."""
-    return union_all(find_key_violations(read_table(spark, data_dir, source.raw_table), source) for source in SOURCES)
+    return _per_source(spark, data_dir, find_key_violations, SOURCES)

@@ -14,6 +14,7 @@ from rentfold.functions.parsing import parsed
 from rentfold.functions.text import literal, trimmed
 from rentfold.operators.frames import aggregate, computed_once, union_all
 from rentfold.operators.joins import lookup
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.rules import DUPLICATE_ID
 from rentfold.plans.quality.validation import as_text
@@ -33,7 +34,7 @@ def _field_values(source: Source, prefix: str = "") -> str:
 
 
 def _faulty_fields(rejected: DataFrame, source: Source) -> DataFrame:
-    """One row per non-empty field that does not parse or is no known category, with the `kind` of value it should be."""
+    """One row per non-empty field that does not parse or is no known category, with the `kind` of value it lacks."""
     faults = {column: f"{column} is null" for column, sql_type in source.types.items() if sql_type != "string"}
     faults |= {column: f"{column} not in {known}" for column, known in _CATEGORIES.items() if column in source.types}
     cells = [
@@ -72,9 +73,8 @@ def _reformatted_values(faulty_fields: DataFrame) -> DataFrame:
     value = "candidate.proposed_value"
     usable = f"{value} = '' or {value} is not null and (kind <> 'date' or {parsed(value, 'date')} is not null)"
     fields = computed_once(faulty_fields.selectExpr("*", f"{trimmed('current_value')} as text"))
-    return _with_date_habits(fields).selectExpr(
-        *_ROW, "column_name", "current_value", f"inline(slice(filter(array({candidates}), candidate -> {usable}), 1, 1))"
-    )
+    first_usable = f"slice(filter(array({candidates}), candidate -> {usable}), 1, 1)"
+    return _with_date_habits(fields).selectExpr(*_ROW, "column_name", "current_value", f"inline({first_usable})")
 
 
 def _restored_parent_ids(rejected: DataFrame, source: Source, parents: DataFrame) -> DataFrame:
@@ -139,6 +139,7 @@ def apply_repairs(raw: DataFrame, source: Source, approved: DataFrame) -> DataFr
 
 def propose_repairs(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """One row per proposal: `set_value` for a field or `drop_row`, on the row with the original `field_values`."""
+    extracts.accepted.store_units()
     judged = side_by_side(spark, *(partial(_rejected, extracts, source) for source in SOURCES))
     rejected = dict(zip(SOURCES, judged, strict=True))
     children = [source for source in SOURCES if source.parent]
@@ -147,20 +148,20 @@ def propose_repairs(spark: SparkSession, extracts: Extracts) -> DataFrame:
         *(_restored_parent_ids(rejected[source], source, extracts.accepted.rows(source.parent)) for source in children),
         *(_redundant_rivals(rejected[source], source) for source in SOURCES),
     ]
-    proposals = union_all(side_by_side(spark, *(partial(materialize, rows) for rows in found))).selectExpr(
+    proposals = materialize(union_all(found)).selectExpr(
         *_ROW, "if(column_name is null, 'drop_row', 'set_value') as action", f"* except ({', '.join(_ROW)})"
     )
 
     repaired = Extracts(lambda source: apply_repairs(extracts.raw(source), source, proposals), extracts.period)
     accepted = union_all(
-        repaired.accepted.rows(source).selectExpr(f"'{source.name}' as source", f"{source.key} as record_id", "true as ok")
+        repaired.accepted.rows(source).selectExpr(f"'{source.name}' as source", f"{source.key} as record_id")
         for source in SOURCES
-    )
+    ).selectExpr("*", "true as ok")
     return lookup(proposals, accepted, ["source", "record_id"], "left").selectExpr(
         *proposals.columns, "ok is not null as accepted_after_repair"
     )
 
 
-def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_repair(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Propose justified corrections for quarantined rows: mangled ids, foreign formats and redundant copies."""
-    return propose_repairs(spark, Extracts.from_tables(spark, data_dir))
+    return propose_repairs(spark, Extracts.from_tables(spark, data_dir, period))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions.text import cleaned
 from rentfold.operators.frames import aggregate, union_all
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.diagnostics import reasons_by_id
 from rentfold.plans.quality.run import stage_extracts
-from rentfold.runtime import materialize, new_run_folder, new_run_id
+from rentfold.runtime import materialize, new_run_id
 from rentfold.sources.extracts import SOURCES, Source
 from rentfold.sources.layout import Layout
 from rentfold.sources.staging import read_quarantine, read_staging
@@ -47,7 +48,9 @@ def replay_with_deliveries(extracts: Extracts, files: DataFrame, layout: Layout)
     return union_all(_changed_verdicts(spark, extracts, layout, source) for source in SOURCES)
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Revalidate with the new deliveries, and list the rows that were added, released or revoked."""
-    files = read_table(spark, data_dir, "extract_files")
-    return replay_with_deliveries(Extracts.from_tables(spark, data_dir), files, Layout(new_run_folder(spark, "replay")))
+    extracts, files = Extracts.from_tables(spark, data_dir, period), read_table(spark, data_dir, "extract_files")
+    return replay_with_deliveries(extracts, files, Layout.for_job(spark, "replay", out_dir))

@@ -1,23 +1,24 @@
 """The quality job: raw extracts in; typed staging, a quarantine with reasons and a reconciled report out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.errors import DataCheckError
-from rentfold.operators.frames import literal_rows
+from rentfold.functions.text import split_codes
+from rentfold.operators.frames import aggregate, literal_rows, union_all
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.ingest.manifest import ingest_csv_folder, ingest_raw_tables
 from rentfold.plans.portfolio import Extracts, accepted_portfolio
 from rentfold.plans.quality.profiles import profile_columns
-from rentfold.plans.quality.rules import EXACT_DUPLICATE
+from rentfold.plans.quality.rules import EXACT_DUPLICATE, MISSING_RESPONSE_RETAINED
 from rentfold.plans.quality.validation import accepted_rows, rejected_rows
-from rentfold.plans.quality.verdicts import count_reasons
-from rentfold.runtime import materialize, new_run_folder, new_run_id, side_by_side
-from rentfold.sources.extracts import SOURCES, WORK_ORDERS, Source
+from rentfold.runtime import materialize, new_run_id, side_by_side
+from rentfold.sources.extracts import PROPERTIES, SOURCES, UNIT_CHILDREN, UNITS, WORK_ORDERS, Source
 from rentfold.sources.files import require_apart, write_json
 from rentfold.sources.layout import Layout
 from rentfold.sources.staging import check_staging, read_quarantine, read_staging, write_quarantine, write_staging
@@ -28,38 +29,59 @@ QualityReport = dict[str, dict[str, Any]]
 _HEADLINE_FIGURES = ("input_rows", "accepted_rows", "quarantined_rows", "exact_duplicates", "duplicate_identifiers")
 
 
-def _split_source(spark: SparkSession, extracts: Extracts, source: Source, layout: Layout, run_id: str) -> dict:
-    """Judge a source once, write both halves, and count what the written files hold."""
+def _split_source(spark: SparkSession, extracts: Extracts, source: Source, layout: Layout, run_id: str) -> None:
+    """Judge a source once, and write both halves."""
     # The original text is kept only where the quarantine needs it.
     needed_text = "if(reason_code is null and copies = 1, null, raw) as raw"
     verdict = ["copies", "reason_code", "copy_reason_code"]
     judged = materialize(extracts.judged(source).selectExpr(*source.columns, needed_text, *verdict))
+    rejected = rejected_rows(judged).withColumn("run_id", F.lit(run_id)).hint("rebalance")
+    side_by_side(
+        spark,
+        partial(write_staging, accepted_rows(judged, source), layout, source),
+        partial(write_quarantine, rejected, layout, source),
+    )
 
-    def stage() -> int:
-        write_staging(accepted_rows(judged, source), layout, source)
-        return read_staging(spark, layout, source).count()
 
-    def quarantine() -> int:
-        write_quarantine(rejected_rows(judged).withColumn("run_id", F.lit(run_id)).hint("rebalance"), layout, source)
-        return read_quarantine(spark, layout, source).count()
+def _split_sources(spark: SparkSession, extracts: Extracts, layout: Layout, run_id: str) -> None:
+    def split(sources: Sequence[Source]) -> None:
+        side_by_side(spark, *(partial(_split_source, spark, extracts, source, layout, run_id) for source in sources))
+
+    def split_unit_children() -> None:
+        extracts.accepted.store_units()
+        split(UNIT_CHILDREN)
+
+    side_by_side(spark, split_unit_children, partial(split, (PROPERTIES, UNITS)))
 
-    accepted, quarantined, reasons = side_by_side(spark, stage, quarantine, count_reasons(judged, source).collect)
-    rule_counts = dict(sorted((line.reason, line.row_count) for line in reasons))
-    return {
-        "accepted_rows": accepted,
-        "quarantined_rows": quarantined,
-        "exact_duplicates": rule_counts.get(EXACT_DUPLICATE, 0),
-        "rule_counts": rule_counts,
-    }
 
+def _count_written(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Per `source`, the `row_count` of each `figure` in the written files: the two halves, and every reason."""
 
-def _profile_source(raw: DataFrame, source: Source) -> dict:
-    lines = {line.column_name: line for line in profile_columns(raw, source).collect()}
+    def figures_of(source: Source) -> DataFrame:
+        retained = f"if(missing_response, '{MISSING_RESPONSE_RETAINED}', null)" if source is WORK_ORDERS else "null"
+        staged = read_staging(spark, layout, source).selectExpr("'accepted_rows' as half", f"{retained} as codes")
+        quarantined = read_quarantine(spark, layout, source).selectExpr("'quarantined_rows'", "reason_code")
+        return staged.union(quarantined).selectExpr(f"'{source.name}' as source", "*")
+
+    counts = aggregate(union_all(map(figures_of, SOURCES)), ["source", "half", "codes"], "count(*) as row_count")
+    figures = counts.selectExpr("*", f"explode(array_append({split_codes('codes')}, half)) as figure")
+    return aggregate(figures, ["source", "figure"], "sum(row_count) as row_count")
+
+
+def _describe(source: Source, profile: Sequence[Row], written: Sequence[Row]) -> dict[str, Any]:
+    """One source's part of the quality report."""
+    columns = {line.column_name: line for line in profile if line.source == source.name}
+    counts = {line.figure: line.row_count for line in sorted(written) if line.source == source.name}
+    accepted, quarantined = counts.pop("accepted_rows", 0), counts.pop("quarantined_rows", 0)
     return {
-        "input_rows": lines[source.key].row_count,
-        "duplicate_identifiers": lines[source.key].duplicate_identifiers,
-        "blank_values": {column: lines[column].blank_values for column in source.columns},
+        "input_rows": columns[source.key].row_count,
+        "accepted_rows": accepted,
+        "quarantined_rows": quarantined,
+        "exact_duplicates": counts.get(EXACT_DUPLICATE, 0),
+        "duplicate_identifiers": columns[source.key].duplicate_identifiers,
+        "blank_values": {column: columns[column].blank_values for column in source.columns},
         "types": dict(source.types),
+        "rule_counts": counts,
     }
 
 
@@ -75,11 +97,10 @@ def reconcile(report: QualityReport) -> None:
 
 def stage_extracts(spark: SparkSession, extracts: Extracts, layout: Layout, run_id: str) -> QualityReport:
     """Replace staging, quarantine and the quality report, and return that report."""
-    profiles = [partial(_profile_source, extracts.raw(source), source) for source in SOURCES]
-    splits = [partial(_split_source, spark, extracts, source, layout, run_id) for source in SOURCES]
-    report = {source.name: {"run_id": run_id} for source in SOURCES}
-    for source, figures in zip(SOURCES * 2, side_by_side(spark, *profiles, *splits), strict=True):
-        report[source.name].update(figures)
+    profiles = union_all(profile_columns(extracts.raw(source), source) for source in SOURCES)
+    _, profile = side_by_side(spark, partial(_split_sources, spark, extracts, layout, run_id), profiles.collect)
+    written = _count_written(spark, layout).collect()
+    report = {source.name: {"run_id": run_id, **_describe(source, profile, written)} for source in SOURCES}
     reconcile(report)
     write_json(spark, layout.quality_report, report)
     return report
@@ -106,16 +127,18 @@ def headline_figures(spark: SparkSession, report: QualityReport) -> DataFrame:
     return literal_rows(spark, lines)
 
 
-def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_run(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Split the raw extracts into staging and quarantine, and return the reconciled row counts per source."""
-    layout = Layout(new_run_folder(spark, "quality"))
-    return headline_figures(spark, run_quality(spark, data_dir, layout, ingest=ingest_raw_tables))
+    layout = Layout.for_job(spark, "quality", out_dir)
+    return headline_figures(spark, run_quality(spark, data_dir, layout, period, ingest=ingest_raw_tables))
 
 
-def staged_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_work_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the accepted work orders as CSV with their service-level flags, and read them back checked and typed."""
-    layout = Layout(new_run_folder(spark, "staging"), staging_format="csv")
+    layout = replace(Layout.for_job(spark, "staging", out_dir), staging_format="csv")
     write_staging(accepted_portfolio(spark, data_dir).work_orders, layout, WORK_ORDERS)
     staged = read_staging(spark, layout, WORK_ORDERS)
-    check_staging(staged, WORK_ORDERS)
+    check_staging({WORK_ORDERS: staged})
     return staged

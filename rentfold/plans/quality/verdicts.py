@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions.text import split_codes
 from rentfold.operators.frames import aggregate, literal_rows, union_all
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.rules import MISSING_RESPONSE_RETAINED
 from rentfold.plans.quality.validation import verdict_rows, weighted_verdicts
@@ -23,8 +24,8 @@ def count_reasons(judged: DataFrame, source: Source) -> DataFrame:
     return aggregate(reasons, [f"'{source.name}' as source", "reason"], "sum(row_count) as row_count")
 
 
-def _validate(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    return verdict_rows(Extracts.from_tables(spark, data_dir).judged(source))
+def _validate(spark: SparkSession, data_dir: str, source: Source, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return verdict_rows(Extracts.from_tables(spark, data_dir, period).judged(source))
 
 
 def validate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +48,12 @@ def validate_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validate(spark, data_dir, WORK_ORDERS)
 
 
-def validate_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_meter_readings(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Give each raw meter reading its reasons for rejection, including a second reading for its unit and month."""
-    return _validate(spark, data_dir, METER_READINGS)
+    return _validate(spark, data_dir, METER_READINGS, period)
 
 
-def quality_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rule_counts(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Count the rows that each quality rule hits, per source."""
-    extracts = Extracts.from_tables(spark, data_dir)
+    extracts = Extracts.from_tables(spark, data_dir, period)
     return union_all(count_reasons(extracts.judged(source), source) for source in SOURCES)

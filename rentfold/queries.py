@@ -25,13 +25,14 @@ from rentfold.plans.curated.kpis import property_month_kpis
 from rentfold.plans.curated.lake import lake_partition_inventory, lake_publish, top_occupancy_months
 from rentfold.plans.curated.refresh import kpi_incremental_refresh
 from rentfold.plans.curated.snapshot import unit_month_snapshot
-from rentfold.plans.ingest.deliveries import extract_file_checks, extract_text_rows
+from rentfold.plans.ingest.deliveries import extract_file_checks, extract_text_rows, resent_deliveries
 from rentfold.plans.ingest.manifest import ingest_manifest
 from rentfold.plans.mart.batches import (
     fact_batch_upsert,
     fact_constraint_report,
     fact_restatements,
     staged_load_precheck,
+    staged_load_verdicts,
 )
 from rentfold.plans.mart.exports import report_export
 from rentfold.plans.mart.load import dim_property_upsert, mart_constraint_audit, mart_load, mart_row_counts
@@ -45,7 +46,7 @@ from rentfold.plans.mart.reports import (
     sla_by_property,
 )
 from rentfold.plans.mart.sync import mart_database_sync
-from rentfold.plans.mart.trends import kpi_trends, portfolio_rollup
+from rentfold.plans.mart.trends import kpi_trends, mart_month_gaps, portfolio_rollup
 from rentfold.plans.models.energy_use import energy_forecast_model, missing_energy_estimates
 from rentfold.plans.models.market_rent import market_rent_model
 from rentfold.plans.models.occupancy import occupancy_projection
@@ -108,6 +109,7 @@ __all__ = [
     "mart_database_sync",
     "mart_drift",
     "mart_load",
+    "mart_month_gaps",
     "mart_row_counts",
     "mart_verify",
     "meter_energy_stream",
@@ -135,6 +137,7 @@ __all__ = [
     "rent_roll_bridge",
     "repeat_work_orders",
     "report_export",
+    "resent_deliveries",
     "response_time_percentiles",
     "serviced_units_estimate",
     "sla_breach_model",
@@ -143,6 +146,7 @@ __all__ = [
     "source_key_violations",
     "source_profile",
     "staged_load_precheck",
+    "staged_load_verdicts",
     "staged_work_orders",
     "top_occupancy_months",
     "unaudited_uploads",

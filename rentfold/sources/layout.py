@@ -1,7 +1,12 @@
 """Where the jobs put their results."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
+from rentfold.runtime import new_run_folder
 from rentfold.sources.extracts import Source
 from rentfold.sources.files import join_path
 
@@ -13,6 +18,11 @@ class Layout:
     root: str
     staging_format: str = "parquet"
 
+    @classmethod
+    def for_job(cls, spark: SparkSession, job: str, out_dir: str | None) -> Layout:
+        """The layout under `out_dir`, or without one under a new folder that this run has to itself."""
+        return cls(out_dir or new_run_folder(spark, job))
+
     def path(self, *names: str) -> str:
         return join_path(self.root, *names)
 
@@ -47,6 +57,14 @@ class Layout:
     def occupancy_history(self) -> str:
         return self.path("curated", "occupancy_history")
 
+    @property
+    def refreshed(self) -> str:
+        return self.path("curated", "refreshed")
+
+    @property
+    def lake(self) -> str:
+        return self.path("lake")
+
     @property
     def mart(self) -> str:
         return self.path("mart")

@@ -1,11 +1,14 @@
 """Staging and quarantine: the typed rows that validation accepted, and the original text of those it rejected."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.errors import DataCheckError
 from rentfold.functions.measures import IS_COMPLIANT
+from rentfold.functions.parsing import EARLIEST_DATE, LATEST_DATE
 from rentfold.functions.text import cleaned
-from rentfold.operators.frames import aggregate, schema_of
+from rentfold.operators.frames import aggregate, schema_of, union_all
 from rentfold.sources.datasets import read_csv, write_csv
 from rentfold.sources.extracts import WORK_ORDERS, Source
 from rentfold.sources.layout import Layout
@@ -39,28 +42,44 @@ def read_staging(spark: SparkSession, layout: Layout, source: Source) -> DataFra
     return _read(spark, layout, layout.staging(source), schema_of(_staged_types(source)))
 
 
-def check_staging(staged: DataFrame, source: Source) -> int:
-    """Count staged rows, and in the same pass refuse missing or repeated ids and values that validation rules out."""
+def _has_bad_value(source: Source) -> str:
     required = [column for column in _staged_types(source) if column not in (source.key, *source.optional)]
+    allowed = {
+        "date": f"{{0}} between date'{EARLIEST_DATE}' and date'{LATEST_DATE}'",
+        "double": "{0} >= 0 and {0} < double('infinity')",
+        "int": "{0} in (0, 1)",
+    }
     faults = [f"{column} is null" for column in required]
-    faults += [f"not ({column} >= 0 and {column} < double('infinity'))" for column in source.columns_of_type("double")]
-    # Optional values are counted only to have them read, so that a mistyped one fails here.
-    found = aggregate(
-        staged,
-        [],
-        "count(*) as row_count",
-        f"count_if({cleaned(source.key)} = '') as missing",
-        f"count({source.key}) - count(distinct {source.key}) as repeated",
-        f"count_if({' or '.join(faults)}) as bad",
-        *(f"count({column})" for column in source.optional),
-    ).first()
-    if found.missing:
-        raise DataCheckError(f"Missing {source.key} in {found.missing} rows of staged {source.name}.")
-    if found.repeated:
-        raise DataCheckError(f"Repeated {source.key} in {found.repeated} rows of staged {source.name}.")
-    if found.bad:
-        raise DataCheckError(f"Missing, negative or infinite values in {found.bad} rows of staged {source.name}.")
-    return found.row_count
+    faults += [f"not ({allowed[kind].format(column)})" for column, kind in source.types.items() if kind in allowed]
+    return " or ".join(faults)
+
+
+def check_staging(staged: Mapping[Source, DataFrame]) -> None:
+    """Refuse missing or repeated ids and values that validation rules out. All sources share one pass."""
+    rows = union_all(
+        table.selectExpr(f"'{source.name}' as source", f"{source.key} as id", f"{_has_bad_value(source)} as is_bad")
+        for source, table in staged.items()
+    )
+    findings = aggregate(
+        rows,
+        ["source"],
+        f"count_if({cleaned('id')} = '') as missing",
+        "count(id) - count(distinct id) as repeated",
+        "count_if(is_bad) as bad",
+    )
+    keys = {source.name: source.key for source in staged}
+    problems = [
+        f"{problem} in {count} rows of staged {found.source}."
+        for found in sorted(findings.collect())
+        for problem, count in (
+            (f"Missing {keys[found.source]}", found.missing),
+            (f"Repeated {keys[found.source]}", found.repeated),
+            ("Missing or impossible values", found.bad),
+        )
+        if count
+    ]
+    if problems:
+        raise DataCheckError("\n".join(problems))
 
 
 def write_quarantine(rejected: DataFrame, layout: Layout, source: Source) -> None:

@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentfold.errors import ConcurrentRunError
+from rentfold.errors import ConcurrentRunError, SettingsError
 from rentfold.operators.frames import schema_of, union_all
 from rentfold.operators.merge import greatest_per_key
 from rentfold.runtime import side_by_side
@@ -78,6 +78,8 @@ class TableStore:
 
     def read(self, name: str, narrow: Narrowing | None = None) -> DataFrame:
         """A table's current rows. `narrow` picks the wanted keys before their versions are resolved by a shuffle."""
+        if name not in self:
+            raise SettingsError(f"Nothing has been written to table {name} under {self.root} yet.")
         table = self._tables[name]
         return self._rows(table, table.folders, narrow).select(*table.types)
 

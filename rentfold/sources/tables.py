@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentfold.operators.constraints import Table
 from rentfold.operators.frames import schema_of
 from rentfold.sources.extracts import SOURCES
 from rentfold.sources.files import join_path
 from rentfold.sources.mart_tables import MART_TABLES, UNROUNDED_FACT_TYPES
 
-BYTES_PER_MICRO_BATCH = 64 * 2**30
+BATCH_BYTES_PER_CORE = 2**30
 
 SCHEMAS = {
     **{source.raw_table: source.text_schema for source in SOURCES},
@@ -31,8 +32,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_mart_tables(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    """The three tables of the mart that a data folder holds."""
+    return {table: read_table(spark, data_dir, table.name) for table in MART_TABLES}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream of its files, in micro-batches bounded by file count or else by size."""
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+    """Read an input table as a stream of its files.
+
+    Without `files_per_batch`, a micro-batch grows with the cluster, so that a backlog is taken in few large steps.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    # By default Spark skips a file that is a week older than the newest one, such as a late file moved into place.
+    reader = reader.option("maxFileAge", "36500d")
     # A stream cannot be pointed at a single file, but it can follow a glob that matches only that file or folder.
-    return spark.readStream.schema(SCHEMAS[name]).option(*limit).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

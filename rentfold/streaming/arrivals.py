@@ -15,7 +15,8 @@ from rentfold.plans.arrivals.outcomes import (
     judge_arrivals,
     summarize_messages,
 )
-from rentfold.runtime import materialize, new_run_folder
+from rentfold.runtime import materialize
+from rentfold.sources.layout import Layout
 from rentfold.sources.store import Change, TableStore
 from rentfold.sources.tables import read_table, stream_table
 from rentfold.streaming.runner import apply_stream
@@ -36,6 +37,11 @@ _AUDIT_FIELDS = {
     "etag": "string",
     "status": "string",
 }
+_BATCH_COUNTS = [
+    f"count_if({IS_AUDITED}) as files_audited",
+    f"count_if({IS_FAILURE}) as records_failed",
+    "count_if(outcome = 'superseded') as records_superseded",
+]
 _HOURLY_COUNTS = ["messages", "redeliveries", "files_audited", "failed_messages"]
 
 
@@ -62,7 +68,7 @@ def audit_arrivals(
         problems = outcomes.where(f"{IS_FAILURE} or outcome = 'superseded'").selectExpr(
             "message_id", "record_index", "bucket_name", "object_key", "version_id", "outcome", "reached"
         )
-        log.info("files_audited=%d", outcomes.where(IS_AUDITED).count())
+        log.info("Audited a batch: %s", aggregate(outcomes, [], *_BATCH_COUNTS).first().asDict())
         return [
             store.upsert(AUDITS, audit_records(outcomes), ["audit_key"]),
             store.upsert(PROBLEMS, problems, ["message_id", "record_index"]),
@@ -80,7 +86,7 @@ def read_audits(store: TableStore) -> DataFrame:
 def monitor_arrivals(
     events: DataFrame, objects: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep counts of messages, redeliveries, audited files and failures for each UTC hour in which messages were sent."""
+    """Keep counts of messages, redeliveries, audited files and failures per UTC hour in which messages were sent."""
     addressable = addressable_objects(objects)
 
     def changes_for(batch: DataFrame) -> list[Change]:
@@ -98,24 +104,26 @@ def monitor_arrivals(
         if HOURLY_ACTIVITY in store:
             earlier = store.read(HOURLY_ACTIVITY).join(added, "hour_start", "left_semi").drop("nothing_audited")
             added = aggregate(earlier.unionByName(added), ["hour_start"], *sums(_HOURLY_COUNTS))
+        hours = added.selectExpr("*", "files_audited = 0 as nothing_audited")
         return [
             store.append(SEEN_MESSAGES, marked.where("seen is null").select("message_id")),
-            store.upsert(HOURLY_ACTIVITY, added.selectExpr("*", "files_audited = 0 as nothing_audited"), ["hour_start"]),
+            store.upsert(HOURLY_ACTIVITY, hours, ["hour_start"]),
         ]
 
     return apply_stream(events, "arrival_activity", store, changes_for, interval)
 
 
-def arrival_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit raw CSV arrivals from the stream of notifications, with one record per object despite retries."""
-    store = TableStore(spark, new_run_folder(spark, "arrival-audit"))
-    audit_arrivals(stream_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "stored_objects"), store)
+    store = TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("arrival_audit"))
+    events, objects = stream_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "stored_objects")
+    audit_arrivals(events, objects, store)
     return read_audits(store)
 
 
-def arrival_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitor the arrival audit by the hour, and flag hours in which messages came but no file was audited."""
-    store = TableStore(spark, new_run_folder(spark, "arrival-activity"))
+    store = TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("arrival_activity"))
     events, objects = stream_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "stored_objects")
     monitor_arrivals(events, objects, store)
     return store.read(HOURLY_ACTIVITY)

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from rentfold.functions.text import code_list
 from rentfold.operators.constraints import breaks, flag_violations
 from rentfold.operators.merge import upsert
-from rentfold.plans.mart.batches import STAGED_FACTS, as_loaded
+from rentfold.plans.mart.batches import as_loaded
 from rentfold.plans.mart.model import Mart
 from rentfold.plans.mart.reports import monthly_dashboard
-from rentfold.runtime import materialize, new_run_folder
+from rentfold.runtime import materialize
 from rentfold.sources.datasets import distinct_months
 from rentfold.sources.layout import Layout
-from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS
+from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS, STAGED_FACTS
 from rentfold.sources.store import Change
 from rentfold.sources.tables import stream_table
 from rentfold.streaming.runner import apply_stream
@@ -47,8 +47,8 @@ def apply_corrections(staged: DataFrame, mart: Mart, interval: str | None = None
     return apply_stream(staged, "corrections", mart, changes_for, interval)
 
 
-def dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert a stream of fact corrections into a copy of the mart, and keep its dashboard current."""
-    mart = Mart.copy_of(spark, data_dir, Layout(new_run_folder(spark, "corrections")))
+    mart = Mart.copy_of(spark, data_dir, Layout.for_job(spark, "streams", out_dir))
     apply_corrections(stream_table(spark, data_dir, "stage_property_month"), mart)
     return mart.read(DASHBOARD)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rentfold.plans.ingest.deliveries import summarize_deliveries
-from rentfold.runtime import new_run_folder
+from rentfold.sources.layout import Layout
 from rentfold.sources.store import Change, TableStore
 from rentfold.sources.tables import stream_table
 from rentfold.streaming.runner import apply_stream
@@ -38,8 +38,8 @@ def track_deliveries(files: DataFrame, store: TableStore, interval: str | None =
     return apply_stream(delivery_states(files), "delivery_intake", store, changes_for, interval)
 
 
-def delivery_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_intake_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track deliveries as their files arrive, and mark each ready once all five sources have passed."""
-    store = TableStore(spark, new_run_folder(spark, "delivery-intake"))
+    store = TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("delivery_intake"))
     track_deliveries(stream_table(spark, data_dir, "extract_files"), store)
     return store.read(DELIVERY_STATES)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions.measures import ORDER_COUNTS, ratio, row_rate
+from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
-from rentfold.runtime import materialize, new_run_folder
+from rentfold.runtime import materialize
 from rentfold.sources.extracts import METER_READINGS, WORK_ORDERS
+from rentfold.sources.layout import Layout
 from rentfold.sources.store import TableStore
 from rentfold.sources.tables import stream_table
 from rentfold.streaming.running_totals import RunningTotals
@@ -37,17 +39,20 @@ def energy_totals(store: TableStore, portfolio: Portfolio) -> RunningTotals:
     return RunningTotals(METER_READINGS, "reading_month", _ENERGY_PARTS, store, with_intensity)
 
 
-def work_order_sla_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_sla_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate work orders as they stream in, and keep service-level counts per property and month current."""
-    running = service_level_totals(TableStore(spark, new_run_folder(spark, "service-levels")))
+    store = TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("service_levels"))
+    running = service_level_totals(store)
     running.follow(stream_table(spark, data_dir, WORK_ORDERS.raw_table), accepted_portfolio(spark, data_dir))
     return running.totals().drop("row_count")
 
 
-def meter_energy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_energy_stream(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
+) -> DataFrame:
     """Validate meter readings as they stream in, and keep energy and intensity per property and month current."""
-    portfolio = accepted_portfolio(spark, data_dir)
-    running = energy_totals(TableStore(spark, new_run_folder(spark, "energy")), portfolio)
+    portfolio = accepted_portfolio(spark, data_dir, period)
+    running = energy_totals(TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("energy")), portfolio)
     running.follow(stream_table(spark, data_dir, METER_READINGS.raw_table), portfolio)
     return running.totals().selectExpr(
         "property_id", "month", "row_count as reading_count", "energy_kwh", "energy_intensity_kwh_sqm"

@@ -65,7 +65,7 @@ class RunningTotals:
         return [column for keys in unique_keys(self.source).values() for column in keys]
 
     def _with_history(self, text: DataFrame) -> DataFrame:
-        """The batch's distinct rows and their earlier copies and rivals, with what was `counted` of them and why not."""
+        """The batch's distinct rows and their earlier copies and rivals, with whether each was `counted` so far."""
         keyed = with_unique_keys(text, self.source)
 
         def sharing_a_key(ledger: DataFrame) -> DataFrame:
