@@ -157,8 +157,8 @@ def build_parser() -> ArgumentParser:
 
 def _list_queries() -> None:
     width = max(map(len, queries.__all__))
-    for name in queries.__all__:
-        print(f"{name:{width}}  {inspect.getdoc(getattr(queries, name)).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(getattr(queries, name)).splitlines()[0] for name in queries.__all__}
+    sys.stdout.write("".join(f"{name:{width}}  {purpose}\n" for name, purpose in purposes.items()))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

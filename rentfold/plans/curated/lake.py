@@ -28,8 +28,8 @@ _DATA_FILES_ONLY = {
 }
 
 
-def _register(spark: SparkSession, table: str, location: str) -> list[str]:
-    """Create the table if it is absent, align its partitions with the month folders, and list them."""
+def _register(spark: SparkSession, table: str, location: str) -> None:
+    """Create the table if it is absent, and refuse one of that name that belongs to other files."""
     columns = schema_of({**KPI_TYPES, "month": "string"})
     spark.sql(
         f"create table if not exists {table} ({columns}) using parquet "
@@ -38,6 +38,10 @@ def _register(spark: SparkSession, table: str, location: str) -> list[str]:
     registered = spark.sql(f"describe table extended {table}").where("col_name = 'Location'").first().data_type
     if qualified(spark, registered) != location:
         raise SettingsError(f"Table {table} already exists and points at {registered}, not at {location}.")
+
+
+def _sync_partitions(spark: SparkSession, table: str) -> list[str]:
+    """Align a table's partitions with its month folders, and list them."""
     spark.sql(f"msck repair table {table} sync partitions")
     return sorted(row.partition.removeprefix("month=") for row in spark.sql(f"show partitions {table}").collect())
 
@@ -47,8 +51,9 @@ def publish_to_lake(spark: SparkSession, layout: Layout, lake_dir: str, table: s
     location = qualified(spark, join_path(lake_dir, LAKE_PREFIX))
     require_apart(spark, layout.curated, [location])
     curated = read_curated(spark, layout)
+    _register(spark, table, location)
     write_months(curated, location, **_DATA_FILES_ONLY)
-    visible, expected = _register(spark, table, location), distinct_months(curated)
+    visible, expected = _sync_partitions(spark, table), distinct_months(curated)
     if visible != expected:
         raise DataCheckError(f"Table {table} shows the months {visible} instead of {expected}.")
 

@@ -87,4 +87,6 @@ def write_quarantine(rejected: DataFrame, layout: Layout, source: Source) -> Non
 
 
 def read_quarantine(spark: SparkSession, layout: Layout, source: Source) -> DataFrame:
-    return _read(spark, layout, layout.quarantine(source), f"{source.text_schema}, reason_code string, run_id string")
+    """Read a source's rejected rows. A missing value is empty text in either format."""
+    schema = f"{source.text_schema}, reason_code string, run_id string"
+    return _read(spark, layout, layout.quarantine(source), schema).fillna("", source.columns)
