@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from rentfold.operators.frames import aggregate
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import hot_keys, lookup
 
 PRIMARY_KEY = "primary_key"
 NOT_NULL = "not_null"
@@ -67,7 +67,8 @@ def flag_violations(rows: DataFrame, table: Table, parents: Mapping[Table, DataF
         conditions[name] = f"{_all_present(used)} and ({condition}) is not true"
     joined = rows
     for name, parent in table.foreign_keys.items():
-        joined = lookup(joined, parents[parent].selectExpr(*parent.key, f"true as found_{name}"), parent.key, "left")
+        known = parents[parent].selectExpr(*parent.key, f"true as found_{name}")
+        joined = lookup(joined, known, parent.key, "left", hot_keys(rows, parent.key))
         conditions[name] = f"{_all_present(parent.key)} and found_{name} is null"
     flags = [f"{condition} as {breaks(name)}" for name, condition in conditions.items()]
     return joined.selectExpr(*rows.columns, *flags)

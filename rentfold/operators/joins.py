@@ -3,19 +3,59 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rentfold.operators.frames import computed_once
+from rentfold.operators.frames import aggregate, computed_once
 from rentfold.period import Period
+from rentfold.runtime import fits_broadcast, shuffle_partitions
 
+SAMPLED_SHARE = 0.01
+SALTED_KEYS = 100
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+# Keys by their 64-bit hashes. A key that merely shares a hash with a hot one is salted too, which does no harm.
+HotKeys = tuple[int, ...]
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def hot_keys(stored: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
+    """The keys with more rows than a shuffle partition's fair share, for any of several sets of key expressions.
+
+    They are counted on a sample, in one pass over the key columns, so `stored` should be cheap to read. The answer
+    only steers where rows are joined, never which. Rows that would fit into a broadcast are not looked at.
+    """
+    if fits_broadcast(stored):
+        return ()
+    hashes = ", ".join(map(_key_hash, key_sets))
+    sample = stored.sample(SAMPLED_SHARE, seed=0).selectExpr(f"explode(array({hashes})) as key_hash")
+    sizes = aggregate(sample, ["key_hash"], "count(*) as size")
+    fair_share = aggregate(sizes, [], f"sum(size) / {len(key_sets) * shuffle_partitions(stored.sparkSession)}")
+    largest = sizes.where(F.col("size") > fair_share.scalar()).orderBy("size", ascending=False).take(SALTED_KEYS)
+    return tuple(sorted(row.key_hash for row in largest))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = ()) -> DataFrame:
     """Join `rows`, where one key may hold a large share of all rows, to a `table` with one row per key.
 
-    Adaptive execution broadcasts the table if its measured size is small, and otherwise splits the partitions of hot
-    keys. It gives up on both when the join shares its partitioning with an aggregation before or after it, which is
-    just when a hot key would land in one task. Hiding the keys on either side gives the join shuffles of its own.
+    The `hot` keys are salted: their table row goes to every partition, and their rows stay as spread out as they were.
+    Beyond that, adaptive execution broadcasts the table if its measured size is small, or splits partitions that are
+    still too large. It gives up on both when a join shares its partitioning with an aggregation before or after it.
+    Hiding the keys on either side gives the join shuffles of its own.
     """
-    return computed_once(rows.join(computed_once(table, keys), list(keys), how), keys)
+    if not hot:
+        return computed_once(rows.join(computed_once(table, keys), list(keys), how), keys)
+    is_hot, salts = f"{_key_hash(keys)} in ({', '.join(map(str, hot))})", shuffle_partitions(rows.sparkSession)
+    # Unlike a random number, the partition id is the same when a lost task runs again. Unlike a hash, it splits copies.
+    salted = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) as salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) as salt")
+    return lookup(salted, repeated, [*keys, "salt"], how).drop("salt")
+
+
+def salted_lookup(stored: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup` for rows that are cheap enough to read twice, once to find their own hot keys."""
+    return lookup(stored, table, keys, how, hot_keys(stored, keys))
 
 
 def every_month(rows: DataFrame, period: Period) -> DataFrame:

@@ -12,16 +12,18 @@ from rentfold.sources.extracts import LEASES
 
 def count_lease_overlaps(extracts: Extracts) -> DataFrame:
     """For each lease rejected as overlapping, the number of leases it collides with and the first shared day."""
-    overlapping = extracts.accepted.at_units(with_overlap_counts(extracts.sound(LEASES), "unit_id"))
-    return overlapping.selectExpr(
+    overlapping = with_overlap_counts(extracts.sound(LEASES), "unit_id")
+    return extracts.accepted.at_units(overlapping, skewed_like=LEASES).selectExpr(
         "lease_id", "unit_id", "partners as overlapping_leases", "first_shared_day as first_conflict_date"
     )
 
 
 def group_lease_conflicts(extracts: Extracts) -> DataFrame:
     """For each lease rejected as overlapping, the chain of overlaps that it is part of."""
-    grouped = extracts.accepted.at_units(with_overlap_groups(extracts.sound(LEASES), "unit_id", "lease_id"))
-    return grouped.select("lease_id", "unit_id", "group_id", "group_size", "group_start", "group_end")
+    grouped = with_overlap_groups(extracts.sound(LEASES), "unit_id", "lease_id")
+    return extracts.accepted.at_units(grouped, skewed_like=LEASES).select(
+        "lease_id", "unit_id", "group_id", "group_size", "group_start", "group_end"
+    )
 
 
 def find_month_end_conflicts(extracts: Extracts) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions.measures import month_of, weighted_rate
 from rentfold.operators.frames import aggregate
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import salted_lookup
 from rentfold.operators.ordered import exact_medians
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.curated.snapshot import at_month_ends
@@ -42,7 +42,7 @@ def find_energy_outliers(portfolio: Portfolio, factor: float = OUTLIER_FACTOR) -
             "energy_kwh / floor_area_sqm as intensity",
         )
     )
-    compared = lookup(readings, exact_medians(readings, building_month, "intensity"), building_month)
+    compared = salted_lookup(readings, exact_medians(readings, building_month, "intensity"), building_month)
     return compared.where(f"intensity > {factor} * median").selectExpr(*readings.columns, "median as median_intensity")
 
 

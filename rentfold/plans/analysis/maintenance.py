@@ -51,7 +51,7 @@ def reconstruct_backlog(portfolio: Portfolio) -> DataFrame:
         .selectExpr("*", "datediff(last_day(month), opened_date) as age")
     )
     totals = aggregate(
-        portfolio.at_units(waiting),
+        portfolio.at_units(waiting, skewed_like=WORK_ORDERS),
         ["property_id", "month"],
         "count(*) as backlog_orders",
         "count_if(priority = 'CRITICAL') as critical_orders",
@@ -84,8 +84,8 @@ def find_call_backs(portfolio: Portfolio, within_days: int = 7) -> DataFrame:
         f"last(closed_id, true) over {before} as previous_work_order_id",
         f"datediff(day, max(if(closures > 0, day, null)) over {before}) as days_since_closure",
     ).where("recent_closures > 0")
-    call_backs = lookup(orders, recent, ["unit_id", "opened_date"])
-    return portfolio.at_units(call_backs).select("work_order_id", *recent.columns)
+    call_backs = lookup(orders, portfolio.at_units(recent), ["unit_id", "opened_date"])
+    return call_backs.select("work_order_id", *recent.columns)
 
 
 def attribute_costs_to_leases(portfolio: Portfolio) -> DataFrame:

@@ -18,7 +18,7 @@ from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.replay import with_delivered_rows
 from rentfold.runtime import materialize, side_by_side
-from rentfold.sources.extracts import PROPERTIES, SOURCES, UNIT_CHILDREN, UNITS
+from rentfold.sources.extracts import PROPERTIES, SOURCES, UNIT_CHILDREN, UNITS, Source
 from rentfold.sources.layout import Layout
 from rentfold.sources.store import TableStore
 from rentfold.sources.tables import read_table
@@ -32,9 +32,10 @@ def _ids(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"{cleaned(column)} as id")
 
 
-def _having(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The raw rows whose trimmed `column` is among `ids`."""
-    return lookup(rows.selectExpr("*", f"{cleaned(column)} as id"), ids.distinct(), ["id"], "left_semi").drop("id")
+def _having(extracts: Extracts, source: Source, column: str, ids: DataFrame) -> DataFrame:
+    """The raw rows of a source whose trimmed `column` is among `ids`."""
+    rows = extracts.raw(source).selectExpr("*", f"{cleaned(column)} as id")
+    return lookup(rows, ids.distinct(), ["id"], "left_semi", extracts.hot_keys(source)).drop("id")
 
 
 def affected_properties(extracts: Extracts, new_rows: DataFrame) -> DataFrame:
@@ -44,23 +45,23 @@ def affected_properties(extracts: Extracts, new_rows: DataFrame) -> DataFrame:
     competing readings stay within a unit, so they add no further property.
     """
     new_ids = {source: _ids(source_rows(new_rows, source), source.key) for source in SOURCES}
-    touched = [_having(extracts.raw(source), source.key, new_ids[source]) for source in UNIT_CHILDREN]
+    touched = [_having(extracts, source, source.key, new_ids[source]) for source in UNIT_CHILDREN]
     unit_ids = union_all([new_ids[UNITS], *(_ids(rows, "unit_id") for rows in touched)])
-    units = _having(extracts.raw(UNITS), "unit_id", unit_ids)
+    units = _having(extracts, UNITS, "unit_id", unit_ids)
     return new_ids[PROPERTIES].union(_ids(units, "property_id")).distinct()
 
 
 def narrowed_to(extracts: Extracts, property_ids: DataFrame) -> Extracts:
     """The raw rows that decide the figures of the given properties: their own, and all that share an id with those."""
 
-    def with_rivals(source, parent_ids: DataFrame) -> DataFrame:
-        own = _having(extracts.raw(source), source.parent.key, parent_ids)
-        return materialize(_having(extracts.raw(source), source.key, _ids(own, source.key)))
+    def with_rivals(source: Source, parent_ids: DataFrame) -> DataFrame:
+        own = _having(extracts, source, source.parent.key, parent_ids)
+        return materialize(_having(extracts, source, source.key, _ids(own, source.key)))
 
     units = with_rivals(UNITS, property_ids)
     narrowings = [partial(with_rivals, source, _ids(units, "unit_id")) for source in UNIT_CHILDREN]
     rows = {
-        PROPERTIES: _having(extracts.raw(PROPERTIES), "property_id", property_ids),
+        PROPERTIES: _having(extracts, PROPERTIES, "property_id", property_ids),
         UNITS: units,
         **dict(zip(UNIT_CHILDREN, side_by_side(units.sparkSession, *narrowings), strict=True)),
     }

@@ -100,7 +100,7 @@ def complete_delivery_rows(files: DataFrame) -> DataFrame:
     passed = inspect_files(files).where("status = 'ok'")
     counts = aggregate(passed, ["delivery_id"], "count(*) as files_ok")
     complete = counts.where(f"files_ok = {len(SOURCES)}").select("delivery_id")
-    return text_rows(lookup(passed, complete, ["delivery_id"]), "delivery_id")
+    return text_rows(passed.join(complete, "delivery_id", "left_semi"), "delivery_id")
 
 
 def find_resent_deliveries(files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from rentfold.functions.measures import RATES
 from rentfold.functions.text import code_list
 from rentfold.operators.constraints import breaks, flag_violations, violation_report, violations_per_key
 from rentfold.operators.frames import aggregate, sums
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import salted_lookup
 from rentfold.operators.ordered import with_blocks, with_previous
 from rentfold.plans.mart.model import Mart
 from rentfold.runtime import materialize
@@ -63,9 +63,9 @@ def apply_loads(staged: DataFrame, mart: Mart) -> None:
     Refused loads are reviewed again on the next run, when the properties they name may have arrived.
     """
     if LOAD_LOG in mart:
-        staged = lookup(staged, _applicable(mart.read(LOAD_LOG)), ["load_id"], "left_anti")
+        staged = salted_lookup(staged, _applicable(mart.read(LOAD_LOG)), ["load_id"], "left_anti")
     reviews = materialize(review_loads(staged, mart.table(DIM_PROPERTY)))
-    loaded = as_loaded(lookup(staged, _applicable(reviews), ["load_id"]))
+    loaded = as_loaded(salted_lookup(staged, _applicable(reviews), ["load_id"]))
     months = distinct_months(loaded)
     mart.commit(
         *mart.fact_changes(mart.facts_with_loads(loaded, months), months), mart.upsert(LOAD_LOG, reviews, ["load_id"])
@@ -78,7 +78,7 @@ def audit_restatements(staged: DataFrame, properties: DataFrame, facts: DataFram
     loads = with_blocks(_applicable(review_loads(staged, properties)), "load_id")
     figures = f"struct({', '.join(FACT_MEASURES)}) as figures"
     versions = (
-        lookup(staged, loads, ["load_id"])
+        salted_lookup(staged, loads, ["load_id"])
         .selectExpr("load_id", "block", *FACTS.casts)
         .selectExpr("load_id", "block", *FACTS.key, figures)
     )

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.operators.frames import aggregate
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import salted_lookup
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.models.evaluation import report_error
 from rentfold.plans.models.pooling import pool_levels, times_area
@@ -66,7 +66,7 @@ def forecast_last_month(portfolio: Portfolio) -> DataFrame:
     slope = f"try_divide({newest}.level - {oldest}.level, {oldest}.age - {newest}.age)"
     trends = aggregate(units, ["city"], f"coalesce(sum({slope}), 0) / (count({slope}) + {TRENDLESS_UNITS}) as trend")
     levels = (
-        lookup(units, trends, ["city"])
+        salted_lookup(units, trends, ["city"])
         .selectExpr("*", "sort_array(transform(recent, p -> p.level + trend * p.age)) as ahead")
         .selectExpr("*", "size(recent) as weight")
         .selectExpr("*", "(get(ahead, int((weight - 1) div 2)) + get(ahead, int(weight div 2))) / 2 as level")
@@ -124,7 +124,7 @@ def estimate_missing_readings(portfolio: Portfolio) -> DataFrame:
         .selectExpr("*", f"{mean('logs')} as mean_log")
     )
     incomplete = units.where("exists(kwh, use -> use is null)")
-    fitted = lookup(incomplete, _month_effects(units, len(portfolio.period)), ["city"]).selectExpr(
+    fitted = salted_lookup(incomplete, _month_effects(units, len(portfolio.period)), ["city"]).selectExpr(
         "*",
         f"{mean('zip_with(logs, effects, (observed, effect) -> observed - effect)')} as unit_effect",
         "array_max(zip_with(logs, month_groups, (observed, label) -> if(observed is null, null, label))) as unit_group",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rentfold.operators.frames import aggregate
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import lookup, salted_lookup
 
 # How many observations a parent's level is worth when a city or property has few of its own.
 PARENT_WEIGHT = 0.2
@@ -28,7 +28,7 @@ def pool_levels(units: DataFrame, overall: float, property_weight: float) -> Dat
     property_levels = lookup(properties, cities, ["city"]).selectExpr(
         "property_id", f"{_drawn_towards('city_level', PARENT_WEIGHT)} as property_level"
     )
-    return lookup(units, property_levels, ["property_id"]).selectExpr(
+    return salted_lookup(units, property_levels, ["property_id"]).selectExpr(
         *units.columns, f"{_drawn_towards('property_level', property_weight)} as pooled_level"
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rentfold.functions.measures import IS_COMPLIANT, IS_RESOLVED, RESPONSE_LIMIT_HOURS
 from rentfold.operators.frames import aggregate
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import salted_lookup
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.models.evaluation import report_error
 from rentfold.plans.portfolio import accepted_portfolio
@@ -85,7 +85,7 @@ def score_orders(orders: DataFrame, model: TableStore) -> DataFrame:
     """Add `breach_probability` and the training rate as `baseline`. An unseen property counts as an average one."""
     terms = [f"double({weight!r}) * {_FEATURES[name]}" for name, weight in model.notes["coefficients"].items()]
     log_odds = " + ".join([f"double({model.notes['intercept']!r})", *terms])
-    known = lookup(orders, model.read(PROPERTY_RISK), ["property_id"], "left").fillna(0, ["property_risk"])
+    known = salted_lookup(orders, model.read(PROPERTY_RISK), ["property_id"], "left").fillna(0, ["property_risk"])
     return known.selectExpr("*", "weekday(opened_date) as weekday").selectExpr(
         *orders.columns,
         f"1 / (1 + exp(-({log_odds}))) as breach_probability",

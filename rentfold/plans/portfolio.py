@@ -7,11 +7,12 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentfold.functions.text import cleaned
 from rentfold.operators.frames import aggregate
 from rentfold.operators.intervals import without_overlaps
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import HotKeys, hot_keys, lookup
 from rentfold.period import DEFAULT_PERIOD, Period
-from rentfold.plans.quality.validation import distinct_rows, judge, sound_rows
+from rentfold.plans.quality.validation import distinct_rows, hot_raw_keys, judge, sound_rows
 from rentfold.runtime import materialize
 from rentfold.sources.extracts import LEASES, METER_READINGS, PROPERTIES, UNITS, WORK_ORDERS, Source
 from rentfold.sources.layout import Layout
@@ -21,15 +22,23 @@ from rentfold.sources.tables import read_table
 RowsBySource = Callable[[Source], DataFrame]
 
 
+def _hot_parents(stored_rows: RowsBySource, source: Source) -> HotKeys:
+    return hot_keys(stored_rows(source), [cleaned(source.parent.key)])
+
+
 class Portfolio:
     """Accepted, typed rows. Units carry their city, and the rows of a unit its property, city, area and active flag.
 
     `own_rows` may still hold rows whose parent was not accepted. The joins that fetch a parent's columns drop them,
-    so no separate existence check is needed. A source is read only when it is first asked for.
+    so no separate existence check is needed. A source is read only when it is first asked for. If `own_rows` are costly
+    to compute, give the `stored_rows` that they come from; those are sampled to find parents with very many rows.
     """
 
-    def __init__(self, own_rows: RowsBySource, period: Period = DEFAULT_PERIOD):
+    def __init__(
+        self, own_rows: RowsBySource, period: Period = DEFAULT_PERIOD, stored_rows: RowsBySource | None = None
+    ):
         self.own_rows = cache(own_rows)
+        self._hot_parents = cache(partial(_hot_parents, stored_rows or self.own_rows))
         self.period = period
 
     @cached_property
@@ -38,7 +47,8 @@ class Portfolio:
 
     @cached_property
     def units(self) -> DataFrame:
-        return lookup(self.own_rows(UNITS), self.properties.select("property_id", "city"), ["property_id"])
+        cities = self.properties.select("property_id", "city")
+        return lookup(self.own_rows(UNITS), cities, ["property_id"], hot=self._hot_parents(UNITS))
 
     @cached_property
     def active_units(self) -> DataFrame:
@@ -63,7 +73,7 @@ class Portfolio:
 
     @cached_property
     def work_orders(self) -> DataFrame:
-        return self.at_units(self.own_rows(WORK_ORDERS))
+        return self.at_units(self.own_rows(WORK_ORDERS), skewed_like=WORK_ORDERS)
 
     @cached_property
     def meter_readings(self) -> DataFrame:
@@ -73,9 +83,12 @@ class Portfolio:
         """Compute the accepted units now, for a job that goes on to look them up in several Spark actions."""
         self.units = materialize(self.units)
 
-    def at_units(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `unit_id` is accepted, with their unit's columns."""
-        return lookup(rows, self.units, ["unit_id"])
+    def at_units(self, rows: DataFrame, skewed_like: Source | None = None) -> DataFrame:
+        """The rows whose `unit_id` is accepted, with their unit's columns.
+
+        The calendar bounds a unit's accepted leases and readings. For other rows, name the source that they come from.
+        """
+        return lookup(rows, self.units, ["unit_id"], hot=self._hot_parents(skewed_like) if skewed_like else ())
 
     def rows(self, source: Source) -> DataFrame:
         return getattr(self, source.name)
@@ -86,8 +99,9 @@ class Extracts:
 
     def __init__(self, raw: RowsBySource, period: Period = DEFAULT_PERIOD):
         self.raw = cache(raw)
+        self.hot_keys = cache(lambda source: hot_raw_keys(self.raw(source), source))
         self.period = period
-        self.accepted = Portfolio(self._own_rows, period)
+        self.accepted = Portfolio(self._own_rows, period, stored_rows=self.raw)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Extracts:
@@ -100,7 +114,7 @@ class Extracts:
     def judged(self, source: Source) -> DataFrame:
         """Every distinct row with its reasons, as `validation.judge` describes."""
         parents = self.accepted.rows(source.parent) if source.parent else None
-        return judge(distinct_rows(self.raw(source), source), source, parents, self.period)
+        return judge(distinct_rows(self.raw(source), source), source, parents, self.period, self.hot_keys(source))
 
     def _own_rows(self, source: Source) -> DataFrame:
         # All leases of a unit share its verdict, so overlaps can be removed before the unit is looked up.

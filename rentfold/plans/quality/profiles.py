@@ -8,7 +8,7 @@ from rentfold.functions.parsing import parsed
 from rentfold.functions.sketches import distinct_estimate, distinct_sketch
 from rentfold.functions.text import cleaned, code_list
 from rentfold.operators.frames import aggregate, computed_once, union_all
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import salted_lookup
 from rentfold.plans.quality.validation import as_text
 from rentfold.sources.extracts import SOURCES, UNIT_CHILDREN, UNITS, Source
 from rentfold.sources.tables import read_table
@@ -75,7 +75,7 @@ def find_key_violations(raw: DataFrame, source: Source) -> DataFrame:
     """The ids that are empty or repeated, and how their rows differ. Only those rows are compared in full."""
     rows = as_text(raw, source).selectExpr("*", f"{cleaned(source.key)} as record_id")
     suspects = aggregate(rows, ["record_id"], "count(*) as row_count").where("row_count > 1 or record_id = ''")
-    involved = lookup(rows, suspects, ["record_id"]).selectExpr(
+    involved = salted_lookup(rows, suspects, ["record_id"]).selectExpr(
         "record_id",
         "row_count",
         f"struct({', '.join(source.columns)}) as raw",

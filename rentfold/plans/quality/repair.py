@@ -13,7 +13,7 @@ from rentfold.functions.measures import RESPONSE_LIMIT_HOURS, STATUSES
 from rentfold.functions.parsing import parsed
 from rentfold.functions.text import literal, trimmed
 from rentfold.operators.frames import aggregate, computed_once, union_all
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import HotKeys, lookup, salted_lookup
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.rules import DUPLICATE_ID
@@ -91,7 +91,7 @@ def _restored_parent_ids(rejected: DataFrame, source: Source, parents: DataFrame
     )
 
 
-def _redundant_rivals(rejected: DataFrame, source: Source) -> DataFrame:
+def _redundant_rivals(rejected: DataFrame, source: Source, hot: HotKeys) -> DataFrame:
     """Rows that share an id with a row saying the same or, for a work order, with its later state."""
 
     def texts(columns: list[str]) -> str:
@@ -115,7 +115,7 @@ def _redundant_rivals(rejected: DataFrame, source: Source) -> DataFrame:
         when same_content and field_values <> tidiest then 'copy that differs only in padding'
         when since_resolved and state = 'OPEN' then 'earlier state of an order that has been resolved since'
     end"""
-    judged = lookup(rivals, groups, ["record_id"]).selectExpr(*_ROW, f"{justification} as justification")
+    judged = lookup(rivals, groups, ["record_id"], hot=hot).selectExpr(*_ROW, f"{justification} as justification")
     return judged.where("justification is not null")
 
 
@@ -132,8 +132,8 @@ def apply_repairs(raw: DataFrame, source: Source, approved: DataFrame) -> DataFr
         "bool_or(action = 'drop_row') as dropped",
         *(f"max(if(column_name = '{column}', proposed_value, null)) as new_{column}" for column in source.columns),
     )
-    edited = lookup(as_text(raw, source).selectExpr("*", _field_values(source)), edits, ["field_values"], "left")
-    kept = edited.where("dropped is not true")
+    rows = as_text(raw, source).selectExpr("*", _field_values(source))
+    kept = salted_lookup(rows, edits, ["field_values"], "left").where("dropped is not true")
     return kept.selectExpr(*(f"coalesce(new_{column}, {column}) as {column}" for column in source.columns))
 
 
@@ -146,7 +146,7 @@ def propose_repairs(spark: SparkSession, extracts: Extracts) -> DataFrame:
     found = [
         _reformatted_values(union_all(_faulty_fields(rejected[source], source) for source in children)),
         *(_restored_parent_ids(rejected[source], source, extracts.accepted.rows(source.parent)) for source in children),
-        *(_redundant_rivals(rejected[source], source) for source in SOURCES),
+        *(_redundant_rivals(rejected[source], source, extracts.hot_keys(source)) for source in SOURCES),
     ]
     proposals = materialize(union_all(found)).selectExpr(
         *_ROW, "if(column_name is null, 'drop_row', 'set_value') as action", f"* except ({', '.join(_ROW)})"

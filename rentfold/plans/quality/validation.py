@@ -12,7 +12,7 @@ from rentfold.functions.text import code_list, trimmed
 from rentfold.operators.duplicates import compare_within_keys, contested_keys, count_copies, repeat_rows
 from rentfold.operators.frames import computed_once
 from rentfold.operators.intervals import overlapping_starts
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import HotKeys, hot_keys, lookup
 from rentfold.period import Period
 from rentfold.plans.quality import rules
 from rentfold.sources.extracts import LEASES, METER_READINGS, Source
@@ -68,7 +68,8 @@ def sound_rows(raw: DataFrame, source: Source, period: Period) -> DataFrame:
     if source is METER_READINGS:
         slot = unique_keys(source)[rules.DUPLICATE_UNIT_MONTH]
         contested = compare_within_keys(packed, slot, "raw").where("not unanimous").selectExpr(*slot)
-        sound = lookup(sound.selectExpr("*", *_slot("unit_id", "reading_month")), contested, slot, "left_anti")
+        slotted = sound.selectExpr("*", *_slot("unit_id", "reading_month"))
+        sound = lookup(slotted, contested, slot, "left_anti", hot_keys(packed, slot))
     return sound.selectExpr(*source.columns)
 
 
@@ -77,7 +78,13 @@ def distinct_rows(raw: DataFrame, source: Source) -> DataFrame:
     return count_copies(as_text(raw, source))
 
 
-def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period: Period) -> DataFrame:
+def hot_raw_keys(raw: DataFrame, source: Source) -> HotKeys:
+    """The hot ones among all keys that raw rows are joined by: their unique keys and their parent's id."""
+    parent_keys = [[trimmed(source.parent.key)]] if source.parent else []
+    return hot_keys(with_unique_keys(as_text(raw, source), source), *unique_keys(source).values(), *parent_keys)
+
+
+def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period: Period, hot: HotKeys) -> DataFrame:
     """Give each of the `distinct_rows` its reasons, checking it against the accepted `parents`.
 
     The result has the original text as the struct `raw`, the parsed columns, the parent's columns, `copies`,
@@ -87,7 +94,8 @@ def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period
     rows = packed = _packed(distinct, source)
     rivalries = {code: f"has_{code.lower()}" for code in unique_keys(source)}
     for code, keys in unique_keys(source).items():
-        rows = lookup(rows, contested_keys(packed, keys).selectExpr("*", f"true as {rivalries[code]}"), keys, "left")
+        contested = contested_keys(packed, keys).selectExpr("*", f"true as {rivalries[code]}")
+        rows = lookup(rows, contested, keys, "left", hot)
 
     row_rules = rules.row_rules(source, period)
     faults = {code: f"has_{code.lower()}" for code in row_rules}
@@ -95,7 +103,7 @@ def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period
     checks = [f"({condition}) is true as {faults[code]}" for code, condition in row_rules.items()]
     rows = computed_once(_interpreted(rows, source).selectExpr(*rows.columns, *source.columns, *checks))
     if source.parent:
-        rows = lookup(rows, parents.selectExpr("*", "true as has_parent"), [source.parent.key], "left")
+        rows = lookup(rows, parents.selectExpr("*", "true as has_parent"), [source.parent.key], "left", hot)
         faults[rules.UNKNOWN_PARENT[source.parent]] = "has_parent is null"
 
     judged = rows.selectExpr(

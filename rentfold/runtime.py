@@ -1,4 +1,4 @@
-"""What every job needs from its Spark session: shared scratch space and side-by-side actions."""
+"""What every job needs from its Spark session: its settings, shared scratch space and side-by-side actions."""
 
 from __future__ import annotations
 
@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which hide skew from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A close generates several hundred classes. With these settings each is compiled once and stays warm.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -42,6 +44,16 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to lie within the session's limit for broadcasts."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-process session may fall back to a local one."""
     context = spark.sparkContext

@@ -16,7 +16,7 @@ from rentfold.functions.text import join_codes, split_codes
 from rentfold.operators.frames import aggregate, sums
 from rentfold.operators.joins import lookup
 from rentfold.plans.portfolio import Portfolio
-from rentfold.plans.quality.validation import as_text, judge, rejected_rows, unique_keys, with_unique_keys
+from rentfold.plans.quality.validation import as_text, hot_raw_keys, judge, rejected_rows, unique_keys, with_unique_keys
 from rentfold.runtime import materialize
 from rentfold.sources.extracts import Source
 from rentfold.sources.store import Change, TableStore
@@ -44,7 +44,8 @@ class RunningTotals:
         units = materialize(portfolio.units.select("unit_id", "property_id"))
 
         def changes_for(batch: DataFrame) -> list[Change]:
-            judged = judge(self._with_history(as_text(batch, self.source)), self.source, units, portfolio.period)
+            distinct = self._with_history(as_text(batch, self.source))
+            judged = judge(distinct, self.source, units, portfolio.period, hot_raw_keys(batch, self.source))
             return self._changes(materialize(self._against_earlier_verdicts(judged)))
 
         return apply_stream(rows, self.source.name, self.store, changes_for, interval)

@@ -1,6 +1,7 @@
 """What has to hold for the plans to work on a cluster: pruned scans, few shuffles, and no hot key in one task."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +10,10 @@ from rentfold import queries
 from rentfold.errors import SettingsError
 from rentfold.operators.duplicates import repeat_rows
 from rentfold.operators.frames import aggregate
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import hot_keys, lookup, salted_lookup
 from rentfold.plans.portfolio import Extracts
 from rentfold.runtime import SHARED_FOLDER_SETTING, materialize, new_run_folder, shared_folder
-from rentfold.sources.extracts import WORK_ORDERS
+from rentfold.sources.extracts import PROPERTIES, UNITS, WORK_ORDERS
 from tests.support.results import rows_of
 
 
@@ -83,6 +84,47 @@ def test_a_lookup_between_two_aggregations_still_splits_its_hot_key(spark, confi
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.fixture
+def plain_shuffles(configure):
+    """Joins as a cluster runs them on large tables if adaptive execution is of no help."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_of_hot_keys_and_changes_no_result(spark, plain_shuffles, how):
+    rows = spark.range(0, 60_000, 1, 32).selectExpr("case id % 3 when 0 then 7 when 1 then id % 2000 end as key")
+    table = spark.range(1000).selectExpr("id as key", "-id as value")
+    assert len(hot_keys(rows, ["key"])) == 2
+    salted, plain = salted_lookup(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert largest_share(salted) < 0.15 < 0.3 < largest_share(plain)
+    assert Counter(rows_of(salted)) == Counter(rows_of(plain))
+
+
+def test_small_inputs_are_not_sampled_for_hot_keys(spark):
+    assert hot_keys(spark.range(10_000).selectExpr("7 as key"), ["key"]) == ()
+
+
+def test_the_orders_of_a_hot_unit_are_validated_across_tasks(spark, plain_shuffles):
+    unit_id = "if(id % 3 = 0, ' 7', string(id % 2000))"
+    raw = {
+        PROPERTIES: spark.sql("select '1', 'House', 'Ålvik'"),
+        UNITS: spark.range(2000).selectExpr("string(id)", "'1' as parent", "'50'", "'1'"),
+        WORK_ORDERS: spark.range(30_000).selectExpr(
+            "string(id)", unit_id, "'2026-01-01'", "''", "'LOW'", "'1'", "'2'", "'OPEN'"
+        ),
+    }
+    extracts = Extracts(lambda source: raw[source].toDF(*source.columns))
+    for rows in (extracts.accepted.units, extracts.accepted.work_orders, extracts.judged(WORK_ORDERS)):
+        assert largest_share(rows) < 0.2
+    assert extracts.accepted.work_orders.count() == 30_000
+
+
 def test_the_copies_of_one_row_are_multiplied_out_across_tasks(spark):
     copies = repeat_rows(spark.sql("select 'row' as text, 1000000L as times"), "times")
     assert largest_share(copies) < 1 / spark.sparkContext.defaultParallelism + 0.02
