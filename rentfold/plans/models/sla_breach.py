@@ -7,8 +7,8 @@ has missed the limit before.
 import math
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +54,8 @@ def _fit(cells: DataFrame, base_rate: float) -> tuple[float, dict[str, float]]:
     keys = [f"round({others}, 1) as property_risk", "priority", "weekday", "double(breached) as label"]
     examples = aggregate(cells, keys, "double(sum(orders)) as weight")
     features = array_to_vector(F.expr(f"array({', '.join(_FEATURES.values())})"))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=RIDGE, tol=1e-3)
+    # Its line search keeps this solver stable under large weights, where reweighted least squares diverges.
+    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=RIDGE)
     model = regression.fit(materialize(examples).withColumn("features", features))
     return model.intercept, dict(zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True))
 

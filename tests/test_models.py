@@ -10,7 +10,7 @@ import pytest
 
 from rentfold import queries
 from rentfold.plans.models.peer_groups import group_peers
-from rentfold.plans.models.sla_breach import score_orders
+from rentfold.plans.models.sla_breach import score_orders, train_breach_model
 from rentfold.plans.portfolio import accepted_portfolio
 from rentfold.sources.mart_tables import FACTS
 from rentfold.sources.store import TableStore
@@ -45,6 +45,19 @@ def test_breach_probabilities_beat_the_overall_rate_and_the_model_is_saved(spark
     assert_same_rows(rows_of(rescored, "work_order_id", "breach_probability"), chances.items())
 
 
+def test_the_breach_model_recovers_known_rates_from_very_many_orders(spark, layout):
+    labelled = spark.range(2_000_000).selectExpr(
+        "string(id % 11) as property_id",
+        "if(id % 2 = 0, 'LOW', 'CRITICAL') as priority",
+        "date_add(date'2025-12-01', int(id % 7)) as opened_date",
+        "pmod(xxhash64(id), 100) < if(id % 2 = 0, 2, 45) as breached",
+    )
+    model = TableStore(spark, layout.model("sla_breach"))
+    train_breach_model(labelled, JANUARY, model)
+    chances = score_orders(labelled.limit(154), model).groupBy("priority").avg("breach_probability")
+    assert dict(rows_of(chances)) == pytest.approx({"LOW": 0.02, "CRITICAL": 0.45}, abs=0.005)
+
+
 def test_energy_forecasts_beat_a_flat_rate_per_square_metre(spark, large_sample_dir, layout):
     select = """SELECT unit_id, energy_kwh,
         floor_area_sqm * (SELECT sum(energy_kwh) / sum(floor_area_sqm) FROM result WHERE month < '2026-06-01')
