@@ -11,17 +11,21 @@ EARLIEST_DATE = "1677-09-22"
 LATEST_DATE = "2262-04-11"
 
 
+def _cast_if_like(text: str, pattern: str, sql_type: str) -> str:
+    # A cast that fails costs an exception inside the JVM, so the pattern goes first.
+    return f"if({text} rlike r'{pattern}', try_cast({text} as {sql_type}), null)"
+
+
 def strict_date(text: str) -> str:
     """A real day written as year-month-day and nothing more."""
-    day = f"try_cast({text} as date)"
-    in_range = f"{day} >= date'{EARLIEST_DATE}' and {day} <= date'{LATEST_DATE}'"
-    return f"if({in_range} and {text} rlike r'{DATE_PATTERN}', {day}, null)"
+    day = _cast_if_like(text, DATE_PATTERN, "date")
+    return f"if({day} >= date'{EARLIEST_DATE}' and {day} <= date'{LATEST_DATE}', {day}, null)"
 
 
 def strict_number(text: str) -> str:
     """A finite number in ASCII digits, with optional sign, decimal point and exponent."""
-    number = f"try_cast({text} as double)"
-    return f"if(abs({number}) < double('infinity') and {text} rlike r'{NUMBER_PATTERN}', {number}, null)"
+    number = _cast_if_like(text, NUMBER_PATTERN, "double")
+    return f"if({number} > double('-infinity') and {number} < double('infinity'), {number}, null)"
 
 
 def strict_flag(text: str) -> str:

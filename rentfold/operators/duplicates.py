@@ -29,15 +29,15 @@ def contested_keys(distinct_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return claims.where("contested").drop("contested")
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, spread: bool = True, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its column `times` says, without that column.
 
-    Rows are cut into chunks and spread over the cluster before they are multiplied. The partition count is explicit,
-    because the chunks are tiny and adaptive execution would pack them into one task again.
+    Rows are cut into chunks, which are `spread` over the cluster before they are multiplied. That shuffle can be saved
+    if no row is known to have very many copies.
     """
     chunks = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk_size}L)) as done")
-    return (
-        chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", f"explode(array_repeat(true, int(least({times} - done, {chunk_size})))) as repetition")
-        .drop(times, "done", "repetition")
-    )
+    if spread:
+        # The count is explicit, because chunks are tiny and adaptive execution would pack them into one task again.
+        chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    repetitions = f"explode(array_repeat(true, int(least({times} - done, {chunk_size})))) as repetition"
+    return chunks.selectExpr("*", repetitions).drop(times, "done", "repetition")

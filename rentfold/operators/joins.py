@@ -10,6 +10,9 @@ from rentfold.period import Period
 from rentfold.runtime import fits_broadcast, shuffle_partitions
 
 SAMPLED_SHARE = 0.01
+# A key that the sample holds no more often than this may be there by chance.
+CHANCE_HITS = 5
+# At most this many keys are salted. Any further one holds about 1% of the rows or less, and is joined as usual.
 SALTED_KEYS = 100
 
 # Keys by their 64-bit hashes. A key that merely shares a hash with a hot one is salted too, which does no harm.
@@ -32,8 +35,8 @@ def hot_keys(stored: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
     sample = stored.sample(SAMPLED_SHARE, seed=0).selectExpr(f"explode(array({hashes})) as key_hash")
     sizes = aggregate(sample, ["key_hash"], "count(*) as size")
     fair_share = aggregate(sizes, [], f"sum(size) / {len(key_sets) * shuffle_partitions(stored.sparkSession)}")
-    largest = sizes.where(F.col("size") > fair_share.scalar()).orderBy("size", ascending=False).take(SALTED_KEYS)
-    return tuple(sorted(row.key_hash for row in largest))
+    oversized = sizes.where(F.col("size") > F.greatest(fair_share.scalar(), F.lit(CHANCE_HITS)))
+    return tuple(sorted(row.key_hash for row in oversized.orderBy("size", ascending=False).take(SALTED_KEYS)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = ()) -> DataFrame:

@@ -35,7 +35,7 @@ def _split_source(spark: SparkSession, extracts: Extracts, source: Source, layou
     needed_text = "if(reason_code is null and copies = 1, null, raw) as raw"
     verdict = ["copies", "reason_code", "copy_reason_code"]
     judged = materialize(extracts.judged(source).selectExpr(*source.columns, needed_text, *verdict))
-    rejected = rejected_rows(judged).withColumn("run_id", F.lit(run_id)).hint("rebalance")
+    rejected = rejected_rows(judged).withColumn("run_id", F.lit(run_id))
     side_by_side(
         spark,
         partial(write_staging, accepted_rows(judged, source), layout, source),

@@ -101,7 +101,8 @@ def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period
     faults = {code: f"has_{code.lower()}" for code in row_rules}
     flags = [*rivalries.values(), *faults.values()]
     checks = [f"({condition}) is true as {faults[code]}" for code, condition in row_rules.items()]
-    rows = computed_once(_interpreted(rows, source).selectExpr(*rows.columns, *source.columns, *checks))
+    checked = _interpreted(rows, source).selectExpr(*rows.columns, *source.columns, *checks)
+    rows = computed_once(checked, [*source.columns, *faults.values()])
     if source.parent:
         rows = lookup(rows, parents.selectExpr("*", "true as has_parent"), [source.parent.key], "left", hot)
         faults[rules.UNKNOWN_PARENT[source.parent]] = "has_parent is null"
@@ -128,18 +129,17 @@ def accepted_rows(judged: DataFrame, source: Source) -> DataFrame:
     return judged.where("reason_code is null").selectExpr(*source.columns)
 
 
-def verdict_rows(judged: DataFrame) -> DataFrame:
+def weighted_verdicts(judged: DataFrame, *carried: str) -> DataFrame:
+    """For counting without multiplying copies out: a `reason_code` and the `row_count` that it stands for."""
+    both = "stack(2, reason_code, 1L, copy_reason_code, copies - 1) as (reason_code, row_count)"
+    return judged.selectExpr(*carried, both).where("row_count > 0")
+
+
+def verdict_rows(judged: DataFrame, has_hot_copies: bool = True) -> DataFrame:
     """One row per input row again: its original text and its `reason_code`."""
-    surplus = judged.selectExpr("raw.*", "copy_reason_code as reason_code", "copies - 1 as surplus")
-    return judged.selectExpr("raw.*", "reason_code").union(repeat_rows(surplus, "surplus"))
+    return repeat_rows(weighted_verdicts(judged, "raw.*"), "row_count", spread=has_hot_copies)
 
 
 def rejected_rows(judged: DataFrame) -> DataFrame:
     """The `verdict_rows` that belong in the quarantine."""
-    return verdict_rows(judged).where("reason_code is not null")
-
-
-def weighted_verdicts(judged: DataFrame, *carried: str) -> DataFrame:
-    """For counting without multiplying copies out: a `reason_code` and the `row_count` that it stands for."""
-    both = "stack(2, reason_code, 1L, copy_reason_code, copies - 1) as (reason_code, row_count)"
-    return judged.selectExpr(*carried, both).where("row_count > 0")
+    return repeat_rows(weighted_verdicts(judged, "raw.*").where("reason_code is not null"), "row_count")
