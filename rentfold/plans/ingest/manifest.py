@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentfold.errors import ExtractError
 from rentfold.operators.frames import aggregate, union_all
 from rentfold.plans.ingest.deliveries import file_verdicts, inspect_files, source_rows, text_rows
+from rentfold.plans.portfolio import RowsBySource
 from rentfold.runtime import materialize, new_run_id, side_by_side
 from rentfold.sources.extracts import SOURCES, Source
 from rentfold.sources.files import exists, join_path, require_apart
@@ -84,10 +85,11 @@ def _inspect_csv_source(
 
 def ingest_csv_folder(
     spark: SparkSession, raw_dir: str, layout: Layout, piece_bytes: int = PIECE_BYTES
-) -> dict[Source, DataFrame]:
-    """Check a folder's five CSV extracts, write their manifest and return them as text, read by header name.
+) -> RowsBySource:
+    """Check a folder's five CSV extracts, write their manifest and return a reader of their text, by header name.
 
-    An extract such as `units.csv` is a file of any size, or a folder of part files with a header each.
+    An extract such as `units.csv` is a file of any size, or a folder of part files with a header each. The reader
+    stores the rows that it splits into fields, since validation goes over them more than once.
     """
     require_apart(spark, raw_dir, [layout.manifest])
     checks = [partial(_inspect_csv_source, spark, raw_dir, source, piece_bytes) for source in SOURCES]
@@ -96,7 +98,8 @@ def ingest_csv_folder(
     row_counts = aggregate(union_all(inspected), ["path", "filename as name"], "sum(row_count) as row_count")
     paths = [join_path(raw_dir, source.filename) for source in SOURCES]
     _write_folder_manifest(layout, row_counts, file_hashes(spark, paths, piece_bytes))
-    return {source: source_rows(text_rows(pieces), source) for source, pieces in zip(SOURCES, inspected, strict=True)}
+    pieces = dict(zip(SOURCES, inspected, strict=True))
+    return lambda source: materialize(source_rows(text_rows(pieces[source]), source))
 
 
 def _table_problem(spark: SparkSession, data_dir: str, source: Source) -> str | None:
@@ -109,8 +112,8 @@ def _table_problem(spark: SparkSession, data_dir: str, source: Source) -> str |
     return f"{source.raw_table}: no data rows" if table.isEmpty() else None
 
 
-def ingest_raw_tables(spark: SparkSession, data_dir: str, layout: Layout) -> dict[Source, DataFrame]:
-    """Check the five raw tables of a data folder, write their manifest and return them."""
+def ingest_raw_tables(spark: SparkSession, data_dir: str, layout: Layout) -> RowsBySource:
+    """Check the five raw tables of a data folder, write their manifest and return a reader of their rows."""
     require_apart(spark, data_dir, [layout.manifest])
     _refuse(side_by_side(spark, *(partial(_table_problem, spark, data_dir, source) for source in SOURCES)))
     tables = {source: read_table(spark, data_dir, source.raw_table) for source in SOURCES}
@@ -120,7 +123,7 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, layout: Layout) -> dic
     )
     hashes = file_hashes(spark, [table_path(data_dir, source.raw_table) for source in SOURCES])
     _write_folder_manifest(layout, aggregate(origins, ["path", "name"], "count(*) as row_count"), hashes)
-    return tables
+    return tables.__getitem__
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from rentfold.functions.text import split_codes
 from rentfold.operators.frames import aggregate, literal_rows, union_all
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.ingest.manifest import ingest_csv_folder, ingest_raw_tables
-from rentfold.plans.portfolio import Extracts, accepted_portfolio
+from rentfold.plans.portfolio import Extracts, RowsBySource, accepted_portfolio
 from rentfold.plans.quality.profiles import profile_columns
 from rentfold.plans.quality.rules import EXACT_DUPLICATE, MISSING_RESPONSE_RETAINED
 from rentfold.plans.quality.validation import accepted_rows, rejected_rows
@@ -23,7 +23,7 @@ from rentfold.sources.files import require_apart, write_json
 from rentfold.sources.layout import Layout
 from rentfold.sources.staging import check_staging, read_quarantine, read_staging, write_quarantine, write_staging
 
-Ingestion = Callable[[SparkSession, str, Layout], dict[Source, DataFrame]]
+Ingestion = Callable[[SparkSession, str, Layout], RowsBySource]
 QualityReport = dict[str, dict[str, Any]]
 
 _HEADLINE_FIGURES = ("input_rows", "accepted_rows", "quarantined_rows", "exact_duplicates", "duplicate_identifiers")
@@ -118,7 +118,7 @@ def run_quality(
     outputs = [place(source) for source in SOURCES for place in (layout.staging, layout.quarantine)]
     require_apart(spark, raw_dir, outputs)
     raw = ingest(spark, raw_dir, layout)
-    return stage_extracts(spark, Extracts(raw.__getitem__, period), layout, run_id or new_run_id())
+    return stage_extracts(spark, Extracts(raw, period), layout, run_id or new_run_id())
 
 
 def headline_figures(spark: SparkSession, report: QualityReport) -> DataFrame:

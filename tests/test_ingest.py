@@ -63,7 +63,7 @@ def test_a_csv_folder_keeps_its_text_and_gets_a_manifest(spark, tmp_path, layout
     ingested = ingest_csv_folder(spark, raw_dir, layout, piece_bytes)
 
     for source in SOURCES:
-        assert_same_rows(rows_of(ingested[source]), tables[source.raw_table])
+        assert_same_rows(rows_of(ingested(source)), tables[source.raw_table])
     manifest = read_manifest(spark, layout)
     expected = [
         (path.name, len(tables[f"raw_{path.stem}"]), hashlib.sha256(content).hexdigest())
@@ -82,7 +82,7 @@ def test_an_extract_may_be_a_folder_of_parts_with_headers_of_their_own(spark, tm
         (parts / "a.csv").write_bytes(csv_bytes(source.columns, [first]))
         (parts / "b.csv").write_bytes(csv_bytes(source.columns[::-1], [row[::-1] for row in others]))
     ingested = ingest_csv_folder(spark, str(tmp_path / "raw"), layout)
-    assert_same_rows(rows_of(ingested[PROPERTIES]), RAW["raw_properties"])
+    assert_same_rows(rows_of(ingested(PROPERTIES)), RAW["raw_properties"])
     counts = dict(rows_of(read_manifest(spark, layout), "filename", "row_count"))
     assert (counts["units.csv/a.csv"], counts["units.csv/b.csv"], len(counts)) == (1, 3, 10)
 
