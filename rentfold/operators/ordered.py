@@ -15,14 +15,14 @@ HISTOGRAM_BUCKETS = 4096
 def with_dense_rank(rows: DataFrame, score: str, band: str, name: str) -> DataFrame:
     """Add the dense rank of the non-null column `score`, highest first.
 
-    `band` is an expression that rises with the score and takes a bounded number of values. Distinct scores are ranked
-    within their band, and only the bands' sizes are gathered in one place to shift those ranks.
+    `band` is an expression that rises with the score, from 0 to some small integer. Distinct scores are ranked within
+    their band, and each band's size shifts the ranks of all bands below it.
     """
     scores = rows.select(score).distinct().selectExpr(score, f"{band} as band")
     within = scores.selectExpr("*", f"row_number() over (partition by band order by {score} desc) as place")
-    offsets = aggregate(within, ["band"], "max(place) as size").selectExpr(
-        "band", "sum(size) over (order by band desc) - size as ahead"
-    )
+    sizes = aggregate(within, ["band as upper_band"], "max(place) as size")
+    shifts = sizes.selectExpr("*", "explode(sequence(0, upper_band)) as band")
+    offsets = aggregate(shifts, ["band"], "sum(if(upper_band > band, size, 0)) as ahead")
     ranks = within.join(offsets, "band").selectExpr(score, f"ahead + place as {name}")
     return lookup(rows, ranks, [score])
 

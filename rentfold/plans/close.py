@@ -53,6 +53,7 @@ class MonthlyClose:
         with RunLock(self.spark, self.layout.runs, self.run_id) as lock:
             for stage in sorted(stages, key=STAGES.index):
                 if not lock.has_finished(stage):
+                    log.info("Run %s starts stage %s", self.run_id, stage)
                     self._run_with_one_retry(stage)
                     lock.finish(stage)
 

@@ -1,7 +1,8 @@
 """Keeps the curated table current as deliveries arrive, recomputing only the properties that they affect.
 
 The refreshed table, the delivered rows and the list of applied deliveries are committed together, so a refresh that
-stops or runs twice ends in the same table.
+stops or runs twice ends in the same table. The raw tables are scanned for the ids concerned, but shuffled only if
+those are too many to broadcast.
 """
 
 from functools import partial
@@ -17,7 +18,7 @@ from rentfold.plans.curated.kpis import checked_kpis
 from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.replay import with_delivered_rows
-from rentfold.runtime import materialize, side_by_side
+from rentfold.runtime import measured, side_by_side
 from rentfold.sources.extracts import PROPERTIES, SOURCES, UNIT_CHILDREN, UNITS, Source
 from rentfold.sources.layout import Layout
 from rentfold.sources.store import TableStore
@@ -32,10 +33,14 @@ def _ids(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"{cleaned(column)} as id")
 
 
+def _id_set(*ids: DataFrame) -> DataFrame:
+    return measured(union_all(ids).distinct())
+
+
 def _having(extracts: Extracts, source: Source, column: str, ids: DataFrame) -> DataFrame:
-    """The raw rows of a source whose trimmed `column` is among `ids`."""
+    """The raw rows of a source whose trimmed `column` is among the distinct `ids`."""
     rows = extracts.raw(source).selectExpr("*", f"{cleaned(column)} as id")
-    return lookup(rows, ids.distinct(), ["id"], "left_semi", extracts.hot_keys(source)).drop("id")
+    return lookup(rows, ids, ["id"], "left_semi", extracts.hot_keys(source)).drop("id")
 
 
 def affected_properties(extracts: Extracts, new_rows: DataFrame) -> DataFrame:
@@ -45,10 +50,10 @@ def affected_properties(extracts: Extracts, new_rows: DataFrame) -> DataFrame:
     competing readings stay within a unit, so they add no further property.
     """
     new_ids = {source: _ids(source_rows(new_rows, source), source.key) for source in SOURCES}
-    touched = [_having(extracts, source, source.key, new_ids[source]) for source in UNIT_CHILDREN]
-    unit_ids = union_all([new_ids[UNITS], *(_ids(rows, "unit_id") for rows in touched)])
+    touched = [_having(extracts, source, source.key, new_ids[source].distinct()) for source in UNIT_CHILDREN]
+    unit_ids = _id_set(new_ids[UNITS], *(_ids(rows, "unit_id") for rows in touched))
     units = _having(extracts, UNITS, "unit_id", unit_ids)
-    return new_ids[PROPERTIES].union(_ids(units, "property_id")).distinct()
+    return _id_set(new_ids[PROPERTIES], _ids(units, "property_id"))
 
 
 def narrowed_to(extracts: Extracts, property_ids: DataFrame) -> Extracts:
@@ -56,10 +61,11 @@ def narrowed_to(extracts: Extracts, property_ids: DataFrame) -> Extracts:
 
     def with_rivals(source: Source, parent_ids: DataFrame) -> DataFrame:
         own = _having(extracts, source, source.parent.key, parent_ids)
-        return materialize(_having(extracts, source, source.key, _ids(own, source.key)))
+        return measured(_having(extracts, source, source.key, _id_set(_ids(own, source.key))))
 
     units = with_rivals(UNITS, property_ids)
-    narrowings = [partial(with_rivals, source, _ids(units, "unit_id")) for source in UNIT_CHILDREN]
+    unit_ids = _ids(units, "unit_id").distinct()
+    narrowings = [partial(with_rivals, source, unit_ids) for source in UNIT_CHILDREN]
     rows = {
         PROPERTIES: _having(extracts, PROPERTIES, "property_id", property_ids),
         UNITS: units,
@@ -78,12 +84,12 @@ def refresh_kpis(extracts: Extracts, files: DataFrame, store: TableStore) -> Non
     if APPLIED_DELIVERIES in store:
         files = lookup(files, store.read(APPLIED_DELIVERIES), ["delivery_id"], "left_anti")
         extracts = with_delivered_rows(extracts, store.read(DELIVERED_ROWS))
-    new_rows = materialize(complete_delivery_rows(files))
+    new_rows = measured(complete_delivery_rows(files))
     if new_rows.isEmpty():
         return
 
     extracts = with_delivered_rows(extracts, new_rows)
-    affected = materialize(affected_properties(extracts, new_rows))
+    affected = affected_properties(extracts, new_rows)
     recomputed = checked_kpis(narrowed_to(extracts, affected).accepted)
     # An affected property that is no longer accepted has no recomputed rows, and so drops out.
     untouched = store.read(KPIS).join(affected.selectExpr("id as property_id"), "property_id", "left_anti")

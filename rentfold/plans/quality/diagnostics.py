@@ -26,7 +26,7 @@ def reasons_by_id(verdicts: DataFrame, *keys: str) -> DataFrame:
 def _trace_orphans(extracts: Extracts, parent: Source, children: Sequence[Source]) -> DataFrame:
     def orphans_in(child: Source) -> DataFrame:
         orphans = extracts.judged(child).where("has_parent is null")
-        return weighted_verdicts(orphans, f"'{child.name}' as source", f"{parent.key} as parent_id")
+        return weighted_verdicts(orphans, f"'{child.name}' as source", "parent_id")
 
     counts = aggregate(
         union_all(map(orphans_in, children)),

@@ -67,7 +67,8 @@ def sound_rows(raw: DataFrame, source: Source, period: Period) -> DataFrame:
     sound = computed_once(checked).where("sound")
     if source is METER_READINGS:
         slot = unique_keys(source)[rules.DUPLICATE_UNIT_MONTH]
-        contested = compare_within_keys(packed, slot, "raw").where("not unanimous").selectExpr(*slot)
+        # A reading that got this far has no rival under its own id, so any rival for its slot has another id.
+        contested = compare_within_keys(packed, slot, "record_id").where("not unanimous").selectExpr(*slot)
         slotted = sound.selectExpr("*", *_slot("unit_id", "reading_month"))
         sound = lookup(slotted, contested, slot, "left_anti", hot_keys(packed, slot))
     return sound.selectExpr(*source.columns)
@@ -96,7 +97,12 @@ def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period
     for code, keys in unique_keys(source).items():
         contested = contested_keys(packed, keys).selectExpr("*", f"true as {rivalries[code]}")
         rows = lookup(rows, contested, keys, "left", hot)
+    if source.parent:
+        known = parents.withColumnRenamed(source.parent.key, "parent_id").selectExpr("*", "true as has_parent")
+        children = rows.selectExpr("*", f"{trimmed(f'raw.{source.parent.key}')} as parent_id")
+        rows = lookup(children, known, ["parent_id"], "left", hot)
 
+    # Parsing comes after the joins, so that they shuffle the text only.
     row_rules = rules.row_rules(source, period)
     faults = {code: f"has_{code.lower()}" for code in row_rules}
     flags = [*rivalries.values(), *faults.values()]
@@ -104,7 +110,6 @@ def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period
     checked = _interpreted(rows, source).selectExpr(*rows.columns, *source.columns, *checks)
     rows = computed_once(checked, [*source.columns, *faults.values()])
     if source.parent:
-        rows = lookup(rows, parents.selectExpr("*", "true as has_parent"), [source.parent.key], "left", hot)
         faults[rules.UNKNOWN_PARENT[source.parent]] = "has_parent is null"
 
     judged = rows.selectExpr(

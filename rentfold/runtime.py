@@ -83,6 +83,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Write rows to a table in the shared folder, so that the planner knows their size in place of guessing it.
+
+    If they turn out small, a join broadcasts them from the outset and does not shuffle its other side at all.
+    """
+    path = new_run_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle.
 

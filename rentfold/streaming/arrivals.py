@@ -91,7 +91,10 @@ def monitor_arrivals(
 
     def changes_for(batch: DataFrame) -> list[Change]:
         messages = summarize_messages(judge_arrivals(batch, addressable))
-        seen = store.read(SEEN_MESSAGES) if SEEN_MESSAGES in store else messages.limit(0)
+        seen = batch.limit(0)
+        if SEEN_MESSAGES in store:
+            # With the batch on this side, a small one is broadcast and the history is only scanned.
+            seen = store.read(SEEN_MESSAGES).join(batch.select("message_id").distinct(), "message_id", "left_semi")
         marked = materialize(messages.join(seen.selectExpr("message_id", "true as seen"), "message_id", "left"))
         added = aggregate(
             marked,

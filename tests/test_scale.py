@@ -114,8 +114,8 @@ def test_the_orders_of_a_hot_unit_are_validated_across_tasks(spark, plain_shuffl
     unit_id = "if(id % 3 = 0, ' 7', string(id % 2000))"
     raw = {
         PROPERTIES: spark.sql("select '1', 'House', 'Ålvik'"),
-        UNITS: spark.range(2000).selectExpr("string(id)", "'1' as parent", "'50'", "'1'"),
-        WORK_ORDERS: spark.range(30_000).selectExpr(
+        UNITS: spark.range(0, 2000, 1, 32).selectExpr("string(id)", "'1' as parent", "'50'", "'1'"),
+        WORK_ORDERS: spark.range(0, 30_000, 1, 32).selectExpr(
             "string(id)", unit_id, "'2026-01-01'", "''", "'LOW'", "'1'", "'2'", "'OPEN'"
         ),
     }
