@@ -2,13 +2,14 @@
 
 Intervals are rows with an inclusive `start_date` and `end_date`; a null end never ends. No intervals are ever
 paired. They are first folded to one row per key and day, and windows sweep those days, so the calendar bounds a
-window partition however many intervals the key has.
+window partition however many intervals the key has. The `with_` functions read their intervals more than once, so
+materialize costly ones first.
 """
 
 from pyspark.sql import DataFrame
 
 from rentfold.operators.frames import aggregate
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import hot_keys, lookup, salted_lookup
 from rentfold.period import Period
 
 _NEVER = "date'9999-12-30'"
@@ -56,7 +57,9 @@ def with_overlap_counts(intervals: DataFrame, key: str) -> DataFrame:
     )
     at_start = timeline.withColumnRenamed("day", "start_date")
     at_end = timeline.selectExpr(key, "day as last_day", "started as started_by_end")
-    placed = lookup(lookup(bounded, at_start, [key, "start_date"]), at_end, [key, "last_day"])
+    by_start, by_end = [key, "start_date"], [key, "last_day"]
+    hot = hot_keys(bounded, by_start, by_end)
+    placed = lookup(lookup(bounded, at_start, by_start, hot=hot), at_end, by_end, hot=hot)
     return placed.selectExpr(
         *intervals.columns,
         "started_by_end - ended_before - 1 as partners",
@@ -80,7 +83,7 @@ def with_overlap_groups(intervals: DataFrame, key: str, name: str) -> DataFrame:
         f"min(start_date) over {chain} as group_start",
         f"max(reach) over {chain} as group_reach",
     )
-    return lookup(intervals, groups, [key, "start_date"]).selectExpr(
+    return salted_lookup(intervals, groups, [key, "start_date"]).selectExpr(
         *intervals.columns, "group_id", "group_size", "group_start", f"nullif(group_reach, {_NEVER}) as group_end"
     )
 

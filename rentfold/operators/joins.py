@@ -1,6 +1,6 @@
 """Joins that tolerate hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +23,19 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def hot_keys(stored: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
+def hot_keys(
+    stored: DataFrame, *key_sets: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> HotKeys:
     """The keys with more rows than a shuffle partition's fair share, for any of several sets of key expressions.
 
-    They are counted on a sample, in one pass over the key columns, so `stored` should be cheap to read. The answer
-    only steers where rows are joined, never which. Rows that would fit into a broadcast are not looked at.
+    They are counted in one pass over a sample of `stored`, which should be cheap to read. Costly steps that lead from
+    there to the keys go into `derive`. The answer only steers where rows are joined, never which. Rows that would fit
+    into a broadcast are not looked at.
     """
     if fits_broadcast(stored):
         return ()
     hashes = ", ".join(map(_key_hash, key_sets))
-    sample = stored.sample(SAMPLED_SHARE, seed=0).selectExpr(f"explode(array({hashes})) as key_hash")
+    sample = derive(stored.sample(SAMPLED_SHARE, seed=0)).selectExpr(f"explode(array({hashes})) as key_hash")
     sizes = aggregate(sample, ["key_hash"], "count(*) as size")
     fair_share = aggregate(sizes, [], f"sum(size) / {len(key_sets) * shuffle_partitions(stored.sparkSession)}")
     oversized = sizes.where(F.col("size") > F.greatest(fair_share.scalar(), F.lit(CHANCE_HITS)))

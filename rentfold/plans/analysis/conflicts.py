@@ -7,12 +7,17 @@ from rentfold.operators.intervals import with_overlap_counts, with_overlap_group
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.curated.snapshot import at_month_ends
 from rentfold.plans.portfolio import Extracts
+from rentfold.runtime import materialize
 from rentfold.sources.extracts import LEASES
 
 
+def _lease_terms(extracts: Extracts) -> DataFrame:
+    return materialize(extracts.sound(LEASES).drop("monthly_rent_usd"))
+
+
 def count_lease_overlaps(extracts: Extracts) -> DataFrame:
     """For each lease rejected as overlapping, the number of leases it collides with and the first shared day."""
-    overlapping = with_overlap_counts(extracts.sound(LEASES), "unit_id")
+    overlapping = with_overlap_counts(_lease_terms(extracts), "unit_id")
     return extracts.accepted.at_units(overlapping, skewed_like=LEASES).selectExpr(
         "lease_id", "unit_id", "partners as overlapping_leases", "first_shared_day as first_conflict_date"
     )
@@ -20,7 +25,7 @@ def count_lease_overlaps(extracts: Extracts) -> DataFrame:
 
 def group_lease_conflicts(extracts: Extracts) -> DataFrame:
     """For each lease rejected as overlapping, the chain of overlaps that it is part of."""
-    grouped = with_overlap_groups(extracts.sound(LEASES), "unit_id", "lease_id")
+    grouped = with_overlap_groups(_lease_terms(extracts), "unit_id", "lease_id")
     return extracts.accepted.at_units(grouped, skewed_like=LEASES).select(
         "lease_id", "unit_id", "group_id", "group_size", "group_start", "group_end"
     )
@@ -39,15 +44,24 @@ def find_month_end_conflicts(extracts: Extracts) -> DataFrame:
 
 
 def lease_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each double-booked lease how many leases it collides with, and from which day."""
+    """For each lease rejected as overlapping, its number of partners and the first day that it shares.
+
+    This tells a slip of one day at a handover from a unit that is let many times over.
+    """
     return count_lease_overlaps(Extracts.from_tables(spark, data_dir))
 
 
 def lease_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather double-booked leases into cases that must be resolved together."""
+    """Give each lease rejected as overlapping the id, size and span of the chain of overlaps it is part of.
+
+    Changing one lease's dates can affect every other in its chain, so a chain is one case for a lease manager.
+    """
     return group_lease_conflicts(Extracts.from_tables(spark, data_dir))
 
 
 def month_end_lease_conflicts(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Flag units with several leases in force at a month end, whose rent would otherwise count twice."""
+    """The active units and months whose last day two or more leases cover, with the rent that they claim.
+
+    These are the overlaps that would have inflated occupancy and rent, had validation let them through.
+    """
     return find_month_end_conflicts(Extracts.from_tables(spark, data_dir, period))

@@ -47,10 +47,16 @@ def find_energy_outliers(portfolio: Portfolio, factor: float = OUTLIER_FACTOR) -
 
 
 def vacant_unit_energy(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Split energy use among occupied, vacant and inactive units, to find waste in empty space."""
+    """Per property and month, metered energy and intensity of occupied, vacant and inactive units.
+
+    Empty space that uses nearly as much as let space is being heated or lit for nobody.
+    """
     return split_energy_by_unit_state(accepted_portfolio(spark, data_dir, period))
 
 
 def energy_outliers(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Find units that use far more energy per square metre than their building does in the same month."""
+    """The readings with more than three times the median intensity of their building and month.
+
+    They point to a leak, a faulty meter or a slipped decimal point.
+    """
     return find_energy_outliers(accepted_portfolio(spark, data_dir, period))

@@ -103,20 +103,32 @@ def schedule_expiries(portfolio: Portfolio) -> DataFrame:
 
 
 def prorated_occupancy_rent(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Set day-weighted occupancy and prorated rent beside month-end rent."""
+    """Per property and month, occupancy and rent counted by the day, beside the month-end rent.
+
+    The two rents drift apart where leases start or end in mid-month, or are too short to see a month end.
+    """
     return prorate_occupancy(accepted_portfolio(spark, data_dir, period))
 
 
 def rent_roll_bridge(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Explain each month's change in rent by leases started and ended, with move-ins, move-outs and relets."""
+    """Per property and month, walk from opening to closing rent through the leases that started and ended.
+
+    It also counts the units that were taken, given up, or passed from one lease to another.
+    """
     return bridge_rent_roll(accepted_portfolio(spark, data_dir, period))
 
 
 def vacancy_spells(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """List the stretches in which active units stood empty, with the leases before and after."""
+    """One row per unbroken run of days in the period on which an active unit had no lease.
+
+    Month-end occupancy misses short vacancies. The neighbouring leases may lie outside the period.
+    """
     return find_vacancy_spells(accepted_portfolio(spark, data_dir, period))
 
 
 def lease_expiry_schedule(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Show how much rent and area comes up for renewal in each coming quarter."""
+    """The leases in force at the end of the period, totalled per property and quarter in which they end.
+
+    `cumulative_rent_share` is the part of a property's rent that has to be renewed by then.
+    """
     return schedule_expiries(accepted_portfolio(spark, data_dir, period))

@@ -6,9 +6,10 @@ from rentfold.functions.measures import IS_RESOLVED, ORDER_COUNTS, RESPONSE_LIMI
 from rentfold.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from rentfold.functions.text import trimmed
 from rentfold.operators.frames import aggregate, subtotals
-from rentfold.operators.joins import lookup, on_month_spine
+from rentfold.operators.joins import on_month_spine, salted_lookup
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
+from rentfold.runtime import materialize
 from rentfold.sources.extracts import LEASES, WORK_ORDERS
 from rentfold.sources.tables import read_table
 
@@ -68,7 +69,8 @@ def find_call_backs(portfolio: Portfolio, within_days: int = 7) -> DataFrame:
 
     Orders are never paired. A window slides over each unit's days, and the orders then look up their opening day.
     """
-    orders = portfolio.own_rows(WORK_ORDERS)
+    needed = ["work_order_id", "unit_id", "opened_date", "closed_date"]
+    orders = materialize(portfolio.own_rows(WORK_ORDERS).select(needed))
     events = orders.selectExpr("unit_id", "stack(2, opened_date, null, closed_date, work_order_id) as (day, closed_id)")
     days = aggregate(
         events.where("day is not null"),
@@ -84,7 +86,7 @@ def find_call_backs(portfolio: Portfolio, within_days: int = 7) -> DataFrame:
         f"last(closed_id, true) over {before} as previous_work_order_id",
         f"datediff(day, max(if(closures > 0, day, null)) over {before}) as days_since_closure",
     ).where("recent_closures > 0")
-    call_backs = lookup(orders, portfolio.at_units(recent), ["unit_id", "opened_date"])
+    call_backs = salted_lookup(orders, portfolio.at_units(recent), ["unit_id", "opened_date"])
     return call_backs.select("work_order_id", *recent.columns)
 
 
@@ -185,35 +187,56 @@ def find_frequent_units(raw_orders: DataFrame, share: float = FREQUENT_UNIT_SHAR
 
 
 def sla_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break service levels and cost down by priority, and show how dropping missing responses would flatter them."""
+    """Order counts, compliance, days to close and cost per property, month opened and priority.
+
+    `rate_without_missing` shows how much better compliance would look if unrecorded responses were ignored.
+    """
     return service_levels_by_priority(accepted_portfolio(spark, data_dir))
 
 
 def work_order_backlog(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Reconstruct the backlog of unfinished work orders and its age at every month end."""
+    """Per property and month, the orders that were still unfinished on its last day, and how old they were.
+
+    The curated table counts an order only in the month it was opened, which hides work that piles up.
+    """
     return reconstruct_backlog(accepted_portfolio(spark, data_dir, period))
 
 
 def repeat_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find possible call-backs: orders opened within a week after another at the same unit was closed."""
+    """The orders opened one to seven days after another order of their unit was closed.
+
+    They may point to a repair that did not hold. Each names the latest such closure.
+    """
     return find_call_backs(accepted_portfolio(spark, data_dir))
 
 
 def lease_maintenance_cost(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Attribute repair cost to the lease in force, and compare it with the rent that lease earned."""
+    """Per lease of an active unit, the rent it earned in the period and the cost of orders opened under it.
+
+    A high `cost_to_rent` marks a tenancy that barely pays for its upkeep.
+    """
     return attribute_costs_to_leases(accepted_portfolio(spark, data_dir, period))
 
 
 def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail response times by city and priority, beside the service-level limit."""
+    """The 50th, 90th and 99th percentile of response hours per city and priority, with the limit that applies.
+
+    A compliance rate says how often the limit is missed; these estimates say by how much.
+    """
     return estimate_response_percentiles(accepted_portfolio(spark, data_dir))
 
 
 def serviced_units_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different units needed maintenance by city and month, with subtotals."""
+    """Orders and an estimate of the units they concern: per city and month, per city, per month and in total.
+
+    This tells many units with one problem each from a few units with many.
+    """
     return estimate_serviced_units(accepted_portfolio(spark, data_dir))
 
 
 def frequent_order_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot unit ids that draw an outsized share of raw work orders, such as catch-all or troubled units."""
+    """The unit ids that at least one in a thousand raw work orders names, with their counts.
+
+    Such an id is often a stand-in for common areas or for an unknown unit.
+    """
     return find_frequent_units(read_table(spark, data_dir, WORK_ORDERS.raw_table))

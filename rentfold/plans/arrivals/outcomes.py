@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions.object_keys import bare_etag, is_raw_csv
 from rentfold.operators.frames import aggregate
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import hot_keys, lookup
 from rentfold.operators.merge import greatest_per_key
 from rentfold.plans.arrivals.records import distinct_messages, unpack_messages
 from rentfold.sources.tables import read_table
@@ -44,15 +44,19 @@ def addressable_objects(objects: DataFrame) -> DataFrame:
     )
 
 
+def _requests(messages: DataFrame) -> DataFrame:
+    return unpack_messages(messages).selectExpr("*", "coalesce(version_id, '') as requested_version")
+
+
 def judge_arrivals(events: DataFrame, addressable: DataFrame) -> DataFrame:
     """Every record with its object, its `outcome`, and whether it is `reached` before its message's first failure.
 
     A message without records keeps one row with a null `record_index`. The window spans the records of one message,
     which came out of a single input row.
     """
-    records = unpack_messages(distinct_messages(events))
-    requests = records.selectExpr("*", "coalesce(version_id, '') as requested_version")
-    found = lookup(requests, addressable, ["bucket_name", "object_key", "requested_version"], "left")
+    address = ["bucket_name", "object_key", "requested_version"]
+    hot = hot_keys(events, address, derive=_requests)
+    found = lookup(_requests(distinct_messages(events)), addressable, address, "left", hot)
     first_failure = f"min(if({IS_FAILURE}, record_index, null)) over (partition by message_id)"
     return found.selectExpr("*", f"{_OUTCOME} as outcome").selectExpr(
         "*", f"coalesce(record_index <= {first_failure}, true) as reached"
@@ -90,16 +94,25 @@ def _judge_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every notification record against the object store: ignored, failed, superseded or accepted."""
+    """The `outcome` of every notification record, once it is set beside the object it speaks of.
+
+    A malformed record, or one whose object is absent or empty, stops its message: later records are not `reached`.
+    """
     records = _judge_tables(spark, data_dir).where("record_index is not null")
     return records.select("message_id", "record_index", "outcome", "reached")
 
 
 def arrival_message_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each notification achieved, including those that succeed yet audit nothing."""
+    """Per notification, its deliveries, records, audited files and the failure that stopped it, if any.
+
+    `nothing_audited` singles out messages that raise no error but achieve nothing, as under a wrong prefix.
+    """
     return summarize_messages(_judge_tables(spark, data_dir)).drop("sent_at")
 
 
 def unaudited_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find raw CSV objects that no audit record covers, and say why."""
+    """The stored raw CSV objects that never got an audit record, each with its `cause`.
+
+    It starts from the object listing, so it also finds uploads whose notification was lost.
+    """
     return find_unaudited(read_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "stored_objects"))

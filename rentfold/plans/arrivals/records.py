@@ -45,6 +45,9 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
 
 
 def arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack notification JSON into one typed row per record, with decoded object keys."""
+    """One row per record of each distinct notification, with its object key decoded.
+
+    Nothing is filtered, so this shows what the object store said. A message that is not valid JSON has no records.
+    """
     messages = distinct_messages(read_table(spark, data_dir, "arrival_events")).select("message_id", "body")
     return unpack_messages(messages).where("record_index is not null")

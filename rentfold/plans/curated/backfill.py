@@ -55,7 +55,10 @@ def read_occupancy_history(spark: SparkSession, layout: Layout) -> DataFrame:
 def occupancy_backfill(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_HISTORY, out_dir: str | None = None
 ) -> DataFrame:
-    """Backfill month-end occupancy and rent from the lease records."""
+    """Write occupancy and rent per property for a long run of past months, and return the stored history.
+
+    Leases reach back further than the mart does. Units have no history, so today's units stand for every month.
+    """
     layout = Layout.for_job(spark, "backfill", out_dir)
     backfill_occupancy(accepted_portfolio(spark, data_dir), layout, period)
     return read_occupancy_history(spark, layout)

@@ -103,12 +103,15 @@ def lake_publish(
 def top_occupancy_months(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
-    """Find the five property-months with the highest occupancy in the curated month folders."""
+    """Build the curated month folders, and read from them the five best-let property-months."""
     layout = Layout.for_job(spark, "curated", out_dir)
     curate(accepted_portfolio(spark, data_dir, period), layout)
     return highest_occupancy(read_curated(spark, layout))
 
 
 def lake_partition_inventory(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Flag months that are missing from the lake, and files that lost their month folder."""
+    """Per bucket, compare the curated month folders in the object listing with the months of the period.
+
+    The month is only in a file's path, so a file outside its folder, like an absent folder, falsifies lake queries.
+    """
     return inventory_partitions(read_table(spark, data_dir, "stored_objects"), period)

@@ -103,7 +103,10 @@ def refresh_kpis(extracts: Extracts, files: DataFrame, store: TableStore) -> Non
 def kpi_incremental_refresh(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the curated table, bring it up to date with the deliveries, and return all of it."""
+    """Build the curated table if there is none, take in the new deliveries, and return all of it.
+
+    The result is that of validating raw tables and deliveries together, at the cost of the properties affected.
+    """
     store = TableStore(spark, Layout.for_job(spark, "refresh", out_dir).refreshed)
     refresh_kpis(Extracts.from_tables(spark, data_dir, period), read_table(spark, data_dir, "extract_files"), store)
     return store.read(KPIS)

@@ -43,5 +43,8 @@ def snapshot_units(portfolio: Portfolio) -> DataFrame:
 
 
 def unit_month_snapshot(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Give every active unit its lease, occupancy and rent at each month end."""
+    """One row per active unit and month, with the lease and full rent in force on the month's last day.
+
+    A unit without such a lease is vacant for that month, even if it was let earlier in it.
+    """
     return snapshot_units(accepted_portfolio(spark, data_dir, period))

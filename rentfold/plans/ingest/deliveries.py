@@ -65,7 +65,7 @@ def text_rows(inspected: DataFrame, *carried: str) -> DataFrame:
 
 def source_rows(rows: DataFrame, source: Source) -> DataFrame:
     """The `text_rows` of one source, in the shape of its raw table."""
-    columns = [f"field_values[{position}] as {column}" for position, column in enumerate(source.columns)]
+    columns = [f"get(field_values, {position}) as {column}" for position, column in enumerate(source.columns)]
     return rows.where(f"filename = '{source.filename}'").selectExpr(*columns)
 
 
@@ -124,13 +124,19 @@ def find_resent_deliveries(files: DataFrame) -> DataFrame:
 
 
 def extract_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each of a delivery's five source files whether it can be ingested, and if not, why."""
+    """Say for each of a delivery's five source files whether it can be ingested, and if not, why.
+
+    The `status` is missing, unreadable, missing_columns, no_rows or ok. It tells a site office what to send again.
+    """
     verdicts = file_verdicts(read_table(spark, data_dir, "extract_files"))
     return verdicts.select("delivery_id", "filename", "status", "missing_columns", "delivery_ok")
 
 
 def extract_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every sound file into text rows by column name, without changing a value."""
+    """Turn every sound file into numbered records, with the values in the order of its raw table.
+
+    Files may order their headers as they like. Only quoting is undone, so that validation sees what was sent.
+    """
     return text_rows(inspect_files(read_table(spark, data_dir, "extract_files")), "delivery_id")
 
 

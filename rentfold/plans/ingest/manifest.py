@@ -127,7 +127,11 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, layout: Layout) -> Row
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest every delivery all or nothing, and return the row count and hash of each file that got in."""
+    """Take in the deliveries whose five files are all sound, and list each file's row count and hash.
+
+    A partial delivery would leave rows without their parents, so it gets no entry at all. The manifest is written as
+    JSON, beside a report on every file that failed.
+    """
     layout = Layout.for_job(spark, "ingest", out_dir)
     require_apart(spark, data_dir, [layout.manifest])
     ingest_deliveries(read_table(spark, data_dir, "extract_files"), layout)

@@ -97,12 +97,18 @@ def audit_restatements(staged: DataFrame, properties: DataFrame, facts: DataFram
 
 
 def staged_load_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each staged load for completeness, unique keys and rates in range."""
+    """Per staged load, whether it has one row for each of its properties and months, with rates in range.
+
+    A load that fails has lost or doubled rows on its way, and is never applied.
+    """
     return precheck_loads(read_table(spark, data_dir, "stage_property_month"))
 
 
 def fact_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per staged load, the rows that break each constraint of the fact table."""
+    """One row per staged load and constraint of the fact table, with the number of rows that break it.
+
+    A database would stop at the first violation. This shows them all, so that a load needs correcting only once.
+    """
     parents = {DIM_PROPERTY: read_table(spark, data_dir, DIM_PROPERTY.name)}
     return violation_report(read_table(spark, data_dir, "stage_property_month"), STAGED_FACTS, parents, ["load_id"])
 
@@ -114,13 +120,19 @@ def staged_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_batch_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the backlog of staged loads to a copy of the fact table, each all or nothing, later loads winning."""
+    """Merge the sound staged loads into a copy of the mart, and return its facts with their `last_load_id`.
+
+    One faulty row keeps its whole load out. Where loads share a key, the highest `load_id` wins.
+    """
     mart = Mart.copy_of(spark, data_dir, Layout.for_job(spark, "mart", out_dir))
     apply_loads(read_table(spark, data_dir, "stage_property_month"), mart)
     return mart.tracked_facts()
 
 
 def fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit how each applied load changed reported occupancy, rent and energy."""
+    """Set each row of the sound staged loads beside the occupancy, rent and energy that it replaces.
+
+    This answers why a figure that was already reported has changed, and which load changed it.
+    """
     names = ("stage_property_month", DIM_PROPERTY.name, FACTS.name)
     return audit_restatements(*(read_table(spark, data_dir, name) for name in names))

@@ -123,32 +123,44 @@ def energy_by_month(figures: DataFrame) -> DataFrame:
 
 
 def occupancy_ranking(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Rank properties by average monthly occupancy, with the unit-months behind the figure."""
+    """The properties in order of their mean monthly occupancy in the period. Ties share a rank.
+
+    The occupied and available unit-months show how much weight a property's figure has.
+    """
     facts, properties = read_table(spark, data_dir, FACTS.name), read_table(spark, data_dir, DIM_PROPERTY.name)
     return rank_by_occupancy(facts, properties, period)
 
 
 def rent_by_city(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Report month-end rent by month and city."""
+    """The rent under contract at each month end of the period, by the properties' current city."""
     facts, properties = read_table(spark, data_dir, FACTS.name), read_table(spark, data_dir, DIM_PROPERTY.name)
     return total_rent_by_city(facts, properties, period)
 
 
 def sla_by_property(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Report maintenance service levels per property, showing which orders are included and excluded."""
+    """Each property's share of resolved orders that were answered in time, over the whole period.
+
+    Open orders are left out and orders without a response count against it; both numbers are shown.
+    """
     return service_levels(read_table(spark, data_dir, FACTS.name), period)
 
 
 def energy_above_portfolio(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Find property-months whose energy intensity exceeds the portfolio's area-weighted intensity."""
+    """The property-months that used more energy per square metre than the portfolio as a whole did.
+
+    The benchmark divides total energy by total area, so small buildings cannot distort it.
+    """
     return above_portfolio_intensity(read_table(spark, data_dir, FACTS.name), period)
 
 
 def portfolio_dashboard(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Give monthly portfolio totals with weighted occupancy, service-level and energy rates."""
+    """One row per month of the period, with the portfolio's totals and the rates between them.
+
+    Also registers the view `portfolio_dashboard`, which covers all months.
+    """
     return period_dashboard(read_table(spark, data_dir, FACTS.name), period)
 
 
 def monthly_energy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mart's energy total and property count for every month."""
+    """Facts and energy for every month of the mart, in the same form as `lake_publish` gives for the lake."""
     return energy_by_month(read_table(spark, data_dir, FACTS.name))

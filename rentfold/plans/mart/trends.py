@@ -59,12 +59,18 @@ def roll_up(facts: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each property's month beside its previous month, previous year and trailing periods."""
+    """Each fact with last month's occupancy, rent against a year ago, and trailing service level and energy.
+
+    Comparisons go by the calendar, so a missing month gives null and is not bridged by an older one.
+    """
     return compare_over_time(read_table(spark, data_dir, FACTS.name))
 
 
 def portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give rent and weighted rates by city and quarter, with subtotals and a portfolio total."""
+    """Rent, energy and rates over all months: per city and quarter, per city, per quarter and in total.
+
+    Rates cannot be added up afterwards, so each `grain` divides its own sums.
+    """
     return roll_up(read_table(spark, data_dir, FACTS.name), read_table(spark, data_dir, DIM_PROPERTY.name))
 
 

@@ -145,7 +145,10 @@ def estimate_missing_readings(portfolio: Portfolio) -> DataFrame:
 def energy_forecast_model(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
-    """Forecast each unit's energy use in the period's last month from its earlier readings."""
+    """Forecast every unit's energy in the period's last month, beside the reading if there is one.
+
+    Only earlier months are learned from. The error on the last is saved with that of a flat rate per square metre.
+    """
     scored = materialize(forecast_last_month(accepted_portfolio(spark, data_dir, period)))
     model_dir = Layout.for_job(spark, "models", out_dir).model("energy_forecast")
     report_error(scored, "mean_absolute_error", "actual_kwh", "forecast_kwh", model_dir)
@@ -153,5 +156,8 @@ def energy_forecast_model(
 
 
 def missing_energy_estimates(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Estimate the use behind missing meter readings from each unit's level and its city's season."""
+    """For each unit and month without a reading, what the unit probably used.
+
+    The estimate joins the unit's own level with that month's level in its city. It never enters the reported energy.
+    """
     return estimate_missing_readings(accepted_portfolio(spark, data_dir, period))

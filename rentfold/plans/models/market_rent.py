@@ -69,7 +69,10 @@ def predict_rents(portfolio: Portfolio, cutoff: date) -> DataFrame:
 def market_rent_model(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn going rents from the leases before the reporting period, to judge how the later ones were priced."""
+    """For each lease starting in or after the period, the rent that earlier leases would have suggested.
+
+    A large gap marks a unit that was let too cheaply. The error is saved with that of a flat rate per square metre.
+    """
     portfolio = accepted_portfolio(spark, data_dir, period)
     scored = materialize(predict_rents(portfolio, portfolio.period.first_month))
     model_dir = Layout.for_job(spark, "models", out_dir).model("market_rent")

@@ -32,5 +32,5 @@ def project_occupancy(portfolio: Portfolio, months_ahead: int = 12) -> DataFrame
 
 
 def occupancy_projection(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Project each property's occupancy a year ahead from its observed move-in and move-out rates."""
+    """Each property's occupancy for the twelve months after the period, if units keep turning over as they did."""
     return project_occupancy(accepted_portfolio(spark, data_dir, period))

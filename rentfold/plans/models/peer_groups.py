@@ -1,4 +1,4 @@
-"""Groups of properties that perform alike, as fairer benchmarks than the portfolio average."""
+"""Groups of properties that perform alike, so that each can be measured against its like."""
 
 from collections.abc import Sequence
 
@@ -64,5 +64,5 @@ def group_peers(facts: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
 
 
 def property_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group properties with similar occupancy, service level and energy intensity."""
+    """Sort the properties into five groups that are alike in occupancy, service level and energy intensity."""
     return group_peers(read_table(spark, data_dir, FACTS.name))

@@ -97,7 +97,10 @@ def score_orders(orders: DataFrame, model: TableStore) -> DataFrame:
 def sla_breach_model(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn from earlier orders which of those opened from the period's last month on will miss their limit."""
+    """For each order opened from the period's last month on, the chance that its response comes too late.
+
+    The model learns from earlier orders and is saved for `score_orders`, together with its held-out error.
+    """
     portfolio = accepted_portfolio(spark, data_dir, period)
     labelled, cutoff = materialize(label_orders(portfolio.work_orders)), portfolio.period.last_month
     model = TableStore(spark, Layout.for_job(spark, "models", out_dir).model("sla_breach"))

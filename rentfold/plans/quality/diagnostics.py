@@ -103,15 +103,24 @@ def measure_reading_coverage(extracts: Extracts) -> DataFrame:
 
 
 def rejection_cascade(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Trace rows rejected for an unknown parent back to the parent that caused it."""
+    """Per source and unknown parent id, say whether that parent is blank, absent or itself rejected.
+
+    `sole_reason_rows` have no other fault, so mending the parent is all that they are waiting for.
+    """
     return trace_rejections(Extracts.from_tables(spark, data_dir, period))
 
 
 def quarantine_impact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Show per property how much rent, repair cost and energy the quarantine keeps out of the reports."""
+    """Weigh the quarantine per property and source: rent, repair cost or energy accepted and withheld.
+
+    A high `withheld_share` warns that the property's reported figures are too low.
+    """
     return measure_withheld_amounts(Extracts.from_tables(spark, data_dir, period))
 
 
 def meter_reading_coverage(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Tell missing meter data from true zero use, per property and month."""
+    """Per property and month, count the units that were metered, had only rejected readings, or sent none.
+
+    The curated table shows no energy for all but the first, which could be mistaken for savings.
+    """
     return measure_reading_coverage(Extracts.from_tables(spark, data_dir, period))

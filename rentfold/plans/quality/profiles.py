@@ -105,20 +105,32 @@ def _per_source(
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the raw extracts: rows, blank values and repeated ids."""
+    """Count the rows and blank values of every raw column, and the repeats of each table's id.
+
+    Nothing is validated first, so the figures show an extract as it came.
+    """
     return _per_source(spark, data_dir, profile_columns, SOURCES)
 
 
 def field_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per date and number column, the values that strict parsing accepts and refuses."""
+    """Count, per date and number column, the values that strict parsing accepts and refuses.
+
+    A jump in failures usually means that a source system changed its format.
+    """
     return _per_source(spark, data_dir, profile_parsing, (UNITS, *UNIT_CHILDREN))
 
 
 def approx_source_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every raw column without shuffling any of them."""
+    """Sketch how many different values each raw column holds, without shuffling any of them.
+
+    Values are trimmed and blanks left out. The standard error is below 1%.
+    """
     return _per_source(spark, data_dir, estimate_cardinalities, SOURCES)
 
 
 def source_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List missing and repeated ids, with the columns in which their rows disagree."""
+    """One row per id that is blank or used more than once, with the kind of `problem` it has.
+
+    Plain repeats and differences in padding are harmless to fix. For a conflict, the disputed columns are named.
+    """
     return _per_source(spark, data_dir, find_key_violations, SOURCES)

@@ -4,6 +4,8 @@ There are two plans over the same rules. `judge` gives every row all its reasons
 without any, which takes a single shuffle by id and is what every figure is built on.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from rentfold.functions.measures import month_of
@@ -80,51 +82,70 @@ def distinct_rows(raw: DataFrame, source: Source) -> DataFrame:
 
 
 def hot_raw_keys(raw: DataFrame, source: Source) -> HotKeys:
-    """The hot ones among all keys that raw rows are joined by: their unique keys and their parent's id."""
-    parent_keys = [[trimmed(source.parent.key)]] if source.parent else []
-    return hot_keys(with_unique_keys(as_text(raw, source), source), *unique_keys(source).values(), *parent_keys)
+    """The hot ones among all keys that `judge` joins by: unique keys, the parent's id, and a lease's unit and start."""
+    key_sets = list(unique_keys(source).values())
+    if source.parent:
+        key_sets.append([trimmed(source.parent.key)])
+    if source is LEASES:
+        key_sets.append([trimmed("unit_id"), strict_date(trimmed("start_date"))])
+    return hot_keys(with_unique_keys(as_text(raw, source), source), *key_sets)
+
+
+def _flag(code: str) -> str:
+    """Name of the column that says whether a row has this reason."""
+    return f"has_{code.lower()}"
+
+
+def _with_rivalry_flags(packed: DataFrame, source: Source, hot: HotKeys) -> DataFrame:
+    rows = packed
+    for code, keys in unique_keys(source).items():
+        rows = lookup(rows, contested_keys(packed, keys).selectExpr("*", f"true as {_flag(code)}"), keys, "left", hot)
+    return rows
+
+
+def _with_parent(packed: DataFrame, key: str, parents: DataFrame, hot: HotKeys) -> DataFrame:
+    children = packed.selectExpr("*", f"{trimmed(f'raw.{key}')} as parent_id")
+    known = parents.withColumnRenamed(key, "parent_id").selectExpr("*", "true as has_parent")
+    return lookup(children, known, ["parent_id"], "left", hot)
+
+
+def _with_rule_flags(packed: DataFrame, source: Source, row_rules: Mapping[str, str]) -> DataFrame:
+    """Add the parsed columns, and a flag per rule."""
+    checks = [f"({condition}) is true as {_flag(code)}" for code, condition in row_rules.items()]
+    checked = _interpreted(packed, source).selectExpr(*packed.columns, *source.columns, *checks)
+    return computed_once(checked, [*source.columns, *map(_flag, row_rules)])
 
 
 def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period: Period, hot: HotKeys) -> DataFrame:
     """Give each of the `distinct_rows` its reasons, checking it against the accepted `parents`.
 
-    The result has the original text as the struct `raw`, the parsed columns, the parent's columns, `copies`,
-    `reason_code` for the first copy, null if it is accepted, and `copy_reason_code` for every further one.
-    Other columns of `distinct` are passed through.
+    The result has the original text as the struct `raw`, the parsed columns, `copies`, `reason_code` for the first
+    copy, null if it is accepted, and `copy_reason_code` for every further one. A child also gets `parent_id`,
+    `has_parent` and its parent's columns. Other columns of `distinct` are passed through.
     """
-    rows = packed = _packed(distinct, source)
-    rivalries = {code: f"has_{code.lower()}" for code in unique_keys(source)}
-    for code, keys in unique_keys(source).items():
-        contested = contested_keys(packed, keys).selectExpr("*", f"true as {rivalries[code]}")
-        rows = lookup(rows, contested, keys, "left", hot)
-    if source.parent:
-        known = parents.withColumnRenamed(source.parent.key, "parent_id").selectExpr("*", "true as has_parent")
-        children = rows.selectExpr("*", f"{trimmed(f'raw.{source.parent.key}')} as parent_id")
-        rows = lookup(children, known, ["parent_id"], "left", hot)
-
-    # Parsing comes after the joins, so that they shuffle the text only.
     row_rules = rules.row_rules(source, period)
-    faults = {code: f"has_{code.lower()}" for code in row_rules}
+    rivalries = {code: _flag(code) for code in unique_keys(source)}
+    faults = {code: _flag(code) for code in row_rules}
     flags = [*rivalries.values(), *faults.values()]
-    checks = [f"({condition}) is true as {faults[code]}" for code, condition in row_rules.items()]
-    checked = _interpreted(rows, source).selectExpr(*rows.columns, *source.columns, *checks)
-    rows = computed_once(checked, [*source.columns, *faults.values()])
+
+    rows = _with_rivalry_flags(_packed(distinct, source), source, hot)
     if source.parent:
+        rows = _with_parent(rows, source.parent.key, parents, hot)
         faults[rules.UNKNOWN_PARENT[source.parent]] = "has_parent is null"
-
-    judged = rows.selectExpr(
+    # Parsing comes after the joins, so that they shuffle the text only.
+    judged = _with_rule_flags(rows, source, row_rules).selectExpr(
         f"* except ({', '.join(flags)})",
         f"{code_list({**faults, **rivalries})} as reason_code",
         f"if(copies > 1, {code_list({**faults, rules.EXACT_DUPLICATE: 'true'})}, null) as copy_reason_code",
     )
-    return _with_overlap_reasons(judged) if source is LEASES else judged
+    return _with_overlap_reasons(judged, hot) if source is LEASES else judged
 
 
-def _with_overlap_reasons(leases: DataFrame) -> DataFrame:
+def _with_overlap_reasons(leases: DataFrame, hot: HotKeys) -> DataFrame:
     """Reject the leases that overlap. Only leases without any other reason can overlap or be overlapped."""
     overlapping = overlapping_starts(leases.where("reason_code is null"), "unit_id")
     marked = overlapping.selectExpr("*", f"'{rules.OVERLAPPING_LEASE}' as overlap")
-    return lookup(leases, marked, ["unit_id", "start_date"], "left").selectExpr(
+    return lookup(leases, marked, ["unit_id", "start_date"], "left", hot).selectExpr(
         "* except (reason_code, overlap)", "coalesce(reason_code, overlap) as reason_code"
     )
 

@@ -56,6 +56,9 @@ def validate_meter_readings(spark: SparkSession, data_dir: str, period: Period =
 
 
 def quality_rule_counts(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Count the rows that each quality rule hits, per source."""
+    """How many rows of each source carry each reason, to show which fault is worth fixing first.
+
+    A row with several reasons counts under each. Accepted orders without a response time are counted as well.
+    """
     extracts = Extracts.from_tables(spark, data_dir, period)
     return union_all(count_reasons(extracts.judged(source), source) for source in SOURCES)

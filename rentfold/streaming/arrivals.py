@@ -117,7 +117,10 @@ def monitor_arrivals(
 
 
 def arrival_audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Audit raw CSV arrivals from the stream of notifications, with one record per object despite retries."""
+    """Follow the object store's notifications, and keep one audit record for each raw CSV object that arrived.
+
+    A record is named after its object's identity, so redelivered and late messages change nothing.
+    """
     store = TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("arrival_audit"))
     events, objects = stream_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "stored_objects")
     audit_arrivals(events, objects, store)
@@ -125,7 +128,10 @@ def arrival_audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def arrival_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Monitor the arrival audit by the hour, and flag hours in which messages came but no file was audited."""
+    """Follow the notifications, and keep counts of messages, audited files and failures per hour sent.
+
+    An hour with messages but `nothing_audited` suggests that uploads go to the wrong place.
+    """
     store = TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("arrival_activity"))
     events, objects = stream_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "stored_objects")
     monitor_arrivals(events, objects, store)

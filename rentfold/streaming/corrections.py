@@ -48,7 +48,10 @@ def apply_corrections(staged: DataFrame, mart: Mart, interval: str | None = None
 
 
 def dashboard_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert a stream of fact corrections into a copy of the mart, and keep its dashboard current."""
+    """Follow staged fact rows into a copy of the mart, and return its stored dashboard of all months.
+
+    Each row is checked by itself and set aside if it breaks a constraint. The highest `load_id` wins a key.
+    """
     mart = Mart.copy_of(spark, data_dir, Layout.for_job(spark, "streams", out_dir))
     apply_corrections(stream_table(spark, data_dir, "stage_property_month"), mart)
     return mart.read(DASHBOARD)

@@ -39,7 +39,10 @@ def track_deliveries(files: DataFrame, store: TableStore, interval: str | None =
 
 
 def delivery_intake_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track deliveries as their files arrive, and mark each ready once all five sources have passed."""
+    """Check each delivered file as it comes in, and keep every delivery's state: waiting, ready or failed.
+
+    A faulty file is thus reported at once, and a ready delivery can be ingested without waiting for the others.
+    """
     store = TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("delivery_intake"))
     track_deliveries(stream_table(spark, data_dir, "extract_files"), store)
     return store.read(DELIVERY_STATES)

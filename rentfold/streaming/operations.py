@@ -40,7 +40,10 @@ def energy_totals(store: TableStore, portfolio: Portfolio) -> RunningTotals:
 
 
 def work_order_sla_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate work orders as they stream in, and keep service-level counts per property and month current."""
+    """Follow the raw work orders, and keep order counts and compliance per property and month opened.
+
+    Rows are validated like a batch, so a later row that conflicts with a counted one takes it out again.
+    """
     store = TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("service_levels"))
     running = service_level_totals(store)
     running.follow(stream_table(spark, data_dir, WORK_ORDERS.raw_table), accepted_portfolio(spark, data_dir))
@@ -50,7 +53,10 @@ def work_order_sla_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 def meter_energy_stream(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
-    """Validate meter readings as they stream in, and keep energy and intensity per property and month current."""
+    """Follow the raw meter readings, and keep energy and intensity per property and month.
+
+    A later reading with the same id, or for the same unit and month, takes a counted one out again.
+    """
     portfolio = accepted_portfolio(spark, data_dir, period)
     running = energy_totals(TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("energy")), portfolio)
     running.follow(stream_table(spark, data_dir, METER_READINGS.raw_table), portfolio)

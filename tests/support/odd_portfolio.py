@@ -24,7 +24,7 @@ _BAD_VALUES = {
 _FILE_FAULTS = [
     lambda content: None,
     lambda content: b"",
-    lambda content: content.splitlines()[0] + b"\n\n",
+    lambda content: content.lstrip().splitlines()[0] + b"\n\n",
     lambda content: content + "café\n".encode("latin-1"),
     lambda content: content + b'x,"cut off',
     lambda content: content.replace(b",", b";"),
