@@ -45,7 +45,8 @@ def computed_once(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The same rows, with the given columns (by default all) passed through a one-element generator.
 
     Spark does not look through a generator. So it does not copy the costly expression behind such a column into
-    every later filter, and it does not plan later steps around the way that column is partitioned.
+    every later filter, and it does not plan later steps around the way that column is partitioned. Nor does it prune
+    the column, so two branches that read the rows keep the same shuffle and run it only once.
     """
     if not columns:
         return rows.selectExpr("inline(array(struct(*)))")

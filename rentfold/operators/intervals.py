@@ -8,7 +8,7 @@ materialize costly ones first.
 
 from pyspark.sql import DataFrame
 
-from rentfold.operators.frames import aggregate
+from rentfold.operators.frames import aggregate, computed_once
 from rentfold.operators.joins import hot_keys, lookup, salted_lookup
 from rentfold.period import Period
 
@@ -45,7 +45,7 @@ def with_overlap_counts(intervals: DataFrame, key: str) -> DataFrame:
     """
     bounded = intervals.selectExpr("*", f"{_LAST_DAY} as last_day")
     events = bounded.selectExpr(key, "stack(2, start_date, 1, 0, last_day, 0, 1) as (day, starts, ends)")
-    days = aggregate(events, [key, "day"], "sum(starts) as starts", "sum(ends) as ends")
+    days = computed_once(aggregate(events, [key, "day"], "sum(starts) as starts", "sum(ends) as ends"))
     so_far = f"(partition by {key} order by day rows unbounded preceding)"
     afterwards = f"(partition by {key} order by day desc rows between unbounded preceding and 1 preceding)"
     timeline = days.selectExpr(

@@ -7,21 +7,21 @@ from rentfold.operators.frames import aggregate
 from rentfold.operators.joins import salted_lookup
 from rentfold.operators.ordered import exact_medians
 from rentfold.period import DEFAULT_PERIOD, Period
-from rentfold.plans.curated.snapshot import at_month_ends
+from rentfold.plans.curated.snapshot import with_lease_calendar
 from rentfold.plans.portfolio import Portfolio, accepted_portfolio
 from rentfold.runtime import materialize
-from rentfold.sources.extracts import LEASES
+from rentfold.sources.extracts import LEASES, METER_READINGS
 
 OUTLIER_FACTOR = 3
 
 
 def split_energy_by_unit_state(portfolio: Portfolio) -> DataFrame:
     """Per property and month, the metered energy of occupied, vacant and inactive units."""
-    let = at_month_ends(portfolio.own_rows(LEASES), portfolio.period).selectExpr("unit_id", "month", "true as is_let")
-    readings = portfolio.meter_readings.selectExpr("*", f"{month_of('reading_month')} as month")
-    state = "case when active = 0 then 'inactive' when is_let then 'occupied' else 'vacant' end"
+    units = with_lease_calendar(portfolio.units, portfolio.own_rows(LEASES), portfolio.period)
+    readings = portfolio.own_rows(METER_READINGS).selectExpr("*", f"{month_of('reading_month')} as month")
+    state = "case when active = 0 then 'inactive' when lease_in[month] is null then 'vacant' else 'occupied' end"
     return aggregate(
-        readings.join(let, ["unit_id", "month"], "left"),
+        readings.join(units, "unit_id"),
         ["property_id", "month", f"{state} as unit_state"],
         "count(*) as metered_units",
         "sum(energy_kwh) as energy_kwh",

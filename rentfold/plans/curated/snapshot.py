@@ -27,18 +27,26 @@ def month_end_leases(leases: DataFrame, period: Period) -> DataFrame:
     return covering.where(f"assert_true(leases = 1, {complaint}) is null").drop("leases")
 
 
+def with_lease_calendar(units: DataFrame, leases: DataFrame, period: Period) -> DataFrame:
+    """Add `lease_in`: a map from each month in which a unit was let to its lease. The period bounds its size.
+
+    One row per unit is shuffled, however many months the units are spread over afterwards.
+    """
+    calendar = "map_from_entries(collect_list(struct(month, struct(lease_id, monthly_rent_usd)))) as lease_in"
+    return units.join(aggregate(month_end_leases(leases, period), ["unit_id"], calendar), "unit_id", "left")
+
+
 def snapshot_units(portfolio: Portfolio) -> DataFrame:
     """One row per active unit and month, vacant ones included."""
-    unit_months = every_month(portfolio.active_units, portfolio.period)
-    leases = month_end_leases(portfolio.own_rows(LEASES), portfolio.period)
-    return unit_months.join(leases, ["unit_id", "month"], "left").selectExpr(
+    units = with_lease_calendar(portfolio.active_units, portfolio.own_rows(LEASES), portfolio.period)
+    return every_month(units, portfolio.period).selectExpr(
         "unit_id",
         "month",
         "property_id",
         "last_day(month) as month_end",
-        "lease_id",
-        "int(lease_id is not null) as occupied",
-        "coalesce(monthly_rent_usd, 0) as monthly_rent_usd",
+        "lease_in[month].lease_id as lease_id",
+        "int(lease_in[month] is not null) as occupied",
+        "coalesce(lease_in[month].monthly_rent_usd, 0) as monthly_rent_usd",
     )
 
 

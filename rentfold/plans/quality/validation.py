@@ -113,7 +113,8 @@ def _with_rule_flags(packed: DataFrame, source: Source, row_rules: Mapping[str,
     """Add the parsed columns, and a flag per rule."""
     checks = [f"({condition}) is true as {_flag(code)}" for code, condition in row_rules.items()]
     checked = _interpreted(packed, source).selectExpr(*packed.columns, *source.columns, *checks)
-    return computed_once(checked, [*source.columns, *map(_flag, row_rules)])
+    # Keeping `copies` where a caller does not need it lets all branches of the plan share one shuffle of the raw rows.
+    return computed_once(checked, ["copies", *source.columns, *map(_flag, row_rules)])
 
 
 def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period: Period, hot: HotKeys) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentfold.functions.measures import month_of
 from rentfold.functions.text import join_codes, split_codes
+from rentfold.operators.duplicates import count_copies
 from rentfold.operators.frames import aggregate, sums
 from rentfold.operators.joins import lookup
 from rentfold.plans.portfolio import Portfolio
@@ -67,6 +68,9 @@ class RunningTotals:
 
     def _with_history(self, text: DataFrame) -> DataFrame:
         """The batch's distinct rows and their earlier copies and rivals, with whether each was `counted` so far."""
+        never_judged = ["0 as counted", "string(null) as earlier_reasons"]
+        if self._table("ledger") not in self.store:
+            return count_copies(text).selectExpr("*", *never_judged)
         keyed = with_unique_keys(text, self.source)
 
         def sharing_a_key(ledger: DataFrame) -> DataFrame:
@@ -75,12 +79,13 @@ class RunningTotals:
                 ledger = lookup(ledger, keyed.selectExpr(*keys, f"true as {mark}").distinct(), keys, "left")
             return ledger.where(" or ".join(marks)).drop(*marks)
 
-        rows = text.selectExpr("*", "1L as copies", "0 as counted", "string(null) as earlier_reasons")
-        if self._table("ledger") in self.store:
-            earlier = self.store.read(self._table("ledger"), sharing_a_key)
-            rows = rows.union(earlier.selectExpr("raw.*", "copies", "int(reason_code is null)", "reason_code"))
+        earlier = self.store.read(self._table("ledger"), sharing_a_key)
+        rows = text.selectExpr("*", "1L as copies", *never_judged).union(
+            earlier.selectExpr("raw.*", "copies", "int(reason_code is null)", "reason_code")
+        )
         folded = ["sum(copies) as copies", "max(counted) as counted", "max(earlier_reasons) as earlier_reasons"]
-        return aggregate(rows, self.source.columns, *folded)
+        # Validation reads these rows more than once, and the ledger should be scanned only once.
+        return materialize(aggregate(rows, self.source.columns, *folded))
 
     def _against_earlier_verdicts(self, judged: DataFrame) -> DataFrame:
         """Add `change`: 1 for a row that counts from now on, -1 for one that is withdrawn, and 0 otherwise."""

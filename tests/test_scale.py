@@ -45,6 +45,14 @@ def test_finding_the_sound_rows_takes_one_scan_and_one_shuffle(spark, sample_dir
     assert re.findall(r"Exchange|partial_min|FileScan", plan) == ["Exchange", "partial_min", "FileScan"]
 
 
+@pytest.mark.parametrize(
+    "query, table", [(queries.validate_leases, "raw_leases"), (queries.meter_reading_coverage, "raw_meter_readings")]
+)
+def test_all_branches_of_a_validation_share_one_scan(spark, sample_dir, configure, plan_of, query, table):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert plan_of(query(spark, sample_dir)).count(f"{table}.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
