@@ -25,6 +25,10 @@ SESSION_SETTINGS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of delivery tracking never expires, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A close generates several hundred classes. With these settings each is compiled once and stays warm.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

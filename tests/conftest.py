@@ -72,4 +72,4 @@ def data_dir(request):
 
 @pytest.fixture
 def layout(tmp_path):
-    return Layout(str(tmp_path / "out"))
+    return Layout(str(tmp_path / "out folder"))

@@ -10,7 +10,8 @@ from rentfold.period import Period
 from rentfold.plans.curated.kpis import build_kpis, check_kpis, curate, curate_staging, read_curated
 from rentfold.plans.curated.lake import LAKE_PREFIX, publish_to_lake
 from rentfold.plans.curated.refresh import APPLIED_DELIVERIES, affected_properties
-from rentfold.plans.portfolio import staged_portfolio
+from rentfold.plans.curated.snapshot import snapshot_units
+from rentfold.plans.portfolio import Portfolio, staged_portfolio
 from rentfold.plans.quality.replay import with_delivered_rows
 from rentfold.sources.extracts import LEASES, UNITS
 from rentfold.sources.layout import Layout
@@ -62,6 +63,12 @@ def test_faulty_staging_stops_the_job_and_leaves_the_table_as_it_was(spark, tmp_
     assert file_contents(layout.curated) == before
 
 
+def test_the_snapshot_refuses_two_leases_at_one_month_end(spark):
+    unchecked = extracts_of(spark, raw_with(leases=[("second", "01-b", "2026-06-30", "", "5")])).sound
+    with pytest.raises(Exception, match="Overlapping leases cover unit 01-b on 2026-06-30"):
+        snapshot_units(Portfolio(unchecked)).collect()
+
+
 @pytest.mark.parametrize(
     "unit, complaint",
     [

@@ -1,6 +1,7 @@
 """The reporting database, played by an in-memory one inside the test's own JVM."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rentfold.plans.mart.reports import monthly_dashboard
 from rentfold.plans.mart.sync import SyncResult, sync_database
@@ -53,6 +54,19 @@ def test_a_failed_load_is_rolled_back_in_all_tables(spark, database):
     assert_same_rows(rows_of(remaining), [(table.name,) for table in MART_TABLES])
 
 
+def test_rows_that_a_retried_task_sends_twice_are_loaded_once(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(*arguments):
+        write(*arguments)
+        write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    added = [("02", "Old Mill", "Brenholt")]
+    assert database.upsert(frames(spark, {"dim_property": added})) == {"dim_property": 1}
+    assert_same_rows(rows_of(database.read(DIM_PROPERTY)), MART["dim_property"] + added)
+
+
 def test_reading_in_key_ranges_returns_each_row_once(spark, database, monkeypatch):
     properties = [(f"it's {number}", "House", "Ålvik") for number in range(20)]
     database.upsert(frames(spark, {"dim_property": properties}))

@@ -50,6 +50,13 @@ def test_nothing_is_written_if_a_source_is_missing(spark, tmp_path, layout):
     assert not Path(layout.root).exists()
 
 
+def test_profiles_of_empty_tables_still_list_every_column(spark, tmp_path):
+    data_dir = write_tables(tmp_path, dict.fromkeys(RAW, []))
+    assert rows_of(queries.source_profile(spark, data_dir), "row_count", "blank_values") == [(0, 0)] * 24
+    assert rows_of(queries.approx_source_cardinality(spark, data_dir), "approx_distinct") == [(0,)] * 24
+    assert rows_of(queries.field_parse_profile(spark, data_dir), "parsed_values") == [(0,)] * 10
+
+
 def test_a_lost_row_fails_the_reconciliation():
     with pytest.raises(DataCheckError, match="units: 5 input rows"):
         reconcile({"units": {"input_rows": 5, "accepted_rows": 3, "quarantined_rows": 1}})
