@@ -12,8 +12,6 @@ from rentfold.runtime import fits_broadcast, shuffle_partitions
 SAMPLED_SHARE = 0.01
 # A key that the sample holds no more often than this may be there by chance.
 CHANCE_HITS = 5
-# At most this many keys are salted. Any further one holds about 1% of the rows or less, and is joined as usual.
-SALTED_KEYS = 100
 
 # Keys by their 64-bit hashes. A key that merely shares a hash with a hot one is salted too, which does no harm.
 HotKeys = tuple[int, ...]
@@ -30,7 +28,7 @@ def hot_keys(
 
     They are counted in one pass over a sample of `stored`, which should be cheap to read. Costly steps that lead from
     there to the keys go into `derive`. The answer only steers where rows are joined, never which. Rows that would fit
-    into a broadcast are not looked at.
+    into a broadcast are not looked at. Fewer keys than partitions can exceed a fair share, which bounds the answer.
     """
     if fits_broadcast(stored):
         return ()
@@ -39,7 +37,7 @@ def hot_keys(
     sizes = aggregate(sample, ["key_hash"], "count(*) as size")
     fair_share = aggregate(sizes, [], f"sum(size) / {len(key_sets) * shuffle_partitions(stored.sparkSession)}")
     oversized = sizes.where(F.col("size") > F.greatest(fair_share.scalar(), F.lit(CHANCE_HITS)))
-    return tuple(sorted(row.key_hash for row in oversized.orderBy("size", ascending=False).take(SALTED_KEYS)))
+    return tuple(sorted(row.key_hash for row in oversized.collect()))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = ()) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.errors import SettingsError
+from rentfold.sources.files import OwnFolder, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -52,10 +54,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while. A stream that starts meanwhile keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _in_bytes(size: str) -> float:
+    """A size as Spark writes it in settings and plans, such as `256k` or `1.5 MiB`."""
+    number, prefix = re.match(r"(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)", size.strip().lower()).groups()
+    return float(number) * 1024 ** ("kmgtpe".index(prefix) + 1 if prefix else 0)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows to lie within the session's limit for broadcasts."""
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    spark = rows.sparkSession
+    limit = _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if limit <= 0:
+        return False
+    plan = spark.sql("explain cost select * from {rows}", rows=rows).collect()[0].plan
+    estimate = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
+    return estimate is not None and _in_bytes(estimate[1]) <= limit
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,14 +116,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """Intermediate tables in the shared folder, where they outlive any executor.
+
+    They are removed at the end of a `with` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.folder = OwnFolder(spark, join_path(shared_folder(spark), "rentfold"), "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.folder.remove()
+
+    def new_path(self) -> str:
+        return join_path(self.folder.path, uuid.uuid4().hex)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once. Later steps read only the columns they need, and the planner knows their size."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measured(rows: DataFrame) -> DataFrame:
-    """Write rows to a table in the shared folder, so that the planner knows their size in place of guessing it.
+    """A scratch table that lasts as long as the application, for rows that a returned result still reads.
 
     If they turn out small, a join broadcasts them from the outset and does not shuffle its other side at all.
     """
-    path = new_run_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).table(rows)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,6 +1,7 @@
 """Paths and small control files, on whichever file system Spark is configured to reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterable
 from typing import Any
@@ -14,6 +15,11 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal_glob(path: str) -> str:
+    """A pattern that matches only this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -24,6 +30,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme. Local symbolic links are followed."""
     file_system, location = _locate(spark, path)
@@ -72,6 +83,20 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> bool:
     return False
 
 
+class OwnFolder:
+    """A folder under a new random name. Nothing else can be in it, so it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = join_path(parent, f"{label}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def modified_at(spark: SparkSession, path: str) -> float:
     """When a file last changed, in seconds since the epoch."""
     file_system, location = _locate(spark, path)

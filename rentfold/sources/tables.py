@@ -1,11 +1,12 @@
 """The input tables of a data folder. Each is a Parquet file or folder called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rentfold.operators.constraints import Table
 from rentfold.operators.frames import schema_of
 from rentfold.sources.extracts import SOURCES
-from rentfold.sources.files import join_path
+from rentfold.sources.files import is_folder, join_path
 from rentfold.sources.mart_tables import MART_TABLES, UNROUNDED_FACT_TYPES
 
 BATCH_BYTES_PER_CORE = 2**30
@@ -37,17 +38,27 @@ def read_mart_tables(spark: SparkSession, data_dir: str) -> dict[Table, DataFram
     return {table: read_table(spark, data_dir, table.name) for table in MART_TABLES}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream of its files.
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a Parquet file or folder as a stream of its files.
 
     Without `files_per_batch`, a micro-batch grows with the cluster, so that a backlog is taken in few large steps.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # By default Spark skips a file that is a week older than the newest one, such as a late file moved into place.
     reader = reader.option("maxFileAge", "36500d")
-    # A stream cannot be pointed at a single file, but it can follow a glob that matches only that file or folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream cannot be pointed at a single file, but it can follow a glob that matches only that file.
+    folder, _, name = path.rpartition("/")
+    return reader.parquet(join_path(folder or ".", f"{{{name}}}"))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read an input table as a stream of its files."""
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
