@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# An odd multiplier that folds word hashes into the hash of a word sequence.
+SEQUENCE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
