@@ -9,9 +9,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from rentfold.llm.arrays import list_runs, offsets_of, split_words, text_slices
+from rentfold.llm.arrays import binary_runs, offsets_of, split_words, text_slices
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Wherever ids are held as bytes, they are little-endian unsigned 32-bit integers.
@@ -19,25 +21,22 @@ TOKEN = np.dtype("<u4")
 
 # The larger a slice, the more of its words are repeats that need no encoding.
 SLICE_BYTES = 16 * 2**20
-WORDS_PER_CALL = 512
+PIECES_PER_CALL = 512
+# Latin-1 letters, which normalization only lower-cases, up to the end of a word or to ASCII that is no letter.
+STEM_AND_REST = r"(?s)^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>(?:[!-@\[-`{-~].*)?)$"
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer, and the id that ends each document.
-
-    `by_word` is for tokenizers that drop white space and merge nothing across it. Each distinct word of a slice is
-    then encoded once, which gives the same ids several times faster.
-    """
+    """Any tokenizer, and the id that ends each document."""
 
     definition: str = field(repr=False)
     end_id: int
-    by_word: bool = False
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> Encoder:
+    def from_file(cls, path: str | Path, end_id: int) -> Encoder:
         """The file is read here and travels with the tasks, so executors do not need it."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For each slice of documents: their `doc_id`, all their ids in order, and how many each has."""
@@ -45,28 +44,45 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for docs in text_slices(batches, SLICE_BYTES):
-            ids, sizes = (_encode_words if self.by_word else _encode_texts)(tokenizer, docs["text"])
+            ids, sizes = self._encode_slice(tokenizer, docs["text"])
             yield docs["doc_id"], np.insert(ids, np.cumsum(sizes), self.end_id), sizes + 1
 
+    def _encode_slice(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN) for text in texts.to_pylist()]
+        return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
 
-def word_encoder(end_id: int, folder: str | None = None) -> Encoder:
-    """The 49k word vocabulary in `folder`, by default the one that `TOKENIZER_DIR` names."""
-    return Encoder.from_file(Path(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), end_id, by_word=True)
+
+class WordEncoder(Encoder):
+    """Gives the same ids several times faster, for a tokenizer that works on words in lower case.
+
+    Such a tokenizer drops white space and merges nothing beyond a run of letters. So each distinct word of a slice is
+    encoded once, and a leading run of Latin letters goes straight to the merges, whatever its case and punctuation.
+    """
+
+    def _encode_slice(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        merges_only = Tokenizer(tokenizer.model)
+        merges_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        words, words_per_text = split_words(texts)
+        stems, rests = pc.extract_regex(words.dictionary, STEM_AND_REST).flatten()
+        stem_ids = _encode_each(merges_only, pc.utf8_lower(stems.fill_null("")))
+        rest_ids = _encode_each(tokenizer, pc.coalesce(rests, words.dictionary))
+        of_words = pc.binary_join_element_wise(stem_ids, rest_ids, b"").take(words.indices)
+        text_offsets = offsets_of(pc.binary_length(of_words).to_numpy())[offsets_of(words_per_text)] // TOKEN.itemsize
+        return np.frombuffer(of_words.buffers()[2] or b"", TOKEN, text_offsets[-1]), np.diff(text_offsets)
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN) for text in texts.to_pylist()]
-    return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
+def word_encoder(end_id: int, folder: str | None = None) -> Encoder:
+    """The 49k word vocabulary in `folder`, by default the one that `TOKENIZER_DIR` names."""
+    return WordEncoder.from_file(Path(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), end_id)
 
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, words_per_text = split_words(texts)
+def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+    """The ids of each piece of text as bytes. Equal pieces are encoded once."""
+    pieces = pieces.dictionary_encode()
     ids, sizes = [np.empty(0, TOKEN)], [np.empty(0, np.int64)]
-    for start in range(0, len(words.dictionary), WORDS_PER_CALL):
-        distinct = words.dictionary.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+    for start in range(0, len(pieces.dictionary), PIECES_PER_CALL):
+        distinct = pieces.dictionary.slice(start, PIECES_PER_CALL).to_numpy(zero_copy_only=False).tolist()
         encoding = tokenizer.encode(distinct, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, TOKEN))
         sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(distinct)))
-    of_words = list_runs(np.concatenate(ids), np.concatenate(sizes)).take(words.indices)
-    text_offsets = of_words.offsets.to_numpy()[offsets_of(words_per_text)]
-    return of_words.flatten().to_numpy(), np.diff(text_offsets).astype(np.int64)
+    return binary_runs(np.concatenate(ids), np.concatenate(sizes)).take(pieces.indices)
