@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,10 +28,6 @@ SESSION_SETTINGS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The state of delivery tracking never expires, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A close generates several hundred classes. With these settings each is compiled once and stays warm.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -38,6 +35,21 @@ SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# The state of streams never expires, so it is kept on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch uploads only its changes, and all stores of an executor share one budget of memory.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are tuned for. Without `master`, spark-submit decides."""
@@ -57,17 +69,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while. A stream that starts meanwhile keeps them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _CHANGING_SETTINGS:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which jobs that run side by side must not see."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
 
 
 def _in_bytes(size: str) -> float:
@@ -123,7 +144,9 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
+        self.spark = spark
         self.folder = OwnFolder(spark, join_path(shared_folder(spark), "rentfold"), "scratch")
+        self.folder.remove_at_exit()
 
     def __enter__(self) -> Scratch:
         return self
@@ -138,7 +161,7 @@ class Scratch:
         """Compute rows once. Later steps read only the columns they need, and the planner knows their size."""
         path = self.new_path()
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def measured(rows: DataFrame) -> DataFrame:

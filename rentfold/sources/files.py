@@ -6,10 +6,14 @@ import uuid
 from collections.abc import Iterable
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from rentfold.errors import SettingsError
 
+# Object stores rename by copying, but can upload on condition that the key is free. These options ask for that.
+_CONDITIONAL_CREATE = {"s3a": ("fs.option.create.conditional.overwrite",), "gs": ()}
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -62,25 +66,68 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+def _fill(stream, blocks: Iterable[bytes]) -> None:
     try:
-        stream.write(json.dumps(document, indent=2).encode() + b"\n")
+        for block in blocks:
+            stream.write(block)
     finally:
         stream.close()
 
 
-def publish_json(spark: SparkSession, path: str, document: Any) -> bool:
-    """Create a file that appears whole or not at all. Returns False, changing nothing, if it exists already."""
-    draft_path = f"{path}.{uuid.uuid4().hex}.draft"
-    write_json(spark, draft_path, document)
-    file_system, draft = _locate(spark, draft_path)
-    _, location = _locate(spark, path)
-    if not file_system.exists(location) and file_system.rename(draft, location):
+def _as_json(document: Any) -> list[bytes]:
+    return [json.dumps(document, indent=2).encode() + b"\n"]
+
+
+def write_bytes(spark: SparkSession, path: str, blocks: Iterable[bytes]) -> None:
+    file_system, location = _locate(spark, path)
+    _fill(file_system.create(location, True), blocks)
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_bytes(spark, path, _as_json(document))
+
+
+def _create_exclusively(spark: SparkSession, file_system, location, document: Any) -> bool:
+    """Use the one step that this kind of file system refuses for an existing target, however close the race."""
+    scheme = location.toUri().getScheme()
+    if scheme in _CONDITIONAL_CREATE:
+        builder = file_system.createFile(location).overwrite(False)
+        for option in _CONDITIONAL_CREATE[scheme]:
+            builder = builder.must(option, True)
+        _fill(builder.build(), _as_json(document))
         return True
-    file_system.delete(draft, False)
-    return False
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    _fill(file_system.create(draft, False), _as_json(document))
+    try:
+        if scheme != "file":
+            return file_system.rename(draft, location)
+        # A local rename overwrites its target, but a hard link does not.
+        link, existing = (spark._jvm.java.io.File(path.toUri().getPath()).toPath() for path in (location, draft))
+        spark._jvm.java.nio.file.Files.createLink(link, existing)
+        return True
+    finally:
+        file_system.delete(draft, False)
+
+
+def publish_json(spark: SparkSession, path: str, document: Any) -> bool:
+    """Create a file that appears whole or not at all. Of simultaneous callers one wins; the others get False."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    # A mount table hides which file system holds the folder.
+    real_path = join_path(file_system.resolvePath(location.getParent()).toString(), location.getName())
+    try:
+        return _create_exclusively(spark, *_locate(spark, real_path), document)
+    except Py4JJavaError:
+        if file_system.exists(location):
+            return False
+        raise
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under a path, if it exists."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(join_path(path, entry.getPath().getName()) for entry in entries if entry.isDirectory())
 
 
 class OwnFolder:
@@ -89,6 +136,8 @@ class OwnFolder:
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = join_path(parent, f"{label}-{uuid.uuid4().hex}")
         self._file_system, self._location = _locate(spark, self.path)
+
+    def remove_at_exit(self) -> None:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 

@@ -6,24 +6,37 @@ fresh. The next run may start once that status says the run ended, or has gone s
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
+from collections.abc import Sequence
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
-from rentfold.errors import ConcurrentRunError
+from rentfold.errors import ConcurrentRunError, SettingsError
 from rentfold.sources.files import Journal, exists, join_path, modified_at, publish_json, write_json
 
+log = logging.getLogger(__name__)
+
 STALE_AFTER_SECONDS = 300
 
 
 class RunLock:
     """A context in which the run is the only one on its folder, and can record the stages that it has finished."""
 
-    def __init__(self, spark: SparkSession, folder: str, run_id: str, stale_after: float = STALE_AFTER_SECONDS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        run_id: str,
+        months: Sequence[str] = (),
+        stale_after: float = STALE_AFTER_SECONDS,
+    ):
         self.spark = spark
         self.run_id = run_id
+        self._months = list(months)
         self._journal = Journal(spark, folder)
         self._stale_after = stale_after
         self._number = self._first_number = 0
@@ -37,8 +50,12 @@ class RunLock:
             raise ConcurrentRunError(f"Run {previous['run_id']} is still working on {self._journal.folder}.")
         self._number = last + 1
         # A restart inherits finished stages only if no other run has used the folder in between.
-        self._first_number = previous["first_number"] if previous.get("run_id") == self.run_id else self._number
-        if not self._journal.take(self._number, {"run_id": self.run_id, "first_number": self._first_number}):
+        resumes = previous.get("run_id") == self.run_id
+        if resumes and previous.get("months", self._months) != self._months:
+            raise SettingsError(f"Run {self.run_id} was started for {previous['months']}; other months need a new id.")
+        self._first_number = previous["first_number"] if resumes else self._number
+        claim = {"run_id": self.run_id, "first_number": self._first_number, "months": self._months}
+        if not self._journal.take(self._number, claim):
             raise ConcurrentRunError(f"Another run has just started on {self._journal.folder}.")
         self._heart.start()
         return self
@@ -70,4 +87,7 @@ class RunLock:
 
     def _beat(self) -> None:
         while not self._ending.wait(self._stale_after / 10):
-            write_json(self.spark, self._mark(self._number, "alive"), {"run_id": self.run_id})
+            try:
+                write_json(self.spark, self._mark(self._number, "alive"), {"run_id": self.run_id})
+            except (OSError, Py4JError) as error:
+                log.warning("Run %s could not renew its lock and will try again: %s", self.run_id, error)

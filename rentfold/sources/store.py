@@ -2,12 +2,11 @@
 
 Plain Parquet has no transactions, and overwriting a folder that is being read loses data. So Spark writes every
 change to a new folder, and then one small commit file names the folders that make up each table. A run that stops
-before its commit leaves the previous version whole. Nothing is overwritten or deleted.
+before its commit leaves the previous version whole. Nothing is overwritten.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -20,7 +19,7 @@ from rentfold.operators.frames import schema_of, union_all
 from rentfold.operators.merge import greatest_per_key
 from rentfold.runtime import side_by_side
 from rentfold.sources.datasets import month_writer
-from rentfold.sources.files import Journal, join_path, qualified
+from rentfold.sources.files import Journal, OwnFolder, join_path, qualified, subfolders
 
 FOLDERS_PER_MERGE = 8
 
@@ -68,6 +67,7 @@ class TableStore:
             table["name"]: StoredTable(**{**table, "folders": [Folder(**folder) for folder in table["folders"]]})
             for table in latest["tables"]
         }
+        self._written: list[OwnFolder] = []
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -92,6 +92,21 @@ class TableStore:
             raise ConcurrentRunError(f"{self.root} was changed by another run; nothing was committed.")
         self.version, self._tables, self.notes = self.version + 1, tables, notes
 
+    def release_superseded(self) -> None:
+        """Remove the folders that this very object wrote and that the latest commit no longer names."""
+        in_use = TableStore(self.spark, self.root)._paths_in_use()
+        for folder in self._written:
+            if folder.path not in in_use:
+                folder.remove()
+        self._written = [folder for folder in self._written if folder.path in in_use]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped runs. Once nothing reads them, they can be given up."""
+        found = (path for name in self._tables for path in subfolders(self.spark, join_path(self.root, name)))
+        # A folder of the next version may belong to a commit that is under way.
+        settled = {path for path in found if int(path.rpartition("/")[2].partition("-")[0]) <= self.version}
+        return sorted(settled - self._paths_in_use())
+
     def link(self, name: str, path: str, types: dict[str, str]) -> Change:
         """Start a table as a copy-on-write copy of an existing Parquet dataset, which is only ever read."""
         return lambda: StoredTable(name, types, [Folder(qualified(self.spark, path))])
@@ -113,7 +128,12 @@ class TableStore:
         return partial(self._add, name, rows, list(keys))
 
     def _new_path(self, name: str) -> str:
-        return join_path(self.root, name, f"{self.version + 1:06d}-{uuid.uuid4().hex[:12]}")
+        folder = OwnFolder(self.spark, join_path(self.root, name), f"{self.version + 1:06d}")
+        self._written.append(folder)
+        return folder.path
+
+    def _paths_in_use(self) -> set[str]:
+        return {folder.path for table in self._tables.values() for folder in table.folders}
 
     def _replace(self, name: str, rows: DataFrame, file_format: str) -> StoredTable:
         folder = Folder(self._new_path(name))
