@@ -46,7 +46,7 @@ RULES = (
 SUSPECT_WORDS = (
     *("casino", "poker", "bets", "betting", "jackpot", "slots"),
     *("pills", "viagra", "cialis"),
-    *("porn", "xxx", "escorts"),
+    *("adult", "porn", "xxx", "escorts"),
     *("warez", "keygen"),
     *("spam", "ads", "adserver", "backlinks", "payday"),
 )
