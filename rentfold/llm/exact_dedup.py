@@ -19,22 +19,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from rentfold.errors import DataCheckError
 from rentfold.llm.corpus import attach, lower_ascii, whole_text
 from rentfold.operators.joins import hot_keys, lookup, salted_lookup
-from rentfold.runtime import Scratch, measured, settings_applied
+from rentfold.runtime import STATE_SETTINGS, Scratch, measured, settings_applied
 from rentfold.sources.files import exists, join_path, literal_glob
 from rentfold.sources.tables import stream_parquet, table_path
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # A batch uploads only its changes, and all stores of an executor share one budget of memory.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
-
 LOCATOR = "struct<file string, row long>"
 LEDGER_SCHEMA = f"digest string, doc_id long, locator {LOCATOR}"
 ENTRY_SCHEMA = f"keeper struct<doc_id long, locator {LOCATOR}>, group_size long, original {LOCATOR}"
