@@ -5,26 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rentfold.operators.frames import aggregate, union_all
-from rentfold.operators.joins import lookup
-from rentfold.runtime import materialize
+from rentfold.operators.joins import lookup, salted_lookup
+from rentfold.runtime import materialize, shuffle_partitions
 
 VALUES_PER_TASK = 100_000
 HISTOGRAM_BUCKETS = 4096
 
 
-def with_dense_rank(rows: DataFrame, score: str, band: str, name: str) -> DataFrame:
+def with_dense_rank(rows: DataFrame, key: str, score: str, band: str, name: str) -> DataFrame:
     """Add the dense rank of the non-null column `score`, highest first.
 
     `band` is an expression that rises with the score, from 0 to some small integer. Distinct scores are ranked within
-    their band, and each band's size shifts the ranks of all bands below it.
+    their band, and each band's size shifts the ranks of all bands below it. Rows are salted by their `key`, so that a score
+    which very many of them share does not bring them into one task.
     """
-    scores = rows.select(score).distinct().selectExpr(score, f"{band} as band")
+    rows = rows.selectExpr("*", f"pmod(hash({key}), {shuffle_partitions(rows.sparkSession)}) as salt")
+    scores = aggregate(rows, [score], "collect_set(salt) as salts").selectExpr("*", f"{band} as band")
     within = scores.selectExpr("*", f"row_number() over (partition by band order by {score} desc) as place")
     sizes = aggregate(within, ["band as upper_band"], "max(place) as size")
     shifts = sizes.selectExpr("*", "explode(sequence(0, upper_band)) as band")
     offsets = aggregate(shifts, ["band"], "sum(if(upper_band > band, size, 0)) as ahead")
-    ranks = within.join(offsets, "band").selectExpr(score, f"ahead + place as {name}")
-    return lookup(rows, ranks, [score])
+    ranks = within.join(offsets, "band").selectExpr(score, "explode(salts) as salt", f"ahead + place as {name}")
+    return lookup(rows, ranks, [score, "salt"]).drop("salt")
 
 
 def with_blocks(values: DataFrame, order: str) -> DataFrame:
@@ -56,7 +58,7 @@ def _narrow_around_median(rows: DataFrame, brackets: DataFrame, keys: Sequence[s
         when {value} >= high then {HISTOGRAM_BUCKETS + 1}
         else floor(({value} - low) / (high - low) * {HISTOGRAM_BUCKETS})
     end"""
-    clamped = lookup(rows, brackets, keys).selectExpr(
+    clamped = salted_lookup(rows, brackets, keys).selectExpr(
         *keys, f"{bucket} as bucket", f"least(greatest({value}, low), high) as clamped"
     )
     histogram = aggregate(clamped, [*keys, "bucket"], "count(*) as size", "min(clamped) as low", "max(clamped) as high")
@@ -93,6 +95,6 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, limit: int =
         settled.append(brackets.where(f"not ({too_wide})"))
         unsettled = brackets.where(too_wide)
     if settled:
-        rows = lookup(rows, union_all(settled), keys, "left")
+        rows = salted_lookup(rows, union_all(settled), keys, "left")
         value = f"least(greatest({value}, low), high)"
     return aggregate(rows, keys, f"median({value}) as median")

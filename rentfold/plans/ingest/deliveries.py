@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions import csv_text
 from rentfold.operators.frames import aggregate, computed_once
-from rentfold.operators.joins import lookup
+from rentfold.operators.joins import salted_lookup
+from rentfold.runtime import measured
 from rentfold.sources.extracts import SOURCES, Source
 from rentfold.sources.tables import read_table
 
@@ -107,12 +108,13 @@ def find_resent_deliveries(files: DataFrame) -> DataFrame:
     """The deliveries whose five source files repeat an earlier delivery's byte for byte. No file is parsed."""
     hashes = ", ".join(f"max(if(filename = '{source.filename}', sha256, null))" for source in SOURCES)
     hashed = files.where(f"{_REQUIRED_COLUMNS} is not null").selectExpr("*", "sha2(content, 256) as sha256")
-    deliveries = aggregate(
+    fingerprints = aggregate(
         hashed, ["delivery_id"], "max(uploaded_at) as uploaded_at", f"sha2(concat({hashes}), 256) as fingerprint"
-    ).where("fingerprint is not null")
+    )
+    deliveries = measured(fingerprints.where("fingerprint is not null"))
     originals = aggregate(deliveries, ["fingerprint"], "min(struct(uploaded_at, delivery_id)) as original")
     return (
-        lookup(deliveries, originals, ["fingerprint"])
+        salted_lookup(deliveries, originals, ["fingerprint"])
         .where("delivery_id <> original.delivery_id")
         .selectExpr(
             "delivery_id",

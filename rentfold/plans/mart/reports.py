@@ -46,7 +46,7 @@ def rank_by_occupancy(facts: DataFrame, properties: DataFrame, period: Period =
     )
     # With nine decimals, a thousandth of the range from 0 to 1 holds a million distinct scores at most.
     band = f"floor(least(greatest(score, 0), 1) * {RANK_BANDS})"
-    ranked = with_dense_rank(computed_once(scored), "score", band, "occupancy_rank")
+    ranked = with_dense_rank(computed_once(scored), "property_id", "score", band, "occupancy_rank")
     return ranked.selectExpr("property_id", "property_name", "occupancy_rank", *averages.columns[1:]).orderBy(
         "occupancy_rank", "property_id"
     )

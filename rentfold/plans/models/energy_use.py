@@ -21,6 +21,10 @@ from rentfold.sources.layout import Layout
 PROPERTY_WEIGHT = 0.05
 # A city's monthly trend is drawn towards zero as if this many more units had shown none.
 TRENDLESS_UNITS = 20
+# A reading keeps this share of its weight from one month to the next.
+MONTHLY_DECAY = 0.65
+# A reading whose logarithm lies this far from its unit's median has half its weight.
+USUAL_SPREAD = 0.2
 
 # Tasks receive `solve_month_effects` as code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,14 +40,34 @@ def _unit_series(portfolio: Portfolio) -> DataFrame:
     return series.selectExpr("* except (kwh)", f"coalesce(kwh, array_repeat(double(null), {len(period)})) as kwh")
 
 
+def _total(points: str, term: str) -> str:
+    """SQL for the sum of `term` over each point `p` of an array."""
+    return f"aggregate({points}, 0D, (total, p) -> total + {term})"
+
+
+def _mean(points: str, value: str, weight: str = "p.weight") -> str:
+    return f"try_divide({_total(points, f'{weight} * {value}')}, {_total(points, weight)})"
+
+
+def _with_robust_level(units: DataFrame) -> DataFrame:
+    """Add `level`: a mean of all `points`, in which those far from their weighted median count for little."""
+    distance = _total("points", "p.weight * abs(p.level - centre)")
+    median = f"array_min(transform(points.level, centre -> struct({distance} as distance, centre as level))).level"
+    trust = f"p.weight / (1 + pow((p.level - median) / {USUAL_SPREAD}D, 2))"
+    return units.selectExpr("*", f"{median} as median").selectExpr("*", f"{_mean('points', 'p.level', trust)} as level")
+
+
 def forecast_last_month(portfolio: Portfolio) -> DataFrame:
-    """Per unit, a `forecast_kwh` and a `baseline` for the period's last month, learned from the months before it.
+    """Per unit, a `forecast_kwh` and a `baseline` for the period's last month, learned from all months before it.
 
-    A unit's three latest readings are carried forward along its city's trend, and their median is its level. That
-    follows a unit falling vacant, yet ignores a single spike. Units without readings take their building's level.
+    A unit's readings are carried forward along its city's trend and averaged. Recent ones weigh more and outliers less,
+    which follows a unit falling vacant yet discounts a single spike. Units without readings take their building's level.
     """
     target = len(portfolio.period) - 1
-    point = f"struct({target} - position as age, ln(use) - ln(floor_area_sqm) as level)"
+    point = f"""struct({target} - position as age, ln(use) - ln(floor_area_sqm) as level,
+        pow({MONTHLY_DECAY}D, {target} - position) as weight)"""
+    slope = f"""try_divide({_total("points", "p.weight * (mean_age - p.age) * p.level")},
+        {_total("points", "p.weight * pow(mean_age - p.age, 2)")})"""
     units = materialize(
         _unit_series(portfolio)
         .selectExpr("* except (kwh)", f"kwh[{target}] as actual_kwh", f"slice(kwh, 1, {target}) as earlier")
@@ -51,26 +75,25 @@ def forecast_last_month(portfolio: Portfolio) -> DataFrame:
             "* except (earlier)",
             "size(array_compact(earlier)) as readings",
             "aggregate(earlier, 0D, (total, use) -> total + coalesce(use, 0)) as energy",
-            f"slice(reverse(filter(transform(earlier, (use, position) -> {point}), p -> p.level is not null)), 1, 3)"
-            " as recent",
+            f"filter(transform(earlier, (use, position) -> {point}), p -> p.level is not null) as points",
         )
+        .selectExpr("*", f"{_mean('points', 'p.age')} as mean_age")
+        .selectExpr("* except (mean_age)", f"if(size(points) > 1, {slope}, null) as slope")
     )
     fit = aggregate(
         units,
         [],
-        "coalesce(avg(get(recent, 0).level), 0) as level",
+        f"coalesce(avg({_mean('points', 'p.level')}), 0) as level",
         "coalesce(try_divide(sum(energy), sum(readings * floor_area_sqm)), 0) as kwh_per_sqm",
     ).first()
 
-    newest, oldest = "get(recent, 0)", "try_element_at(recent, -1)"
-    slope = f"try_divide({newest}.level - {oldest}.level, {oldest}.age - {newest}.age)"
-    trends = aggregate(units, ["city"], f"coalesce(sum({slope}), 0) / (count({slope}) + {TRENDLESS_UNITS}) as trend")
-    levels = (
-        salted_lookup(units, trends, ["city"])
-        .selectExpr("*", "sort_array(transform(recent, p -> p.level + trend * p.age)) as ahead")
-        .selectExpr("*", "size(recent) as weight")
-        .selectExpr("*", "(get(ahead, int((weight - 1) div 2)) + get(ahead, int(weight div 2))) / 2 as level")
+    trends = aggregate(units, ["city"], f"coalesce(sum(slope), 0) / (count(slope) + {TRENDLESS_UNITS}) as trend")
+    carried_forward = salted_lookup(units, trends, ["city"]).selectExpr(
+        "* except (points)",
+        "transform(points, p -> struct(p.level + trend * p.age as level, p.weight as weight)) as points",
+        "size(points) as weight",
     )
+    levels = _with_robust_level(carried_forward)
     return pool_levels(levels, fit.level, PROPERTY_WEIGHT).selectExpr(
         "unit_id",
         "property_id",

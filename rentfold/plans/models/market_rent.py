@@ -18,15 +18,13 @@ from rentfold.runtime import materialize
 from rentfold.sources.extracts import LEASES
 from rentfold.sources.layout import Layout
 
-# Growth is neither measured nor projected further than this from the cutoff.
-HORIZON_YEARS = 10
 # Rents in one building are alike, so the building is worth several of a unit's own leases.
 PROPERTY_WEIGHT = 3.0
 
 
 def predict_rents(portfolio: Portfolio, cutoff: date) -> DataFrame:
     """The leases starting on or after `cutoff`, with a `predicted_rent_usd` and a `baseline` learned from the rest."""
-    years = f"greatest(least(datediff(start_date, date'{cutoff}') / 365.25D, {HORIZON_YEARS}), -{HORIZON_YEARS})"
+    years = f"datediff(start_date, date'{cutoff}') / 365.25D"
     leases = materialize(
         portfolio.own_rows(LEASES).selectExpr("lease_id", "unit_id", "monthly_rent_usd", f"{years} as years")
     )

@@ -1,5 +1,6 @@
 """Groups of properties that perform alike, so that each can be measured against its like."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,8 @@ from rentfold.runtime import materialize
 from rentfold.sources.mart_tables import FACTS
 from rentfold.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 PEER_GROUPS = 5
 # K-means starts afresh, up to this often, while a group is empty or the groups explain under half of the variance.
 ATTEMPTS = 8
@@ -48,8 +51,15 @@ def _find_centres(points: DataFrame, groups: int) -> list[Centre]:
         centres = [centre.tolist() for centre in model.clusterCenters()]
         attempts.append((empty_groups, model.summary.trainingCost, centres))
         if not empty_groups and model.summary.trainingCost <= variation / 2:
-            break
-    return min(attempts)[-1]
+            return centres
+    empty_groups, unexplained, centres = min(attempts)
+    log.warning(
+        "The peer groups are loose: the best of %d attempts leaves %d empty and explains %.0f%% of the variance.",
+        ATTEMPTS,
+        empty_groups,
+        100 * (1 - unexplained / variation),
+    )
+    return centres
 
 
 def group_peers(facts: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:

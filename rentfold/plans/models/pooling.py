@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rentfold.operators.frames import aggregate
-from rentfold.operators.joins import lookup, salted_lookup
+from rentfold.operators.joins import hot_keys, lookup
 
 # How many observations a parent's level is worth when a city or property has few of its own.
 PARENT_WEIGHT = 0.2
@@ -25,10 +25,11 @@ def pool_levels(units: DataFrame, overall: float, property_weight: float) -> Dat
     cities = aggregate(properties, ["city"], *votes).selectExpr(
         "city", f"{_drawn_towards(f'double({overall!r})', PARENT_WEIGHT)} as city_level"
     )
-    property_levels = lookup(properties, cities, ["city"]).selectExpr(
+    hot = hot_keys(units, ["city"], ["property_id"])
+    property_levels = lookup(properties, cities, ["city"], hot=hot).selectExpr(
         "property_id", f"{_drawn_towards('city_level', PARENT_WEIGHT)} as property_level"
     )
-    return salted_lookup(units, property_levels, ["property_id"]).selectExpr(
+    return lookup(units, property_levels, ["property_id"], hot=hot).selectExpr(
         *units.columns, f"{_drawn_towards('property_level', property_weight)} as pooled_level"
     )
 

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from rentfold import queries
+from rentfold.plans.models.energy_use import forecast_last_month
+from rentfold.plans.models.market_rent import predict_rents
 from rentfold.plans.models.peer_groups import group_peers
 from rentfold.plans.models.sla_breach import score_orders, train_breach_model
 from rentfold.plans.portfolio import accepted_portfolio
@@ -16,7 +18,7 @@ from rentfold.sources.mart_tables import FACTS
 from rentfold.sources.store import TableStore
 from tests.support.results import assert_same_rows, rows_of, stated_rows
 from tests.support.small_portfolio import JANUARY, RAW, stored_fact
-from tests.support.tables import frame, read_rows, write_tables
+from tests.support.tables import extracts_of, frame, read_rows, write_tables
 
 
 def assert_beats_baseline(predictions, held_out, loss, margin, model_dir):
@@ -80,6 +82,23 @@ def test_predicted_rents_beat_a_flat_rate_per_square_metre(spark, large_sample_d
     assert_beats_baseline({row[0]: row[3] for row in rents}, leases, abs, 0.8, layout.model("market_rent"))
 
 
+def test_even_the_oldest_reading_of_a_fully_metered_unit_bears_on_its_forecast(spark):
+    january = {"01-a": "100", "01-b": "115"}
+    units = [(unit, "01", "50", "1") for unit in january]
+    readings = [(unit, unit, "2026-01-01", use) for unit, use in january.items()]
+    readings += [(f"{unit}{month}", unit, f"2026-{month}-01", "100") for unit in january for month in range(2, 6)]
+    portfolio = extracts_of(spark, {**RAW, "raw_units": units, "raw_meter_readings": readings}).accepted
+    forecasts = dict(rows_of(forecast_last_month(portfolio), "unit_id", "forecast_kwh"))
+    assert forecasts["01-b"] > forecasts["01-a"] + 0.3
+
+
+def test_growth_is_measured_on_the_true_dates_of_old_leases(spark):
+    leases = [(str(y), "01-a", f"{y}-01-01", f"{y}-12-31", str(1.03 ** (y - 1900))) for y in (1970, 1990, 2010, 2026)]
+    scored = predict_rents(extracts_of(spark, {**RAW, "raw_leases": leases}).accepted, JANUARY)
+    [(rent, predicted)] = rows_of(scored, "monthly_rent_usd", "predicted_rent_usd")
+    assert predicted == pytest.approx(rent, rel=0.01)
+
+
 def with_outcomes(tables, number):
     """The tables with one more held-out row for each model, whose outcome is `number`."""
     held_out = {
@@ -133,6 +152,14 @@ def test_peer_groups_are_tight_clusters_of_the_scaled_rates(spark, large_sample_
     assert ((points - centres[groups]) ** 2).sum() <= (points**2).sum() / 2
 
 
+def test_groups_that_explain_too_little_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr("rentfold.plans.models.peer_groups.ATTEMPTS", 2)
+    corners = [dict(occupied_units=n % 2, sla_compliant_orders=n // 2 % 2, energy_kwh=n // 4) for n in range(8)]
+    facts = [stored_fact(str(number), JANUARY, **figures) for number, figures in enumerate(corners)]
+    assert group_peers(frame(spark, facts, FACTS.name), groups=2).count() == 8
+    assert "The peer groups are loose" in caplog.text
+
+
 @pytest.mark.parametrize("occupied, groups", [([], []), ([2, 2], [0, 0]), ([4, 0, 4, 1], [2, 0, 2, 1])])
 def test_few_distinct_properties_get_a_group_each(spark, occupied, groups):
     facts = [stored_fact(str(number), JANUARY, occupied_units=units) for number, units in enumerate(occupied)]
