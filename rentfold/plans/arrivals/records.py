@@ -7,6 +7,7 @@ from rentfold.operators.frames import aggregate
 from rentfold.sources.tables import read_table
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRING_TEXT = r'(?:[^"\\]++|\\.)*+'
 _RECORD_SCHEMA = (
     "eventSource string, eventName string, "
     "s3 struct<bucket: struct<name: string>, object: struct<key: string, versionId: string, eTag: string>>"
@@ -21,14 +22,19 @@ def distinct_messages(events: DataFrame) -> DataFrame:
 def unpack_messages(messages: DataFrame) -> DataFrame:
     """One row per record of each message. A message without records keeps one row, with a null `record_index`."""
     # Spark's JSON parser keeps what it read before a fault and ignores trailing text. Reaching an end mark placed
-    # behind the body proves that the body is one whole value. Records stay text at first, so a mistyped one cannot
-    # take the others with it.
-    marked = """concat('[', body, ',{"end_mark":true}]')"""
-    parts = f"from_json({marked}, 'array<struct<Records: array<string>, end_mark: boolean>>', {_STRICT_JSON})"
-    records = "if(size(parts) = 2 and get(parts, 1).end_mark, get(parts, 0).Records, null)"
+    # behind the body proves that the body is one whole value. The mark is the body's hash, which it cannot contain.
+    marked = """concat('[', body, ',{"end_mark":"', end_mark, '"}]')"""
+    # Records stay text at first, so a mistyped one cannot take the others with it.
+    parts = f"from_json({marked}, 'array<struct<Records: array<string>, end_mark: string>>', {_STRICT_JSON})"
+    # As text, an object looks like a string that holds one. With all string values emptied, they can be told apart.
+    emptied = rf"""regexp_replace(body, r'("{_STRING_TEXT}"\s*+:)|("){_STRING_TEXT}(")', '$1$2$3')"""
+    shapes = f"from_json({emptied}, 'Records array<string>', {_STRICT_JSON}).Records"
+    objects = f"zip_with(get(parts, 0).Records, {shapes}, (text, shape) -> if(startswith(shape, '{{'), text, null))"
+    records = f"if(size(parts) = 2 and get(parts, 1).end_mark = end_mark, {objects}, null)"
     kept = [column for column in messages.columns if column != "body"]
     return (
-        messages.selectExpr(*kept, f"{parts} as parts")
+        messages.selectExpr("*", "sha2(body, 256) as end_mark")
+        .selectExpr("*", f"{parts} as parts")
         .selectExpr(*kept, f"posexplode_outer({records}) as (record_index, text)")
         .selectExpr(*kept, "record_index", f"from_json(text, '{_RECORD_SCHEMA}', {_STRICT_JSON}) as record")
         .selectExpr(

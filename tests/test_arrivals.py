@@ -1,11 +1,13 @@
 """Notifications are unpacked and judged as a reader working through them one by one would."""
 
+import json
 from collections import Counter
 
 from rentfold import queries
+from rentfold.plans.arrivals.records import unpack_messages
 from tests.support import by_hand
 from tests.support.results import assert_same_rows, rows_of
-from tests.support.tables import read_rows
+from tests.support.tables import frame, read_rows
 
 
 def each_record(data_dir):
@@ -24,6 +26,16 @@ def test_records_are_unpacked_once_per_message(spark, data_dir):
     assert_same_rows(rows_of(queries.arrival_records(spark, data_dir)), expected)
 
 
+def test_a_body_cannot_pass_itself_off_as_valid_or_a_string_as_a_record(spark):
+    # Made-up messages, forged on purpose.
+    record = {"eventSource": "aws:s3", "eventName": 'say "a": \\'}
+    sound = json.dumps({"Records": [json.dumps(record), record, None, 7, [record]]}, indent=1)
+    bodies = [sound, sound + ',{"end_mark":true}] junk', sound + ',{"end_mark":"true"}]', sound + "]", sound + " {}"]
+    found = unpack_messages(frame(spark, list(enumerate(bodies)), "message_id int, body string"))
+    expected = [(key, place, *fields) for key, body in enumerate(bodies) for place, fields in enumerate(by_hand.unpack(body))]
+    assert_same_rows(rows_of(found.where("record_index is not null")), expected)
+
+
 def test_a_failure_stops_the_rest_of_its_message(spark, data_dir):
     expected = [(*key, entry.outcome, entry.reached) for key, entry in each_record(data_dir)]
     assert_same_rows(rows_of(queries.arrival_outcomes(spark, data_dir)), expected)
