@@ -1,7 +1,7 @@
 """CSV held in a text column.
 
-Spark's CSV reader works on paths and applies one header to all files. Deliveries come as many small files with
-headers of their own, and must be refused for faults that the reader forgives, such as an unclosed quote.
+Spark's CSV reader works on paths and applies one header to all files. Extracts have headers of their own, and must be
+refused for faults that the reader forgives, such as an unclosed quote.
 
 The dialect: commas, CRLF or LF, and double-quoted fields that may hold commas, doubled quotes and line breaks.
 A quote anywhere else is text. All quantifiers are possessive, so matching is linear in time and flat on the stack.

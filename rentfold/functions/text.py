@@ -15,6 +15,11 @@ def literal(text: str) -> str:
     return f"'{''.join(escaped)}'"
 
 
+def identifier(name: str) -> str:
+    """Any name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def trimmed(text: str) -> str:
     """The text without leading and trailing Unicode white space.
 

@@ -1,14 +1,16 @@
 """Copies of a row, and rival rows under one key.
 
-Everything here is an aggregation with a buffer of fixed size. A billion copies of one row, or a billion rows with a
-blank id, are folded on the map side and never meet in one task, as they would under a window.
+A billion copies of one row, or a billion rows with a blank id, never meet in one task. They are either folded on the
+map side by aggregates of fixed size, or salted and folded in two steps.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rentfold.operators.frames import aggregate
+from rentfold.operators.frames import aggregate, computed_once
+from rentfold.operators.joins import HotKeys, is_hot, lookup
+from rentfold.runtime import shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
 
@@ -29,6 +31,31 @@ def contested_keys(distinct_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return claims.where("contested").drop("contested")
 
 
+def flag_contested(distinct_rows: DataFrame, keys: Sequence[str], flag: str, hot: HotKeys) -> DataFrame:
+    """Add `flag` to rows with their number of `copies`: true if another row has the same key, and otherwise null."""
+    contested = contested_keys(distinct_rows, keys).selectExpr("*", f"true as {flag}")
+    return lookup(distinct_rows, contested, keys, "left", hot)
+
+
+def copies_and_rivals(rows: DataFrame, key: str, flag: str, hot: HotKeys) -> DataFrame:
+    """Each distinct row once, with its number of `copies` and a `flag` that is true if another has the same key.
+
+    One shuffle by the key settles both. Only the rows of `hot` keys, which that shuffle spreads out, go further.
+    """
+
+    def settled(dealt: DataFrame, keys: str) -> DataFrame:
+        return count_copies(dealt).selectExpr("*", f"count(*) over (partition by {keys}) > 1 as {flag}")
+
+    if not hot:
+        return settled(rows.repartition(key), key)
+    salt = f"if({is_hot([key], hot)}, spark_partition_id() % {shuffle_partitions(rows.sparkSession)}, -1) as salt"
+    dealt = rows.selectExpr("*", salt).repartition(key, "salt")
+    dealt = computed_once(dealt.selectExpr("*", "salt >= 0 as is_spread"), ["is_spread"])
+    ordinary = settled(dealt.where("not is_spread"), f"{key}, salt").drop("salt", "is_spread")
+    spread = count_copies(dealt.where("is_spread").select(rows.columns))
+    return ordinary.unionByName(flag_contested(spread, [key], flag, hot))
+
+
 def repeat_rows(rows: DataFrame, times: str, spread: bool = True, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its column `times` says, without that column.
 

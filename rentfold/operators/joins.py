@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.operators.frames import aggregate, computed_once
@@ -21,23 +21,40 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def hot_keys(
+def fair_share(spark: SparkSession) -> float:
+    """The share of all rows that one shuffle partition should get."""
+    return 1 / shuffle_partitions(spark)
+
+
+def is_hot(keys: Sequence[str], hot: HotKeys) -> str:
+    """SQL condition: a row's key is one of the `hot` ones."""
+    return f"{_key_hash(keys)} in ({', '.join(map(str, hot))})" if hot else "false"
+
+
+def hot_keys_by_set(
     stored: DataFrame, *key_sets: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> HotKeys:
-    """The keys with more rows than a shuffle partition's fair share, for any of several sets of key expressions.
+) -> list[HotKeys]:
+    """For each of several sets of key expressions, the keys with more rows than a shuffle partition's fair share.
 
     They are counted in one pass over a sample of `stored`, which should be cheap to read. Costly steps that lead from
     there to the keys go into `derive`. The answer only steers where rows are joined, never which. Rows that would fit
     into a broadcast are not looked at. Fewer keys than partitions can exceed a fair share, which bounds the answer.
     """
     if fits_broadcast(stored):
-        return ()
-    hashes = ", ".join(map(_key_hash, key_sets))
-    sample = derive(stored.sample(SAMPLED_SHARE, seed=0)).selectExpr(f"explode(array({hashes})) as key_hash")
-    sizes = aggregate(sample, ["key_hash"], "count(*) as size")
-    fair_share = aggregate(sizes, [], f"sum(size) / {len(key_sets) * shuffle_partitions(stored.sparkSession)}")
-    oversized = sizes.where(F.col("size") > F.greatest(fair_share.scalar(), F.lit(CHANCE_HITS)))
-    return tuple(sorted(row.key_hash for row in oversized.collect()))
+        return [()] * len(key_sets)
+    hashes = f"posexplode(array({', '.join(map(_key_hash, key_sets))})) as (key_set, key_hash)"
+    sample = derive(stored.sample(SAMPLED_SHARE, seed=0)).selectExpr(hashes)
+    sizes = aggregate(sample, ["key_set", "key_hash"], "count(*) as size")
+    fair_size = aggregate(sizes, [], f"sum(size) * {fair_share(stored.sparkSession) / len(key_sets)}D")
+    oversized = sorted(sizes.where(F.col("size") > F.greatest(fair_size.scalar(), F.lit(CHANCE_HITS))).collect())
+    return [tuple(row.key_hash for row in oversized if row.key_set == number) for number in range(len(key_sets))]
+
+
+def hot_keys(
+    stored: DataFrame, *key_sets: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> HotKeys:
+    """The `hot_keys_by_set` of all sets together."""
+    return sum(hot_keys_by_set(stored, *key_sets, derive=derive), ())
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = ()) -> DataFrame:
@@ -50,10 +67,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     if not hot:
         return computed_once(rows.join(computed_once(table, keys), list(keys), how), keys)
-    is_hot, salts = f"{_key_hash(keys)} in ({', '.join(map(str, hot))})", shuffle_partitions(rows.sparkSession)
+    spread, salts = is_hot(keys, hot), shuffle_partitions(rows.sparkSession)
     # Unlike a random number, the partition id is the same when a lost task runs again. Unlike a hash, it splits copies.
-    salted = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) as salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) as salt")
+    salted = rows.selectExpr("*", f"if({spread}, spark_partition_id() % {salts}, 0) as salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, if({spread}, {salts - 1}, 0))) as salt")
     return lookup(salted, repeated, [*keys, "salt"], how).drop("salt")
 
 

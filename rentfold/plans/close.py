@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rentfold.errors import DataCheckError, StageError
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.curated.kpis import curate_staging
-from rentfold.plans.ingest.manifest import ingest_csv_folder, ingest_raw_tables
+from rentfold.plans.ingest.manifest import FolderCheck, check_csv_folder, check_raw_tables
 from rentfold.plans.mart.exports import export_reports
 from rentfold.plans.mart.load import load_mart
 from rentfold.plans.mart.model import Mart
 from rentfold.plans.mart.reconcile import verify_mart
 from rentfold.plans.mart.reports import period_dashboard
-from rentfold.plans.quality.run import Ingestion, run_quality
-from rentfold.runtime import new_run_id
+from rentfold.plans.quality.run import run_quality
+from rentfold.runtime import Scratch, new_run_id
 from rentfold.sources.files import require_apart
 from rentfold.sources.layout import Layout
 from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS
@@ -43,14 +43,14 @@ class MonthlyClose:
     layout: Layout
     period: Period = DEFAULT_PERIOD
     run_id: str = field(default_factory=new_run_id)
-    ingest: Ingestion = ingest_csv_folder
+    check: FolderCheck = check_csv_folder
     retry_delay_seconds: float = 10
     on_failure: Callable[[StageError], None] = log.error
 
     def run(self, stages: Sequence[str] = STAGES) -> None:
         """Run the given stages in their natural order, as the only run on the output folder."""
         require_apart(self.spark, self.raw_dir, [self.layout.runs, self.layout.curated, self.layout.mart])
-        with RunLock(self.spark, self.layout.runs, self.run_id) as lock:
+        with RunLock(self.spark, self.layout.runs, self.run_id, self.period.months) as lock:
             for stage in sorted(stages, key=STAGES.index):
                 if not lock.has_finished(stage):
                     log.info("Run %s starts stage %s", self.run_id, stage)
@@ -59,7 +59,7 @@ class MonthlyClose:
 
     def extraction(self) -> None:
         """Write manifest, staging, quarantine and the quality report."""
-        run_quality(self.spark, self.raw_dir, self.layout, self.period, self.run_id, self.ingest)
+        run_quality(self.spark, self.raw_dir, self.layout, self.period, self.run_id, self.check)
 
     def transformation(self) -> None:
         """Write the curated table."""
@@ -89,11 +89,22 @@ class MonthlyClose:
             raise failure from error
 
 
+def close_csv_folder(spark: SparkSession, raw_dir: str, layout: Layout, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Run the whole close on five CSV extracts, and return the period's dashboard.
+
+    The files are checked before the output folder is touched, so a faulty one leaves not even a lock behind.
+    """
+    with Scratch(spark) as scratch:
+        checked = check_csv_folder(spark, raw_dir, scratch)
+        MonthlyClose(spark, raw_dir, layout, period, check=lambda *_: checked).run()
+    return period_dashboard(Mart(spark, layout.mart).table(FACTS), period)
+
+
 def monthly_close(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
     """Run the whole close on a copy of the stored mart, and return the period's dashboard."""
     layout = Layout.for_job(spark, "close", out_dir)
     Mart.copy_of(spark, data_dir, layout)
-    MonthlyClose(spark, data_dir, layout, period, ingest=ingest_raw_tables).run()
+    MonthlyClose(spark, data_dir, layout, period, check=check_raw_tables).run()
     return period_dashboard(Mart(spark, layout.mart).table(FACTS), period)

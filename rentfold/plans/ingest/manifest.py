@@ -4,22 +4,28 @@ Extracts come in three forms: many deliveries as rows of a table, one folder of
 Parquet tables. In each, all five sources are checked before the manifest is replaced, and raw files are only read.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.errors import ExtractError
-from rentfold.operators.frames import aggregate, union_all
-from rentfold.plans.ingest.deliveries import file_verdicts, inspect_files, source_rows, text_rows
-from rentfold.plans.portfolio import RowsBySource
-from rentfold.runtime import materialize, new_run_id, side_by_side
+from rentfold.operators.frames import literal_rows, union_all
+from rentfold.plans.ingest.csv_folder import read_csv_extract
+from rentfold.plans.ingest.deliveries import file_verdicts
+from rentfold.runtime import Scratch, materialize, new_run_id, side_by_side
+from rentfold.sources.datasets import counting_session
 from rentfold.sources.extracts import SOURCES, Source
 from rentfold.sources.files import exists, join_path, require_apart
 from rentfold.sources.layout import Layout
-from rentfold.sources.raw_files import PIECE_BYTES, csv_pieces, file_hashes
+from rentfold.sources.raw_files import file_hashes
 from rentfold.sources.store import TableStore
 from rentfold.sources.tables import read_table, table_path
 
+T = TypeVar("T")
+
 
 def read_manifest(spark: SparkSession, layout: Layout) -> DataFrame:
     """The manifest of the last ingestion that succeeded."""
@@ -46,84 +52,70 @@ def ingest_deliveries(files: DataFrame, layout: Layout) -> None:
     )
 
 
-def _refuse(problems: list[str | None]) -> None:
-    if any(problems):
-        raise ExtractError("\n".join(filter(None, problems)))
-
-
-def _write_folder_manifest(layout: Layout, row_counts: DataFrame, hashes: DataFrame) -> None:
-    """`row_counts` has a row per file `path`. The part files of a source are listed under its folder's `name`."""
-    filename = "name || substring_index(path, '/' || name, -1) as filename"
-    store = TableStore(row_counts.sparkSession, layout.manifest)
-    store.commit(store.replace("manifest", _entries(row_counts.join(hashes, "path").selectExpr("*", filename)), "json"))
-
-
-def _inspect_csv_source(
-    spark: SparkSession, raw_dir: str, source: Source, piece_bytes: int
-) -> tuple[DataFrame | None, str | None]:
-    """The inspected pieces of one source, and what is wrong with it, if anything."""
-    path = join_path(raw_dir, source.filename)
-    if not exists(spark, path):
-        return None, f"{source.filename}: source file not found"
-    pieces = csv_pieces(spark, [path], piece_bytes).selectExpr("*", f"'{source.filename}' as filename")
-    inspected = materialize(inspect_files(pieces))
-    found = aggregate(
-        inspected,
-        [],
-        "bool_and(status <> 'unreadable') as readable",
-        "min(missing_columns) as missing_columns",
-        "sum(row_count) as row_count",
-    ).first()
-    if not found.readable:
-        return None, f"{source.filename}: empty, or not valid UTF-8 CSV"
-    if found.missing_columns:
-        return None, f"{source.filename}: missing required columns: {found.missing_columns}"
-    if not found.row_count:
-        return None, f"{source.filename}: no data rows"
-    return inspected, None
-
-
-def ingest_csv_folder(
-    spark: SparkSession, raw_dir: str, layout: Layout, piece_bytes: int = PIECE_BYTES
-) -> RowsBySource:
-    """Check a folder's five CSV extracts, write their manifest and return a reader of their text, by header name.
-
-    An extract such as `units.csv` is a file of any size, or a folder of part files with a header each. The reader
-    stores the rows that it splits into fields, since validation goes over them more than once.
-    """
-    require_apart(spark, raw_dir, [layout.manifest])
-    checks = [partial(_inspect_csv_source, spark, raw_dir, source, piece_bytes) for source in SOURCES]
-    inspected, problems = zip(*side_by_side(spark, *checks), strict=True)
-    _refuse(list(problems))
-    row_counts = aggregate(union_all(inspected), ["path", "filename as name"], "sum(row_count) as row_count")
-    paths = [join_path(raw_dir, source.filename) for source in SOURCES]
-    _write_folder_manifest(layout, row_counts, file_hashes(spark, paths, piece_bytes))
-    pieces = dict(zip(SOURCES, inspected, strict=True))
-    return lambda source: materialize(source_rows(text_rows(pieces[source]), source))
-
-
-def _table_problem(spark: SparkSession, data_dir: str, source: Source) -> str | None:
+def _all_or_nothing(spark: SparkSession, check: Callable[[Source], T]) -> dict[Source, T]:
+    """What the check gives for each source. If it refuses any, the error names all that it refuses."""
+
+    def outcome(source: Source) -> T | ExtractError:
+        try:
+            return check(source)
+        except ExtractError as refusal:
+            return refusal
+
+    outcomes = side_by_side(spark, *(partial(outcome, source) for source in SOURCES))
+    if refusals := [str(found) for found in outcomes if isinstance(found, ExtractError)]:
+        raise ExtractError("\n".join(refusals))
+    return dict(zip(SOURCES, outcomes, strict=True))
+
+
+@dataclass(frozen=True)
+class CheckedFolder:
+    """The text `rows` of five sources that passed, and their `files`: `filename`, `row_count` and `sha256`."""
+
+    raw_dir: str
+    rows: dict[Source, DataFrame]
+    files: DataFrame
+
+    def write_manifest(self, layout: Layout) -> None:
+        require_apart(self.files.sparkSession, self.raw_dir, [layout.manifest])
+        store = TableStore(self.files.sparkSession, layout.manifest)
+        store.commit(store.replace("manifest", _entries(self.files), "json"))
+
+
+FolderCheck = Callable[[SparkSession, str, Scratch], CheckedFolder]
+
+
+def _named_hashes(spark: SparkSession, raw_dir: str, names: list[str], scratch: Scratch) -> DataFrame:
+    """The `file_hashes` of the named extracts. The `filename` of a part file begins with the name of its folder."""
+    filename = f"regexp_extract(path, '.*/((?:{'|'.join(names)})(?:/.*)?)$', 1) as filename"
+    return file_hashes(spark, [join_path(raw_dir, name) for name in names], scratch).selectExpr("*", filename)
+
+
+def check_csv_folder(spark: SparkSession, raw_dir: str, scratch: Scratch) -> CheckedFolder:
+    """Check a folder's five CSV extracts. Their rows can be read for as long as `scratch` lasts."""
+    extracts = _all_or_nothing(spark, partial(read_csv_extract, spark, raw_dir, scratch=scratch))
+    hashes = _named_hashes(spark, raw_dir, [source.filename for source in SOURCES], scratch)
+    files = union_all(extract.row_counts for extract in extracts.values()).join(hashes, "path")
+    return CheckedFolder(raw_dir, {source: extract.rows for source, extract in extracts.items()}, files)
+
+
+def _count_table(counting: SparkSession, data_dir: str, source: Source) -> dict[str, str | int]:
     path = table_path(data_dir, source.raw_table)
-    if not exists(spark, path):
-        return f"{source.raw_table}: source table not found"
-    table = spark.read.parquet(path)
+    if not exists(counting, path):
+        raise ExtractError(f"{source.raw_table}: source table not found")
+    table = counting.read.parquet(path)
     if missing := sorted(set(source.columns) - set(table.columns)):
-        return f"{source.raw_table}: missing required columns: {', '.join(missing)}"
-    return f"{source.raw_table}: no data rows" if table.isEmpty() else None
+        raise ExtractError(f"{source.raw_table}: missing required columns: {', '.join(missing)}")
+    if not (row_count := table.count()):
+        raise ExtractError(f"{source.raw_table}: no data rows")
+    return {"filename": f"{source.raw_table}.parquet", "row_count": row_count}
 
 
-def ingest_raw_tables(spark: SparkSession, data_dir: str, layout: Layout) -> RowsBySource:
-    """Check the five raw tables of a data folder, write their manifest and return a reader of their rows."""
-    require_apart(spark, data_dir, [layout.manifest])
-    _refuse(side_by_side(spark, *(partial(_table_problem, spark, data_dir, source) for source in SOURCES)))
+def check_raw_tables(spark: SparkSession, data_dir: str, scratch: Scratch) -> CheckedFolder:
+    """Check the five raw tables of a data folder. A table in parts is counted as a whole and hashed part by part."""
+    counts = list(_all_or_nothing(spark, partial(_count_table, counting_session(spark), data_dir)).values())
+    hashes = _named_hashes(spark, data_dir, [count["filename"] for count in counts], scratch)
     tables = {source: read_table(spark, data_dir, source.raw_table) for source in SOURCES}
-    origins = union_all(
-        rows.selectExpr("_metadata.file_path as path", f"'{source.raw_table}.parquet' as name")
-        for source, rows in tables.items()
-    )
-    hashes = file_hashes(spark, [table_path(data_dir, source.raw_table) for source in SOURCES])
-    _write_folder_manifest(layout, aggregate(origins, ["path", "name"], "count(*) as row_count"), hashes)
-    return tables.__getitem__
+    return CheckedFolder(data_dir, tables, literal_rows(spark, counts).join(hashes, "filename", "full"))
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

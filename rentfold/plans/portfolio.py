@@ -7,7 +7,6 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentfold.functions.text import cleaned
 from rentfold.operators.frames import aggregate
 from rentfold.operators.intervals import without_overlaps
 from rentfold.operators.joins import HotKeys, hot_keys, lookup
@@ -22,23 +21,22 @@ from rentfold.sources.tables import read_table
 RowsBySource = Callable[[Source], DataFrame]
 
 
-def _hot_parents(stored_rows: RowsBySource, source: Source) -> HotKeys:
-    return hot_keys(stored_rows(source), [cleaned(source.parent.key)])
-
-
 class Portfolio:
     """Accepted, typed rows. Units carry their city, and the rows of a unit its property, city, area and active flag.
 
     `own_rows` may still hold rows whose parent was not accepted. The joins that fetch a parent's columns drop them,
-    so no separate existence check is needed. A source is read only when it is first asked for. If `own_rows` are costly
-    to compute, give the `stored_rows` that they come from; those are sampled to find parents with very many rows.
+    so no separate existence check is needed. A source is read only when it is first asked for. Parents with very many
+    rows are found in a sample of `own_rows`. If those are costly to compute, name them through `hot_parents`.
     """
 
     def __init__(
-        self, own_rows: RowsBySource, period: Period = DEFAULT_PERIOD, stored_rows: RowsBySource | None = None
+        self,
+        own_rows: RowsBySource,
+        period: Period = DEFAULT_PERIOD,
+        hot_parents: Callable[[Source], HotKeys] | None = None,
     ):
         self.own_rows = cache(own_rows)
-        self._hot_parents = cache(partial(_hot_parents, stored_rows or self.own_rows))
+        self._hot_parents = hot_parents or cache(lambda source: hot_keys(self.own_rows(source), [source.parent.key]))
         self.period = period
 
     @cached_property
@@ -101,7 +99,7 @@ class Extracts:
         self.raw = cache(raw)
         self.hot_keys = cache(lambda source: hot_raw_keys(self.raw(source), source))
         self.period = period
-        self.accepted = Portfolio(self._own_rows, period, stored_rows=self.raw)
+        self.accepted = Portfolio(self._own_rows, period, lambda source: self.hot_keys(source).others)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Extracts:
@@ -109,12 +107,14 @@ class Extracts:
 
     def sound(self, source: Source) -> DataFrame:
         """Rows that are valid but for their parent and, for leases, overlaps."""
-        return sound_rows(self.raw(source), source, self.period)
-
-    def judged(self, source: Source) -> DataFrame:
-        """Every distinct row with its reasons, as `validation.judge` describes."""
-        parents = self.accepted.rows(source.parent) if source.parent else None
-        return judge(distinct_rows(self.raw(source), source), source, parents, self.period, self.hot_keys(source))
+        return sound_rows(self.raw(source), source, self.period, self.hot_keys(source))
+
+    def judged(self, source: Source, parents: DataFrame | None = None) -> DataFrame:
+        """Every distinct row with its reasons, as `validation.judge` describes. Accepted `parents` may be given."""
+        if source.parent and parents is None:
+            parents = self.accepted.rows(source.parent)
+        hot = self.hot_keys(source)
+        return judge(distinct_rows(self.raw(source), source, hot), source, parents, self.period, hot.others)
 
     def _own_rows(self, source: Source) -> DataFrame:
         # All leases of a unit share its verdict, so overlaps can be removed before the unit is looked up.

@@ -7,19 +7,21 @@ reading. All proposals are then tried out together, and each says whether its re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentfold.functions import repairs
 from rentfold.functions.measures import RESPONSE_LIMIT_HOURS, STATUSES
 from rentfold.functions.parsing import parsed
-from rentfold.functions.text import literal, trimmed
+from rentfold.functions.text import cleaned, literal, trimmed
 from rentfold.operators.frames import aggregate, computed_once, union_all
 from rentfold.operators.joins import HotKeys, lookup, salted_lookup
+from rentfold.operators.sieve import Sieve
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.rules import DUPLICATE_ID
 from rentfold.plans.quality.validation import as_text
-from rentfold.runtime import materialize, side_by_side
-from rentfold.sources.extracts import SOURCES, WORK_ORDERS, Source
+from rentfold.runtime import Scratch, materialize, side_by_side
+from rentfold.sources.extracts import LEASES, SOURCES, UNIT_CHILDREN, UNITS, WORK_ORDERS, Source
 
 # A source's way of writing dates is trusted if it holds for this share of at least this many unambiguous values.
 HABIT_SHARE = 0.95
@@ -52,7 +54,8 @@ def _with_date_habits(fields: DataFrame) -> DataFrame:
     evidence = aggregate(unambiguous, ["source"], f"count({day}) / count(*) as day_share", "count(*) as examples")
     habit = f"case when day_share >= {HABIT_SHARE} then 'day' when 1 - day_share >= {HABIT_SHARE} then 'month' end"
     habits = evidence.where(f"examples >= {HABIT_EXAMPLES}").selectExpr("source", f"{habit} as habit")
-    return lookup(fields, habits, ["source"], "left")
+    # There is one habit per source at most, which bounds the broadcast.
+    return fields.join(F.broadcast(habits), "source", "left")
 
 
 def _reformatted_values(faulty_fields: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def _restored_parent_ids(rejected: DataFrame, source: Source, parents: DataFrame
     key = source.parent.key
     plain = rf"regexp_replace(regexp_replace(upper({key}), r'\p{{Pd}}', '-'), '(?<![0-9])0+(?=[0-9])', '') as plain"
     matches = aggregate(parents, [plain], f"min({key}) as proposed_value", "count(*) as matches").where("matches = 1")
-    return lookup(rejected.where("has_parent is null").selectExpr("*", plain), matches, ["plain"]).selectExpr(
+    return salted_lookup(rejected.where("has_parent is null").selectExpr("*", plain), matches, ["plain"]).selectExpr(
         *_ROW,
         f"'{key}' as column_name",
         f"raw.{key} as current_value",
@@ -137,6 +140,29 @@ def apply_repairs(raw: DataFrame, source: Source, approved: DataFrame) -> DataFr
     return kept.selectExpr(*(f"coalesce(new_{column}, {column}) as {column}" for column in source.columns))
 
 
+def _affected_rows(extracts: Extracts, proposals: DataFrame, rejected_leases: DataFrame, scratch: Scratch) -> Extracts:
+    """The repaired rows that decide the verdicts of the proposals' records. No other rows are validated again.
+
+    Those are the rows with a record's id, its parents, the leases and readings of its unit, and rivals of those leases.
+    """
+    of_children = proposals.where(F.col("source").isin([source.name for source in UNIT_CHILDREN]))
+    unit_id = f"if(column_name = 'unit_id', proposed_value, {trimmed('field_values[1]')}) as id"
+    by_id = Sieve(proposals.selectExpr("record_id as id"), scratch)
+    by_unit = Sieve(of_children.selectExpr(unit_id), scratch)
+
+    def repaired(source: Source) -> DataFrame:
+        raw = extracts.raw(source)
+        parts = [by_id.passing(raw, cleaned(source.key))] if source.parent else [raw]
+        if source is not WORK_ORDERS and UNITS.key in source.columns:
+            parts.append(by_unit.passing(raw, cleaned(UNITS.key)))
+        if source is LEASES:
+            parts.append(rejected_leases.where(f"contains(reason_code, '{DUPLICATE_ID}')").select("raw.*"))
+        return scratch.table(apply_repairs(union_all(parts), source, proposals))
+
+    rows = side_by_side(scratch.spark, *(partial(repaired, source) for source in SOURCES))
+    return Extracts(dict(zip(SOURCES, rows, strict=True)).get, extracts.period)
+
+
 def propose_repairs(spark: SparkSession, extracts: Extracts) -> DataFrame:
     """One row per proposal: `set_value` for a field or `drop_row`, on the row with the original `field_values`."""
     extracts.accepted.store_units()
@@ -146,20 +172,21 @@ def propose_repairs(spark: SparkSession, extracts: Extracts) -> DataFrame:
     found = [
         _reformatted_values(union_all(_faulty_fields(rejected[source], source) for source in children)),
         *(_restored_parent_ids(rejected[source], source, extracts.accepted.rows(source.parent)) for source in children),
-        *(_redundant_rivals(rejected[source], source, extracts.hot_keys(source)) for source in SOURCES),
+        *(_redundant_rivals(rejected[source], source, extracts.hot_keys(source).ids) for source in SOURCES),
     ]
     proposals = materialize(union_all(found)).selectExpr(
         *_ROW, "if(column_name is null, 'drop_row', 'set_value') as action", f"* except ({', '.join(_ROW)})"
     )
 
-    repaired = Extracts(lambda source: apply_repairs(extracts.raw(source), source, proposals), extracts.period)
-    accepted = union_all(
-        repaired.accepted.rows(source).selectExpr(f"'{source.name}' as source", f"{source.key} as record_id")
-        for source in SOURCES
-    ).selectExpr("*", "true as ok")
-    return lookup(proposals, accepted, ["source", "record_id"], "left").selectExpr(
-        *proposals.columns, "ok is not null as accepted_after_repair"
-    )
+    with Scratch(spark) as scratch:
+        repaired = _affected_rows(extracts, proposals, rejected[LEASES], scratch).accepted
+        repaired.store_units()
+        accepted = union_all(
+            repaired.rows(source).selectExpr(f"'{source.name}' as source", f"{source.key} as record_id", "true as ok")
+            for source in SOURCES
+        )
+        tried = salted_lookup(proposals, accepted, ["source", "record_id"], "left")
+        return materialize(tried.selectExpr(*proposals.columns, "ok is not null as accepted_after_repair"))
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -1,88 +1,95 @@
 """The quality job: raw extracts in; typed staging, a quarantine with reasons and a reconciled report out."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.errors import DataCheckError
-from rentfold.functions.text import split_codes
-from rentfold.operators.frames import aggregate, literal_rows, union_all
+from rentfold.functions.text import identifier, trimmed
+from rentfold.operators.frames import aggregate, literal_rows
 from rentfold.period import DEFAULT_PERIOD, Period
-from rentfold.plans.ingest.manifest import ingest_csv_folder, ingest_raw_tables
-from rentfold.plans.portfolio import Extracts, RowsBySource, accepted_portfolio
-from rentfold.plans.quality.profiles import profile_columns
-from rentfold.plans.quality.rules import EXACT_DUPLICATE, MISSING_RESPONSE_RETAINED
-from rentfold.plans.quality.validation import accepted_rows, rejected_rows
-from rentfold.runtime import materialize, new_run_id, side_by_side
-from rentfold.sources.extracts import PROPERTIES, SOURCES, UNIT_CHILDREN, UNITS, WORK_ORDERS, Source
+from rentfold.plans.ingest.manifest import FolderCheck, check_csv_folder, check_raw_tables
+from rentfold.plans.portfolio import Extracts, accepted_portfolio
+from rentfold.plans.quality.rules import DUPLICATE_ID, EXACT_DUPLICATE, MISSING_RESPONSE_RETAINED
+from rentfold.plans.quality.validation import accepted_rows, extra_columns, rejected_rows
+from rentfold.runtime import Scratch, materialize, new_run_id, side_by_side
+from rentfold.sources.datasets import counting_session
+from rentfold.sources.extracts import EXTRAS, PROPERTIES, SOURCES, WORK_ORDERS, Source
 from rentfold.sources.files import require_apart, write_json
 from rentfold.sources.layout import Layout
 from rentfold.sources.staging import check_staging, read_quarantine, read_staging, write_quarantine, write_staging
 
-Ingestion = Callable[[SparkSession, str, Layout], RowsBySource]
 QualityReport = dict[str, dict[str, Any]]
 
 _HEADLINE_FIGURES = ("input_rows", "accepted_rows", "quarantined_rows", "exact_duplicates", "duplicate_identifiers")
 
 
-def _split_source(spark: SparkSession, extracts: Extracts, source: Source, layout: Layout, run_id: str) -> None:
-    """Judge a source once, and write both halves."""
+def _judge_once(spark: SparkSession, extracts: Extracts, source: Source, layout: Layout) -> DataFrame:
+    """A source's stored verdicts against its staged parents, with what the profile needs to know of each row."""
+    parents = read_staging(spark, layout, source.parent).select(source.parent.key) if source.parent else None
+    fields = [*source.columns, *(f"{EXTRAS}.{identifier(name)}" for name in extra_columns(extracts.raw(source)))]
+    blanks = [f"{trimmed(f'raw.{field}')} = '' as blank_{number}" for number, field in enumerate(fields)]
     # The original text is kept only where the quarantine needs it.
     needed_text = "if(reason_code is null and copies = 1, null, raw) as raw"
     verdict = ["copies", "reason_code", "copy_reason_code"]
-    judged = materialize(extracts.judged(source).selectExpr(*source.columns, needed_text, *verdict))
-    rejected = rejected_rows(judged).withColumn("run_id", F.lit(run_id))
-    side_by_side(
-        spark,
-        partial(write_staging, accepted_rows(judged, source), layout, source),
-        partial(write_quarantine, rejected, layout, source),
+    return materialize(extracts.judged(source, parents).selectExpr(*source.columns, needed_text, *verdict, *blanks))
+
+
+def _profile(judged: DataFrame, source: Source, extras: list[str]) -> tuple[dict[str, Any], dict[str, int]]:
+    """The figures of a source's input, and the count of the rule that rejects nothing."""
+    types = {**source.types, **dict.fromkeys(extras, "string")}
+    is_retained = "reason_code is null and response_hours is null" if source is WORK_ORDERS else "false"
+    # Only rivals can share an id, so only their ids need to be told apart.
+    per_id = aggregate(
+        judged,
+        [f"if(contains(reason_code, '{DUPLICATE_ID}'), raw.{source.key}, null) as shared_id"],
+        "count(*) as distinct_rows",
+        "sum(copies) as row_count",
+        f"count_if({is_retained}) as retained",
+        *(f"sum(if(blank_{number}, copies, 0)) as blank_{number}" for number in range(len(types))),
     )
+    summed = ["if(shared_id is null, distinct_rows, 1)", *per_id.columns[2:]]
+    ids, rows, retained, *blanks = aggregate(per_id, [], *(f"coalesce(sum({term}), 0)" for term in summed)).first()
+    figures = {
+        "input_rows": rows,
+        "duplicate_identifiers": rows - ids,
+        "blank_values": dict(zip(types, blanks, strict=True)),
+        "types": types,
+    }
+    return figures, {MISSING_RESPONSE_RETAINED: retained} if source is WORK_ORDERS else {}
 
 
-def _split_sources(spark: SparkSession, extracts: Extracts, layout: Layout, run_id: str) -> None:
-    def split(sources: Sequence[Source]) -> None:
-        side_by_side(spark, *(partial(_split_source, spark, extracts, source, layout, run_id) for source in sources))
-
-    def split_unit_children() -> None:
-        extracts.accepted.store_units()
-        split(UNIT_CHILDREN)
-
-    side_by_side(spark, split_unit_children, partial(split, (PROPERTIES, UNITS)))
+def _account_for(judged: DataFrame, extracts: Extracts, source: Source, layout: Layout, run_id: str) -> QualityReport:
+    """Write a source's quarantine, and report on its input and on what the quarantine then holds."""
 
+    def quarantine() -> dict[str, int]:
+        write_quarantine(rejected_rows(judged).withColumn("run_id", F.lit(run_id)), layout, source)
+        return dict(read_quarantine(judged.sparkSession, layout, source).groupBy("reason_code").count().collect())
 
-def _count_written(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Per `source`, the `row_count` of each `figure` in the written files: the two halves, and every reason."""
+    take_profile = partial(_profile, judged, source, extra_columns(extracts.raw(source)))
+    written, (profile, noted) = side_by_side(judged.sparkSession, quarantine, take_profile)
+    rule_counts = Counter(noted)
+    for codes, row_count in written.items():
+        rule_counts.update(dict.fromkeys(codes.split(";"), row_count))
+    counts = {"quarantined_rows": sum(written.values()), "exact_duplicates": rule_counts[EXACT_DUPLICATE]}
+    return {source.name: {"run_id": run_id, **profile, "rule_counts": dict(sorted(rule_counts.items())), **counts}}
 
-    def figures_of(source: Source) -> DataFrame:
-        retained = f"if(missing_response, '{MISSING_RESPONSE_RETAINED}', null)" if source is WORK_ORDERS else "null"
-        staged = read_staging(spark, layout, source).selectExpr("'accepted_rows' as half", f"{retained} as codes")
-        quarantined = read_quarantine(spark, layout, source).selectExpr("'quarantined_rows'", "reason_code")
-        return staged.union(quarantined).selectExpr(f"'{source.name}' as source", "*")
 
-    counts = aggregate(union_all(map(figures_of, SOURCES)), ["source", "half", "codes"], "count(*) as row_count")
-    figures = counts.selectExpr("*", f"explode(array_append({split_codes('codes')}, half)) as figure")
-    return aggregate(figures, ["source", "figure"], "sum(row_count) as row_count")
+def _split(spark: SparkSession, extracts: Extracts, source: Source, layout: Layout, run_id: str) -> QualityReport:
+    """Split a source into staging and quarantine, and then its children against the rows just staged."""
+    judged = _judge_once(spark, extracts, source, layout)
 
+    def stage_and_go_on() -> list[QualityReport]:
+        write_staging(accepted_rows(judged, source), layout, source)
+        children = [child for child in SOURCES if child.parent is source]
+        return side_by_side(spark, *(partial(_split, spark, extracts, child, layout, run_id) for child in children))
 
-def _describe(source: Source, profile: Sequence[Row], written: Sequence[Row]) -> dict[str, Any]:
-    """One source's part of the quality report."""
-    columns = {line.column_name: line for line in profile if line.source == source.name}
-    counts = {line.figure: line.row_count for line in sorted(written) if line.source == source.name}
-    accepted, quarantined = counts.pop("accepted_rows", 0), counts.pop("quarantined_rows", 0)
-    return {
-        "input_rows": columns[source.key].row_count,
-        "accepted_rows": accepted,
-        "quarantined_rows": quarantined,
-        "exact_duplicates": counts.get(EXACT_DUPLICATE, 0),
-        "duplicate_identifiers": columns[source.key].duplicate_identifiers,
-        "blank_values": {column: columns[column].blank_values for column in source.columns},
-        "types": dict(source.types),
-        "rule_counts": counts,
-    }
+    own, below = side_by_side(spark, partial(_account_for, judged, extracts, source, layout, run_id), stage_and_go_on)
+    return {name: figures for part in (own, *below) for name, figures in part.items()}
 
 
 def reconcile(report: QualityReport) -> None:
@@ -97,10 +104,10 @@ def reconcile(report: QualityReport) -> None:
 
 def stage_extracts(spark: SparkSession, extracts: Extracts, layout: Layout, run_id: str) -> QualityReport:
     """Replace staging, quarantine and the quality report, and return that report."""
-    profiles = union_all(profile_columns(extracts.raw(source), source) for source in SOURCES)
-    _, profile = side_by_side(spark, partial(_split_sources, spark, extracts, layout, run_id), profiles.collect)
-    written = _count_written(spark, layout).collect()
-    report = {source.name: {"run_id": run_id, **_describe(source, profile, written)} for source in SOURCES}
+    report, counting = _split(spark, extracts, PROPERTIES, layout, run_id), counting_session(spark)
+    staged = side_by_side(spark, *(read_staging(counting, layout, source).count for source in SOURCES))
+    for source, row_count in zip(SOURCES, staged, strict=True):
+        report[source.name]["accepted_rows"] = row_count
     reconcile(report)
     write_json(spark, layout.quality_report, report)
     return report
@@ -112,13 +119,15 @@ def run_quality(
     layout: Layout,
     period: Period = DEFAULT_PERIOD,
     run_id: str | None = None,
-    ingest: Ingestion = ingest_csv_folder,
+    check: FolderCheck = check_csv_folder,
 ) -> QualityReport:
     """Ingest and validate a folder of extracts. Nothing is written unless all five sources can be ingested."""
     outputs = [place(source) for source in SOURCES for place in (layout.staging, layout.quarantine)]
-    require_apart(spark, raw_dir, outputs)
-    raw = ingest(spark, raw_dir, layout)
-    return stage_extracts(spark, Extracts(raw, period), layout, run_id or new_run_id())
+    require_apart(spark, raw_dir, [layout.manifest, *outputs])
+    with Scratch(spark) as scratch:
+        folder = check(spark, raw_dir, scratch)
+        stage = partial(stage_extracts, spark, Extracts(folder.rows.get, period), layout, run_id or new_run_id())
+        return side_by_side(spark, stage, partial(folder.write_manifest, layout))[0]
 
 
 def headline_figures(spark: SparkSession, report: QualityReport) -> DataFrame:
@@ -132,7 +141,7 @@ def quality_run(
 ) -> DataFrame:
     """Split the raw extracts into staging and quarantine, and return the reconciled row counts per source."""
     layout = Layout.for_job(spark, "quality", out_dir)
-    return headline_figures(spark, run_quality(spark, data_dir, layout, period, ingest=ingest_raw_tables))
+    return headline_figures(spark, run_quality(spark, data_dir, layout, period, check=check_raw_tables))
 
 
 def staged_work_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,19 +5,20 @@ without any, which takes a single shuffle by id and is what every figure is buil
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from rentfold.functions.measures import month_of
 from rentfold.functions.parsing import parsed, strict_date
-from rentfold.functions.text import code_list, trimmed
-from rentfold.operators.duplicates import compare_within_keys, contested_keys, count_copies, repeat_rows
+from rentfold.functions.text import code_list, identifier, trimmed
+from rentfold.operators.duplicates import compare_within_keys, copies_and_rivals, flag_contested, repeat_rows
 from rentfold.operators.frames import computed_once
 from rentfold.operators.intervals import overlapping_starts
-from rentfold.operators.joins import HotKeys, hot_keys, lookup
+from rentfold.operators.joins import HotKeys, hot_keys_by_set, lookup
 from rentfold.period import Period
 from rentfold.plans.quality import rules
-from rentfold.sources.extracts import LEASES, METER_READINGS, Source
+from rentfold.sources.extracts import EXTRAS, LEASES, METER_READINGS, Source
 
 # Readings without a valid date compete with each other as if they were in this month, which no valid date can be in.
 _UNDATED_MONTH = "date'9999-01-01'"
@@ -33,24 +34,49 @@ def _slot(unit_id: str, day: str) -> list[str]:
     return [f"{unit_id} as slot_unit", f"coalesce({month_of(day)}, {_UNDATED_MONTH}) as slot_month"]
 
 
+def extra_columns(raw: DataFrame) -> list[str]:
+    """The names of the columns that an extract has beyond the required ones."""
+    return raw.schema[EXTRAS].dataType.fieldNames() if EXTRAS in raw.columns else []
+
+
 def as_text(raw: DataFrame, source: Source) -> DataFrame:
-    """The source's own columns, untrimmed, with null as empty."""
-    return raw.selectExpr(*(f"coalesce({column}, '') as {column}" for column in source.columns))
+    """The source's own columns and any `extras`, untrimmed, with null as empty."""
+    columns = [f"coalesce({column}, '') as {column}" for column in source.columns]
+    if extras := [f"coalesce({EXTRAS}.{name}, '') as {name}" for name in map(identifier, extra_columns(raw))]:
+        columns.append(f"struct({', '.join(extras)}) as {EXTRAS}")
+    return raw.selectExpr(*columns)
 
 
-def with_unique_keys(text: DataFrame, source: Source) -> DataFrame:
-    """Add the columns that `unique_keys` names to text rows."""
-    keyed = text.selectExpr("*", f"{trimmed(source.key)} as record_id")
+def with_unique_keys(packed: DataFrame, source: Source) -> DataFrame:
+    """Add the columns that `unique_keys` names to rows whose text is in the struct `raw`."""
+    keyed = packed.selectExpr("*", f"{trimmed(f'raw.{source.key}')} as record_id")
     if source is not METER_READINGS:
         return keyed
-    dated = keyed.selectExpr("*", f"{trimmed('reading_month')} as day_text")
-    return dated.selectExpr("* except (day_text)", *_slot(trimmed("unit_id"), strict_date("day_text")))
+    dated = keyed.selectExpr("*", f"{trimmed('raw.reading_month')} as day_text")
+    return dated.selectExpr("* except (day_text)", *_slot(trimmed("raw.unit_id"), strict_date("day_text")))
+
+
+def packed_rows(raw: DataFrame, source: Source) -> DataFrame:
+    """Each row's text as the struct `raw`, with its unique keys."""
+    return with_unique_keys(as_text(raw, source).selectExpr("struct(*) as raw"), source)
+
 
+class HotRawKeys(NamedTuple):
+    """The hot ones among a source's `ids`, and among its `others`: parents, reading slots and lease starts."""
 
-def _packed(text: DataFrame, source: Source) -> DataFrame:
-    """Fold the source's text columns into the struct `raw`, and add its unique keys."""
-    columns = ", ".join(source.columns)
-    return with_unique_keys(text, source).selectExpr(f"struct({columns}) as raw", f"* except ({columns})")
+    ids: HotKeys
+    others: HotKeys
+
+
+def hot_raw_keys(raw: DataFrame, source: Source) -> HotRawKeys:
+    """The hot ones among all keys that validation shuffles by, from one sample."""
+    key_sets = list(unique_keys(source).values())
+    if source.parent:
+        key_sets.append([trimmed(f"raw.{source.parent.key}")])
+    if source is LEASES:
+        key_sets.append([trimmed("raw.unit_id"), strict_date(trimmed("raw.start_date"))])
+    ids, *others = hot_keys_by_set(raw, *key_sets, derive=lambda sample: packed_rows(sample, source))
+    return HotRawKeys(ids, sum(others, ()))
 
 
 def _interpreted(packed: DataFrame, source: Source) -> DataFrame:
@@ -60,46 +86,32 @@ def _interpreted(packed: DataFrame, source: Source) -> DataFrame:
     return texts.selectExpr("*", *values)
 
 
-def sound_rows(raw: DataFrame, source: Source, period: Period) -> DataFrame:
+def sound_rows(raw: DataFrame, source: Source, period: Period, hot: HotRawKeys) -> DataFrame:
     """The typed rows that break no rule of their own and have no rival. Parents and overlaps are not checked here."""
-    packed = _packed(as_text(raw, source), source)
-    unrivalled = compare_within_keys(packed, ["record_id"], "raw").where("unanimous")
-    broken = " or ".join(f"({condition})" for condition in rules.row_rules(source, period).values())
-    checked = _interpreted(unrivalled, source).selectExpr(*source.columns, f"({broken}) is not true as sound")
+    packed = packed_rows(raw, source)
+    distinct = copies_and_rivals(packed.select("raw", "record_id"), "record_id", "rivalled", hot.ids)
+    broken = " or ".join(f"({condition})" for condition in ["rivalled", *rules.row_rules(source, period).values()])
+    checked = _interpreted(distinct, source).selectExpr(*source.columns, f"({broken}) is not true as sound")
     sound = computed_once(checked).where("sound")
     if source is METER_READINGS:
         slot = unique_keys(source)[rules.DUPLICATE_UNIT_MONTH]
         # A reading that got this far has no rival under its own id, so any rival for its slot has another id.
         contested = compare_within_keys(packed, slot, "record_id").where("not unanimous").selectExpr(*slot)
         slotted = sound.selectExpr("*", *_slot("unit_id", "reading_month"))
-        sound = lookup(slotted, contested, slot, "left_anti", hot_keys(packed, slot))
+        sound = lookup(slotted, contested, slot, "left_anti", hot.others)
     return sound.selectExpr(*source.columns)
 
 
-def distinct_rows(raw: DataFrame, source: Source) -> DataFrame:
-    """Each distinct text row once, with its number of `copies`."""
-    return count_copies(as_text(raw, source))
-
-
-def hot_raw_keys(raw: DataFrame, source: Source) -> HotKeys:
-    """The hot ones among all keys that `judge` joins by: unique keys, the parent's id, and a lease's unit and start."""
-    key_sets = list(unique_keys(source).values())
-    if source.parent:
-        key_sets.append([trimmed(source.parent.key)])
-    if source is LEASES:
-        key_sets.append([trimmed("unit_id"), strict_date(trimmed("start_date"))])
-    return hot_keys(with_unique_keys(as_text(raw, source), source), *key_sets)
-
-
-def _flag(code: str) -> str:
+def flag_of(code: str) -> str:
     """Name of the column that says whether a row has this reason."""
     return f"has_{code.lower()}"
 
 
-def _with_rivalry_flags(packed: DataFrame, source: Source, hot: HotKeys) -> DataFrame:
-    rows = packed
-    for code, keys in unique_keys(source).items():
-        rows = lookup(rows, contested_keys(packed, keys).selectExpr("*", f"true as {_flag(code)}"), keys, "left", hot)
+def distinct_rows(raw: DataFrame, source: Source, hot: HotRawKeys) -> DataFrame:
+    """Each of the `packed_rows` once, with its number of `copies` and a flag for each unique key that it must share."""
+    rows = copies_and_rivals(packed_rows(raw, source), "record_id", flag_of(rules.DUPLICATE_ID), hot.ids)
+    if slot := unique_keys(source).get(rules.DUPLICATE_UNIT_MONTH):
+        return flag_contested(rows, slot, flag_of(rules.DUPLICATE_UNIT_MONTH), hot.others)
     return rows
 
 
@@ -111,10 +123,10 @@ def _with_parent(packed: DataFrame, key: str, parents: DataFrame, hot: HotKeys)
 
 def _with_rule_flags(packed: DataFrame, source: Source, row_rules: Mapping[str, str]) -> DataFrame:
     """Add the parsed columns, and a flag per rule."""
-    checks = [f"({condition}) is true as {_flag(code)}" for code, condition in row_rules.items()]
+    checks = [f"({condition}) is true as {flag_of(code)}" for code, condition in row_rules.items()]
     checked = _interpreted(packed, source).selectExpr(*packed.columns, *source.columns, *checks)
     # Keeping `copies` where a caller does not need it lets all branches of the plan share one shuffle of the raw rows.
-    return computed_once(checked, ["copies", *source.columns, *map(_flag, row_rules)])
+    return computed_once(checked, ["copies", *source.columns, *map(flag_of, row_rules)])
 
 
 def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period: Period, hot: HotKeys) -> DataFrame:
@@ -125,11 +137,11 @@ def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period
     `has_parent` and its parent's columns. Other columns of `distinct` are passed through.
     """
     row_rules = rules.row_rules(source, period)
-    rivalries = {code: _flag(code) for code in unique_keys(source)}
-    faults = {code: _flag(code) for code in row_rules}
+    rivalries = {code: flag_of(code) for code in unique_keys(source)}
+    faults = {code: flag_of(code) for code in row_rules}
     flags = [*rivalries.values(), *faults.values()]
 
-    rows = _with_rivalry_flags(_packed(distinct, source), source, hot)
+    rows = distinct
     if source.parent:
         rows = _with_parent(rows, source.parent.key, parents, hot)
         faults[rules.UNKNOWN_PARENT[source.parent]] = "has_parent is null"

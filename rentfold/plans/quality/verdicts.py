@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions.text import split_codes
 from rentfold.operators.frames import aggregate, literal_rows, union_all
-from rentfold.operators.joins import hot_keys
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.rules import MISSING_RESPONSE_RETAINED
@@ -27,7 +26,7 @@ def count_reasons(judged: DataFrame, source: Source) -> DataFrame:
 
 def _validate(spark: SparkSession, data_dir: str, source: Source, period: Period = DEFAULT_PERIOD) -> DataFrame:
     extracts = Extracts.from_tables(spark, data_dir, period)
-    return verdict_rows(extracts.judged(source), has_hot_copies=bool(hot_keys(extracts.raw(source), source.columns)))
+    return verdict_rows(extracts.judged(source), has_hot_copies=bool(extracts.hot_keys(source).ids))
 
 
 def validate_properties(spark: SparkSession, data_dir: str) -> DataFrame:

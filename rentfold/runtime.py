@@ -8,11 +8,12 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.errors import SettingsError
@@ -86,7 +87,11 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like this one but for some settings, which jobs that run side by side must not see."""
     session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application cannot be changed for one session.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 

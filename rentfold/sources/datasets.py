@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from rentfold.runtime import session_with
+
 # Options under which any text survives a round trip. Nulls are empty fields.
 _CSV_OPTIONS = {
     "header": "true",
@@ -18,10 +20,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what `write_csv` wrote. A header or value that does not fit the schema fails the job."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    """Read what `write_csv` wrote. A header or value that does not fit the schema fails; without one, all is text."""
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false", "dateFormat": "yyyy-MM-dd"}
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, **strict).csv(path)
+    return spark.read.options(**_CSV_OPTIONS, **strict).csv(path, schema)
+
+
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A session that takes the `count()` of a Parquet dataset from its footers."""
+    from_footers = {"spark.sql.sources.useV1SourceList": "csv", "spark.sql.parquet.aggregatePushdown": "true"}
+    return session_with(spark, from_footers)
 
 
 def month_writer(rows: DataFrame) -> DataFrameWriter:

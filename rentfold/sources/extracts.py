@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+# The struct in which text rows carry the columns that an extract has beyond the required ones, if any.
+EXTRAS = "extras"
+
 
 @dataclass(frozen=True, eq=False)
 class Source:

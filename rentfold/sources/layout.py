@@ -58,8 +58,8 @@ class Layout:
         return self.path("curated", "occupancy_history")
 
     @property
-    def refreshed(self) -> str:
-        return self.path("curated", "refreshed")
+    def deliveries(self) -> str:
+        return self.path("deliveries")
 
     @property
     def lake(self) -> str:
@@ -77,6 +77,19 @@ class Layout:
     def verdict(self) -> str:
         return self.path("verification", "verdict.json")
 
+    @property
+    def lake_comparison(self) -> str:
+        return self.path("verification", "lake_comparison")
+
+    @property
+    def lake_verdict(self) -> str:
+        return self.path("verification", "lake_verdict.json")
+
+    @property
+    def database(self) -> Layout:
+        """Where the verification of the reporting database goes, apart from that of the mart."""
+        return Layout(self.path("database"))
+
     @property
     def unsynced_facts(self) -> str:
         return self.path("unsynced_facts")

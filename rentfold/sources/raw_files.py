@@ -1,98 +1,152 @@
-"""The bytes of raw files, whatever their size.
+"""Raw files of any size, read through Spark's text source on whichever file system Spark is configured for.
 
-Spark's binary file source holds a whole file in one row, which suits files up to `PIECE_BYTES`. A larger file is
-streamed through a task instead, either into a hash, which is sequential by nature, or into pieces that are then
-parsed all over the cluster. Tasks open such files with PyArrow and its default credentials.
+Spark's CSV source would read a file with quoted line breaks in one task, and it forgives what an extract must be
+refused for: an unclosed quote and invalid UTF-8. So Spark splits the files into lines all over the cluster, and windows
+over two flags per line find the few lines that belong together.
 """
 
 import codecs
 import hashlib
-import re
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from typing import Any
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from rentfold.functions.csv_text import RECORD_PATTERN
+from rentfold.functions import csv_text
+from rentfold.operators.frames import aggregate
+from rentfold.runtime import Scratch, session_with
+from rentfold.sources.files import literal_glob
 
-PIECE_BYTES = 16 * 2**20
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1p",
+    "spark.sql.files.openCostInBytes": "1p",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
-_WHOLE_RECORDS = re.compile(rf"(?:{RECORD_PATTERN}\r?\n)*+".encode())
-_HEADER = re.compile(rf"(?:\r?\n)*+({RECORD_PATTERN}\r?\n)?".encode())
-
-# Tasks receive the functions below as code, so executors need no copy of this package.
+# Tasks receive the hashing function as code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def cut_at_records(blocks: Iterable[bytes], longest_record: int) -> Iterator[bytes | None]:
-    """Regroup the blocks of a CSV file into self-contained pieces that each begin with the file's header.
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text([literal_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
+
+
+def _hash_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines do not show a byte-order mark or a final line break, but the size of their file gives both away."""
+    digests, file, hashed = {0: hashlib.sha256(), 3: hashlib.sha256(codecs.BOM_UTF8)}, None, 0
+    for batch in batches:
+        content = (b"\n" if file else b"") + b"\n".join(batch["line"].to_numpy(zero_copy_only=False))
+        file, hashed = file or batch["file"][0].as_py(), hashed + len(content)
+        for digest in digests.values():
+            digest.update(content)
+    if file:
+        unseen = file["file_size"] - hashed
+        if unseen not in (0, 1, 3, 4):
+            raise ValueError(f"{file['file_path']} is compressed, or changed while it was read.")
+        digest = digests[unseen - unseen % 3]
+        digest.update(b"\n" * (unseen % 3))
+        yield pa.record_batch({"path": [file["file_path"]], "sha256": [digest.hexdigest()]})
 
-    Ends with None if `longest_record` bytes pass without the end of a record, as they do after an unclosed quote.
+
+def file_hashes(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The `path` and `sha256` of every non-empty file at or under the given paths.
+
+    A SHA-256 is sequential, so each file streams through one task, in batches of lines.
+    """
+    is_first = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
+    file = f"if({is_first}, struct(_metadata.file_path, _metadata.file_size), null) as file"
+    lines = _lines(session_with(spark, _ONE_TASK_PER_FILE), paths).selectExpr(file, "binary(value) as line")
+    return scratch.table(lines.mapInArrow(_hash_file, "path string, sha256 string"))
+
+
+def _flagged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its `block` of the file and its unique `place`. Its `text` is null unless it is UTF-8.
+
+    A line ends inside quotes if it starts outside and `opens`, or if it starts inside and `stays`.
+    """
+    has_quote, from_inside = """contains(text, '"')""", """('"' || text)"""
+    lines = _lines(spark, [path]).selectExpr(
+        "_metadata.file_path as path",
+        "_metadata.file_block_start as block",
+        "monotonically_increasing_id() as place",
+        "try_validate_utf8(value) as text",
+    )
+    return lines.selectExpr(
+        "*",
+        r"text in ('', '\r') as is_blank",
+        f"{has_quote} and not {csv_text.is_complete('text')} as opens",
+        f"not ({has_quote} and {csv_text.is_complete(from_inside)}) as stays",
+    )
+
+
+def _with_quote_states(stretches: DataFrame, window: str) -> DataFrame:
+    """From the flags `opens` and `stays` of consecutive stretches of text, the same flags for all the text so far.
+
+    A stretch with equal flags settles the state. Any other keeps or flips it.
+    """
+    so_far = f"({window} rows unbounded preceding)"
+    return (
+        stretches.selectExpr("*", f"count_if(opens and not stays) over {so_far} as flips")
+        .selectExpr("*", f"last(if(opens = stays, int(opens) + flips, null), true) over {so_far} as settled")
+        .selectExpr(
+            "* except (flips, settled)",
+            "(coalesce(settled, 0) + flips) % 2 = 1 as opens_so_far",
+            "(coalesce(settled, 1) + flips) % 2 = 1 as stays_so_far",
+        )
+    )
+
+
+def _spanning_lines(lines: DataFrame) -> DataFrame:
+    """The lines that start or end `inside` quotes, and the `start` of their record if it lies in the same block."""
+    in_block, in_file = "partition by path, block order by place", "partition by path order by block"
+    states = _with_quote_states(lines.select("path", "block", "place", "opens", "stays"), in_block)
+    at_ends = [f"max_by({flag}_so_far, place) as {flag}" for flag in ("opens", "stays")]
+    blocks = _with_quote_states(aggregate(states, ["path", "block"], *at_ends), in_file)
+    entries = blocks.selectExpr("path", "block", f"lag(opens_so_far, 1, false) over ({in_file}) as entered")
+    return (
+        states.join(entries, ["path", "block"])
+        .selectExpr("*", "if(entered, stays_so_far, opens_so_far) as inside")
+        .selectExpr("*", f"coalesce(lag(inside) over ({in_block}), entered) as continues")
+        .where("inside or continues")
+        .selectExpr("path", "block", "place", "inside", f"max(if(continues, null, place)) over ({in_block}) as start")
+    )
+
+
+def _joined_into_records(lines: DataFrame, spanning: DataFrame, scratch: Scratch) -> DataFrame:
+    """Lines that span become one, at the `place` of the first. A record may reach over any number of blocks."""
+    earlier_blocks = "partition by path order by block rows between unbounded preceding and 1 preceding"
+    carried = aggregate(spanning, ["path", "block"], "max(start) as start").selectExpr(
+        "path", "block", f"last(start, true) over ({earlier_blocks}) as carried"
+    )
+    placed = spanning.join(carried, ["path", "block"])
+    members = scratch.table(placed.selectExpr("place", "coalesce(start, carried) as start"))
+    in_order = r"array_join(sort_array(collect_list(struct(block, place, text))).text, '\n') as text"
+    joined = aggregate(lines.join(members, "place"), ["path", "start"], in_order)
+    return lines.join(members, "place", "left_anti").select("path", "place", "text").union(joined)
+
+
+def read_csv_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame | None:
+    """The records of a CSV file, or of a folder of them: each has its `path`, its `fields`, and if it `is_header`.
+
+    Returns None if there is no header, or if a file is not UTF-8 or leaves a quote open.
     """
-    header, pending = b"", b""
-    for position, block in enumerate(blocks):
-        pending += block if position else block.removeprefix(codecs.BOM_UTF8)
-        end = _WHOLE_RECORDS.match(pending).end() if b'"' in pending else pending.rfind(b"\n") + 1
-        piece, pending = header + pending[:end], pending[end:]
-        header = header or _HEADER.match(piece).group(1) or b""
-        if header and end:
-            yield piece
-        if len(pending) > longest_record:
-            yield None
-            return
-    yield header + pending
-
-
-def _sha256(blocks: Iterable[bytes]) -> Iterator[str]:
-    digest = hashlib.sha256()
-    for block in blocks:
-        digest.update(block)
-    yield digest.hexdigest()
-
-
-def _blocks(uri: str, size: int) -> Iterator[bytes]:
-    file_system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    with file_system.open_input_stream(path, compression=None) as stream:
-        yield from iter(partial(stream.read, size), b"")
-
-
-def _map_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    piece_bytes: int,
-    whole: str,
-    streamed: Callable[[Iterable[bytes]], Iterator[Any]],
-    result: pa.Field,
-) -> DataFrame:
-    """Rows of `path` and `result`: the expression `whole` for a small file, what `streamed` yields for a large one."""
-    files = spark.read.format("binaryFile").load(list(paths))
-    path = "_metadata.file_path as path"
-    small = files.where(f"length <= {piece_bytes}").selectExpr(path, f"{whole} as {result.name}")
-    large = files.where(f"length > {piece_bytes}").selectExpr(path)
-    if large.count() == 0:
-        return small
-    schema = pa.schema([("path", pa.string()), result])
-
-    def stream_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri in batch["path"].to_pylist():
-                for value in streamed(_blocks(uri, piece_bytes)):
-                    yield pa.record_batch([[uri], [value]], schema=schema)
-
-    return small.union(large.mapInArrow(stream_files, small.schema.toNullable()).hint("rebalance"))
-
-
-def file_hashes(spark: SparkSession, paths: Sequence[str], piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The `path` and `sha256` of every non-empty file at or under the given paths."""
-    return _map_files(spark, paths, piece_bytes, "sha2(content, 256)", _sha256, pa.field("sha256", pa.string()))
-
-
-def csv_pieces(spark: SparkSession, paths: Sequence[str], piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The non-empty CSV files at or under the given paths, as rows of `path` and `content` with a header each."""
-    cut = partial(cut_at_records, longest_record=4 * max(piece_bytes, PIECE_BYTES))
-    return _map_files(spark, paths, piece_bytes, "content", cut, pa.field("content", pa.binary()))
+    lines = scratch.table(_flagged_lines(spark, path))
+    figures = ["min(if(is_blank, null, place)) as place", "every(is_blank is not null) as valid", "any(opens) as opens"]
+    blocks = scratch.table(aggregate(lines, ["path", "block"], *figures))
+    found = aggregate(blocks, [], "count(place) > 0 and every(valid) as readable", "any(opens) as opens").first()
+    if not found.readable:
+        return None
+    if found.opens:
+        spanning = scratch.table(_spanning_lines(lines))
+        if aggregate(spanning, [], "count_if(place = start) > count_if(not inside)").first()[0]:
+            return None
+        lines = _joined_into_records(lines, spanning, scratch)
+    headers = aggregate(blocks.where("place is not null"), ["path"], "min_by(place, block) as place")
+    return (
+        lines.join(headers.selectExpr("place", "true as is_header"), "place", "left")
+        .selectExpr("*", r"if(endswith(text, '\r'), substr(text, 1, length(text) - 1), text) as record")
+        .where("record <> ''")
+        .selectExpr("path", f"{csv_text.fields('record')} as fields", "is_header is not null as is_header")
+    )

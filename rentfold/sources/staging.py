@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rentfold.errors import DataCheckError
 from rentfold.functions.measures import IS_COMPLIANT
 from rentfold.functions.parsing import EARLIEST_DATE, LATEST_DATE
-from rentfold.functions.text import cleaned
+from rentfold.functions.text import cleaned, identifier
 from rentfold.operators.frames import aggregate, schema_of, union_all
 from rentfold.sources.datasets import read_csv, write_csv
-from rentfold.sources.extracts import WORK_ORDERS, Source
+from rentfold.sources.extracts import EXTRAS, WORK_ORDERS, Source
 from rentfold.sources.layout import Layout
 
+QUARANTINE_COLUMNS = ("reason_code", "run_id")
+
 # Boolean columns that staging adds. Unlike the monthly counts, `missing_response` also marks open orders.
 _FLAGS = {WORK_ORDERS: {"missing_response": "response_hours is null", "sla_compliant": IS_COMPLIANT}}
 
@@ -28,8 +30,8 @@ def _write(rows: DataFrame, layout: Layout, path: str) -> None:
         rows.write.mode("overwrite").parquet(path)
 
 
-def _read(spark: SparkSession, layout: Layout, path: str, schema: str) -> DataFrame:
-    return read_csv(spark, path, schema) if layout.staging_format == "csv" else spark.read.schema(schema).parquet(path)
+def _read(spark: SparkSession, layout: Layout, path: str, schema: str | None) -> DataFrame:
+    return read_csv(spark, path, schema) if layout.staging_format == "csv" else spark.read.load(path, "parquet", schema)
 
 
 def write_staging(accepted: DataFrame, layout: Layout, source: Source) -> None:
@@ -83,10 +85,11 @@ def check_staging(staged: Mapping[Source, DataFrame]) -> None:
 
 
 def write_quarantine(rejected: DataFrame, layout: Layout, source: Source) -> None:
-    _write(rejected.select(*source.columns, "reason_code", "run_id"), layout, layout.quarantine(source))
+    extras = [f"{EXTRAS}.*"] if EXTRAS in rejected.columns else []
+    _write(rejected.select(*source.columns, *extras, *QUARANTINE_COLUMNS), layout, layout.quarantine(source))
 
 
 def read_quarantine(spark: SparkSession, layout: Layout, source: Source) -> DataFrame:
-    """Read a source's rejected rows. A missing value is empty text in either format."""
-    schema = f"{source.text_schema}, reason_code string, run_id string"
-    return _read(spark, layout, layout.quarantine(source), schema).fillna("", source.columns)
+    """Read a source's rejected rows, with any extra columns. A missing value is empty text in either format."""
+    rows = _read(spark, layout, layout.quarantine(source), None)
+    return rows.selectExpr(*(f"coalesce({name}, '') as {name}" for name in map(identifier, rows.columns)))

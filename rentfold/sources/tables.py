@@ -10,10 +10,11 @@ from rentfold.sources.files import is_folder, join_path
 from rentfold.sources.mart_tables import MART_TABLES, UNROUNDED_FACT_TYPES
 
 BATCH_BYTES_PER_CORE = 2**30
+LEGACY = "legacy_"
 
 SCHEMAS = {
     **{source.raw_table: source.text_schema for source in SOURCES},
-    **{table.name: schema_of(table.types) for table in MART_TABLES},
+    **{prefix + table.name: schema_of(table.types) for table in MART_TABLES for prefix in ("", LEGACY)},
     "stage_property_month": schema_of({"load_id": "bigint", **UNROUNDED_FACT_TYPES}),
     "extract_files": "delivery_id bigint, filename string, uploaded_at timestamp, content binary",
     "arrival_events": "message_id bigint, sent_at timestamp, body string",
@@ -33,9 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_mart_tables(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
-    """The three tables of the mart that a data folder holds."""
-    return {table: read_table(spark, data_dir, table.name) for table in MART_TABLES}
+def read_mart_tables(spark: SparkSession, data_dir: str, prefix: str = "") -> dict[Table, DataFrame]:
+    """The three tables of the mart that a data folder holds, or with the prefix `LEGACY` of its legacy mart."""
+    return {table: read_table(spark, data_dir, prefix + table.name) for table in MART_TABLES}
 
 
 def stream_parquet(

@@ -1,20 +1,24 @@
 """Order, retry, restart and exclusiveness of the monthly close."""
 
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 import pytest
 
 from rentfold.errors import ConcurrentRunError, DataCheckError, SettingsError, StageError
+from rentfold.period import Period
 from rentfold.plans import close
 from rentfold.plans.close import STAGES, MonthlyClose
-from rentfold.plans.ingest.manifest import ingest_raw_tables
+from rentfold.plans.ingest.manifest import check_raw_tables
 from rentfold.plans.mart.model import Mart
 from rentfold.plans.mart.reconcile import Verdict
 from rentfold.plans.mart.reports import period_dashboard
-from rentfold.sources.files import Journal
+from rentfold.sources.files import Journal, write_json
 from rentfold.sources.mart_tables import FACTS
 from rentfold.sources.run_lock import RunLock
+from rentfold.sources.store import TableStore
 from tests.support.results import assert_as_stated
 
 
@@ -93,6 +97,50 @@ def test_the_claim_of_a_dead_run_expires_but_that_of_a_slow_one_does_not(spark,
             pass
 
 
+def test_a_run_cannot_be_resumed_for_other_months(rehearsal):
+    rehearsal.run(["extraction"])
+    with pytest.raises(SettingsError, match="other months need a new id"):
+        replace(rehearsal, period=Period.of("2026-02", "2026-07")).run()
+
+
+def test_the_heartbeat_outlives_a_failed_write(spark, layout, monkeypatch):
+    failures, renewed = [OSError("store busy")], threading.Event()
+
+    def flaky_write(*arguments):
+        if failures:
+            raise failures.pop()
+        write_json(*arguments)
+        renewed.set()
+
+    monkeypatch.setattr("rentfold.sources.run_lock.write_json", flaky_write)
+    with RunLock(spark, layout.runs, "june", stale_after=1):
+        assert renewed.wait(30)
+
+
+def claim_lock(spark, folder, name):
+    with RunLock(spark, folder, name):
+        pass
+
+
+def claim_commit(spark, folder, name):
+    TableStore(spark, folder).commit(by=name)
+
+
+@pytest.mark.parametrize("claim", [claim_lock, claim_commit])
+def test_of_two_simultaneous_claimants_exactly_one_wins(spark, tmp_path, monkeypatch, claim):
+    together, take = threading.Barrier(2, timeout=60), Journal.take
+
+    def take_together(*arguments):
+        together.wait()
+        return take(*arguments)
+
+    monkeypatch.setattr(Journal, "take", take_together)
+    with ThreadPoolExecutor(2) as pool:
+        for trial in range(100):
+            claims = [pool.submit(claim, spark, str(tmp_path / str(trial)), name) for name in "ab"]
+            assert {type(made.exception()) for made in claims} == {type(None), ConcurrentRunError}
+
+
 def test_wrong_figures_in_the_mart_stop_the_close_before_the_exports(spark, tmp_path, layout, monkeypatch):
     monkeypatch.setattr(close, "load_mart", lambda *_, **__: None)
     monkeypatch.setattr(close, "verify_mart", lambda *_: Verdict(5, obsolete=0, missing=0, rounded=0, wrong=1))
@@ -105,7 +153,7 @@ def test_a_close_that_stops_after_loading_and_is_restarted_doubles_nothing(spark
         raise KeyboardInterrupt
 
     Mart.copy_of(spark, odd_dir, layout)
-    monthly = MonthlyClose(spark, odd_dir, layout, ingest=ingest_raw_tables)
+    monthly = MonthlyClose(spark, odd_dir, layout, check=check_raw_tables)
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(close, "verify_mart", stop)
         monthly.run()

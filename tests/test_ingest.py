@@ -1,6 +1,7 @@
 """Deliveries and folders of extracts are taken in whole or not at all, and no value changes on the way."""
 
 import hashlib
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,16 +9,39 @@ import pytest
 
 from rentfold import queries
 from rentfold.errors import ExtractError, SettingsError
-from rentfold.plans.ingest.manifest import ingest_csv_folder, ingest_raw_tables, read_failures, read_manifest
+from rentfold.plans.ingest.manifest import (
+    CheckedFolder,
+    check_csv_folder,
+    check_raw_tables,
+    read_failures,
+    read_manifest,
+)
+from rentfold.runtime import Scratch
 from rentfold.sources.extracts import PROPERTIES, SOURCES, UNITS
 from rentfold.sources.layout import Layout
-from rentfold.sources.raw_files import cut_at_records
+from rentfold.sources.raw_files import file_hashes, read_csv_records
 from tests.support import by_hand
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.small_portfolio import RAW, raw_with
 from tests.support.tables import csv_bytes, file_contents, write_csv_extracts, write_tables
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as scratch:
+        yield scratch
+
+
+@pytest.fixture
+def ingest(spark, scratch):
+    def check_and_record(raw_dir, layout, check=check_csv_folder):
+        folder = check(spark, raw_dir, scratch)
+        folder.write_manifest(layout)
+        return folder.rows
+
+    return check_and_record
+
+
 def each_file(data_dir):
     for delivery_id, files in by_hand.checked_deliveries(data_dir).items():
         for source, file in files.items():
@@ -52,18 +76,19 @@ def test_the_manifest_lists_complete_deliveries_and_the_rest_is_reported(spark,
     assert_same_rows(rows_of(read_failures(spark, layout)), failed)
 
 
-@pytest.mark.parametrize("piece_bytes", [2**20, 64], ids=["whole files", "files in pieces"])
-def test_a_csv_folder_keeps_its_text_and_gets_a_manifest(spark, tmp_path, layout, piece_bytes):
+@pytest.mark.parametrize("block_bytes", ["1m", "64"], ids=["whole files", "files in blocks"])
+def test_a_csv_folder_keeps_its_text_and_gets_a_manifest(spark, tmp_path, layout, ingest, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     tables = raw_with(properties=[("007", ' two\r\nlines, "quoted" ', "NULL"), ("007", "", "NaN")] * 3)
     raw_dir = write_csv_extracts(tmp_path / "raw files 100%", tables)
     reordered = csv_bytes([*reversed(UNITS.columns), "extra"], [row[::-1] for row in tables["raw_units"]], "\n")
     Path(raw_dir, "units.csv").write_bytes(b"\xef\xbb\xbf" + reordered + b"\n")
     before = file_contents(raw_dir)
 
-    ingested = ingest_csv_folder(spark, raw_dir, layout, piece_bytes)
+    ingested = ingest(raw_dir, layout)
 
     for source in SOURCES:
-        assert_same_rows(rows_of(ingested(source)), tables[source.raw_table])
+        assert_same_rows(rows_of(ingested[source], *source.columns), tables[source.raw_table])
     manifest = read_manifest(spark, layout)
     expected = [
         (path.name, len(tables[f"raw_{path.stem}"]), hashlib.sha256(content).hexdigest())
@@ -74,21 +99,21 @@ def test_a_csv_folder_keeps_its_text_and_gets_a_manifest(spark, tmp_path, layout
     assert file_contents(raw_dir) == before
 
 
-def test_an_extract_may_be_a_folder_of_parts_with_headers_of_their_own(spark, tmp_path, layout):
+def test_an_extract_may_be_a_folder_of_parts_with_headers_of_their_own(spark, tmp_path, layout, ingest):
     for source in SOURCES:
         first, *others = RAW[source.raw_table]
         parts = tmp_path / "raw" / source.filename
         parts.mkdir(parents=True)
         (parts / "a.csv").write_bytes(csv_bytes(source.columns, [first]))
         (parts / "b.csv").write_bytes(csv_bytes(source.columns[::-1], [row[::-1] for row in others]))
-    ingested = ingest_csv_folder(spark, str(tmp_path / "raw"), layout)
-    assert_same_rows(rows_of(ingested(PROPERTIES)), RAW["raw_properties"])
+    ingested = ingest(str(tmp_path / "raw"), layout)
+    assert_same_rows(rows_of(ingested[PROPERTIES]), RAW["raw_properties"])
     counts = dict(rows_of(read_manifest(spark, layout), "filename", "row_count"))
     assert (counts["units.csv/a.csv"], counts["units.csv/b.csv"], len(counts)) == (1, 3, 10)
 
 
-def test_a_failed_run_names_every_problem_and_keeps_the_last_manifest(spark, tmp_path, layout):
-    ingest_csv_folder(spark, write_csv_extracts(tmp_path / "good", RAW), layout)
+def test_a_failed_run_names_every_problem_and_keeps_the_last_manifest(tmp_path, layout, ingest):
+    ingest(write_csv_extracts(tmp_path / "good", RAW), layout)
     before = file_contents(layout.root)
     # Made-up faulty files; meter_readings.csv is absent.
     faulty = {
@@ -101,7 +126,7 @@ def test_a_failed_run_names_every_problem_and_keeps_the_last_manifest(spark, tmp
     for name, content in faulty.items():
         (tmp_path / "bad" / name).write_bytes(content)
     with pytest.raises(ExtractError) as refusal:
-        ingest_csv_folder(spark, str(tmp_path / "bad"), layout)
+        ingest(str(tmp_path / "bad"), layout)
     assert str(refusal.value).splitlines() == [
         "properties.csv: empty, or not valid UTF-8 CSV",
         "units.csv: missing required columns: active, property_id",
@@ -112,12 +137,12 @@ def test_a_failed_run_names_every_problem_and_keeps_the_last_manifest(spark, tmp
     assert file_contents(layout.root) == before
 
 
-def test_raw_tables_are_refused_before_anything_is_written(spark, tmp_path, layout):
+def test_raw_tables_are_refused_before_anything_is_written(spark, tmp_path, layout, ingest):
     tables = {"raw_properties": [], "raw_leases": RAW["raw_leases"], "raw_work_orders": RAW["raw_work_orders"]}
     data_dir = write_tables(tmp_path / "data", tables)
     spark.sql("select '1' as unit_id, '1' as active").write.parquet(f"{data_dir}/raw_units.parquet")
     with pytest.raises(ExtractError) as refusal:
-        ingest_raw_tables(spark, data_dir, layout)
+        ingest(data_dir, layout, check_raw_tables)
     assert str(refusal.value).splitlines() == [
         "raw_properties: no data rows",
         "raw_units: missing required columns: floor_area_sqm, property_id",
@@ -131,18 +156,49 @@ def test_the_manifest_may_not_lie_in_the_raw_folder(spark, tmp_path, out):
     raw_dir = write_csv_extracts(tmp_path / "raw", RAW)
     (tmp_path / "link").symlink_to(raw_dir)
     with pytest.raises(SettingsError, match="outside the raw folder"):
-        ingest_csv_folder(spark, raw_dir, Layout(str(tmp_path / out)))
+        CheckedFolder(raw_dir, {}, spark.range(0)).write_manifest(Layout(str(tmp_path / out)))
 
 
-@pytest.mark.parametrize("block_size", range(3, 30))
-def test_large_files_are_cut_between_records_only(block_size):
-    content = '\ufeff\r\na,b\r\n1,"x\r\n""y"""\r\n\r\n2,5" pipe\n"é",\n3,last'.encode()
-    blocks = [content[start : start + block_size] for start in range(0, len(content), block_size)]
-    header, *records = by_hand.csv_records(content.decode("utf-8-sig"))
-    pieces = [by_hand.csv_records(piece.decode()) for piece in cut_at_records(blocks, longest_record=100)]
-    assert all(piece[0] == header for piece in pieces)
-    assert [record for piece in pieces for record in piece[1:]] == records
+@pytest.mark.parametrize("block_bytes", ["7", "29", "1m"])
+def test_records_stay_whole_wherever_files_are_cut_into_blocks(spark, tmp_path, scratch, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "8"})
+    rng, pieces = random.Random(block_bytes), ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "é", " ", "\\"]
+    jumbles = ("".join(rng.choices(pieces, k=40)) + "z" for _ in range(50))
+    texts = ['\r\na,b\r\n1,"x\r\n""y"""\r\n\r\n2,5" pipe\n"é",\n3,last', *filter(by_hand.csv_records, jumbles)]
+    expected = []
+    for number, text in enumerate(texts):
+        (tmp_path / str(number)).write_bytes(("\ufeff" * (number % 2) + text).encode())
+        expected += [(str(number), fields, place == 0) for place, fields in enumerate(by_hand.csv_records(text))]
+    records = read_csv_records(spark, str(tmp_path), scratch)
+    assert_same_rows(rows_of(records, "substring_index(path, '/', -1)", "fields", "is_header"), expected)
 
 
-def test_an_unclosed_quote_does_not_pull_a_whole_file_into_memory():
-    assert list(cut_at_records([b'a\n"open', *[b"more\n"] * 50], longest_record=20))[-1] is None
+def test_faults_deep_in_a_file_are_found(tmp_path, layout, ingest, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    raw_dir = write_csv_extracts(tmp_path / "raw", RAW)
+    # Made-up faults: Latin-1, a field too many, and a quote that stays open for several blocks.
+    faults = {"properties.csv": b"04,Caf\xe9,X\n", "units.csv": b"1,2,3,4,\n", "leases.csv": b'"open' + b"\nmore" * 50}
+    for name, fault in faults.items():
+        Path(raw_dir, name).write_bytes(Path(raw_dir, name).read_bytes() + fault)
+    with pytest.raises(ExtractError) as refusal:
+        ingest(raw_dir, layout)
+    assert str(refusal.value).splitlines() == [f"{name}: empty, or not valid UTF-8 CSV" for name in faults]
+
+
+def test_hashes_are_those_of_the_exact_bytes(spark, tmp_path, scratch):
+    mark, noise = b"\xef\xbb\xbf", random.Random(1).randbytes(3_000_000)
+    contents = [b"\n", b"a", b"a\r\n\n", b"\n\ra\r", mark + b"a", mark + b"a\n", mark * 2 + b"\n" + mark, noise]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
+    hashes = [sha256 for _, sha256 in sorted(rows_of(file_hashes(spark, [str(tmp_path)], scratch)))]
+    assert hashes == [hashlib.sha256(content).hexdigest() for content in contents]
+
+
+def test_a_large_file_with_a_huge_record_is_ingested_from_a_mount_that_only_spark_reads(spark, tmp_path, layout, ingest):
+    long_name = ("x" * 9_999 + "\n") * 7_000
+    raw_dir = write_csv_extracts(tmp_path / "raw", raw_with(properties=[("04", long_name, "Ålvik")]))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.extracts.link./raw", Path(raw_dir).as_uri())
+    properties = ingest("viewfs://extracts/raw", layout)[PROPERTIES]
+    assert dict(rows_of(properties, "property_id", "length(property_name)"))["04"] == len(long_name)
+    listed = rows_of(read_manifest(spark, layout).where("filename = 'properties.csv'"), "row_count", "sha256")
+    assert listed == [(4, hashlib.sha256(Path(raw_dir, "properties.csv").read_bytes()).hexdigest())]

@@ -11,6 +11,8 @@ from rentfold.operators.duplicates import repeat_rows
 from rentfold.operators.intervals import with_overlap_counts, with_overlap_groups, without_overlaps
 from rentfold.operators.merge import greatest_per_key, upsert
 from rentfold.operators.ordered import exact_medians, with_blocks, with_dense_rank, with_previous
+from rentfold.operators.sieve import Sieve
+from rentfold.runtime import Scratch
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.tables import frame
 
@@ -62,7 +64,7 @@ def test_dense_ranks_continue_from_band_to_band(spark):
     rows = frame(spark, [(score,) for score in scores], "score int")
     in_order = sorted(set(scores), reverse=True)
     expected = [(score, in_order.index(score) + 1) for score in scores]
-    assert_same_rows(rows_of(with_dense_rank(rows, "score", "score div 16", "place")), expected)
+    assert_same_rows(rows_of(with_dense_rank(rows, rows.columns[0], "score", "score div 16", "place")), expected)
 
 
 def test_predecessors_are_handed_on_across_blocks(spark, configure):
@@ -131,3 +133,12 @@ def test_tables_are_compared_within_a_tolerance(spark):
         "left": (True, False, None),
         "right": (False, True, None),
     }
+
+
+@pytest.mark.parametrize("wanted, most_words, most_others", [(0, 2**21, 0), (3000, 2**21, 200), (3000, 4, 50_000)])
+def test_a_sieve_loses_no_wanted_row_even_when_it_is_full(spark, monkeypatch, wanted, most_words, most_others):
+    monkeypatch.setattr("rentfold.operators.sieve.MAX_WORDS", most_words)
+    with Scratch(spark) as scratch:
+        passed = Sieve(spark.range(wanted), scratch).passing(spark.range(50_000), "id")
+        found, others = passed.selectExpr(f"count_if(id < {wanted})", f"count_if(id >= {wanted})").first()
+    assert found == wanted and others <= most_others

@@ -11,13 +11,13 @@ from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.repair import apply_repairs, propose_repairs
 from rentfold.plans.quality.run import reconcile, run_quality
 from rentfold.runtime import materialize
-from rentfold.sources.extracts import SOURCES, WORK_ORDERS
+from rentfold.sources.extracts import PROPERTIES, SOURCES, WORK_ORDERS
 from rentfold.sources.layout import Layout
 from rentfold.sources.staging import read_quarantine, read_staging
 from tests.support import by_hand
 from tests.support.results import assert_as_stated, assert_same_rows, rows_of, stated_rows
 from tests.support.small_portfolio import RAW, raw_with
-from tests.support.tables import extracts_of, file_contents, write_csv_extracts, write_tables
+from tests.support.tables import csv_bytes, extracts_of, file_contents, write_csv_extracts, write_tables
 
 
 def test_a_run_on_csv_files_replaces_the_last_and_accounts_for_every_row(spark, tmp_path, odd_tables, odd_dir):
@@ -44,6 +44,24 @@ def test_a_run_on_csv_files_replaces_the_last_and_accounts_for_every_row(spark,
     assert_same_rows(blanks, profile)
 
 
+@pytest.mark.parametrize("staging_format", ["parquet", "csv"])
+def test_extra_columns_tell_copies_from_rivals_and_reach_quarantine_and_report(spark, tmp_path, staging_format):
+    layout = Layout(str(tmp_path / "out"), staging_format)
+    raw_dir = write_csv_extracts(tmp_path / "raw", {**RAW, "raw_work_orders": RAW["raw_work_orders"][:2]})
+    header = ["owner", *PROPERTIES.columns, "City", "reason_code", "a.`b` c", ""]
+    rows = [("Ada", "01", "House", "Ålvik"), ("Bo", "01", "House", "Ålvik"), *[(" ", "02", "Mill", "B", *"wxyz")] * 2]
+    Path(raw_dir, "properties.csv").write_bytes(csv_bytes(header, rows))
+
+    report = run_quality(spark, raw_dir, layout, run_id="june")
+
+    quarantine, extras = read_quarantine(spark, layout, PROPERTIES), ["owner", "City_2", "reason_code_2", "a.`b` c", "_2"]
+    assert quarantine.columns == [*PROPERTIES.columns, *extras, "reason_code", "run_id"]
+    expected = [("01", "House", "Ålvik", owner, "", "", "", "", "DUPLICATE_ID", "june") for owner in ("Ada", "Bo")]
+    assert_same_rows(rows_of(quarantine), [*expected, ("02", "Mill", "B", " ", *"wxyz", "EXACT_DUPLICATE", "june")])
+    assert report["properties"]["blank_values"] == dict.fromkeys(PROPERTIES.columns, 0) | dict.fromkeys(extras, 2)
+    assert report["work_orders"]["rule_counts"] == {"MISSING_RESPONSE_RETAINED": 0, "UNKNOWN_UNIT": 2}
+
+
 def test_nothing_is_written_if_a_source_is_missing(spark, tmp_path, layout):
     with pytest.raises(ExtractError, match="leases.csv: source file not found"):
         run_quality(spark, str(tmp_path / "raw"), layout)

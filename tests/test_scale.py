@@ -8,7 +8,7 @@ import pytest
 
 from rentfold import queries
 from rentfold.errors import SettingsError
-from rentfold.operators.duplicates import repeat_rows
+from rentfold.operators.duplicates import copies_and_rivals, repeat_rows
 from rentfold.operators.frames import aggregate
 from rentfold.operators.joins import hot_keys, lookup, salted_lookup
 from rentfold.plans.portfolio import Extracts
@@ -42,7 +42,7 @@ def test_reports_read_only_their_months_and_columns(spark, sample_dir, plan_of):
 
 def test_finding_the_sound_rows_takes_one_scan_and_one_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(Extracts.from_tables(spark, sample_dir).sound(WORK_ORDERS))
-    assert re.findall(r"Exchange|partial_min|FileScan", plan) == ["Exchange", "partial_min", "FileScan"]
+    assert re.findall(r"Exchange|Sort|FileScan", plan) == ["Sort", "Exchange", "FileScan"]
 
 
 @pytest.mark.parametrize(
@@ -114,6 +114,20 @@ def test_salting_spreads_copies_of_hot_keys_and_changes_no_result(spark, plain_s
     assert Counter(rows_of(salted)) == Counter(rows_of(plain))
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2000"})
+    assert len(hot_keys(spark.range(2_000_000).selectExpr("id % 200 as key"), ["key"])) == 200
+
+
+def test_rivals_and_copies_under_hot_ids_are_settled_across_tasks(spark, plain_shuffles):
+    key, value = "case id % 3 when 0 then -1 when 1 then -2 else id end as key", "if(id % 3 = 1, 0, id) as value"
+    rows = spark.range(0, 60_000, 1, 32).selectExpr(key, value)
+    settled = copies_and_rivals(rows, "key", "rivalled", hot_keys(rows, ["key"]))
+    assert largest_share(settled) < 0.1
+    expected = {(-1, 1, True): 20_000, (-2, 20_000, False): 1, (0, 1, False): 20_000}
+    assert Counter(rows_of(settled, "least(key, 0)", "copies", "rivalled is true")) == expected
+
+
 def test_small_inputs_are_not_sampled_for_hot_keys(spark):
     assert hot_keys(spark.range(10_000).selectExpr("7 as key"), ["key"]) == ()
 

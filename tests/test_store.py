@@ -55,3 +55,14 @@ def test_many_small_writes_are_merged_without_changing_the_rows(spark, store, mo
     assert_same_rows(rows_of(store.read("latest")), dict(written).items())
     assert_same_rows(rows_of(store.read("all")), written)
     assert len({path.rsplit("/", 1)[0] for path in store.read("all").inputFiles()}) == 2
+
+
+def test_a_run_releases_only_what_it_wrote_itself_and_lists_the_rest(spark, store):
+    store.commit(store.replace("a", pairs(spark, ("k", 1))))
+    later = TableStore(spark, store.root)
+    for value in (2, 3):
+        later.commit(later.replace("a", pairs(spark, ("k", value))))
+    of_earlier_run, _ = later.unused_folders()
+    later.release_superseded()
+    assert later.unused_folders() == [of_earlier_run]
+    assert (rows_of(store.read("a")), rows_of(later.read("a"))) == ([("k", 1)], [("k", 3)])
