@@ -63,11 +63,11 @@ def judge_arrivals(events: DataFrame, addressable: DataFrame) -> DataFrame:
     )
 
 
-def summarize_messages(outcomes: DataFrame) -> DataFrame:
+def summarize_messages(outcomes: DataFrame, *carried: str) -> DataFrame:
     """One row per message: its records, the files it got audited, and the failure that stopped it."""
     totals = aggregate(
         outcomes,
-        ["message_id", "sent_at", "deliveries"],
+        ["message_id", "sent_at", "deliveries", *carried],
         "count(record_index) as record_count",
         f"count_if({IS_AUDITED}) as files_audited",
         f"max(if({IS_FAILURE} and reached, outcome, null)) as failure",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.functions.measures import row_rates
@@ -13,12 +13,21 @@ from rentfold.operators.merge import greatest_per_key, upsert
 from rentfold.plans.mart.reports import register_dashboard
 from rentfold.sources.layout import Layout
 from rentfold.sources.mart_tables import DIM_MONTH, DIM_PROPERTY, FACTS, MART_TABLES
-from rentfold.sources.store import Change, TableStore
+from rentfold.sources.store import Change, Narrowing, TableStore
 from rentfold.sources.tables import table_path
 
+CORRECTED_FACTS = "corrected_facts"
+
+
+def _in_months(months: Sequence[str]) -> Column:
+    return F.col("month").cast("string").isin(list(months))
+
 
 class Mart(TableStore):
-    """Two dimensions and a fact table in month folders. A load rewrites only the months that it touches."""
+    """Two dimensions and a fact table in month folders. A load rewrites only the months that it touches.
+
+    Facts that were corrected one by one are kept apart and read in place of the stored ones, until a load merges them.
+    """
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, layout: Layout) -> Mart:
@@ -30,8 +39,11 @@ class Mart(TableStore):
 
     def table(self, table: Table) -> DataFrame:
         """A table's declared columns. It is empty until its first load."""
+        return (self.tracked_facts() if table is FACTS else self._stored(table)).selectExpr(*table.columns)
+
+    def _stored(self, table: Table) -> DataFrame:
         if table.name in self:
-            return self.read(table.name).selectExpr(*table.columns)
+            return self.read(table.name)
         columns = [f"cast(null as {sql_type}) as {column}" for column, sql_type in table.types.items()]
         return self.spark.range(0).selectExpr(*columns)
 
@@ -42,12 +54,14 @@ class Mart(TableStore):
         """The facts with the rates that follow from them."""
         return self.table(FACTS).selectExpr("*", *row_rates())
 
-    def tracked_facts(self, months: Sequence[str] | None = None) -> DataFrame:
-        """The facts, optionally of some months only, with the `last_load_id` of the staged load that set each."""
-        facts = self.read(FACTS.name) if FACTS.name in self else self.table(FACTS)
+    def tracked_facts(self, months: Sequence[str] | None = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The facts, optionally of some months or keys only, with the `last_load_id` of the load that set each."""
+        facts = narrow(self._stored(FACTS))
         if "last_load_id" not in facts.columns:
             facts = facts.selectExpr("*", "bigint(null) as last_load_id")
-        return facts if months is None else facts.where(F.col("month").cast("string").isin(list(months)))
+        if CORRECTED_FACTS in self:
+            facts = upsert(facts, self.read(CORRECTED_FACTS, narrow), FACTS.key)
+        return facts if months is None else facts.where(_in_months(months))
 
     def properties_with(self, properties: DataFrame) -> DataFrame:
         """The property dimension with the given names and cities. It keeps no history and loses no property."""
@@ -64,7 +78,17 @@ class Mart(TableStore):
 
     def fact_changes(self, facts: DataFrame, months: Sequence[str]) -> list[Change]:
         """The changes that make `facts` the content of some months and list those months in their dimension."""
-        return [self.replace_months(FACTS.name, facts, months), self.replace(DIM_MONTH.name, self.months_with(months))]
+        changes = [self.replace_months(FACTS.name, facts, months), self._listing(months)]
+        if CORRECTED_FACTS in self:
+            changes.append(self.replace(CORRECTED_FACTS, self.read(CORRECTED_FACTS).where(~_in_months(months))))
+        return changes
+
+    def corrections(self, facts: DataFrame, months: Sequence[str]) -> list[Change]:
+        """The changes that replace or add single tracked facts, which lie in `months`. Only those facts are written."""
+        return [self.upsert(CORRECTED_FACTS, facts, FACTS.key), self._listing(months)]
+
+    def _listing(self, months: Sequence[str]) -> Change:
+        return self.replace(DIM_MONTH.name, self.months_with(months))
 
     def register_views(self) -> DataFrame:
         """Offer the tables to SQL as `mart_<table>` and the dashboard as `portfolio_dashboard`, which is returned."""

@@ -1,12 +1,14 @@
 """The audit of raw file arrivals, and its hourly monitor, fed by object-store notifications."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rentfold.errors import DataCheckError
 from rentfold.functions.object_keys import audit_key
-from rentfold.operators.frames import aggregate, schema_of, sums
+from rentfold.operators.frames import aggregate, schema_of, sums, union_all
 from rentfold.operators.merge import greatest_per_key
 from rentfold.plans.arrivals.outcomes import (
     IS_AUDITED,
@@ -15,17 +17,18 @@ from rentfold.plans.arrivals.outcomes import (
     judge_arrivals,
     summarize_messages,
 )
-from rentfold.runtime import materialize
+from rentfold.plans.arrivals.records import unpack_messages
+from rentfold.runtime import Scratch
 from rentfold.sources.layout import Layout
 from rentfold.sources.store import Change, TableStore
 from rentfold.sources.tables import read_table, stream_table
-from rentfold.streaming.runner import apply_stream
+from rentfold.streaming.runner import apply_stream, keys_of
 
 log = logging.getLogger(__name__)
 
 AUDITS = "audits"
 PROBLEMS = "problems"
-SEEN_MESSAGES = "seen_messages"
+AUDIT_COUNTS = "audit_counts"
 HOURLY_ACTIVITY = "hourly_activity"
 
 _AUDIT_FIELDS = {
@@ -45,6 +48,28 @@ _BATCH_COUNTS = [
 _HOURLY_COUNTS = ["messages", "redeliveries", "files_audited", "failed_messages"]
 
 
+class AuditCounts(NamedTuple):
+    """What all notifications so far have come to. A redelivered message counts once."""
+
+    files_audited: int = 0
+    records_failed: int = 0
+    records_superseded: int = 0
+
+
+def _with_delivery_counts(events: DataFrame) -> DataFrame:
+    """The events, and for each of their messages a row with its `deliveries_so_far` from Spark's state store."""
+    return union_all([events, aggregate(events, ["message_id"], "count(*) as deliveries_so_far")])
+
+
+def _judge_batch(batch: DataFrame, objects: DataFrame, scratch: Scratch) -> DataFrame:
+    """The outcomes of a batch `_with_delivery_counts`, and whether each record's message `is_new`."""
+    events = batch.where("deliveries_so_far is null")
+    named = keys_of(unpack_messages(events.select("body")), ["bucket_name", "object_key"], scratch)
+    counts = batch.where("deliveries_so_far is not null").select("message_id", "deliveries_so_far")
+    outcomes = judge_arrivals(events, addressable_objects(named(objects))).join(counts, "message_id")
+    return scratch.table(outcomes.selectExpr("*", "deliveries = deliveries_so_far as is_new"))
+
+
 def audit_records(outcomes: DataFrame) -> DataFrame:
     """One JSON `record` per `audit_key` of the audited records."""
     fields = outcomes.where(IS_AUDITED).selectExpr(
@@ -60,21 +85,37 @@ def audit_records(outcomes: DataFrame) -> DataFrame:
 def audit_arrivals(
     events: DataFrame, objects: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one audit record per object identity. Failed and superseded records go to a table of their own."""
-    addressable = addressable_objects(objects)
+    """Keep one audit record per object identity, and running counts. Failed and superseded records are kept apart."""
 
-    def changes_for(batch: DataFrame) -> list[Change]:
-        outcomes = materialize(judge_arrivals(batch, addressable))
+    def changes_for(batch: DataFrame, scratch: Scratch) -> list[Change]:
+        outcomes = _judge_batch(batch, objects, scratch)
         problems = outcomes.where(f"{IS_FAILURE} or outcome = 'superseded'").selectExpr(
             "message_id", "record_index", "bucket_name", "object_key", "version_id", "outcome", "reached"
         )
-        log.info("Audited a batch: %s", aggregate(outcomes, [], *_BATCH_COUNTS).first().asDict())
+        counts = aggregate(outcomes.where("is_new"), [], *_BATCH_COUNTS)
+        if AUDIT_COUNTS in store:
+            counts = aggregate(counts.union(store.read(AUDIT_COUNTS)), [], *sums(AuditCounts._fields))
         return [
             store.upsert(AUDITS, audit_records(outcomes), ["audit_key"]),
             store.upsert(PROBLEMS, problems, ["message_id", "record_index"]),
+            store.replace(AUDIT_COUNTS, counts),
         ]
 
-    return apply_stream(events, "arrival_audit", store, changes_for, interval)
+    return apply_stream(_with_delivery_counts(events), "arrival_audit", store, changes_for, interval)
+
+
+def read_audit_counts(store: TableStore) -> AuditCounts:
+    """The counts as of the last committed batch."""
+    return AuditCounts(*store.read(AUDIT_COUNTS).first()) if AUDIT_COUNTS in store else AuditCounts()
+
+
+def audit_data_folder(spark: SparkSession, data_dir: str, store: TableStore) -> AuditCounts:
+    """Audit the notifications of a data folder that are new to the store, and return the counts over all so far."""
+    events, objects = stream_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "stored_objects")
+    audit_arrivals(events, objects, store)
+    counts = read_audit_counts(store)
+    log.info("The audit under %s stands at %s", store.root, counts)
+    return counts
 
 
 def read_audits(store: TableStore) -> DataFrame:
@@ -83,37 +124,37 @@ def read_audits(store: TableStore) -> DataFrame:
     return parsed.selectExpr("audit_key", "record.*")
 
 
+def export_audits(store: TableStore, path: str) -> DataFrame:
+    """Replace the JSON-lines dataset at `path` by the stored audit records, and return it as read back."""
+    audits = read_audits(store)
+    audits.write.mode("overwrite").json(path, ignoreNullFields=False)
+    exported = store.spark.read.json(path, audits.schema, mode="FAILFAST")
+    if (found := exported.count()) != (expected := audits.count()):
+        raise DataCheckError(f"{path} holds {found} audit records instead of {expected}.")
+    return exported
+
+
 def monitor_arrivals(
     events: DataFrame, objects: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep counts of messages, redeliveries, audited files and failures per UTC hour in which messages were sent."""
-    addressable = addressable_objects(objects)
-
-    def changes_for(batch: DataFrame) -> list[Change]:
-        messages = summarize_messages(judge_arrivals(batch, addressable))
-        seen = batch.limit(0)
-        if SEEN_MESSAGES in store:
-            # With the batch on this side, a small one is broadcast and the history is only scanned.
-            seen = store.read(SEEN_MESSAGES).join(batch.select("message_id").distinct(), "message_id", "left_semi")
-        marked = materialize(messages.join(seen.selectExpr("message_id", "true as seen"), "message_id", "left"))
+
+    def changes_for(batch: DataFrame, scratch: Scratch) -> list[Change]:
         added = aggregate(
-            marked,
+            summarize_messages(_judge_batch(batch, objects, scratch), "is_new"),
             ["timestamp_seconds(unix_seconds(sent_at) - pmod(unix_seconds(sent_at), 3600)) as hour_start"],
-            "count_if(seen is null) as messages",
-            "sum(deliveries) - count_if(seen is null) as redeliveries",
-            "sum(if(seen, 0, files_audited)) as files_audited",
-            "count_if(seen is null and status = 'failed') as failed_messages",
+            "count_if(is_new) as messages",
+            "sum(deliveries) - count_if(is_new) as redeliveries",
+            "sum(if(is_new, files_audited, 0)) as files_audited",
+            "count_if(is_new and status = 'failed') as failed_messages",
         )
         if HOURLY_ACTIVITY in store:
             earlier = store.read(HOURLY_ACTIVITY).join(added, "hour_start", "left_semi").drop("nothing_audited")
             added = aggregate(earlier.unionByName(added), ["hour_start"], *sums(_HOURLY_COUNTS))
         hours = added.selectExpr("*", "files_audited = 0 as nothing_audited")
-        return [
-            store.append(SEEN_MESSAGES, marked.where("seen is null").select("message_id")),
-            store.upsert(HOURLY_ACTIVITY, hours, ["hour_start"]),
-        ]
+        return [store.upsert(HOURLY_ACTIVITY, hours, ["hour_start"])]
 
-    return apply_stream(events, "arrival_activity", store, changes_for, interval)
+    return apply_stream(_with_delivery_counts(events), "arrival_activity", store, changes_for, interval)
 
 
 def arrival_audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,11 +163,26 @@ def arrival_audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     A record is named after its object's identity, so redelivered and late messages change nothing.
     """
     store = TableStore(spark, Layout.for_job(spark, "streams", out_dir).stream("arrival_audit"))
-    events, objects = stream_table(spark, data_dir, "arrival_events"), read_table(spark, data_dir, "stored_objects")
-    audit_arrivals(events, objects, store)
+    audit_data_folder(spark, data_dir, store)
     return read_audits(store)
 
 
+def audit_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the audit up to date, publish it as JSON lines for other tools, and sum the export up per bucket."""
+    layout = Layout.for_job(spark, "streams", out_dir)
+    store = TableStore(spark, layout.stream("arrival_audit"))
+    audit_data_folder(spark, data_dir, store)
+    return aggregate(
+        export_audits(store, layout.export("audit_log")),
+        ["source_bucket"],
+        "count(*) as audit_records",
+        "count(distinct source_file) as distinct_files",
+        "count(version_id) as versioned_records",
+        "count_if(content_type is null) as untyped_records",
+        "sum(size_bytes) as total_bytes",
+    )
+
+
 def arrival_activity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow the notifications, and keep counts of messages, audited files and failures per hour sent.
 

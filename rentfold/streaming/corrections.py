@@ -3,44 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rentfold.functions.measures import RATES, row_rates
 from rentfold.functions.text import code_list
 from rentfold.operators.constraints import breaks, flag_violations
-from rentfold.operators.merge import upsert
+from rentfold.operators.frames import aggregate
+from rentfold.operators.merge import greatest_per_key
 from rentfold.plans.mart.batches import as_loaded
 from rentfold.plans.mart.model import Mart
-from rentfold.plans.mart.reports import monthly_dashboard
-from rentfold.runtime import materialize
+from rentfold.plans.mart.reports import DASHBOARD_MEASURES
+from rentfold.runtime import Scratch
 from rentfold.sources.datasets import distinct_months
 from rentfold.sources.layout import Layout
-from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS, STAGED_FACTS
+from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS, STAGED_FACTS, TOTAL
 from rentfold.sources.store import Change
 from rentfold.sources.tables import stream_table
-from rentfold.streaming.runner import apply_stream
+from rentfold.streaming.runner import apply_stream, keys_of
 
 DASHBOARD = "dashboard"
 REJECTED_CORRECTIONS = "rejected_corrections"
 
+# The dashboard's sums are exact, so they can be moved by differences. `known_areas` tells no area from one of zero.
+_SUMS = {
+    **{name: "bigint" if FACTS.types[name] == "int" else TOTAL for name in DASHBOARD_MEASURES if name not in RATES},
+    "known_areas": "bigint",
+}
 
-def _dashboard_so_far(mart: Mart) -> DataFrame:
-    """The stored dashboard, unless there is none yet or another job has changed the facts since."""
-    if DASHBOARD in mart and mart.last_change(DASHBOARD) >= mart.last_change(FACTS.name):
-        return mart.read(DASHBOARD)
-    return monthly_dashboard(mart.table(FACTS))
+
+def _contributions(facts: DataFrame, sign: str = "+") -> DataFrame:
+    counted = facts.selectExpr("*", "int(floor_area_sqm is not null) as known_areas")
+    return counted.selectExpr("month", *(f"{sign}cast({name} as {kind}) as {name}" for name, kind in _SUMS.items()))
+
+
+def _moved_dashboard(mart: Mart, replaced: DataFrame, replacing: DataFrame) -> DataFrame:
+    """The dashboard after some facts are replaced. All facts are summed only if another job has changed them."""
+    if DASHBOARD in mart and (FACTS.name not in mart or mart.last_change(DASHBOARD) >= mart.last_change(FACTS.name)):
+        so_far = mart.read(DASHBOARD).select("month", *_SUMS)
+    else:
+        so_far = _contributions(mart.table(FACTS))
+    terms = so_far.union(_contributions(replacing)).union(_contributions(replaced, "-"))
+    totals = aggregate(terms, ["month"], *(f"cast(sum({name}) as {kind}) as {name}" for name, kind in _SUMS.items()))
+    area = "if(known_areas > 0, floor_area_sqm, null) as floor_area_sqm"
+    return totals.selectExpr("* except (floor_area_sqm)", area).selectExpr("*", *row_rates())
 
 
 def apply_corrections(staged: DataFrame, mart: Mart, interval: str | None = None) -> StreamingQuery:
-    """Judge each staged row by itself, upsert the sound ones, and recompute the dashboard of the months they touch."""
+    """Judge each staged row by itself, write the facts that the sound ones set, and move the dashboard by as much."""
 
-    def changes_for(batch: DataFrame) -> list[Change]:
+    def changes_for(batch: DataFrame, scratch: Scratch) -> list[Change]:
+        of_batch = keys_of(batch, DIM_PROPERTY.key, scratch)
         broken = code_list({name: breaks(name) for name in STAGED_FACTS.row_constraints})
-        flagged = flag_violations(batch, STAGED_FACTS, {DIM_PROPERTY: mart.table(DIM_PROPERTY)})
-        judged = materialize(flagged.selectExpr(*batch.columns, f"{broken} as broken_constraints"))
+        flagged = flag_violations(batch, STAGED_FACTS, {DIM_PROPERTY: of_batch(mart.table(DIM_PROPERTY))})
+        judged = scratch.table(flagged.selectExpr(*batch.columns, f"{broken} as broken_constraints"))
         sound = as_loaded(judged.where("broken_constraints is null"))
         months = distinct_months(sound)
-        facts = materialize(mart.facts_with_loads(sound, months))
+        touched = sound.select(*FACTS.key).distinct()
+        replaced = scratch.table(mart.tracked_facts(months, of_batch).join(touched, list(FACTS.key), "left_semi"))
+        replacing = scratch.table(greatest_per_key(sound.unionByName(replaced), FACTS.key, ["last_load_id"]))
         return [
-            *mart.fact_changes(facts, months),
-            mart.replace(DASHBOARD, upsert(_dashboard_so_far(mart), monthly_dashboard(facts), ["month"])),
+            *mart.corrections(replacing, months),
+            mart.replace(DASHBOARD, _moved_dashboard(mart, replaced, replacing)),
             mart.append(REJECTED_CORRECTIONS, judged.where("broken_constraints is not null")),
         ]
 
@@ -54,4 +75,4 @@ def dashboard_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     mart = Mart.copy_of(spark, data_dir, Layout.for_job(spark, "streams", out_dir))
     apply_corrections(stream_table(spark, data_dir, "stage_property_month"), mart)
-    return mart.read(DASHBOARD)
+    return mart.read(DASHBOARD).select("month", *DASHBOARD_MEASURES)

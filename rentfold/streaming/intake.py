@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rentfold.plans.ingest.deliveries import summarize_deliveries
+from rentfold.runtime import Scratch
 from rentfold.sources.layout import Layout
 from rentfold.sources.store import Change, TableStore
 from rentfold.sources.tables import stream_table
@@ -32,7 +33,7 @@ def delivery_states(files: DataFrame) -> DataFrame:
 def track_deliveries(files: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Check each file on arrival. Spark's state store keeps five verdicts per delivery and emits those that change."""
 
-    def changes_for(changed: DataFrame) -> list[Change]:
+    def changes_for(changed: DataFrame, _: Scratch) -> list[Change]:
         return [store.upsert(DELIVERY_STATES, changed, ["delivery_id"])]
 
     return apply_stream(delivery_states(files), "delivery_intake", store, changes_for, interval)

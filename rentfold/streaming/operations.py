@@ -8,7 +8,7 @@ from rentfold.plans.portfolio import Portfolio, accepted_portfolio
 from rentfold.runtime import materialize
 from rentfold.sources.extracts import METER_READINGS, WORK_ORDERS
 from rentfold.sources.layout import Layout
-from rentfold.sources.store import TableStore
+from rentfold.sources.store import Narrowing, TableStore
 from rentfold.sources.tables import stream_table
 from rentfold.streaming.running_totals import RunningTotals
 
@@ -21,7 +21,7 @@ _ENERGY_PARTS = {"exact_kwh": _EXACT_ENERGY, "remainder_kwh": f"energy_kwh - dou
 def service_level_totals(store: TableStore) -> RunningTotals:
     """Order counts and compliance per property and month opened."""
 
-    def with_rate(totals: DataFrame) -> DataFrame:
+    def with_rate(totals: DataFrame, _: Narrowing) -> DataFrame:
         return totals.selectExpr("*", f"{ratio('sla_compliant_orders', 'resolved_orders')} as sla_compliance_rate")
 
     counts = {name: f"int({condition})" for name, condition in ORDER_COUNTS.items()}
@@ -32,8 +32,9 @@ def energy_totals(store: TableStore, portfolio: Portfolio) -> RunningTotals:
     """Energy per property and month, and its intensity over the area of all the property's units."""
     areas = materialize(portfolio.property_sizes.select("property_id", "floor_area_sqm"))
 
-    def with_intensity(totals: DataFrame) -> DataFrame:
-        energy = totals.join(areas, "property_id").selectExpr("*", "double(exact_kwh) + remainder_kwh as energy_kwh")
+    def with_intensity(totals: DataFrame, narrow: Narrowing) -> DataFrame:
+        located = totals.join(narrow(areas), "property_id")
+        energy = located.selectExpr("*", "double(exact_kwh) + remainder_kwh as energy_kwh")
         return energy.selectExpr("*", f"{row_rate('energy_intensity_kwh_sqm')} as energy_intensity_kwh_sqm")
 
     return RunningTotals(METER_READINGS, "reading_month", _ENERGY_PARTS, store, with_intensity)

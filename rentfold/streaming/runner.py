@@ -1,40 +1,51 @@
 """Applies a stream to stored tables exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rentfold.operators.sieve import Sieve
+from rentfold.runtime import STATE_SETTINGS, Scratch, settings_applied
 from rentfold.sources.files import join_path
-from rentfold.sources.store import Change, TableStore
+from rentfold.sources.store import Change, Narrowing, TableStore
+
+
+def keys_of(batch: DataFrame, keys: Sequence[str], scratch: Scratch) -> Narrowing:
+    """Narrows a large table to about the keys that a batch has, so that a join with it shuffles no more than those."""
+    key = f"struct({', '.join(keys)})"
+    sieve = cache(lambda: Sieve(batch.selectExpr(f"{key} as id"), scratch))
+    return lambda table: sieve().passing(table, key)
 
 
 def apply_stream(
     stream: DataFrame,
     name: str,
     store: TableStore,
-    changes_for: Callable[[DataFrame], Sequence[Change]],
+    changes_for: Callable[[DataFrame, Scratch], Sequence[Change]],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Commit the changes of every micro-batch together with its number.
 
-    After a stop Spark delivers the last batch again, and the committed number tells whether it is still to be done.
-    Without `interval`, the stream takes in what is there and has ended when this returns. With one, such as
-    `"1 minute"`, it keeps running.
+    `changes_for` gets the batch as a stored table, and scratch space that lasts until the commit. After a stop Spark
+    delivers the last batch again, and the committed number tells whether it is still to be done. Without `interval`,
+    the stream takes in what is there and has ended when this returns. With one, such as `"1 minute"`, it keeps running.
     """
     progress = f"last_batch_of_{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get(progress, -1):
-            store.commit(*changes_for(batch), **{progress: batch_id})
-        else:
-            # Stateful operators save their state only if the batch is consumed.
-            batch.write.format("noop").mode("overwrite").save()
+        with Scratch(store.spark) as scratch:
+            # Stateful operators save their state only if the batch is consumed, even one that is committed already.
+            stored = scratch.table(batch)
+            if batch_id > store.notes.get(progress, -1):
+                store.commit(*changes_for(stored, scratch), **{progress: batch_id})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     writer = writer.option("checkpointLocation", join_path(store.root, "checkpoints", name))
-    if interval:
-        return writer.trigger(processingTime=interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    with settings_applied(store.spark, STATE_SETTINGS):
+        query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    if not interval:
+        query.awaitTermination()
+        store.release_superseded()
     return query

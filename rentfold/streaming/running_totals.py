@@ -1,8 +1,8 @@
 """Monthly totals per property over a stream of raw rows that are validated as they come.
 
-A verdict is not final on arrival: a later rival withdraws a row that has been counted. So a ledger keeps every distinct
-row with its verdict. A micro-batch is judged together with just the ledger rows that share a unique key with it, and
-the totals move by the rows whose verdict changed. History is scanned for those rivals, but never judged again.
+A verdict is not final on arrival: a later rival withdraws a row that has been counted. So Spark's state store keeps,
+per unique key, the first row that claimed it and whether another has contested it. A micro-batch is judged together
+with just the first rows that it displaces. The totals move by the difference, and rejected rows are only appended.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,106 +12,145 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rentfold.functions.measures import month_of
-from rentfold.functions.text import join_codes, split_codes
-from rentfold.operators.duplicates import count_copies
-from rentfold.operators.frames import aggregate, sums
-from rentfold.operators.joins import lookup
+from rentfold.functions.text import join_codes, split_codes, trimmed
+from rentfold.operators.frames import aggregate, sums, union_all
+from rentfold.operators.joins import hot_keys, lookup
+from rentfold.period import Period
 from rentfold.plans.portfolio import Portfolio
-from rentfold.plans.quality.validation import as_text, hot_raw_keys, judge, rejected_rows, unique_keys, with_unique_keys
-from rentfold.runtime import materialize
+from rentfold.plans.quality.rules import EXACT_DUPLICATE
+from rentfold.plans.quality.validation import flag_of, judge, packed_rows, rejected_rows, unique_keys, with_unique_keys
+from rentfold.runtime import Scratch, measured
 from rentfold.sources.extracts import Source
-from rentfold.sources.store import Change, TableStore
-from rentfold.streaming.runner import apply_stream
+from rentfold.sources.store import Change, Narrowing, TableStore
+from rentfold.streaming.runner import apply_stream, keys_of
 
 _GRAIN = ["property_id", "month"]
-_VERDICT = ["raw", "copies", "reason_code", "copy_reason_code"]
 
 
 @dataclass(frozen=True)
 class RunningTotals:
     """Sums of `measures` over a source's accepted rows, per property and month of `date_column`.
 
-    The stored table also has `row_count`, and whatever columns `derive` adds to the sums.
+    The stored table also has `row_count`, and whatever columns `derive` adds to the sums. For that it gets a way to
+    narrow other tables to the properties concerned.
     """
 
     source: Source
     date_column: str
     measures: Mapping[str, str]
     store: TableStore
-    derive: Callable[[DataFrame], DataFrame]
+    derive: Callable[[DataFrame, Narrowing], DataFrame]
 
     def follow(self, rows: DataFrame, portfolio: Portfolio, interval: str | None = None) -> StreamingQuery:
         """Take in a stream of text rows, with the portfolio's properties and units held fixed."""
-        units = materialize(portfolio.units.select("unit_id", "property_id"))
+        units = measured(portfolio.units.select("unit_id", "property_id"))
 
-        def changes_for(batch: DataFrame) -> list[Change]:
-            distinct = self._with_history(as_text(batch, self.source))
-            judged = judge(distinct, self.source, units, portfolio.period, hot_raw_keys(batch, self.source))
-            return self._changes(materialize(self._against_earlier_verdicts(judged)))
+        def changes_for(batch: DataFrame, scratch: Scratch) -> list[Change]:
+            judged = self._judge(batch, units, portfolio.period, scratch)
+            return self._changes(self._with_change(judged, scratch), scratch)
 
-        return apply_stream(rows, self.source.name, self.store, changes_for, interval)
+        return apply_stream(self._with_claims(rows), self.source.name, self.store, changes_for, interval)
 
     def totals(self) -> DataFrame:
         """The property-months that have accepted rows."""
         return self.store.read(self._table("totals")).where("row_count > 0")
 
     def quarantine(self) -> DataFrame:
-        """The rejected rows so far, withdrawn ones included, with their original text and reasons."""
-        return rejected_rows(self.store.read(self._table("quarantine")))
+        """The rejected rows so far, withdrawn ones included, with their original text and all reasons found since."""
+        codes = f"array_distinct(flatten(collect_set({split_codes('reason_code')})))"
+        verdicts = aggregate(
+            self.store.read(self._table("rejections")),
+            ["raw"],
+            "sum(rejected_copies) + int(any(was_counted)) as copies",
+            f"{join_codes(codes)} as reason_code",
+            "max(copy_reason_code) as copy_reason_code",
+        )
+        return rejected_rows(verdicts)
 
     def _table(self, role: str) -> str:
         return f"{self.source.name}_{role}"
 
     @property
-    def _key_columns(self) -> list[str]:
-        return [column for keys in unique_keys(self.source).values() for column in keys]
-
-    def _with_history(self, text: DataFrame) -> DataFrame:
-        """The batch's distinct rows and their earlier copies and rivals, with whether each was `counted` so far."""
-        never_judged = ["0 as counted", "string(null) as earlier_reasons"]
-        if self._table("ledger") not in self.store:
-            return count_copies(text).selectExpr("*", *never_judged)
-        keyed = with_unique_keys(text, self.source)
-
-        def sharing_a_key(ledger: DataFrame) -> DataFrame:
-            marks = {f"shares_{keys[0]}": keys for keys in unique_keys(self.source).values()}
-            for mark, keys in marks.items():
-                ledger = lookup(ledger, keyed.selectExpr(*keys, f"true as {mark}").distinct(), keys, "left")
-            return ledger.where(" or ".join(marks)).drop(*marks)
-
-        earlier = self.store.read(self._table("ledger"), sharing_a_key)
-        rows = text.selectExpr("*", "1L as copies", *never_judged).union(
-            earlier.selectExpr("raw.*", "copies", "int(reason_code is null)", "reason_code")
+    def _claims(self) -> dict[str, str]:
+        """Each unique key as one value, by the reason for sharing it."""
+        return {
+            code: f"array({', '.join(f'string({column})' for column in columns)})"
+            for code, columns in unique_keys(self.source).items()
+        }
+
+    def _with_claims(self, rows: DataFrame) -> DataFrame:
+        """The `raw` text of every arriving row, and the state of each `claim` that is contested or was made before."""
+        packed = packed_rows(rows, self.source)
+        each_claim = f"explode(array({', '.join(self._claims.values())})) as claim"
+        # The time of a batch is kept in its checkpoint, so the first row stays the first through any replay.
+        states = aggregate(
+            packed.selectExpr("raw", "now() as seen_at", each_claim),
+            ["claim"],
+            "min(struct(seen_at, raw)).raw as raw",
+            "min(seen_at) < max(seen_at) as came_earlier",
+            "min(raw) <> max(raw) as contested",
         )
-        folded = ["sum(copies) as copies", "max(counted) as counted", "max(earlier_reasons) as earlier_reasons"]
-        # Validation reads these rows more than once, and the ledger should be scanned only once.
-        return materialize(aggregate(rows, self.source.columns, *folded))
-
-    def _against_earlier_verdicts(self, judged: DataFrame) -> DataFrame:
-        """Add `change`: 1 for a row that counts from now on, -1 for one that is withdrawn, and 0 otherwise."""
-        # A ledger row may owe a reason to a rival that this batch does not touch. Rivals never leave, so reasons stay.
-        both = join_codes(f"array_union({split_codes('reason_code')}, {split_codes('earlier_reasons')})")
-        return judged.selectExpr(
+        return union_all([packed.select("raw"), states.where("came_earlier or contested")])
+
+    def _judge(self, batch: DataFrame, units: DataFrame, period: Period, scratch: Scratch) -> DataFrame:
+        """Verdicts on the distinct rows that arrived, and on the first rows of earlier batches whose keys they claim.
+
+        A row `is_sound` if nothing but a rival can speak against it.
+        """
+        counts = ["count_if(claim is null) as arrivals", "any(claim is not null) as came_earlier"]
+        concerned = aggregate(batch.where("claim is null or came_earlier"), ["raw"], *counts)
+        rows = scratch.table(with_unique_keys(concerned, self.source))
+        unit_id = trimmed("raw.unit_id")
+        hot = hot_keys(rows, [unit_id], *([claim] for claim in self._claims.values()))
+        units = keys_of(rows.selectExpr(f"{unit_id} as unit_id"), ["unit_id"], scratch)(units)
+        for code, claim in self._claims.items():
+            contested = batch.where("contested").selectExpr("claim", f"true as {flag_of(code)}")
+            rows = lookup(rows.selectExpr("*", f"{claim} as claim"), contested, ["claim"], "left", hot).drop("claim")
+        # Copies of a row may come in different batches, so each row is asked for the reasons that a copy would have.
+        judged = judge(rows.selectExpr("*", "2L as copies"), self.source, units, period, hot).selectExpr(
             "raw",
-            "copies",
-            f"if(earlier_reasons is null, reason_code, {both}) as reason_code",
+            "arrivals",
+            "came_earlier",
+            "reason_code",
             "copy_reason_code",
-            *self._key_columns,
-            "int(reason_code is null and earlier_reasons is null) - counted as change",
+            f"copy_reason_code = '{EXACT_DUPLICATE}' as is_sound",
             "property_id",
             f"{month_of(self.date_column)} as month",
             *(f"{measure} as {name}" for name, measure in self.measures.items()),
         )
-
-    def _changes(self, judged: DataFrame) -> list[Change]:
+        return scratch.table(judged)
+
+    def _with_change(self, judged: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add `change`: 1 for a row that counts from now on, -1 for one that is withdrawn, and 0 otherwise.
+
+        A sound row that is displaced was counted, unless it is on the short list of those that had a rival before.
+        """
+        is_displaced = "came_earlier and is_sound and reason_code is not null"
+        displaced = judged.where(is_displaced).selectExpr("*", "-1 as change")
+        if self._table("rivalled") in self.store and not displaced.isEmpty():
+            listed = self.store.read(self._table("rivalled"), keys_of(displaced, ["raw"], scratch))
+            displaced = displaced.join(listed.distinct().selectExpr("raw", "true as listed"), "raw", "left")
+            displaced = displaced.selectExpr(*judged.columns, "if(listed, 0, change) as change")
+        others = judged.where(f"not ({is_displaced})")
+        return others.selectExpr("*", "int(reason_code is null and not came_earlier) as change").union(displaced)
+
+    def _changes(self, judged: DataFrame, scratch: Scratch) -> list[Change]:
         signed = [f"sum(if(change > 0, {name}, -{name})) as {name}" for name in self.measures]
-        totals = moves = aggregate(judged.where("change <> 0"), _GRAIN, "sum(change) as row_count", *signed)
+        totals = scratch.table(aggregate(judged.where("change <> 0"), _GRAIN, "sum(change) as row_count", *signed))
+        of_properties = keys_of(totals, ["property_id"], scratch)
         if self._table("totals") in self.store:
-            earlier = self.store.read(self._table("totals"), lambda rows: rows.join(moves, _GRAIN, "left_semi"))
-            totals = aggregate(earlier.select(moves.columns).union(moves), _GRAIN, *sums(["row_count", *self.measures]))
-        rejected = judged.where("reason_code is not null or copies > 1")
+            earlier = self.store.read(self._table("totals"), of_properties).join(totals, _GRAIN, "left_semi")
+            totals = aggregate(earlier[totals.columns].union(totals), _GRAIN, *sums(["row_count", *self.measures]))
+        rejections = judged.selectExpr(
+            "raw",
+            "arrivals - greatest(change, 0) as rejected_copies",
+            "reason_code is null or change < 0 as was_counted",
+            "reason_code",
+            "copy_reason_code",
+        ).where("rejected_copies > 0 or reason_code is not null")
+        rivalled = judged.where("is_sound and reason_code is not null and (change < 0 or not came_earlier)")
         return [
-            self.store.upsert(self._table("ledger"), judged.selectExpr(*_VERDICT, *self._key_columns), ["raw"]),
-            self.store.upsert(self._table("quarantine"), rejected.selectExpr(*_VERDICT), ["raw"]),
-            self.store.upsert(self._table("totals"), self.derive(totals), _GRAIN),
+            self.store.append(self._table("rivalled"), rivalled.select("raw")),
+            self.store.append(self._table("rejections"), rejections),
+            self.store.upsert(self._table("totals"), self.derive(totals, of_properties), _GRAIN),
         ]

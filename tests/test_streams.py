@@ -1,21 +1,25 @@
 """Streams end in the result of one batch over all rows, however rows are split and wherever a run stops."""
 
+import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rentfold import queries
 from rentfold.plans.mart.model import Mart
 from rentfold.plans.portfolio import accepted_portfolio
+from rentfold.sources.mart_tables import FACTS
 from rentfold.sources.store import TableStore
 from rentfold.sources.tables import stream_table
-from rentfold.streaming.arrivals import PROBLEMS
+from rentfold.streaming.arrivals import PROBLEMS, read_audit_counts
 from rentfold.streaming.corrections import REJECTED_CORRECTIONS
 from rentfold.streaming.intake import DELIVERY_STATES, track_deliveries
 from rentfold.streaming.operations import energy_totals, service_level_totals
 from tests.support import by_hand
 from tests.support.results import assert_as_stated, assert_same_rows, rows_of, stated_rows
+from tests.support.small_portfolio import FEBRUARY, JANUARY, MART, raw_with, staged_fact, stored_fact
 from tests.support.tables import write_tables
 
 
@@ -65,8 +69,25 @@ def test_each_object_is_audited_once_and_problems_are_kept(spark, run_roughly, o
         for index, entry in enumerate(judged)
         if entry.outcome in (*by_hand.FAILURES, "superseded")
     ]
-    problems = TableStore(spark, layout.stream("arrival_audit")).read(PROBLEMS)
-    assert_same_rows(rows_of(problems, "message_id", "record_index", "outcome"), expected)
+    store = TableStore(spark, layout.stream("arrival_audit"))
+    assert_same_rows(rows_of(store.read(PROBLEMS), "message_id", "record_index", "outcome"), expected)
+    audited = sum(len(by_hand.audited(judged)) for judged in by_hand.judged_messages(odd_dir).values())
+    superseded = sum(outcome == "superseded" for *_, outcome in expected)
+    assert read_audit_counts(store) == (audited, len(expected) - superseded, superseded)
+
+
+def test_any_json_reader_finds_each_audit_record_once_in_the_export(spark, odd_dir, layout):
+    audits, folder = by_hand.audits(odd_dir), layout.export("audit_log")
+    for _ in range(2):
+        summary = rows_of(queries.audit_log_export(spark, odd_dir, layout.root))
+    lines = [line for path in Path(folder).glob("*.json") for line in path.read_bytes().splitlines()]
+    assert_same_rows([tuple(json.loads(line).values()) for line in lines], audits)
+    assert spark.read.json(folder).count() == len(audits)
+    expected = []
+    for bucket in {audit[1] for audit in audits}:
+        _, _, files, sizes, types, versions, *_ = zip(*(audit for audit in audits if audit[1] == bucket), strict=True)
+        expected.append((bucket, len(files), len(set(files)), sum(map(bool, versions)), types.count(None), sum(sizes)))
+    assert_same_rows(summary, expected)
 
 
 def test_late_and_redelivered_messages_count_in_the_hour_they_were_sent(run_roughly, odd_dir, configure):
@@ -102,6 +123,34 @@ def test_an_older_correction_never_overwrites_a_newer_one(spark, run_roughly, od
     assert_same_rows(set_aside, stated_rows("checked_stage_rows", odd_dir, broken))
 
 
+def rows_written_by(job, layout):
+    before = set(Path(layout.root).rglob("*.parquet"))
+    job()
+    return sum(pq.read_metadata(path).num_rows for path in set(Path(layout.root).rglob("*.parquet")) - before)
+
+
+def test_one_more_row_with_a_blank_id_does_not_rewrite_the_earlier_ones(spark, tmp_path, layout):
+    *earlier, late = [("", "01-a", "2026-01-05", "", "LOW", "", str(cost), "OPEN") for cost in range(500)]
+    data_dir = write_tables(tmp_path / "data", raw_with(work_orders=earlier))
+    queries.work_order_sla_stream(spark, data_dir, layout.root)
+    write_tables(data_dir, {"raw_work_orders": [late]})
+    assert rows_written_by(lambda: queries.work_order_sla_stream(spark, data_dir, layout.root), layout) == 2
+    assert service_level_totals(TableStore(spark, layout.stream("service_levels"))).quarantine().count() == 500
+
+
+def test_a_correction_writes_one_fact_and_a_later_load_takes_it_in(spark, tmp_path, layout):
+    others = [stored_fact(f"p{number}", JANUARY) for number in range(300)]
+    corrections = [staged_fact(1, "01", month, open_orders=50) for month in (JANUARY, FEBRUARY)]
+    tables = {**MART, FACTS.name: MART[FACTS.name] + others, "stage_property_month": corrections}
+    data_dir = write_tables(tmp_path / "data", tables)
+    assert rows_written_by(lambda: queries.dashboard_stream(spark, data_dir, layout.root), layout) < 10
+
+    load = write_tables(tmp_path / "load", {"stage_property_month": [staged_fact(2, "01", JANUARY, open_orders=60)]})
+    facts = queries.fact_batch_upsert(spark, load, layout.root)
+    assert dict(rows_of(facts.where("open_orders > 2"), "month", "open_orders")) == {JANUARY: 60, FEBRUARY: 50}
+    assert facts.count() == 304
+
+
 @pytest.mark.parametrize(
     "job, expected",
     [
