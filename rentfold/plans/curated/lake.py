@@ -28,6 +28,11 @@ _DATA_FILES_ONLY = {
 }
 
 
+def own_table_name(layout: Layout) -> str:
+    """A table name for the lake of one output folder, since all folders share the catalog."""
+    return f"{LAKE_TABLE}_{hashlib.sha256(layout.lake.encode()).hexdigest()[:12]}"
+
+
 def _register(spark: SparkSession, table: str, location: str) -> None:
     """Create the table if it is absent, and refuse one of that name that belongs to other files."""
     columns = schema_of({**KPI_TYPES, "month": "string"})
@@ -46,6 +51,12 @@ def _sync_partitions(spark: SparkSession, table: str) -> list[str]:
     return sorted(row.partition.removeprefix("month=") for row in spark.sql(f"show partitions {table}").collect())
 
 
+def register_lake(spark: SparkSession, lake_dir: str, table: str = LAKE_TABLE) -> None:
+    """Make a published lake known to a catalog that does not have it yet. No file is changed."""
+    _register(spark, table, qualified(spark, join_path(lake_dir, LAKE_PREFIX)))
+    _sync_partitions(spark, table)
+
+
 def publish_to_lake(spark: SparkSession, layout: Layout, lake_dir: str, table: str = LAKE_TABLE) -> None:
     """Replace the lake's copy of the curated table, register it as `table`, and confirm that every month shows."""
     location = qualified(spark, join_path(lake_dir, LAKE_PREFIX))
@@ -94,10 +105,8 @@ def lake_publish(
     """Publish the curated table to the lake, and read property counts and energy per month through the catalog."""
     layout = Layout.for_job(spark, "lake", out_dir)
     curate(accepted_portfolio(spark, data_dir, period), layout)
-    # The catalog is shared, so each lake folder gets a table name of its own.
-    table = f"{LAKE_TABLE}_{hashlib.sha256(layout.lake.encode()).hexdigest()[:12]}"
-    publish_to_lake(spark, layout, layout.lake, table)
-    return energy_by_month(spark.table(table))
+    publish_to_lake(spark, layout, layout.lake, own_table_name(layout))
+    return energy_by_month(spark.table(own_table_name(layout)))
 
 
 def top_occupancy_months(

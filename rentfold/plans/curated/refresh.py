@@ -1,103 +1,187 @@
 """Keeps the curated table current as deliveries arrive, recomputing only the properties that they affect.
 
-The refreshed table, the delivered rows and the list of applied deliveries are committed together, so a refresh that
-stops or runs twice ends in the same table. The raw tables are scanned for the ids concerned, but shuffled only if
-those are too many to broadcast.
+It is the same table that loading and publishing read. Each month folder is divided into shards of properties, and a
+refresh rewrites only the shards that it touches. The raw tables are sieved while they are scanned, so only the rows of
+affected properties are shuffled.
+
+New shards are first committed together with their deliveries, and then copied into place. A refresh that stops in
+between is finished by the next one.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentfold.errors import SettingsError
 from rentfold.functions.text import cleaned
-from rentfold.operators.frames import union_all
-from rentfold.operators.joins import lookup
+from rentfold.operators.frames import schema_of, union_all
+from rentfold.operators.joins import lookup, salted_lookup
+from rentfold.operators.sieve import Sieve
 from rentfold.period import DEFAULT_PERIOD, Period
-from rentfold.plans.curated.kpis import checked_kpis
+from rentfold.plans.curated.kpis import KPI_TYPES, checked_kpis, read_curated
 from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.replay import with_delivered_rows
-from rentfold.runtime import measured, side_by_side
-from rentfold.sources.extracts import PROPERTIES, SOURCES, UNIT_CHILDREN, UNITS, Source
+from rentfold.runtime import Scratch, side_by_side
+from rentfold.sources.extracts import PROPERTIES, UNIT_CHILDREN, UNITS, Source
+from rentfold.sources.files import exists, join_path, publish_json
 from rentfold.sources.layout import Layout
+from rentfold.sources.staging import read_staging, write_staging
 from rentfold.sources.store import TableStore
 from rentfold.sources.tables import read_table
 
-KPIS = "property_month_kpis"
 APPLIED_DELIVERIES = "applied_deliveries"
 DELIVERED_ROWS = "delivered_rows"
+PENDING_KPIS = "pending_kpis"
+PENDING_PROPERTIES = "pending_properties"
+
+LEAST_SHARDS = 16
+PROPERTIES_PER_SHARD = 100_000
 
 
 def _ids(rows: DataFrame, column: str) -> DataFrame:
-    return rows.selectExpr(f"{cleaned(column)} as id")
+    """The ids in a column. Blank ones tie no rows together, since rows with them are rejected in any case."""
+    return rows.selectExpr(f"{cleaned(column)} as id").where("id <> ''")
 
 
-def _id_set(*ids: DataFrame) -> DataFrame:
-    return measured(union_all(ids).distinct())
+def _sieved(extracts: Extracts, source: Source, column: str, ids: Sieve) -> DataFrame:
+    return ids.passing(extracts.raw(source), cleaned(column))
 
 
-def _having(extracts: Extracts, source: Source, column: str, ids: DataFrame) -> DataFrame:
-    """The raw rows of a source whose trimmed `column` is among the distinct `ids`."""
-    rows = extracts.raw(source).selectExpr("*", f"{cleaned(column)} as id")
-    return lookup(rows, ids, ["id"], "left_semi", extracts.hot_keys(source)).drop("id")
+def _with_ids(extracts: Extracts, source: Source, ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """Exactly the raw rows with one of the ids. The join sees only what a sieve lets through."""
+    passed = _sieved(extracts, source, source.key, Sieve(ids, scratch)).selectExpr("*", f"{cleaned(source.key)} as id")
+    return salted_lookup(scratch.table(passed), ids.distinct(), ["id"], "left_semi").drop("id")
 
 
-def affected_properties(extracts: Extracts, new_rows: DataFrame) -> DataFrame:
-    """The `id` of every property whose figures the new rows can change. `extracts` already include them.
+def affected_properties(known: Extracts, new_rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `id` of every property whose figures change if the new rows join the `known` ones.
 
     A new row can change its own verdict and that of every row with its id, wherever that row belongs. Overlaps and
     competing readings stay within a unit, so they add no further property.
     """
-    new_ids = {source: _ids(source_rows(new_rows, source), source.key) for source in SOURCES}
-    touched = [_having(extracts, source, source.key, new_ids[source].distinct()) for source in UNIT_CHILDREN]
-    unit_ids = _id_set(new_ids[UNITS], *(_ids(rows, "unit_id") for rows in touched))
-    units = _having(extracts, UNITS, "unit_id", unit_ids)
-    return _id_set(new_ids[PROPERTIES], _ids(units, "property_id"))
-
-
-def narrowed_to(extracts: Extracts, property_ids: DataFrame) -> Extracts:
-    """The raw rows that decide the figures of the given properties: their own, and all that share an id with those."""
-
-    def with_rivals(source: Source, parent_ids: DataFrame) -> DataFrame:
-        own = _having(extracts, source, source.parent.key, parent_ids)
-        return measured(_having(extracts, source, source.key, _id_set(_ids(own, source.key))))
-
-    units = with_rivals(UNITS, property_ids)
-    unit_ids = _ids(units, "unit_id").distinct()
-    narrowings = [partial(with_rivals, source, unit_ids) for source in UNIT_CHILDREN]
-    rows = {
-        PROPERTIES: _having(extracts, PROPERTIES, "property_id", property_ids),
-        UNITS: units,
-        **dict(zip(UNIT_CHILDREN, side_by_side(units.sparkSession, *narrowings), strict=True)),
-    }
-    return Extracts(rows.__getitem__, extracts.period)
-
-
-def refresh_kpis(extracts: Extracts, files: DataFrame, store: TableStore) -> None:
-    """Take in the complete deliveries among `files` that are not applied yet. The first run builds the table."""
-    months = extracts.period.months
-    if KPIS not in store:
-        store.commit(store.replace_months(KPIS, checked_kpis(extracts.accepted), months), months=months)
-    if store.notes["months"] != months:
-        raise SettingsError(f"{store.root} holds the months {store.notes['months']}; use a new folder for {months}.")
-    if APPLIED_DELIVERIES in store:
-        files = lookup(files, store.read(APPLIED_DELIVERIES), ["delivery_id"], "left_anti")
-        extracts = with_delivered_rows(extracts, store.read(DELIVERED_ROWS))
-    new_rows = measured(complete_delivery_rows(files))
-    if new_rows.isEmpty():
-        return
-
-    extracts = with_delivered_rows(extracts, new_rows)
-    affected = affected_properties(extracts, new_rows)
-    recomputed = checked_kpis(narrowed_to(extracts, affected).accepted)
-    # An affected property that is no longer accepted has no recomputed rows, and so drops out.
-    untouched = store.read(KPIS).join(affected.selectExpr("id as property_id"), "property_id", "left_anti")
-    store.commit(
-        store.replace_months(KPIS, untouched.unionByName(recomputed), months),
-        store.append(DELIVERED_ROWS, new_rows),
-        store.append(APPLIED_DELIVERIES, new_rows.select("delivery_id").distinct()),
+
+    def parents_touched(source: Source, *more_ids: DataFrame) -> DataFrame:
+        new = source_rows(new_rows, source)
+        earlier = _with_ids(known, source, union_all([_ids(new, source.key), *more_ids]), scratch)
+        return scratch.table(_ids(new.unionByName(earlier), source.parent.key).distinct())
+
+    unit_ids = side_by_side(scratch.spark, *(partial(parents_touched, source) for source in UNIT_CHILDREN))
+    new_properties = _ids(source_rows(new_rows, PROPERTIES), PROPERTIES.key)
+    return scratch.table(new_properties.union(parents_touched(UNITS, *unit_ids)).distinct())
+
+
+def narrowed_to(extracts: Extracts, property_ids: DataFrame, scratch: Scratch) -> Extracts:
+    """The raw rows that decide the figures of the given properties: their own, and all that share an id with those.
+
+    Other rows that slip through do no harm, since they belong to none of these properties.
+    """
+
+    def with_rivals(source: Source, parent_ids: Sieve) -> DataFrame:
+        own = _sieved(extracts, source, source.parent.key, parent_ids)
+        return scratch.table(_sieved(extracts, source, source.key, Sieve(_ids(own, source.key), scratch)))
+
+    properties, units = side_by_side(
+        scratch.spark,
+        lambda: scratch.table(_with_ids(extracts, PROPERTIES, property_ids, scratch)),
+        lambda: with_rivals(UNITS, Sieve(property_ids, scratch)),
     )
+    of_units = Sieve(_ids(units, "unit_id"), scratch)
+    children = side_by_side(scratch.spark, *(partial(with_rivals, source, of_units) for source in UNIT_CHILDREN))
+    rows = {PROPERTIES: properties, UNITS: units, **dict(zip(UNIT_CHILDREN, children, strict=True))}
+    return Extracts(rows.get, extracts.period)
+
+
+class CuratedRefresh:
+    """The curated table and the staged properties of one output folder, and the deliveries that they have taken in."""
+
+    def __init__(self, spark: SparkSession, extracts: Extracts, layout: Layout):
+        self.spark, self.extracts, self.layout = spark, extracts, layout
+        self.store = TableStore(spark, layout.deliveries)
+
+    def start(self) -> None:
+        """Build the table unless it is the one that the last refresh left, and finish a refresh that stopped."""
+        months, held = self.extracts.period.months, self.store.notes.get("months")
+        if held not in (None, months):
+            raise SettingsError(f"{self.layout.root} holds the months {held}; use a new folder for {months}.")
+        if not held or not exists(self.spark, self._build_mark()):
+            self._build()
+        elif self.store.notes["pending_shards"]:
+            self._put_in_place()
+
+    def take_in(self, files: DataFrame) -> None:
+        """Apply the complete deliveries among `files` that are not applied yet."""
+        self.start()
+        if APPLIED_DELIVERIES in self.store:
+            files = lookup(files, self.store.read(APPLIED_DELIVERIES), ["delivery_id"], "left_anti")
+        with Scratch(self.spark) as scratch:
+            new_rows = scratch.table(complete_delivery_rows(files))
+            if not new_rows.isEmpty():
+                self._commit(new_rows, scratch)
+                self._put_in_place()
+
+    def _known_rows(self) -> Extracts:
+        if DELIVERED_ROWS not in self.store:
+            return self.extracts
+        return with_delivered_rows(self.extracts, self.store.read(DELIVERED_ROWS))
+
+    def _build_mark(self) -> str:
+        """A hidden file in the curated table. It is gone once another job, such as a close, has replaced the table."""
+        return join_path(self.layout.curated, f"_build-{self.store.notes['build']}.json")
+
+    def _shard(self, property_id: str) -> str:
+        return f"int(pmod(xxhash64({property_id}), {self.store.notes['shards']})) as shard"
+
+    def _shards_of(self, rows: DataFrame, property_id: str) -> list[int]:
+        return sorted(row.shard for row in rows.selectExpr(self._shard(property_id)).distinct().collect())
+
+    def _write(self, kpis: DataFrame, properties: DataFrame, scope: str) -> None:
+        sharded = kpis.selectExpr("*", self._shard("property_id")).hint("rebalance", "month", "shard")
+        writer = sharded.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy("month", "shard")
+        stage_properties = partial(write_staging, properties, self.layout, PROPERTIES)
+        side_by_side(self.spark, partial(writer.parquet, self.layout.curated), stage_properties)
+
+    def _build(self) -> None:
+        accepted, period = self._known_rows().accepted, self.extracts.period
+        kpis = checked_kpis(accepted)
+        shards = max(LEAST_SHARDS, kpis.count() // len(period) // PROPERTIES_PER_SHARD)
+        self.store.commit(build=uuid.uuid4().hex, months=period.months, shards=shards, pending_shards=[])
+        self._write(kpis, accepted.properties, "static")
+        publish_json(self.spark, self._build_mark(), {"shards": shards})
+
+    def _commit(self, new_rows: DataFrame, scratch: Scratch) -> None:
+        known = self._known_rows()
+        affected = affected_properties(known, new_rows, scratch)
+        accepted = narrowed_to(with_delivered_rows(known, new_rows), affected, scratch).accepted
+        shards = self._shards_of(affected, "id")
+
+        # An affected property that is no longer accepted has no recomputed rows, and so drops out.
+        def merged(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+            untouched = stored.join(affected.selectExpr("id as property_id"), "property_id", "left_anti")
+            return untouched.unionByName(recomputed)
+
+        stored = self.spark.read.schema(schema_of({**KPI_TYPES, "shard": "int"})).parquet(self.layout.curated)
+        kpis = merged(stored.where(F.col("shard").isin(shards)).drop("shard"), checked_kpis(accepted))
+        properties = merged(read_staging(self.spark, self.layout, PROPERTIES), accepted.properties)
+        self.store.commit(
+            self.store.replace(PENDING_KPIS, kpis),
+            self.store.replace(PENDING_PROPERTIES, properties),
+            self.store.append(DELIVERED_ROWS, new_rows),
+            self.store.append(APPLIED_DELIVERIES, new_rows.select("delivery_id").distinct()),
+            pending_shards=shards,
+        )
+
+    def _put_in_place(self) -> None:
+        kpis = self.store.read(PENDING_KPIS)
+        self._write(kpis, self.store.read(PENDING_PROPERTIES), "dynamic")
+        # A shard that lost its last property has no rows that would replace its folders.
+        for shard in set(self.store.notes["pending_shards"]).difference(self._shards_of(kpis, "property_id")):
+            for month in self.extracts.period.months:
+                folder = join_path(self.layout.curated, f"month={month}", f"shard={shard}")
+                kpis.drop("month").limit(0).write.mode("overwrite").parquet(folder)
+        self.store.commit(pending_shards=[])
 
 
 def kpi_incremental_refresh(
@@ -107,6 +191,7 @@ def kpi_incremental_refresh(
 
     The result is that of validating raw tables and deliveries together, at the cost of the properties affected.
     """
-    store = TableStore(spark, Layout.for_job(spark, "refresh", out_dir).refreshed)
-    refresh_kpis(Extracts.from_tables(spark, data_dir, period), read_table(spark, data_dir, "extract_files"), store)
-    return store.read(KPIS)
+    layout = Layout.for_job(spark, "refresh", out_dir)
+    refresh = CuratedRefresh(spark, Extracts.from_tables(spark, data_dir, period), layout)
+    refresh.take_in(read_table(spark, data_dir, "extract_files"))
+    return read_curated(spark, layout)

@@ -57,14 +57,15 @@ def _applicable(reviews: DataFrame) -> DataFrame:
     return reviews.where("refusal_causes is null").select("load_id")
 
 
-def apply_loads(staged: DataFrame, mart: Mart) -> None:
+def apply_loads(staged: DataFrame, mart: Mart, properties: DataFrame | None = None) -> None:
     """Apply the sound loads that are not applied yet, and log every verdict, all in one commit.
 
-    Refused loads are reviewed again on the next run, when the properties they name may have arrived.
+    A load may name only the given `properties`, by default those of the mart. Refused loads are reviewed again on the
+    next run, when the properties they name may have arrived.
     """
     if LOAD_LOG in mart:
         staged = salted_lookup(staged, _applicable(mart.read(LOAD_LOG)), ["load_id"], "left_anti")
-    reviews = materialize(review_loads(staged, mart.table(DIM_PROPERTY)))
+    reviews = materialize(review_loads(staged, mart.table(DIM_PROPERTY) if properties is None else properties))
     loaded = as_loaded(salted_lookup(staged, _applicable(reviews), ["load_id"]))
     months = distinct_months(loaded)
     mart.commit(

@@ -3,16 +3,18 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentfold import queries
 from rentfold.errors import DataCheckError, SettingsError
 from rentfold.period import Period
+from rentfold.plans.curated import backfill
 from rentfold.plans.curated.kpis import build_kpis, check_kpis, curate, curate_staging, read_curated
 from rentfold.plans.curated.lake import LAKE_PREFIX, publish_to_lake
 from rentfold.plans.curated.refresh import APPLIED_DELIVERIES, affected_properties
 from rentfold.plans.curated.snapshot import snapshot_units
 from rentfold.plans.portfolio import Portfolio, staged_portfolio
-from rentfold.plans.quality.replay import with_delivered_rows
+from rentfold.runtime import Scratch
 from rentfold.sources.extracts import LEASES, UNITS
 from rentfold.sources.layout import Layout
 from rentfold.sources.staging import check_staging, read_staging, write_staging
@@ -121,6 +123,24 @@ def test_backfilling_some_months_again_replaces_only_those(spark, tmp_path, layo
     assert_same_rows(units, [(JANUARY, 2), (FEBRUARY, 3), (MARCH, 2)])
 
 
+def test_a_backfill_that_stops_while_writing_loses_and_doubles_nothing(spark, tmp_path, layout, monkeypatch):
+    data_dir, write = write_tables(tmp_path / "data", RAW), backfill.write_months
+    unbroken = rows_of(queries.occupancy_backfill(spark, data_dir, QUARTER, layout.root))
+
+    def write_until_march(rows, *arguments, **options):
+        stop = F.when(F.col("month") == MARCH, F.raise_error("power cut")).otherwise(F.col("total_units"))
+        in_order = rows.repartition(1).sortWithinPartitions("month").withColumn("total_units", stop)
+        monkeypatch.setattr("rentfold.sources.datasets.month_writer", lambda rows: rows.write.partitionBy("month"))
+        write(in_order, *arguments, **options)
+
+    monkeypatch.setattr(backfill, "write_months", write_until_march)
+    with pytest.raises(Exception, match="power cut"):
+        queries.occupancy_backfill(spark, data_dir, QUARTER, layout.root)
+    monkeypatch.undo()
+    assert_same_rows(rows_of(backfill.read_occupancy_history(spark, layout)), unbroken)
+    assert_same_rows(rows_of(queries.occupancy_backfill(spark, data_dir, QUARTER, layout.root)), unbroken)
+
+
 def test_a_refresh_equals_a_full_rebuild(spark, tmp_path, sample_dir):
     together = write_tables(tmp_path, by_hand.raw_with_deliveries(sample_dir))
     assert_as_stated(queries.kpi_incremental_refresh(spark, sample_dir).toArrow(), "property_month_kpis", together)
@@ -135,13 +155,13 @@ def test_refreshing_step_by_step_equals_a_full_rebuild(spark, tmp_path, odd_tabl
     queries.kpi_incremental_refresh(spark, data_dir, out_dir=layout.root)
     write_tables(data_dir, {"extract_files": [file for file in files if not is_early(file)]})
     queries.kpi_incremental_refresh(spark, data_dir, out_dir=layout.root)
-    store = TableStore(spark, layout.refreshed)
+    store = TableStore(spark, layout.deliveries)
 
     rerun = queries.kpi_incremental_refresh(spark, data_dir, out_dir=layout.root)
 
     together = write_tables(tmp_path / "together", by_hand.raw_with_deliveries(odd_dir))
     assert_as_stated(rerun.toArrow(), "property_month_kpis", together)
-    assert TableStore(spark, layout.refreshed).version == store.version
+    assert TableStore(spark, layout.deliveries).version == store.version
     complete = [(key,) for key, files in by_hand.checked_deliveries(odd_dir).items() if by_hand.is_complete(files)]
     assert_same_rows(rows_of(store.read(APPLIED_DELIVERIES)), complete)
     with pytest.raises(SettingsError, match="use a new folder"):
@@ -151,7 +171,7 @@ def test_refreshing_step_by_step_equals_a_full_rebuild(spark, tmp_path, odd_tabl
 def test_a_late_rival_affects_its_own_property_and_that_of_the_row_it_displaces(spark):
     rival = "array('R3', '01-b', '2026-02-01', '5') as field_values"
     late = spark.sql(f"select 'meter_readings.csv' as filename, {rival}")
-    affected = affected_properties(with_delivered_rows(extracts_of(spark, RAW), late), late)
+    affected = affected_properties(extracts_of(spark, RAW), late, Scratch(spark))
     assert_same_rows(rows_of(affected), [("01",), ("02",)])
 
 
