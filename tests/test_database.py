@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from rentfold import queries
+from rentfold.errors import DataCheckError
 from rentfold.plans.mart.reports import monthly_dashboard
-from rentfold.plans.mart.sync import SyncResult, sync_database
-from rentfold.sources.database import Database
+from rentfold.plans.mart.sync import RATED_FACTS, SyncResult, sync_database, unenforced_constraints, verify_database
+from rentfold.sources.database import SENT_PARTS, Database
 from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS, MART_TABLES
 from tests.support.results import assert_same_rows, rows_of
-from tests.support.small_portfolio import JANUARY, MARCH, MART, stored_fact
-from tests.support.tables import frame
+from tests.support.small_portfolio import JANUARY, MARCH, MART, RAW, stored_fact
+from tests.support.tables import frame, write_tables
 
 
 def frames(spark, tables):
@@ -51,7 +53,7 @@ def test_a_failed_load_is_rolled_back_in_all_tables(spark, database):
     for table in MART_TABLES:
         assert_same_rows(rows_of(database.read(table)), MART[table.name])
     remaining = database.query("select tablename from sys.systables where tabletype = 'T'")
-    assert_same_rows(rows_of(remaining), [(table.name,) for table in MART_TABLES])
+    assert_same_rows(rows_of(remaining), [(table.name,) for table in (*MART_TABLES, SENT_PARTS)])
 
 
 def test_rows_that_a_retried_task_sends_twice_are_loaded_once(spark, database, monkeypatch):
@@ -84,3 +86,45 @@ def test_the_session_names_the_database_before_the_environment_does(spark, confi
     assert Database.from_settings(spark).url == "jdbc:example:environment"
     configure({"spark.rentfold.jdbc.url": "jdbc:example:session"})
     assert Database.from_settings(spark).url == "jdbc:example:session"
+
+
+def test_the_jdbc_class_and_the_number_of_connections_are_settings(spark, database, configure):
+    settings = {"url": database.url, "driver": "org.apache.derby.jdbc.EmbeddedDriver", "connections": "3"}
+    configure({f"spark.rentfold.jdbc.{name}": value for name, value in settings.items()})
+    configured = Database.from_settings(spark)
+    assert (configured.connections, configured.read(FACTS).count()) == (3, 3)
+
+
+def test_the_database_enforces_every_declared_constraint_and_derives_the_rates(database):
+    declared = [(t.name, f"{t.name}_{name}", kind) for t in MART_TABLES for name, kind in t.constraints.items()]
+    assert_same_rows(rows_of(database.constraints(MART_TABLES)), declared)
+    assert database.refuses(f'update "{FACTS.name}" set "occupied_units" = "total_units" + 1')
+    assert not database.refuses(f'update "{FACTS.name}" set "occupied_units" = 0')
+    assert unenforced_constraints(database) == []
+    assert_same_rows(rows_of(database.read(RATED_FACTS)), [(*fact, 0.75, 0.8, 2.0) for fact in MART[FACTS.name]])
+
+
+def test_unchanged_months_are_not_sent_again_unless_that_is_asked_for(spark, database):
+    database.execute(f'update "{FACTS.name}" set "open_orders" = 9')
+    assert database.upsert(frames(spark, MART))[FACTS.name] == 0
+    assert database.upsert(frames(spark, MART), resend=True)[FACTS.name] == 3
+
+
+def test_a_stored_mart_that_breaks_a_check_is_still_copied_whole(spark, tmp_path, caplog):
+    overfull = stored_fact("01", JANUARY, occupied_units=99)
+    copied = queries.mart_database_sync(spark, write_tables(tmp_path, {**MART, FACTS.name: [overfull]}))
+    assert rows_of(copied, *FACTS.columns) == [overfull] and "['occupied_units']" in caplog.text
+
+
+def test_verification_finds_changed_figures_and_a_dropped_constraint(spark, tmp_path, layout, configure):
+    with Database.embedded(spark) as database:
+        configure({"spark.rentfold.jdbc.url": database.url})
+        findings = queries.database_verify(spark, write_tables(tmp_path / "data", RAW), out_dir=layout.root)
+        assert rows_of(findings, "status") == [("match",)] * 18
+        database.execute(f'update "{FACTS.name}" set "energy_kwh" = 1 where "energy_kwh" > 0')
+        verdict = verify_database(database, layout)
+        assert (verdict.passed, verdict.wrong) == (False, 2)
+        database.execute(f'alter table "{FACTS.name}" drop constraint "{FACTS.name}_occupied_units"')
+        with pytest.raises(DataCheckError, match="accepts occupied_units above total_units"):
+            verify_database(database, layout)
+        assert database.read(FACTS).count() == 18
