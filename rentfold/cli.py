@@ -8,25 +8,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentfold import queries
 from rentfold.errors import DataCheckError, RentfoldError, SettingsError
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.close import STAGES, MonthlyClose
-from rentfold.plans.curated.lake import LAKE_TABLE, publish_to_lake
-from rentfold.plans.ingest.manifest import ingest_csv_folder, ingest_raw_tables, read_manifest
+from rentfold.plans.curated.lake import LAKE_TABLE, publish_to_lake, register_lake
+from rentfold.plans.ingest.manifest import check_csv_folder, check_raw_tables, read_manifest
 from rentfold.plans.mart.exports import export_reports
+from rentfold.plans.mart.lake_check import verify_lake
 from rentfold.plans.mart.model import Mart
 from rentfold.plans.mart.reconcile import verify_mart
 from rentfold.plans.mart.reports import energy_by_month
-from rentfold.plans.mart.sync import sync_database
-from rentfold.runtime import build_session, new_run_id
+from rentfold.plans.mart.sync import sync_database, verify_database
+from rentfold.queries import QUERIES
+from rentfold.runtime import Scratch, build_session, new_run_id
 from rentfold.sources.database import Database
 from rentfold.sources.layout import Layout
 from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS
 
 PREVIEW_ROWS = 20
 
-_INGESTIONS = {"csv": ingest_csv_folder, "parquet": ingest_raw_tables}
+_FOLDER_CHECKS = {"csv": check_csv_folder, "parquet": check_raw_tables}
 
 
 def _period(text: str) -> Period:
@@ -44,6 +45,13 @@ def _loaded_mart(spark: SparkSession, out_dir: str) -> Mart:
     return mart
 
 
+def _configured_database(spark: SparkSession) -> Database:
+    database = Database.from_settings(spark)
+    if not database:
+        raise SettingsError("Set RENTFOLD_JDBC_URL or spark.rentfold.jdbc.url to the reporting database.")
+    return database
+
+
 def _deliver(result: DataFrame, path: str | None = None) -> None:
     if path:
         result.write.parquet(path)
@@ -54,7 +62,8 @@ def _deliver(result: DataFrame, path: str | None = None) -> None:
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Check the five raw extracts and write their manifest."""
     layout = Layout(options.out)
-    _INGESTIONS[options.raw_format](spark, options.raw, layout)
+    with Scratch(spark) as scratch:
+        _FOLDER_CHECKS[options.raw_format](spark, options.raw, scratch).write_manifest(layout)
     _deliver(read_manifest(spark, layout))
 
 
@@ -62,8 +71,8 @@ def close(spark: SparkSession, options: Namespace) -> None:
     """Run the monthly close, or some of its stages: validate, curate, load, verify and export."""
     layout = Layout(options.out, options.staging_format)
     run_id, stages = options.run_id or new_run_id(), options.stage or STAGES
-    period, ingestion = options.months or DEFAULT_PERIOD, _INGESTIONS[options.raw_format]
-    MonthlyClose(spark, options.raw, layout, period, run_id, ingestion).run(stages)
+    period, check = options.months or DEFAULT_PERIOD, _FOLDER_CHECKS[options.raw_format]
+    MonthlyClose(spark, options.raw, layout, period, run_id, check).run(stages)
     print(f"Run {run_id} finished: {', '.join(stages)}")
 
 
@@ -88,12 +97,37 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     _deliver(energy_by_month(spark.table(options.table)).orderBy("month"))
 
 
+def check_lake(spark: SparkSession, options: Namespace) -> None:
+    """Compare the lake table with the mart, and fail unless every month of the period matches."""
+    if not spark.catalog.tableExists(options.table):
+        if not options.lake:
+            raise SettingsError(f"The catalog has no table {options.table}; name its folder with --lake.")
+        register_lake(spark, options.lake, options.table)
+    layout = Layout(options.out)
+    verdict = verify_lake(spark, layout, options.table, options.months or DEFAULT_PERIOD)
+    if not verdict.passed:
+        raise DataCheckError(f"{verdict}; see {layout.lake_comparison}.")
+    print(verdict)
+
+
 def sync(spark: SparkSession, options: Namespace) -> None:
     """Upsert the mart into the reporting database."""
-    database = Database.from_settings(spark)
-    if not database:
-        raise SettingsError("Set RENTFOLD_JDBC_URL or spark.rentfold.jdbc.url to the reporting database.")
-    print(sync_database(_loaded_mart(spark, options.out).tables(), database, Layout(options.out)))
+    database = _configured_database(spark)
+    print(sync_database(_loaded_mart(spark, options.out).tables(), database, Layout(options.out), options.resend))
+
+
+def check_database(spark: SparkSession, options: Namespace) -> None:
+    """Compare the reporting database with the curated table, and fail unless it matches and enforces constraints."""
+    layout = Layout(options.out)
+    verdict = verify_database(_configured_database(spark), layout, options.months or DEFAULT_PERIOD)
+    if not verdict.passed:
+        raise DataCheckError(f"{verdict}; see {layout.database.findings}.")
+    print(verdict)
+
+
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of the mart's earlier versions, for a retention job. Nothing is removed."""
+    sys.stdout.write("".join(f"{path}\n" for path in _loaded_mart(spark, options.out).unused_folders()))
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -104,7 +138,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run a query or job by name on the tables of a data folder."""
-    query = getattr(queries, options.name)
+    query = QUERIES[options.name]
     given = {name: value for name, value in (("period", options.months), ("out_dir", options.out)) if value}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SettingsError(f"{options.name} takes no {' and no '.join(sorted(unknown))}.")
@@ -112,10 +146,10 @@ def run(spark: SparkSession, options: Namespace) -> None:
 
 
 _ARGUMENTS = {
-    "name": {"choices": queries.__all__, "metavar": "NAME", "help": "one of the names that the list command prints"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the names that the list command prints"},
     "statement": {"help": "a Spark SQL query"},
     "--raw": {"help": "folder with the five extracts"},
-    "--raw-format": {"choices": _INGESTIONS, "default": "csv", "help": "<source>.csv or raw_<source>.parquet"},
+    "--raw-format": {"choices": _FOLDER_CHECKS, "default": "csv", "help": "<source>.csv or raw_<source>.parquet"},
     "--data": {"help": "folder with the input tables, each called <name>.parquet"},
     "--out": {"help": "output folder; a rerun on the same folder replaces or resumes its results"},
     "--lake": {"help": "root folder of the lake"},
@@ -124,6 +158,7 @@ _ARGUMENTS = {
     "--stage": {"choices": STAGES, "action": "append", "help": "run only this stage; may be repeated"},
     "--run-id": {"help": "name of the run; give that of a stopped run to resume it"},
     "--staging-format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "for staging and quarantine"},
+    "--resend": {"action": "store_true", "help": "send all months, not only those that changed since the last sync"},
     "--save": {"metavar": "PATH", "help": "write the whole result to a new Parquet folder in place of a preview"},
 }
 
@@ -134,7 +169,10 @@ _COMMANDS = [
     (verify, ["--out"], ["--months"]),
     (export, ["--out"], ["--months"]),
     (publish, ["--out", "--lake"], ["--table"]),
-    (sync, ["--out"], []),
+    (check_lake, ["--out"], ["--months", "--table", "--lake"]),
+    (sync, ["--out"], ["--resend"]),
+    (check_database, ["--out"], ["--months"]),
+    (unused, ["--out"], []),
     (sql, ["statement", "--out"], ["--save"]),
     (run, ["name", "--data"], ["--months", "--out", "--save"]),
 ]
@@ -145,7 +183,8 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, required, optional in _COMMANDS:
-        arguments = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        word = command.__name__.replace("_", "-")
+        arguments = commands.add_parser(word, help=command.__doc__, description=command.__doc__)
         arguments.set_defaults(command=command)
         for name in required:
             arguments.add_argument(name, **_ARGUMENTS[name]).required = True
@@ -156,8 +195,8 @@ def build_parser() -> ArgumentParser:
 
 
 def _list_queries() -> None:
-    width = max(map(len, queries.__all__))
-    purposes = {name: inspect.getdoc(getattr(queries, name)).splitlines()[0] for name in queries.__all__}
+    width = max(map(len, QUERIES))
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
     sys.stdout.write("".join(f"{name:{width}}  {purpose}\n" for name, purpose in purposes.items()))
 
 

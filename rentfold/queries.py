@@ -1,163 +1,37 @@
-"""Every job and query that runs on a data folder, as a function of `(spark, data_dir)` that returns a DataFrame."""
+"""Every job and query that runs on a data folder, as an attribute of this module.
 
-from rentfold.plans.analysis.conflicts import lease_conflict_groups, lease_overlap_counts, month_end_lease_conflicts
-from rentfold.plans.analysis.energy import energy_outliers, vacant_unit_energy
-from rentfold.plans.analysis.leasing import (
-    lease_expiry_schedule,
-    prorated_occupancy_rent,
-    rent_roll_bridge,
-    vacancy_spells,
-)
-from rentfold.plans.analysis.maintenance import (
-    frequent_order_units,
-    lease_maintenance_cost,
-    repeat_work_orders,
-    response_time_percentiles,
-    serviced_units_estimate,
-    sla_by_priority,
-    work_order_backlog,
-)
-from rentfold.plans.arrivals.outcomes import arrival_message_results, arrival_outcomes, unaudited_uploads
-from rentfold.plans.arrivals.records import arrival_records
-from rentfold.plans.close import monthly_close
-from rentfold.plans.curated.backfill import occupancy_backfill
-from rentfold.plans.curated.kpis import property_month_kpis
-from rentfold.plans.curated.lake import lake_partition_inventory, lake_publish, top_occupancy_months
-from rentfold.plans.curated.refresh import kpi_incremental_refresh
-from rentfold.plans.curated.snapshot import unit_month_snapshot
-from rentfold.plans.ingest.deliveries import extract_file_checks, extract_text_rows, resent_deliveries
-from rentfold.plans.ingest.manifest import ingest_manifest
-from rentfold.plans.mart.batches import (
-    fact_batch_upsert,
-    fact_constraint_report,
-    fact_restatements,
-    staged_load_precheck,
-    staged_load_verdicts,
-)
-from rentfold.plans.mart.exports import report_export
-from rentfold.plans.mart.load import dim_property_upsert, mart_constraint_audit, mart_load, mart_row_counts
-from rentfold.plans.mart.reconcile import mart_drift, mart_verify, monthly_energy_reconcile
-from rentfold.plans.mart.reports import (
-    energy_above_portfolio,
-    monthly_energy_totals,
-    occupancy_ranking,
-    portfolio_dashboard,
-    rent_by_city,
-    sla_by_property,
-)
-from rentfold.plans.mart.sync import mart_database_sync
-from rentfold.plans.mart.trends import kpi_trends, mart_month_gaps, portfolio_rollup
-from rentfold.plans.models.energy_use import energy_forecast_model, missing_energy_estimates
-from rentfold.plans.models.market_rent import market_rent_model
-from rentfold.plans.models.occupancy import occupancy_projection
-from rentfold.plans.models.peer_groups import property_peer_groups
-from rentfold.plans.models.sla_breach import sla_breach_model
-from rentfold.plans.quality.diagnostics import meter_reading_coverage, quarantine_impact, rejection_cascade
-from rentfold.plans.quality.profiles import (
-    approx_source_cardinality,
-    field_parse_profile,
-    source_key_violations,
-    source_profile,
-)
-from rentfold.plans.quality.repair import quarantine_repair
-from rentfold.plans.quality.replay import quarantine_replay
-from rentfold.plans.quality.run import quality_run, staged_work_orders
-from rentfold.plans.quality.verdicts import (
-    quality_rule_counts,
-    validate_leases,
-    validate_meter_readings,
-    validate_properties,
-    validate_units,
-    validate_work_orders,
-)
-from rentfold.streaming.arrivals import arrival_activity_stream, arrival_audit_stream
-from rentfold.streaming.corrections import dashboard_stream
-from rentfold.streaming.intake import delivery_intake_stream
-from rentfold.streaming.operations import meter_energy_stream, work_order_sla_stream
+They are the public functions under `rentfold.plans` and `rentfold.streaming` that need just `(spark, data_dir)` and
+return a DataFrame, so a new one is offered here and on the command line without being listed anywhere.
+"""
 
-__all__ = [
-    "approx_source_cardinality",
-    "arrival_activity_stream",
-    "arrival_audit_stream",
-    "arrival_message_results",
-    "arrival_outcomes",
-    "arrival_records",
-    "dashboard_stream",
-    "delivery_intake_stream",
-    "dim_property_upsert",
-    "energy_above_portfolio",
-    "energy_forecast_model",
-    "energy_outliers",
-    "extract_file_checks",
-    "extract_text_rows",
-    "fact_batch_upsert",
-    "fact_constraint_report",
-    "fact_restatements",
-    "field_parse_profile",
-    "frequent_order_units",
-    "ingest_manifest",
-    "kpi_incremental_refresh",
-    "kpi_trends",
-    "lake_partition_inventory",
-    "lake_publish",
-    "lease_conflict_groups",
-    "lease_expiry_schedule",
-    "lease_maintenance_cost",
-    "lease_overlap_counts",
-    "market_rent_model",
-    "mart_constraint_audit",
-    "mart_database_sync",
-    "mart_drift",
-    "mart_load",
-    "mart_month_gaps",
-    "mart_row_counts",
-    "mart_verify",
-    "meter_energy_stream",
-    "meter_reading_coverage",
-    "missing_energy_estimates",
-    "month_end_lease_conflicts",
-    "monthly_close",
-    "monthly_energy_reconcile",
-    "monthly_energy_totals",
-    "occupancy_backfill",
-    "occupancy_projection",
-    "occupancy_ranking",
-    "portfolio_dashboard",
-    "portfolio_rollup",
-    "property_month_kpis",
-    "property_peer_groups",
-    "prorated_occupancy_rent",
-    "quality_rule_counts",
-    "quality_run",
-    "quarantine_impact",
-    "quarantine_repair",
-    "quarantine_replay",
-    "rejection_cascade",
-    "rent_by_city",
-    "rent_roll_bridge",
-    "repeat_work_orders",
-    "report_export",
-    "resent_deliveries",
-    "response_time_percentiles",
-    "serviced_units_estimate",
-    "sla_breach_model",
-    "sla_by_priority",
-    "sla_by_property",
-    "source_key_violations",
-    "source_profile",
-    "staged_load_precheck",
-    "staged_load_verdicts",
-    "staged_work_orders",
-    "top_occupancy_months",
-    "unaudited_uploads",
-    "unit_month_snapshot",
-    "vacancy_spells",
-    "vacant_unit_energy",
-    "validate_leases",
-    "validate_meter_readings",
-    "validate_properties",
-    "validate_units",
-    "validate_work_orders",
-    "work_order_backlog",
-    "work_order_sla_stream",
-]
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+from rentfold import plans, streaming
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation in (DataFrame, "DataFrame")
+
+
+def _find_queries() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            yield from inspect.getmembers(import_module(module.name), _is_query)
+
+
+QUERIES = dict(sorted(dict(_find_queries()).items()))
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if name not in QUERIES:
+        raise AttributeError(f"There is no query called {name}.")
+    return QUERIES[name]

@@ -40,6 +40,9 @@ def test_sql_sees_the_dashboard(spark, out, tmp_path):
 def test_export_and_publish_show_what_they_wrote(out, tmp_path, capsys):
     assert main(["export", *out, *MONTHS]) == 0
     assert main(["publish", *out, "--lake", str(tmp_path), "--table", "from_the_command_line"]) == 0
+    assert main(["check-lake", *out, *MONTHS, "--lake", str(tmp_path), "--table", "in_another_catalog"]) == 0
+    assert main(["check-lake", *out, "--table", "from_the_command_line"]) == 1
+    assert main(["unused", *out]) == 0
     shown = capsys.readouterr().out
     assert "query_5" in shown and "340.00" in shown
 
@@ -52,6 +55,7 @@ def test_sync_takes_its_database_from_the_settings(spark, out, monkeypatch, caps
         monkeypatch.setenv("RENTFOLD_JDBC_URL", database.url)
         assert main(["sync", *out]) == 0
         assert database.read(FACTS).count() == 6
+        assert main(["check-database", *out, *MONTHS]) == 0
 
 
 def test_a_query_runs_by_name_for_the_months_given(spark, tmp_path):
@@ -74,4 +78,4 @@ def test_refusals_end_with_a_message_and_status_one(spark, tmp_path, capsys):
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert [name for name, _ in lines] == queries.__all__
+    assert [name for name, _ in lines] == list(queries.QUERIES)

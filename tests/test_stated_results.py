@@ -1,4 +1,7 @@
-"""Every query that has a SQL file returns what that file states, on ordinary and on odd tables."""
+"""Every query that has a SQL file returns what that file states, on ordinary and on odd tables.
+
+The odd tables go through the plans that a cluster would run: nothing is broadcast, and hot keys are found and salted.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,21 +9,27 @@ import pytest
 
 from rentfold import queries
 from rentfold.expected import stated_results
+from rentfold.operators import joins
+from rentfold.runtime import session_with
 from tests.support.results import assert_as_stated
 
-STATED_QUERIES = [name for name in queries.__all__ if name in stated_results()]
+STATED_QUERIES = [name for name in queries.QUERIES if name in stated_results()]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, odd_dir):
     """The pending results of the selected cases. Small queries mostly wait for planning, so several run at once."""
+    like_a_cluster = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     def run(name, data_dir):
-        return getattr(queries, name)(spark, data_dir).toArrow()
+        return getattr(queries, name)(like_a_cluster if data_dir == odd_dir else spark, data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     runs = [(case["name"], request.getfixturevalue(case["data_dir"])) for case in cases]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(max_workers=6) as pool:
+        # With so few rows, it takes a whole count and a small fair share for any key to be hot.
+        patched.setattr(joins, "SAMPLED_SHARE", 1.0)
+        patched.setattr(joins, "fair_share", lambda _: 0.005)
         yield {arguments: pool.submit(run, *arguments) for arguments in runs}
         pool.shutdown(cancel_futures=True)
 
