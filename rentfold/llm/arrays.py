@@ -32,11 +32,13 @@ def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         yield from pairwise([0, *(np.flatnonzero(np.diff(range_of_item)) + 1).tolist(), len(sizes)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 * 2**20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 2**20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `limit` bytes of `text`, which bounds working memory. No text is cut."""
     for batch in batches:
         for start, stop in even_ranges(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and would otherwise keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

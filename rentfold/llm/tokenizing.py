@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rentfold.llm.arrays import binary_runs, offsets_of, split_words, text_slices
+from rentfold.llm.arrays import binary_runs, list_runs, split_words, text_slices
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Wherever ids are held as bytes, they are little-endian unsigned 32-bit integers.
@@ -21,6 +21,7 @@ TOKEN = np.dtype("<u4")
 
 # The larger a slice, the more of its words are repeats that need no encoding.
 SLICE_BYTES = 16 * 2**20
+PART_BYTES = 2 * 2**20
 PIECES_PER_CALL = 512
 # Latin-1 letters, which normalization only lower-cases, up to the end of a word or to ASCII that is no letter.
 STEM_AND_REST = r"(?s)^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>(?:[!-@\[-`{-~].*)?)$"
@@ -62,13 +63,17 @@ class WordEncoder(Encoder):
     def _encode_slice(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         merges_only = Tokenizer(tokenizer.model)
         merges_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        words, words_per_text = split_words(texts)
-        stems, rests = pc.extract_regex(words.dictionary, STEM_AND_REST).flatten()
+        # Texts are split a few at a time, and only the numbers of their words are kept.
+        parts = [split_words(part["text"]) for part in text_slices([pa.record_batch({"text": texts})], PART_BYTES)]
+        words = pa.chunked_array([of_part for of_part, _ in parts]).unify_dictionaries()
+        distinct = words.chunk(0).dictionary
+        stems, rests = pc.extract_regex(distinct, STEM_AND_REST).flatten()
         stem_ids = _encode_each(merges_only, pc.utf8_lower(stems.fill_null("")))
-        rest_ids = _encode_each(tokenizer, pc.coalesce(rests, words.dictionary))
-        of_words = pc.binary_join_element_wise(stem_ids, rest_ids, b"").take(words.indices)
-        text_offsets = offsets_of(pc.binary_length(of_words).to_numpy())[offsets_of(words_per_text)] // TOKEN.itemsize
-        return np.frombuffer(of_words.buffers()[2] or b"", TOKEN, text_offsets[-1]), np.diff(text_offsets)
+        of_words = pc.binary_join_element_wise(stem_ids, _encode_each(tokenizer, pc.coalesce(rests, distinct)), b"")
+        joined = []
+        for of_part, (_, words_per_text) in zip(words.chunks, parts, strict=True):
+            joined += pc.binary_join(list_runs(of_words.take(of_part.indices), words_per_text), b"").to_pylist()
+        return np.frombuffer(b"".join(joined), TOKEN), np.array([len(ids) for ids in joined]) // TOKEN.itemsize
 
 
 def word_encoder(end_id: int, folder: str | None = None) -> Encoder:
