@@ -61,14 +61,12 @@ class WordEncoder(Encoder):
     """
 
     def _encode_slice(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        merges_only = Tokenizer(tokenizer.model)
-        merges_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         # Texts are split a few at a time, and only the numbers of their words are kept.
         parts = [split_words(part["text"]) for part in text_slices([pa.record_batch({"text": texts})], PART_BYTES)]
         words = pa.chunked_array([of_part for of_part, _ in parts]).unify_dictionaries()
         distinct = words.chunk(0).dictionary
         stems, rests = pc.extract_regex(distinct, STEM_AND_REST).flatten()
-        stem_ids = _encode_each(merges_only, pc.utf8_lower(stems.fill_null("")))
+        stem_ids = _merge_each(tokenizer, pc.utf8_lower(stems.fill_null("")))
         of_words = pc.binary_join_element_wise(stem_ids, _encode_each(tokenizer, pc.coalesce(rests, distinct)), b"")
         joined = []
         for of_part, (_, words_per_text) in zip(words.chunks, parts, strict=True):
@@ -81,6 +79,19 @@ def word_encoder(end_id: int, folder: str | None = None) -> Encoder:
     return WordEncoder.from_file(Path(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), end_id)
 
 
+def _merge_each(tokenizer: Tokenizer, stems: pa.Array) -> pa.Array:
+    """The ids of each run of lower-case Latin-1 letters as bytes. Equal runs are merged once."""
+    stems, as_bytes = stems.dictionary_encode(), ByteLevel(add_prefix_space=False, use_regex=False)
+    symbols = [as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(256)]
+    spelt = " ".join(stems.dictionary.to_numpy(zero_copy_only=False)).translate(symbols).split(symbols[ord(" ")])
+    ids, ends = [], [0]
+    for tokens in map(tokenizer.model.tokenize, spelt):
+        for token in tokens:
+            ids.append(token.id)
+        ends.append(len(ids))
+    return binary_runs(np.array(ids, TOKEN), np.diff(ends)).take(stems.indices)
+
+
 def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
     """The ids of each piece of text as bytes. Equal pieces are encoded once."""
     pieces = pieces.dictionary_encode()
