@@ -9,6 +9,13 @@ from rentfold.runtime import Scratch
 BITS_PER_ID = 32
 # Every task holds the whole sieve, so it never grows beyond 16 MB.
 MAX_WORDS = 2**21
+# The 64-bit words in one of Spark's bitmaps.
+WORDS_PER_BITMAP = 512
+
+
+def _bits(hashed: str) -> list[str]:
+    """The three bits that an id sets in its word."""
+    return [f"int(shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12)]
 
 
 class Sieve:
@@ -20,20 +27,25 @@ class Sieve:
     def __init__(self, ids: DataFrame, scratch: Scratch):
         hashes = scratch.table(ids.selectExpr("xxhash64(id) as hash"))
         self._size = min(hashes.count() * BITS_PER_ID // 64 + 1, MAX_WORDS)
-        marks = hashes.selectExpr(f"{self._place('hash')} as place", f"{self._bits('hash')} as bits")
-        blanks = scratch.spark.range(0, self._size, numPartitions=1).selectExpr("int(id)", "0L")
-        words = aggregate(marks.union(blanks), ["place"], "bit_or(bits) as bits")
-        self._words = scratch.table(aggregate(words, [], "sort_array(collect_list(struct(place, bits))).bits as words"))
+        bits = f"explode(array({', '.join(_bits('hash'))})) as bit"
+        blanks = scratch.spark.range(0, self._size, WORDS_PER_BITMAP, 1).selectExpr("id", "null")
+        # A bitmap starts with its lowest byte and a hexadecimal number with its highest, so the bytes are swapped.
+        bitmaps = aggregate(
+            hashes.selectExpr(f"{self._place('hash')} as place", bits).union(blanks),
+            [f"place div {WORDS_PER_BITMAP} as part"],
+            f"bitmap_construct_agg(place % {WORDS_PER_BITMAP} * 64 + (bit ^ 56)) as bitmap",
+        )
+        word = "bigint(conv(hex(substr(bitmap, 8 * number - 7, 8)), 16, -10))"
+        parts = bitmaps.selectExpr("part", f"transform(sequence(1, {WORDS_PER_BITMAP}), number -> {word}) as words")
+        in_order = "flatten(sort_array(collect_list(struct(part, words))).words) as words"
+        self._words = scratch.table(aggregate(parts, [], in_order))
 
     def _place(self, hashed: str) -> str:
         return f"int(pmod(shiftright({hashed}, 18), {self._size}))"
 
-    @staticmethod
-    def _bits(hashed: str) -> str:
-        return " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
-
     def passing(self, rows: DataFrame, id_of_row: str) -> DataFrame:
         """The rows for which the expression `id_of_row` may be one of the ids."""
         hashed = f"xxhash64({id_of_row})"
         word = self._words.scalar()[F.expr(self._place(hashed))]
-        return rows.where(F.bitwise_not(word).bitwiseAND(F.expr(self._bits(hashed))) == 0)
+        needed = F.expr(" | ".join(f"shiftleft(1L, {bit})" for bit in _bits(hashed)))
+        return rows.where(F.bitwise_not(word).bitwiseAND(needed) == 0)
