@@ -63,7 +63,12 @@ def _grow(bits: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, depth: in
 
 
 def fit_trees(
-    patterns: np.ndarray, positives: np.ndarray, negatives: np.ndarray, count: int = 30, depth: int = 4, rate: float = 0.4
+    patterns: np.ndarray,
+    positives: np.ndarray,
+    negatives: np.ndarray,
+    count: int = 30,
+    depth: int = 4,
+    rate: float = 0.4,
 ) -> BoostedTrees:
     """Minimise the log loss with `count` trees. Without any rows, every pattern gets 0.5."""
     bits = (patterns[:, None] >> np.arange(63) & 1).astype(bool)

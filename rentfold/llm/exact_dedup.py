@@ -91,7 +91,8 @@ class ExactDeduplicator:
             shared_digests = collisions.select("digest").distinct()
             affected = lookup(rows, shared_digests, ["digest"], "left_semi", hot)
             # The content is null for rows that equal the first text. Wrapped in an array, it joins all the same.
-            affected = affected.join(collisions, ["digest", "locator"], "left").withColumn("content", F.array("content"))
+            affected = affected.join(collisions, ["digest", "locator"], "left")
+            affected = affected.withColumn("content", F.array("content"))
             groups = affected.groupBy("digest", "content").agg(*_group_measures())
             regrouped = salted_lookup(affected, groups, ["digest", "content"]).drop("content")
             judged = lookup(judged, shared_digests, ["digest"], "left_anti", hot).unionByName(regrouped)

@@ -102,7 +102,9 @@ def _groups(docs: DataFrame, contenders: DataFrame, width: int, threshold: Thres
 
     def group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeded_sets = (
-            pair for rows in text_slices(batches) for pair in zip(rows["seed"].to_pylist(), shingle_sets(rows["text"], width))
+            pair
+            for rows in text_slices(batches)
+            for pair in zip(rows["seed"].to_pylist(), shingle_sets(rows["text"], width))
         )
         groups = form_groups(seeded_sets, threshold, group_size)
         while rows := list(islice(groups, 32)):
@@ -136,7 +138,8 @@ def _qualifying_pairs(meetings: DataFrame, threshold: Threshold) -> DataFrame:
     """The distinct pairs of groups, `own` and `other`, whose bound at some shared cell allows a link."""
     bound = F.least("own.reach", "other.reach")
     qualifying = meetings.where(threshold.is_met(bound, F.col("own.least_size"), F.col("other.least_size")))
-    return qualifying.selectExpr("own.group_id as own_id", "other.group_id as other_id").where("own_id != other_id").distinct()
+    pairs = qualifying.selectExpr("own.group_id as own_id", "other.group_id as other_id")
+    return pairs.where("own_id != other_id").distinct()
 
 
 def _cell(name: str) -> Column:
@@ -174,7 +177,8 @@ def _open(pairs: DataFrame, groups: DataFrame, threshold: Threshold) -> DataFram
 
     hot = hot_keys(pairs, ["own_id"], ["other_id"])
     for side in ("own", "other"):
-        pairs = lookup(pairs, groups.selectExpr(f"group_id as {side}_id", f"content as {side}"), [f"{side}_id"], hot=hot)
+        contents = groups.selectExpr(f"group_id as {side}_id", f"content as {side}")
+        pairs = lookup(pairs, contents, [f"{side}_id"], hot=hot)
     return pairs.select("own", "other").mapInArrow(compare, "a binary, b binary")
 
 
@@ -205,7 +209,8 @@ def _classified_rows(docs: DataFrame, width: int, similarity: float, group_size:
             contenders = scratch.table(_contenders(sketches))
             rows = scratch.table(sketches.selectExpr("struct(doc_id, row_key) as row", "n_shingles", "set_id"))
         groups = scratch.table(_groups(docs, contenders, width, threshold, group_size))
-        rooted = salted_lookup(rows.where("n_shingles > 0"), _set_components(groups, threshold, scratch), ["set_id"], "left")
+        roots = _set_components(groups, threshold, scratch)
+        rooted = salted_lookup(rows.where("n_shingles > 0"), roots, ["set_id"], "left")
         rooted = scratch.table(rooted.select("row", "n_shingles", F.coalesce("root", "set_id").alias("root")))
         firsts = rooted.groupBy("root").agg(F.expr("min(struct(row.doc_id is null, row)).row as first"))
         alone = rows.where("n_shingles = 0").selectExpr("row", "n_shingles", "row as first")

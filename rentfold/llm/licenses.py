@@ -67,6 +67,10 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(FOLDED_BYTES).split()
 
 
+def _folded(text: str) -> str:
+    return b" ".join(_words(text)).decode()
+
+
 def _word_spans(text: str) -> np.ndarray:
     """Start and end of every word, in code points."""
     code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
@@ -79,7 +83,7 @@ class NoticeFinder:
 
     def __init__(self, notices: Sequence[Notice]):
         self.notices = notices
-        self.phrases = [b" ".join(_words(notice.phrase)).decode() for notice in notices]
+        self.phrases = [_folded(notice.phrase) for notice in notices]
         self.verifiers = []
         uses = defaultdict(list)
         for number, (notice, phrase) in enumerate(zip(notices, self.phrases)):
@@ -141,7 +145,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     and a `similarity` of up to 1. Null and empty texts have no words and no matches, and long ones are searched to
     their end. Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
-    if not notices or any(not 0 <= notice.max_edits < len(b" ".join(_words(notice.phrase)).decode()) for notice in notices):
+    if not notices or any(not 0 <= notice.max_edits < len(_folded(notice.phrase)) for notice in notices):
         raise ValueError("Give at least one notice, each with fewer edits than characters.")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,12 +102,12 @@ def _shares(sized: DataFrame, recipe: Recipe) -> DataFrame:
         sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = fill_to_caps(scratch.table(recipe.weigh(sources)), recipe.max_epochs, recipe.budget)
         sources = sources.withColumns({"source_key": _source_key(), "whole_epochs": F.floor("epochs")})
-        missing = sources.selectExpr("source_key", "target - whole_epochs * source_size as missing").where("missing > 0")
+        missing = sources.selectExpr("source_key", "target - whole_epochs * source_size as missing")
 
         draws = sized.groupBy("source_key", "draw").agg(F.sum("size").alias("size"))
         draws = draws.withColumn("band", F.shiftright("draw", 64 - BAND_BITS))
         queued = scratch.table(preceding_total(draws, ["source_key"], "band", ["draw"], F.col("size"), "ahead"))
-        picked = attach(queued, missing, "source_key").where("ahead + size / 2 < missing")
+        picked = attach(queued, missing.where("missing > 0"), "source_key").where("ahead + size / 2 < missing")
         last_draws = picked.groupBy("source_key").agg(F.max("draw").alias("last_draw"))
         share = F.struct("source_size", "target", "whole_epochs", "last_draw").alias("share")
         return measured(sources.join(last_draws, "source_key", "left").select("source_key", share))
@@ -133,8 +133,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         shares = _shares(scratch.table(_sized(docs, recipe.seed)), recipe)
     rows = docs.select(F.struct("*").alias("row"), _source_key().alias("source_key"), _draw(recipe.seed).alias("draw"))
-    repeats = _repeats(F.col("share"), F.col("draw")).cast("int")
-    return attach(rows, shares, "source_key").select("row", F.explode(F.array_repeat(F.lit(0), repeats))).select("row.*")
+    repeats = F.array_repeat(F.lit(0), _repeats(F.col("share"), F.col("draw")).cast("int"))
+    return attach(rows, shares, "source_key").select("row", F.explode(repeats)).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ class Knapsack:
         while solved < capacity:
             last = min(capacity, max(solved + 1, solved * 3 // 2))
             rooms, half = np.arange(solved + 1, last + 1), last // 2
-            sums = sliding_window_view(self.value, half)[solved + 1 - half : last + 1 - half] + self.value[half:0:-1].copy()
+            larger_parts = sliding_window_view(self.value, half)[solved + 1 - half : last + 1 - half]
+            sums = larger_parts + self.value[half:0:-1].copy()
             choice = sums.argmax(axis=1)
             best = sums[np.arange(len(rooms)), choice]
             better = best > self.value[rooms]

@@ -111,7 +111,8 @@ def _proposals(generator: Generator) -> str:
     placed = let("ends", ends, f"transform(found, (value, i) -> {candidate})")
     placed = let("gaps", f"split(text, r'{generator.pattern}')", placed)
     checked = f"transform({placed}, c -> named_struct('candidate', c, 'certain', {generator.certain}))"
-    return let("found", f"regexp_extract_all(text, r'{generator.pattern}', 0)", f"if(size(found) = 0, array(), {checked})")
+    found = f"regexp_extract_all(text, r'{generator.pattern}', 0)"
+    return let("found", found, f"if(size(found) = 0, array(), {checked})")
 
 
 def candidates_sql() -> str:

@@ -13,7 +13,13 @@ PLACEHOLDERS = {"#": "0123456789", "%": "23456789", "&": "0123456789abcdef", "~"
 EVIDENT = {
     "email": ("~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~.org", "~~~~~## at ~~~~ dot net", "~~~~ @ ~~~~~.com"),
     "ip": ("2001:db8:&&&&:&&&:&&&&:&&&&:&&:&&&&", "2001:db8::&&&&:&&&", "fe80::&&&&:&&&&:&&&&:&&&&", "1##.%#.1##.%#"),
-    "card": ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "6###.####.####.###!", "37## ###### ####!"),
+    "card": (
+        "4##############!",
+        "5### #### #### ###!",
+        "4###-####-####-###!",
+        "6###.####.####.###!",
+        "37## ###### ####!",
+    ),
     "phone": ("(%##) ###-####", "%##-###-####", "%##.###.####", "+1 (###) ###-####", "0% ## ## ## ##", "0%# #### ####"),
     "ssn": ("###-##-####",),
 }
@@ -27,7 +33,7 @@ HARMLESS = (
     *("###############?", "4##############?", "#### #### #### ###?", "978#########?", "1###########!", "############"),
     *("20##-0%-1#", "1#.0%.19##", "20##-0%-2# 1#:2#:3#", "1#:2#:4#", "19##-20##", "#.##.###.####", "%##.%##.9##.#"),
     *("% ### ###", "%#.###.###", "$%######.##", "#.#########", "## ## ## ##", "# # # # # # # #", "########"),
-    *("&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&&", "&&a#########f&&&", "&c4##############!e&", "&b##############d", "~~-%##-###-####"),
+    *("&" * 32, "&&a#########f&&&", "&c4##############!e&", "&b##############d", "~~-%##-###-####"),
     *("~~~~~@#.#.##", "~~~~ at ~~~~.~~~~~", "~~~~ at #.##", "/~~~~/#########/", "~~~~=##########"),
 )
 

@@ -19,6 +19,7 @@ from rentfold.llm.passages import FEATURES, Bags, describe_passages
 from rentfold.runtime import Scratch
 
 ACCEPT_FROM = 0.3
+EXAMPLE_SCHEMA = "draw long, label double, passages long, features binary"
 
 
 def is_held_out() -> Column:
@@ -50,7 +51,7 @@ def fit_quality_model(
     sample = sample.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "label", "text").distinct()
 
     with Scratch(docs.sparkSession) as scratch:
-        described = scratch.table(sample.mapInArrow(_describe, "draw long, label double, passages long, features binary"))
+        described = scratch.table(sample.mapInArrow(_describe, EXAMPLE_SCHEMA))
         taken, room = [], max_passages
         for draw, passages in described.select("draw", "passages").orderBy("draw").take(max_documents):
             if passages <= room:
@@ -91,7 +92,8 @@ def keep_good_documents(docs: DataFrame, model: AttentionModel, accept_from: flo
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(model.forward(describe_passages(part["text"])).scores for part in slices)]))
+        scores = [model.forward(describe_passages(part["text"])).scores for part in slices]
+        return pa.array(np.concatenate([[], *scores]))
 
     return docs.where(score(whole_text()) >= accept_from)
 

@@ -21,7 +21,12 @@ KINSHIP = Threshold(1, 2)
 
 POSITION = np.dtype("<i4")
 CONTENT_TYPE = pa.struct(
-    {"tokens": pa.list_(pa.int64()), "positions": pa.binary(), "sizes": pa.list_(pa.int64()), "parts": pa.list_(pa.binary())}
+    {
+        "tokens": pa.list_(pa.int64()),
+        "positions": pa.binary(),
+        "sizes": pa.list_(pa.int64()),
+        "parts": pa.list_(pa.binary()),
+    }
 )
 GROUP_SCHEMA = pa.schema({"group_id": pa.binary(), "set_ids": pa.list_(pa.binary()), "content": CONTENT_TYPE})
 
@@ -70,7 +75,8 @@ def _split_into_groups(sets: list[np.ndarray], threshold: Threshold) -> Iterator
         for chosen in filter(len, (np.flatnonzero(in_core), np.flatnonzero((family == label) & ~in_core))):
             tokens, (positions, sizes) = _united([sets[member] for member in chosen])
             parts = [ids[part[member]] for member in chosen]
-            content = {"tokens": tokens, "positions": positions.astype(POSITION).tobytes(), "sizes": sizes, "parts": parts}
+            packed = positions.astype(POSITION).tobytes()
+            content = {"tokens": tokens, "positions": packed, "sizes": sizes, "parts": parts}
             yield {"group_id": parts[0], "set_ids": [ids[member] for member in chosen], "content": content}
 
 

@@ -113,7 +113,9 @@ def fit_url_model(labelled: DataFrame, suspect_words: Sequence[str] = SUSPECT_WO
     return fit_naive_bayes(examples)
 
 
-def judge_urls(urls: DataFrame, model: NaiveBayes, rules: Sequence[Rule] = RULES, block_above: float = 0.5) -> DataFrame:
+def judge_urls(
+    urls: DataFrame, model: NaiveBayes, rules: Sequence[Rule] = RULES, block_above: float = 0.5
+) -> DataFrame:
     """For every segmented address: `page_id`, `host`, `path`, `rule`, `verdict`, the model's `score` and the words.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, `rule` is null and a score
@@ -137,4 +139,5 @@ def filter_pages(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the longest rule that fits its address or else by the words in it."""
-    return filter_pages(read_corpus_table(spark, data_dir, "pages"))
+    judged = filter_pages(read_corpus_table(spark, data_dir, "pages"))
+    return judged.withColumns({name: F.array_join(name, " ") for name in ("host_words", "path_words")})

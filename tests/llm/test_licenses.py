@@ -15,13 +15,15 @@ NAMES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["ge
 
 def exact_mentions(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
-    found = {at: label for at in range(len(words)) for label, name in NAMES.items() if words[at : at + len(name)] == name}
+    places = range(len(words))
+    found = {at: label for at in places for label, name in NAMES.items() if words[at : at + len(name)] == name}
     labels = ",".join(sorted(set(found.values())))
     return len(words), len(found), min(found, default=None), max(found, default=None), labels
 
 
 def test_exact_mentions_equal_those_of_a_plain_search(spark, tmp_path, sample_dir):
-    texts = ["MIT-License mit_LICENSE", "permit license", "é Apache\n\nLicense", prose(1, 9000) + " General Public License"]
+    texts = ["MIT-License mit_LICENSE", "permit license", "é Apache\n\nLicense"]
+    texts.append(prose(1, 9000) + " General Public License")
     docs = [*read_rows(sample_dir, "documents"), *ODD_DOCS, *enumerate(texts)]
     write_docs(tmp_path / "documents.parquet", "all", docs)
     found = rows_of(license_scan(spark, str(tmp_path)))

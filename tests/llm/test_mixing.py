@@ -2,8 +2,6 @@
 
 from collections import Counter, defaultdict
 
-import pytest
-
 from rentfold.llm.mixing import STANDARD_RECIPE, Recipe, mix_documents, plan_mix, source_mix, weights_by_name
 from tests.llm.corpus import ODD_DOCS, docs_of, prose, words_of
 from tests.support.results import assert_same_rows, rows_of
@@ -45,8 +43,8 @@ def test_the_sample_is_mixed_to_its_targets(spark, sample_dir):
 
 def test_excess_is_reshared_until_it_fits_and_the_mix_follows_the_plan(spark):
     sizes = {"a": 2, "b": 75, "c": 400, "ä": 130, "": 150}
-    docs = [(f"{source}{number}", source) for source, count in sizes.items() for number in range(count)]
-    docs = [*ODD_DOCS, (50, "", "mute"), *((100 + at, prose(seed, 60), source) for at, (seed, source) in enumerate(docs))]
+    numbered = enumerate(Counter(sizes).elements(), 100)
+    docs = [*ODD_DOCS, (50, "", "mute"), *((number, prose(number, 60), source) for number, source in numbered)]
     planned = rows_of(plan_mix(docs_of(spark, docs), STANDARD_RECIPE))
     assert_mixed_as_planned(planned, docs)
     assert {row[6] for row in planned} == {0, 1, 2, 3}

@@ -79,5 +79,6 @@ def test_sequences_hold_the_very_ids_of_their_pieces(spark, docs):
     found = []
     for _, ids, doc_ids, offsets in rows_of(pack_documents(docs_of(spark, docs), word_encoder(0), capacity=64)):
         assert len(ids) <= 4 * 64
-        found += [(doc_id, ids[4 * start : 4 * end]) for doc_id, start, end in zip(doc_ids, offsets, [*offsets[1:], 64])]
+        ends = [*offsets[1:], 64]
+        found += [(doc_id, ids[4 * start : 4 * end]) for doc_id, start, end in zip(doc_ids, offsets, ends)]
     assert_same_rows(found, [(doc_id, as_bytes(ids)) for doc_id, _, _, ids in pieces_of(docs, 64)])

@@ -30,7 +30,8 @@ def test_every_stage_does_its_job_on_what_the_last_one_kept(spark, tmp_path, sam
     assert len(good) > len(distinct) > len(dissimilar)
     repeats = Counter(row[0] for row in mixed)
     assert repeats.keys() < dissimilar.keys() and 1 < max(repeats.values()) <= 3
-    assert_same_rows([row[:5] for row in packed], [(*key, len(ids), checksum(ids)) for *key, ids in pieces_of(mixed, 2048)])
+    pieces = [(*key, len(ids), checksum(ids)) for *key, ids in pieces_of(mixed, 2048)]
+    assert_same_rows([row[:5] for row in packed], pieces)
     assert count_sequences([(row[5], row[6], row[3]) for row in packed])
 
 

@@ -8,7 +8,13 @@ import pytest
 
 from rentfold.llm.attention import initial_model, train
 from rentfold.llm.passages import describe_passages
-from rentfold.llm.quality import fit_on_training_labels, fit_quality_model, keep_good_documents, quality_scores, score_quality
+from rentfold.llm.quality import (
+    fit_on_training_labels,
+    fit_quality_model,
+    keep_good_documents,
+    quality_scores,
+    score_quality,
+)
 from tests.llm.corpus import ODD_DOCS, docs_of, prose
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.tables import frame, read_rows
@@ -30,7 +36,8 @@ def test_the_gradients_are_those_of_the_log_loss():
 
     for name, gradient in model.gradients(bags, labels).items():
         step = 1e-6 * rng.normal(size=gradient.shape)
-        assert (loss_after(name, step) - loss_after(name, -step)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
+        change = (loss_after(name, step) - loss_after(name, -step)) / 2
+        assert change == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
 def test_attention_finds_the_one_bad_passage_at_the_end_of_a_long_text():
@@ -48,7 +55,7 @@ def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     for doc_id, held_out, score, predicted in scored:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and predicted == (score >= 0.3)
     for quality, least in [(1, 0.97), (0, 0.8)]:
-        hits = [predicted == quality for key, held_out, _, predicted in scored if held_out and labels.get(key) == quality]
+        hits = [guess == quality for key, held_out, _, guess in scored if held_out and labels.get(key) == quality]
         assert np.mean(hits) >= least
 
 

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -68,4 +67,5 @@ def test_odd_rows_make_one_gapless_stream_that_can_be_read_anywhere(spark, tmp_p
 
 def test_no_documents_make_an_empty_stream(spark, tmp_path):
     write_token_files(docs_of(spark, []), str(tmp_path), word_encoder(2))
-    assert rows_of(read_token_files(spark, str(tmp_path))) == rows_of(read_token_range(spark, str(tmp_path), 0, 9)) == []
+    assert rows_of(read_token_files(spark, str(tmp_path))) == []
+    assert rows_of(read_token_range(spark, str(tmp_path), 0, 9)) == []

@@ -70,7 +70,9 @@ def test_the_longest_rule_wins_and_run_together_names_are_recognised(spark):
 def test_only_spam_sites_of_the_sample_are_blocked_without_a_rule(spark, large_sample_dir):
     judged = rows_of(url_verdicts(spark, large_sample_dir), "page_id", "host", "rule", "verdict")
     assert sorted(row[0] for row in judged) == sorted(page.page_id for page in read_rows(large_sample_dir, "pages"))
-    assert {("-" in host, verdict) for _, host, rule, verdict in judged if not rule} == {(True, "block"), (False, "allow")}
+    # In the sample, the spam sites are the ones with a hyphen in their name.
+    outcomes = {("-" in host, verdict) for _, host, rule, verdict in judged if not rule}
+    assert outcomes == {(True, "block"), (False, "allow")}
 
 
 def test_no_pages_give_no_rows(spark):
