@@ -16,8 +16,8 @@ def with_dense_rank(rows: DataFrame, key: str, score: str, band: str, name: str)
     """Add the dense rank of the non-null column `score`, highest first.
 
     `band` is an expression that rises with the score, from 0 to some small integer. Distinct scores are ranked within
-    their band, and each band's size shifts the ranks of all bands below it. Rows are salted by their `key`, so that a score
-    which very many of them share does not bring them into one task.
+    their band, and each band's size shifts the ranks of all bands below it. Rows are salted by their `key`, so that
+    a score which very many of them share does not bring them into one task.
     """
     rows = rows.selectExpr("*", f"pmod(hash({key}), {shuffle_partitions(rows.sparkSession)}) as salt")
     scores = aggregate(rows, [score], "collect_set(salt) as salts").selectExpr("*", f"{band} as band")

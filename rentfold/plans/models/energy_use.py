@@ -61,7 +61,7 @@ def forecast_last_month(portfolio: Portfolio) -> DataFrame:
     """Per unit, a `forecast_kwh` and a `baseline` for the period's last month, learned from all months before it.
 
     A unit's readings are carried forward along its city's trend and averaged. Recent ones weigh more and outliers less,
-    which follows a unit falling vacant yet discounts a single spike. Units without readings take their building's level.
+    which follows a unit falling vacant yet discounts a single spike. Unmetered units take their building's level.
     """
     target = len(portfolio.period) - 1
     point = f"""struct({target} - position as age, ln(use) - ln(floor_area_sqm) as level,

@@ -32,7 +32,7 @@ def test_a_body_cannot_pass_itself_off_as_valid_or_a_string_as_a_record(spark):
     sound = json.dumps({"Records": [json.dumps(record), record, None, 7, [record]]}, indent=1)
     bodies = [sound, sound + ',{"end_mark":true}] junk', sound + ',{"end_mark":"true"}]', sound + "]", sound + " {}"]
     found = unpack_messages(frame(spark, list(enumerate(bodies)), "message_id int, body string"))
-    expected = [(key, place, *fields) for key, body in enumerate(bodies) for place, fields in enumerate(by_hand.unpack(body))]
+    expected = [(0, place, *fields) for place, fields in enumerate(by_hand.unpack(sound))]
     assert_same_rows(rows_of(found.where("record_index is not null")), expected)
 
 

@@ -194,7 +194,7 @@ def test_hashes_are_those_of_the_exact_bytes(spark, tmp_path, scratch):
     assert hashes == [hashlib.sha256(content).hexdigest() for content in contents]
 
 
-def test_a_large_file_with_a_huge_record_is_ingested_from_a_mount_that_only_spark_reads(spark, tmp_path, layout, ingest):
+def test_a_huge_record_is_ingested_from_a_mount_that_only_spark_reads(spark, tmp_path, layout, ingest):
     long_name = ("x" * 9_999 + "\n") * 7_000
     raw_dir = write_csv_extracts(tmp_path / "raw", raw_with(properties=[("04", long_name, "Ålvik")]))
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.extracts.link./raw", Path(raw_dir).as_uri())

@@ -54,7 +54,8 @@ def test_extra_columns_tell_copies_from_rivals_and_reach_quarantine_and_report(s
 
     report = run_quality(spark, raw_dir, layout, run_id="june")
 
-    quarantine, extras = read_quarantine(spark, layout, PROPERTIES), ["owner", "City_2", "reason_code_2", "a.`b` c", "_2"]
+    quarantine = read_quarantine(spark, layout, PROPERTIES)
+    extras = ["owner", "City_2", "reason_code_2", "a.`b` c", "_2"]
     assert quarantine.columns == [*PROPERTIES.columns, *extras, "reason_code", "run_id"]
     expected = [("01", "House", "Ålvik", owner, "", "", "", "", "DUPLICATE_ID", "june") for owner in ("Ada", "Bo")]
     assert_same_rows(rows_of(quarantine), [*expected, ("02", "Mill", "B", " ", *"wxyz", "EXACT_DUPLICATE", "june")])
