@@ -1,6 +1,6 @@
 """Narrows a large table to the rows of some ids while it is scanned, without a join or a shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentfold.operators.frames import aggregate
@@ -43,9 +43,12 @@ class Sieve:
     def _place(self, hashed: str) -> str:
         return f"int(pmod(shiftright({hashed}, 18), {self._size}))"
 
-    def passing(self, rows: DataFrame, id_of_row: str) -> DataFrame:
-        """The rows for which the expression `id_of_row` may be one of the ids."""
+    def passes(self, id_of_row: str) -> Column:
+        """The condition that the expression `id_of_row` may be one of the ids."""
         hashed = f"xxhash64({id_of_row})"
         word = self._words.scalar()[F.expr(self._place(hashed))]
         needed = F.expr(" | ".join(f"shiftleft(1L, {bit})" for bit in _bits(hashed)))
-        return rows.where(F.bitwise_not(word).bitwiseAND(needed) == 0)
+        return F.bitwise_not(word).bitwiseAND(needed) == 0
+
+    def passing(self, rows: DataFrame, id_of_row: str) -> DataFrame:
+        return rows.where(self.passes(id_of_row))

@@ -46,13 +46,9 @@ def _ids(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"{cleaned(column)} as id").where("id <> ''")
 
 
-def _sieved(extracts: Extracts, source: Source, column: str, ids: Sieve) -> DataFrame:
-    return ids.passing(extracts.raw(source), cleaned(column))
-
-
 def _with_ids(extracts: Extracts, source: Source, ids: DataFrame, scratch: Scratch) -> DataFrame:
     """Exactly the raw rows with one of the ids. The join sees only what a sieve lets through."""
-    passed = _sieved(extracts, source, source.key, Sieve(ids, scratch)).selectExpr("*", f"{cleaned(source.key)} as id")
+    passed = Sieve(ids, scratch).passing(extracts.raw(source).selectExpr("*", f"{cleaned(source.key)} as id"), "id")
     return salted_lookup(scratch.table(passed), ids.distinct(), ["id"], "left_semi").drop("id")
 
 
@@ -80,8 +76,10 @@ def narrowed_to(extracts: Extracts, property_ids: DataFrame, scratch: Scratch) -
     """
 
     def with_rivals(source: Source, parent_ids: Sieve) -> DataFrame:
-        own = _sieved(extracts, source, source.parent.key, parent_ids)
-        return scratch.table(_sieved(extracts, source, source.key, Sieve(_ids(own, source.key), scratch)))
+        raw, is_own = extracts.raw(source), parent_ids.passes(cleaned(source.parent.key))
+        own_ids = Sieve(_ids(raw.where(is_own), source.key), scratch)
+        # Own rows without an id are needed too: such a reading still competes for its unit's month.
+        return scratch.table(raw.where(is_own | own_ids.passes(cleaned(source.key))))
 
     properties, units = side_by_side(
         scratch.spark,

@@ -11,7 +11,7 @@ from rentfold.period import Period
 from rentfold.plans.curated import backfill
 from rentfold.plans.curated.kpis import build_kpis, check_kpis, curate, curate_staging, read_curated
 from rentfold.plans.curated.lake import LAKE_PREFIX, publish_to_lake
-from rentfold.plans.curated.refresh import APPLIED_DELIVERIES, affected_properties
+from rentfold.plans.curated.refresh import APPLIED_DELIVERIES, affected_properties, narrowed_to
 from rentfold.plans.curated.snapshot import snapshot_units
 from rentfold.plans.portfolio import Portfolio, staged_portfolio
 from rentfold.runtime import Scratch
@@ -141,9 +141,17 @@ def test_a_backfill_that_stops_while_writing_loses_and_doubles_nothing(spark, tm
     assert_same_rows(rows_of(queries.occupancy_backfill(spark, data_dir, QUARTER, layout.root)), unbroken)
 
 
-def test_a_refresh_equals_a_full_rebuild(spark, tmp_path, sample_dir):
-    together = write_tables(tmp_path, by_hand.raw_with_deliveries(sample_dir))
-    assert_as_stated(queries.kpi_incremental_refresh(spark, sample_dir).toArrow(), "property_month_kpis", together)
+@pytest.mark.parametrize("sample", ["sample_dir", "large_sample_dir"])
+def test_a_refresh_equals_a_full_rebuild(spark, tmp_path, request, sample):
+    data_dir = request.getfixturevalue(sample)
+    together = write_tables(tmp_path, by_hand.raw_with_deliveries(data_dir))
+    assert_as_stated(queries.kpi_incremental_refresh(spark, data_dir).toArrow(), "property_month_kpis", together)
+
+
+def test_a_reading_without_an_id_still_displaces_another_when_its_property_is_recomputed(spark):
+    extracts = extracts_of(spark, raw_with(meter_readings=[("", "01-a", "2026-01-15", "9")]))
+    narrowed = narrowed_to(extracts, spark.sql("select '01' as id"), Scratch(spark))
+    assert rows_of(narrowed.accepted.meter_readings, "reading_id") == [("R2",)]
 
 
 def test_refreshing_step_by_step_equals_a_full_rebuild(spark, tmp_path, odd_tables, odd_dir, layout):

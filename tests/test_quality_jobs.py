@@ -140,11 +140,13 @@ def test_repairs_are_proposed_only_where_one_reading_is_left(spark):
     )
 
 
-def test_applying_all_repairs_has_the_outcome_that_they_announce(spark, tmp_path, odd_dir):
-    extracts = Extracts.from_tables(spark, odd_dir)
-    proposals = materialize(queries.quarantine_repair(spark, odd_dir))
+@pytest.mark.parametrize("sample", ["odd_dir", "large_sample_dir"])
+def test_applying_all_repairs_has_the_outcome_that_they_announce(spark, tmp_path, request, sample):
+    data_dir = request.getfixturevalue(sample)
+    extracts = Extracts.from_tables(spark, data_dir)
+    proposals = materialize(queries.quarantine_repair(spark, data_dir))
     repaired = {source.raw_table: rows_of(apply_repairs(extracts.raw(source), source, proposals)) for source in SOURCES}
-    before, after = verdicts_by_id(odd_dir), verdicts_by_id(write_tables(tmp_path, repaired))
+    before, after = verdicts_by_id(data_dir), verdicts_by_id(write_tables(tmp_path, repaired))
     for source, record_id, announced in rows_of(proposals, "source", "record_id", "accepted_after_repair"):
         assert not before[source, record_id][0]
         assert after[source, record_id][0] == announced

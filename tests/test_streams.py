@@ -1,6 +1,7 @@
 """Streams end in the result of one batch over all rows, however rows are split and wherever a run stops."""
 
 import json
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from rentfold.streaming.intake import DELIVERY_STATES, track_deliveries
 from rentfold.streaming.operations import energy_totals, service_level_totals
 from tests.support import by_hand
 from tests.support.results import assert_as_stated, assert_same_rows, rows_of, stated_rows
-from tests.support.small_portfolio import FEBRUARY, JANUARY, MART, raw_with, staged_fact, stored_fact
+from tests.support.small_portfolio import FEBRUARY, JANUARY, MART, RAW, raw_with, staged_fact, stored_fact
 from tests.support.tables import write_tables
 
 
@@ -115,6 +116,26 @@ def test_a_late_rival_withdraws_a_reading_that_was_counted(spark, run_roughly, o
     assert_same_rows(rows_of(running.quarantine()), rejected("validate_meter_readings", odd_dir))
 
 
+def test_readings_that_compete_by_id_and_by_month_are_withdrawn_once_over_many_batches(spark, tmp_path, layout):
+    rng, units = random.Random(8), [(f"u{number}", "01", "10", "1") for number in range(60)]
+    readings = [
+        (rng.choice(["", *map(str, range(400))]), rng.choice(units)[0], f"2026-{rng.randint(1, 7)}-01", str(energy))
+        for energy in range(-15, 285)
+    ]
+    readings = rng.sample(readings + rng.choices(readings, k=60), 360)
+    data_dir = write_tables(tmp_path / "data", {**RAW, "raw_units": units, "raw_meter_readings": readings[::5]})
+    for part in range(1, 5):
+        write_tables(data_dir, {"raw_meter_readings": readings[part::5]})
+    portfolio = accepted_portfolio(spark, data_dir)
+    running = energy_totals(TableStore(spark, layout.root), portfolio)
+
+    running.follow(stream_table(spark, data_dir, "raw_meter_readings", files_per_batch=1), portfolio)
+
+    totals = rows_of(running.totals(), "property_id", "month", "row_count", "energy_kwh", "energy_intensity_kwh_sqm")
+    assert_same_rows(totals, stated_rows("meter_energy_stream", data_dir))
+    assert_same_rows(rows_of(running.quarantine()), rejected("validate_meter_readings", data_dir))
+
+
 def test_an_older_correction_never_overwrites_a_newer_one(spark, run_roughly, odd_dir, layout):
     dashboard = run_roughly(queries.dashboard_stream, "stage_property_month")
     assert_as_stated(dashboard.toArrow(), "dashboard_stream", odd_dir)
