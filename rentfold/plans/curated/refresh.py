@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rentfold.errors import SettingsError
 from rentfold.functions.text import cleaned
-from rentfold.operators.frames import schema_of, union_all
+from rentfold.operators.frames import computed_once, schema_of, union_all
 from rentfold.operators.joins import lookup, salted_lookup
 from rentfold.operators.sieve import Sieve
 from rentfold.period import DEFAULT_PERIOD, Period
@@ -76,10 +76,12 @@ def narrowed_to(extracts: Extracts, property_ids: DataFrame, scratch: Scratch) -
     """
 
     def with_rivals(source: Source, parent_ids: Sieve) -> DataFrame:
-        raw, is_own = extracts.raw(source), parent_ids.passes(cleaned(source.parent.key))
-        own_ids = Sieve(_ids(raw.where(is_own), source.key), scratch)
+        ids = [f"{cleaned(source.key)} as id", f"{cleaned(source.parent.key)} as parent_id"]
+        raw = computed_once(extracts.raw(source).selectExpr("*", *ids), ["id", "parent_id"])
+        is_own = parent_ids.passes("parent_id")
+        own_ids = Sieve(raw.where(is_own).where("id <> ''"), scratch)
         # Own rows without an id are needed too: such a reading still competes for its unit's month.
-        return scratch.table(raw.where(is_own | own_ids.passes(cleaned(source.key))))
+        return scratch.table(raw.where(is_own | own_ids.passes("id")).drop("id", "parent_id"))
 
     properties, units = side_by_side(
         scratch.spark,
