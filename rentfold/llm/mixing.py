@@ -2,7 +2,8 @@
 
 A budget of words is shared out by weight. A source whose share exceeds its maximum epochs is clamped there, and the
 excess goes to the others by weight, until all shares are feasible. Each document is then taken once per whole epoch of
-its source, and a seeded draw picks the documents that make up the remaining fraction.
+its source. For the remaining fraction the documents queue in a seeded order, and the front of the queue is taken once
+more. Where a long document stops the queue well short of the target, the shortest ones behind it make up the gap.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.llm.corpus import attach, preceding_total, read_corpus_table, whole_text
+from rentfold.operators.frames import aggregate
 from rentfold.runtime import Scratch, materialize, measured
 
 # The draws of a source are summed in 2 ** 12 bands, so no task sorts a whole source.
@@ -42,12 +44,16 @@ def weights_in_turn(cycle: Sequence[float]) -> Weigh:
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to mix. The mix has `budget` times the words of the corpus, or fewer if `max_epochs` allows no more."""
+    """How to mix. The mix has `budget` times the words of the corpus, or fewer if `max_epochs` allows no more.
+
+    A source is topped up with shorter documents until it lacks no more than the share `tolerance` of its target.
+    """
 
     weigh: Weigh
     max_epochs: float = 3.0
     budget: float = 1.0
     seed: int = 0
+    tolerance: float = 0.005
 
 
 STANDARD_RECIPE = Recipe(weights_in_turn([1, 2, 3]))
@@ -60,11 +66,7 @@ def _source_key() -> Column:
 
 def _draw(seed: int) -> Column:
     """A document's place in its source's queue. It depends on nothing but the seed and the row."""
-    return F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), whole_text())
-
-
-def _repeats(share: Column, draw: Column) -> Column:
-    return share["whole_epochs"] + F.when(draw <= share["last_draw"], 1).otherwise(0)
+    return F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), _source_key(), whole_text())
 
 
 def fill_to_caps(sources: DataFrame, max_epochs: float, budget: float) -> DataFrame:
@@ -96,45 +98,68 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _shares(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """One `share` per `source_key`: size, target, whole epochs, and the last draw that gets one more repetition."""
+def _queue(draws: DataFrame) -> DataFrame:
+    """Mark as `picked` the front of each source's queue, as far as it fits into the words that are `missing`."""
+    banded = draws.withColumn("band", F.shiftright("draw", 64 - BAND_BITS))
+    queue = preceding_total(banded, ["source_key"], "band", ["draw"], F.col("size"), "ahead")
+    return queue.withColumn("picked", F.expr("ahead + size <= missing")).drop("ahead")
+
+
+def _top_ups(queue: DataFrame, fronts: DataFrame) -> DataFrame:
+    """The `draw` of the documents that close the gaps which the fronts leave, the shortest first.
+
+    One is taken if that ends nearer to the target. Sources that lack no more than their `slack` need none.
+    """
+    gaps = fronts.where("gap > slack").select("source_key", "gap")
+    waiting = attach(queue.where("not picked"), gaps, "source_key").where("size / 2 < gap")
+    by_size = waiting.withColumn("band", F.struct("size", "band"))
+    queued = preceding_total(by_size, ["source_key"], "band", ["draw"], F.col("size"), "ahead")
+    return queued.where("ahead + size / 2 < gap").select("draw").distinct()
+
+
+def _with_repeats(rows: DataFrame, sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add `source_size`, `target` and `repeats` to `rows` with a `source_key` and a `draw`, planning from `sized`.
+
+    The front of a queue is known by its last draw, so only a row per source and the top-ups are joined to the rows.
+    """
     with Scratch(sized.sparkSession) as scratch:
         sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = fill_to_caps(scratch.table(recipe.weigh(sources)), recipe.max_epochs, recipe.budget)
         sources = sources.withColumns({"source_key": _source_key(), "whole_epochs": F.floor("epochs")})
-        missing = sources.selectExpr("source_key", "target - whole_epochs * source_size as missing")
+        slack = (F.col("target") * recipe.tolerance).alias("slack")
+        fractions = sources.select("source_key", F.expr("target - whole_epochs * source_size as missing"), slack)
 
-        draws = sized.groupBy("source_key", "draw").agg(F.sum("size").alias("size"))
-        draws = draws.withColumn("band", F.shiftright("draw", 64 - BAND_BITS))
-        queued = scratch.table(preceding_total(draws, ["source_key"], "band", ["draw"], F.col("size"), "ahead"))
-        picked = attach(queued, missing.where("missing > 0"), "source_key").where("ahead + size / 2 < missing")
-        last_draws = picked.groupBy("source_key").agg(F.max("draw").alias("last_draw"))
-        share = F.struct("source_size", "target", "whole_epochs", "last_draw").alias("share")
-        return measured(sources.join(last_draws, "source_key", "left").select("source_key", share))
+        draws = sized.where("size > 0").groupBy("source_key", "draw").agg(F.sum("size").alias("size"))
+        queue = scratch.table(_queue(attach(draws, fractions.where("missing > 0"), "source_key")))
+        front = ("max(if(picked, draw, null)) as last_draw", "max(missing) - sum(if(picked, size, 0)) as gap")
+        fronts = scratch.table(aggregate(queue, ["source_key", "slack"], *front))
+        shares = sources.join(fronts, "source_key", "left")
+        shares = measured(shares.select("source_key", "source_size", "target", "whole_epochs", "last_draw"))
+        top_ups = measured(_top_ups(queue, fronts).withColumn("tops_up", F.lit(True)))
+    planned = attach(attach(rows, shares, "source_key"), top_ups, "draw", "left")
+    return planned.withColumn("repeats", F.expr("whole_epochs + if(draw <= last_draw or tops_up, 1, 0)"))
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For every row: `doc_id`, `size` in words, `source_size`, `target`, the words `taken`, `source` and `repeats`.
 
-    Documents are never cut, so a source misses its target by at most half of one document. None is taken more than
-    `max_epochs` times, rounded up. A null source is a source of its own, and one without words or positive weight
-    gives nothing. Null and empty texts have size 0. Copies of a row are drawn together. Null ids pass through, other
-    columns are ignored, and no rows give no rows. The result does not depend on how the input is partitioned.
+    Documents are never cut. A source ends within the recipe's tolerance of its target, or else within half of the
+    shortest document that no longer fitted. None is taken more than `max_epochs` times, rounded up. A null source is a
+    source of its own, and one without words or positive weight gives nothing. Null and empty texts have size 0. Copies
+    of a row are drawn together. Null ids pass through, other columns are ignored, and no rows give no rows. The result
+    does not depend on how the input is partitioned.
     """
     sized = measured(_sized(docs, recipe.seed))
-    planned = attach(sized, _shares(sized, recipe), "source_key")
-    return planned.withColumn("repeats", _repeats(F.col("share"), F.col("draw"))).selectExpr(
-        "doc_id", "size", "share.source_size", "share.target", "size * repeats as taken", "source", "repeats"
-    )
+    planned = _with_repeats(sized, sized, recipe)
+    return planned.selectExpr("doc_id", "size", "source_size", "target", "size * repeats as taken", "source", "repeats")
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Every row, with all its columns, as often as `plan_mix` says. Only a row per source is joined to the texts."""
-    with Scratch(docs.sparkSession) as scratch:
-        shares = _shares(scratch.table(_sized(docs, recipe.seed)), recipe)
+    """Every row, with all its columns, as often as `plan_mix` says."""
     rows = docs.select(F.struct("*").alias("row"), _source_key().alias("source_key"), _draw(recipe.seed).alias("draw"))
-    repeats = F.array_repeat(F.lit(0), _repeats(F.col("share"), F.col("draw")).cast("int"))
-    return attach(rows, shares, "source_key").select("row", F.explode(repeats)).select("row.*")
+    with Scratch(docs.sparkSession) as scratch:
+        planned = _with_repeats(rows, scratch.table(_sized(docs, recipe.seed)), recipe)
+    return planned.selectExpr("row", "explode(array_repeat(0, int(repeats)))").select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

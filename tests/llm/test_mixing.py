@@ -55,6 +55,17 @@ def test_excess_is_reshared_until_it_fits_and_the_mix_follows_the_plan(spark):
     assert_same_rows(rows_of(mixed, "doc_id", "source"), [(row[0], row[5]) for row in planned for _ in range(row[6])])
 
 
+def test_short_documents_make_up_for_a_long_one_that_does_not_fit(spark):
+    sources = [f"source {number}" for number in range(8)]
+    sized = enumerate((source, words) for source in sources for words in [5000, *[10] * 300])
+    docs = docs_of(spark, [(number, prose(number, words), source) for number, (source, words) in sized])
+    recipe = Recipe(weights_by_name({}, default=1), budget=0.25)
+    planned = rows_of(plan_mix(docs, recipe), "doc_id", "source", "taken")
+    for source in sources:
+        assert 2000 * (1 - recipe.tolerance) <= sum(taken for _, name, taken in planned if name == source) <= 2000
+    assert_same_rows(rows_of(mix_documents(docs, recipe), "doc_id"), [row[:1] for row in planned if row[2]])
+
+
 def test_a_budget_beyond_the_caps_takes_every_weighted_source_in_full(spark):
     docs = docs_of(spark, [(1, "one two", "web"), (2, "three", None), (3, "four", "spam")])
     planned = plan_mix(docs, Recipe(weights_by_name({"web": 1, None: 5}), max_epochs=2, budget=100))
