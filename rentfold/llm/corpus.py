@@ -33,6 +33,11 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def short_key(text: Column) -> Column:
+    """Sixteen bytes of SHA-256 that stand for a text of any length in joins and groupings."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that `rows` does not have yet."""
     taken = {column.lower() for column in rows.columns}

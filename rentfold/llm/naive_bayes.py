@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentfold.llm.corpus import short_key, unused_name
 from rentfold.operators.joins import hot_keys, lookup, salted_lookup
 from rentfold.runtime import measured
 
@@ -21,15 +22,18 @@ class NaiveBayes(NamedTuple):
 
         Rows with equal tokens are scored once. Tokens that training never saw count for nothing.
         """
+        # A token travels with a digest of its list. With the list itself, a long one would cost its length squared.
+        key = unused_name(rows, "list_key")
+        keyed = rows.withColumn(key, short_key(F.to_json("tokens")))
 
         def spelled_out(lists: DataFrame) -> DataFrame:
-            return lists.select("tokens", F.explode_outer("tokens").alias("token"))
+            return lists.select(key, F.explode_outer("tokens").alias("token"))
 
-        hot = hot_keys(rows, ["token"], derive=spelled_out)
-        weighed = lookup(spelled_out(rows.select("tokens").distinct()), self.weights, ["token"], "left", hot)
+        hot = hot_keys(keyed, ["token"], derive=spelled_out)
+        weighed = lookup(spelled_out(keyed.select(key, "tokens").distinct()), self.weights, ["token"], "left", hot)
         log_odds = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0)) + self.prior
-        scores = weighed.groupBy("tokens").agg((1 / (1 + F.exp(-log_odds))).alias("score"))
-        return salted_lookup(rows, scores, ["tokens"])
+        scores = weighed.groupBy(key).agg((1 / (1 + F.exp(-log_odds))).alias("score"))
+        return salted_lookup(keyed, scores, [key]).drop(key)
 
 
 def fit_naive_bayes(examples: DataFrame, smoothing: float = 0.01) -> NaiveBayes:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentfold.llm.corpus import lower_ascii, read_corpus_table
+from rentfold.llm.corpus import lower_ascii, read_corpus_table, short_key
 from rentfold.llm.naive_bayes import NaiveBayes, fit_naive_bayes
 from rentfold.llm.segmentation import count_words, letter_runs, segment_names
 from rentfold.operators.joins import hot_keys, lookup, salted_lookup
@@ -72,20 +72,23 @@ def page_vocabulary(pages: DataFrame, more_words: Sequence[str] = SUSPECT_WORDS)
 def segment_urls(pages: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """A stored table of every row's `page_id`, `host`, `path`, `host_words` and `path_words`.
 
-    Each distinct host, path and name is worked on once. Digits and punctuation only separate words.
+    Each distinct host, path and name is worked on once. Digits and punctuation only separate words. A name carries
+    a short key of its host or path, so the cost of a long address grows only with its length.
     """
     with Scratch(pages.sparkSession) as scratch:
         urls = scratch.table(split_urls(pages))
         parts = urls.select(F.explode(F.array("host", "path")).alias("part")).distinct()
         decoded = F.coalesce(F.try_url_decode("part"), "part")
-        runs = scratch.table(parts.select("part", F.posexplode(letter_runs(decoded)).alias("place", "name")))
+        parts = parts.select(short_key(F.col("part")).alias("part_key"), letter_runs(decoded).alias("names"))
+        runs = scratch.table(parts.select("part_key", F.posexplode("names").alias("place", "name")))
         segmented = segment_names(scratch.table(runs.select("name").distinct()), scratch.table(vocabulary))
         in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"]).alias("words")
-        words = scratch.table(salted_lookup(runs, segmented, ["name"]).groupBy("part").agg(in_order))
+        words = scratch.table(salted_lookup(runs, segmented, ["name"]).groupBy("part_key").agg(in_order))
 
-        hot = hot_keys(urls, ["host"], ["path"])
+        urls = urls.withColumns({f"{part}_key": short_key(F.col(part)) for part in ("host", "path")})
+        hot = hot_keys(urls, ["host_key"], ["path_key"])
         for part in ("host", "path"):
-            urls = lookup(urls, words.withColumnRenamed("part", part), [part], "left", hot)
+            urls = lookup(urls, words.withColumnRenamed("part_key", f"{part}_key"), [f"{part}_key"], "left", hot)
             urls = urls.withColumn(f"{part}_words", F.coalesce("words", F.array())).drop("words")
         return measured(urls.select("page_id", "host", "path", "host_words", "path_words"))
 

@@ -8,6 +8,7 @@ import pytest
 from rentfold.llm.naive_bayes import fit_naive_bayes
 from rentfold.llm.segmentation import UNKNOWN_LETTER_COST, best_split
 from rentfold.llm.url_filter import filter_pages, url_verdicts
+from tests.llm.corpus import prose
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.tables import frame, read_rows
 
@@ -67,6 +68,14 @@ def test_the_longest_rule_wins_and_run_together_names_are_recognised(spark):
     assert (words["cheappills24"], words["gardenclub"]) == (["cheap", "pills"], ["garden", "club"])
 
 
+def test_an_address_of_forty_thousand_words_is_read_to_its_end(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    path = "/" + prose("long path", 40_000).replace(" ", "/") + "/casino" * 50
+    rows = [*((1, url, HTML) for url in TRAINING_URLS), (2, f"https://library.example.net{path}", None)]
+    judged = filter_pages(frame(spark, rows, PAGES)).where("page_id = 2")
+    assert rows_of(judged, "path", "array_join(path_words, '')", "verdict") == [(path, path.replace("/", ""), "block")]
+
+
 def test_only_spam_sites_of_the_sample_are_blocked_without_a_rule(spark, large_sample_dir):
     judged = rows_of(url_verdicts(spark, large_sample_dir), "page_id", "host", "rule", "verdict")
     assert sorted(row[0] for row in judged) == sorted(page.page_id for page in read_rows(large_sample_dir, "pages"))
