@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from rentfold.llm.arrays import list_runs
 from rentfold.llm.corpus import read_corpus_table
 
 TILE_QUERIES, TILE_CANDIDATES = 256, 4096
+# The zeros that may fill up a tile, beyond as many as it has components.
+TILE_PADDING = 2**16
 MAX_SCORE = 2**63 - 1
 NO_SCORE = -(2**63)
 
@@ -63,8 +66,14 @@ def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np
 
 
 def _tiles(rows: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and matrix of up to `size` rows at a time, in order. Tiles get smaller around a very long vector."""
     for start in range(0, len(rows), size):
-        yield rows["vec_id"].slice(start, size).to_numpy(), _matrix(rows["vector"].slice(start, size))
+        tile = rows.slice(start, size)
+        lengths = pc.list_value_length(tile["vector"]).to_numpy().astype(np.int64)
+        if len(tile) * lengths.max() > 2 * lengths.sum() + TILE_PADDING:
+            yield from _tiles(tile, math.ceil(len(tile) / 2))
+        else:
+            yield tile["vec_id"].to_numpy(), _matrix(tile["vector"])
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> pa.Table:

@@ -36,6 +36,13 @@ def test_ties_go_to_the_smaller_id_across_tiles_shards_and_merges(spark, monkeyp
     assert_same_rows(rows_of(found), expected)
 
 
+def test_one_very_long_vector_does_not_widen_all_others(spark):
+    vector = "if(id = 10000, array_repeat(id, 2000000), array(id, 1L)) as vector"
+    vectors = spark.range(50_000, numPartitions=2).selectExpr("id as vec_id", vector)
+    found = top_inner_products(vectors.where("vec_id in (0, 10000)"), vectors, k=1)
+    assert_same_rows(rows_of(found), [(0, 1, 10_000, 10_000), (10_000, 1, 49_999, 500_000_000)])
+
+
 def test_broken_embeddings_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, None), (3, [None, 1.0]), (4, [float("nan")]), (5, [float("-inf")])]
     vectors = quantized(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
