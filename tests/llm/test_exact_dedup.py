@@ -54,3 +54,7 @@ def test_odd_rows_keep_one_of_each_text_with_all_its_columns(spark):
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
     assert_same_rows(rows_of(kept, "doc_id", "text", "source"), [*ODD_DOCS[1:6], *ODD_DOCS[7:9]])
+
+
+def test_no_documents_give_no_verdicts(spark, tmp_path):
+    assert rows_of(exact_copies(spark, write_docs(tmp_path, "documents", []))) == []

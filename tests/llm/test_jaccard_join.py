@@ -58,3 +58,7 @@ def test_one_odd_row_of_each_component_stays_with_all_its_columns(spark):
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert_same_rows(rows_of(kept, "doc_id", "text", "source"), [*ODD_DOCS[:5], *ODD_DOCS[7:]])
+
+
+def test_no_documents_give_no_components(spark):
+    assert rows_of(jaccard_components(docs_of(spark, []))) == []
