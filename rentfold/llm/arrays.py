@@ -1,5 +1,7 @@
 """Arrow and NumPy helpers for the work inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -32,13 +34,21 @@ def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         yield from pairwise([0, *(np.flatnonzero(np.diff(range_of_item)) + 1).tolist(), len(sizes)])
 
 
+def release_memory() -> None:
+    """Give freed memory back. A worker outlives its task, and would otherwise keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    # NumPy and the tokenizers allocate through the C library, and the GNU one keeps what they free until it is asked.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 2**20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `limit` bytes of `text`, which bounds working memory. No text is cut."""
     for batch in batches:
         for start, stop in even_ranges(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, stop - start)
-        # A worker outlives its task, and would otherwise keep the most that it ever needed.
-        pa.default_memory_pool().release_unused()
+        del batch
+        release_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

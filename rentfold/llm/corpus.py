@@ -2,15 +2,19 @@
 
 import string
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentfold.operators.joins import salted_lookup
+from rentfold.runtime import settings_applied
 from rentfold.sources.tables import table_path
 
 # Texts are so much wider than the decisions about them that a broadcast pays well beyond Spark's default limit.
 BROADCAST_BYTES = 32 * 2**20
+# An executor holds each batch several times outside its heap, in buffers that grow to the next power of two.
+BATCH_BYTES = 7 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +22,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a `with` block, rows reach Python in batches of about `BATCH_BYTES` at most."""
+    return settings_applied(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentfold.llm.arrays import list_runs, text_slices
 from rentfold.llm.components import connected_components
-from rentfold.llm.corpus import attach, ids_and_texts, read_corpus_table, whole_text
+from rentfold.llm.corpus import attach, ids_and_texts, read_corpus_table, small_batches, whole_text
 from rentfold.llm.shingles import Threshold, set_id, shingle_sets
 from rentfold.llm.token_groups import GROUP_SCHEMA, form_groups, links_between
 from rentfold.operators.joins import hot_keys, lookup, salted_lookup
@@ -203,7 +203,7 @@ def _classified_rows(docs: DataFrame, width: int, similarity: float, group_size:
     threshold = Threshold.of(similarity)
     if width < 1 or group_size < 1:
         raise ValueError("Shingles and groups need a size of at least 1.")
-    with Scratch(docs.sparkSession) as scratch:
+    with small_batches(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         with Scratch(docs.sparkSession) as wide:
             sketches = wide.table(_sketches(docs, width, threshold))
             contenders = scratch.table(_contenders(sketches))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.llm.arrays import binary_runs, places_in_runs
-from rentfold.llm.corpus import ids_and_texts, preceding_total, read_corpus_table
+from rentfold.llm.corpus import ids_and_texts, preceding_total, read_corpus_table, small_batches
 from rentfold.llm.packing_plan import Pattern, plan_sequences
 from rentfold.llm.tokenizing import Encoder, word_encoder
 from rentfold.runtime import measured, shuffle_partitions
@@ -66,7 +66,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     hash of the row, so a task that runs again places them as before. No rows give no rows.
     """
     spark = pieces.sparkSession
-    pieces = measured(pieces.drop("sequence_id", "offset"))
+    with small_batches(spark):
+        pieces = measured(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().collect())
     # The number of patterns is bounded by the steps of the solver, which depend on the capacity alone.
     slots = F.broadcast(spark.createDataFrame(_slots(plan_sequences(histogram, capacity))))

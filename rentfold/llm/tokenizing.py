@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rentfold.llm.arrays import binary_runs, list_runs, split_words, text_slices
+from rentfold.llm.arrays import binary_runs, list_runs, release_memory, split_words, text_slices
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Wherever ids are held as bytes, they are little-endian unsigned 32-bit integers.
@@ -21,8 +21,9 @@ TOKEN = np.dtype("<u4")
 
 # The larger a slice, the more of its words are repeats that need no encoding.
 SLICE_BYTES = 16 * 2**20
-PART_BYTES = 2 * 2**20
+PART_BYTES = 2**20
 PIECES_PER_CALL = 512
+STEMS_AT_ONCE = 4096
 # Latin-1 letters, which normalization only lower-cases, up to the end of a word or to ASCII that is no letter.
 STEM_AND_REST = r"(?s)^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>(?:[!-@\[-`{-~].*)?)$"
 
@@ -40,17 +41,22 @@ class Encoder:
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For each slice of documents: their `doc_id`, all their ids in order, and how many each has."""
+        """For a few documents at a time: their `doc_id`, all their ids in order, and how many each has."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for docs in text_slices(batches, SLICE_BYTES):
-            ids, sizes = self._encode_slice(tokenizer, docs["text"])
-            yield docs["doc_id"], np.insert(ids, np.cumsum(sizes), self.end_id), sizes + 1
+            parts = list(text_slices([docs], PART_BYTES))
+            encoded = self._encode_slice(tokenizer, [part["text"] for part in parts])
+            for part, (ids, sizes) in zip(parts, encoded, strict=True):
+                yield part["doc_id"], np.insert(ids, np.cumsum(sizes), self.end_id), sizes + 1
+        del tokenizer
+        release_memory()
 
-    def _encode_slice(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN) for text in texts.to_pylist()]
-        return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
+    def _encode_slice(self, tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for texts in parts:
+            ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN) for text in texts.to_pylist()]
+            yield np.concatenate(ids), np.array([len(of_text) for of_text in ids])
 
 
 class WordEncoder(Encoder):
@@ -60,18 +66,16 @@ class WordEncoder(Encoder):
     encoded once, and a leading run of Latin letters goes straight to the merges, whatever its case and punctuation.
     """
 
-    def _encode_slice(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_slice(self, tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         # Texts are split a few at a time, and only the numbers of their words are kept.
-        parts = [split_words(part["text"]) for part in text_slices([pa.record_batch({"text": texts})], PART_BYTES)]
-        words = pa.chunked_array([of_part for of_part, _ in parts]).unify_dictionaries()
-        distinct = words.chunk(0).dictionary
-        stems, rests = pc.extract_regex(distinct, STEM_AND_REST).flatten()
-        stem_ids = _merge_each(tokenizer, pc.utf8_lower(stems.fill_null("")))
-        of_words = pc.binary_join_element_wise(stem_ids, _encode_each(tokenizer, pc.coalesce(rests, distinct)), b"")
-        joined = []
-        for of_part, (_, words_per_text) in zip(words.chunks, parts, strict=True):
-            joined += pc.binary_join(list_runs(of_words.take(of_part.indices), words_per_text), b"").to_pylist()
-        return np.frombuffer(b"".join(joined), TOKEN), np.array([len(ids) for ids in joined]) // TOKEN.itemsize
+        words, counts = zip(*map(split_words, parts), strict=True)
+        words = pa.chunked_array(words).unify_dictionaries()
+        release_memory()
+        of_words = _encode_words(tokenizer, words.chunk(0).dictionary)
+        release_memory()
+        for of_part, words_per_text in zip(words.chunks, counts, strict=True):
+            joined = pc.binary_join(list_runs(of_words.take(of_part.indices), words_per_text), b"").to_pylist()
+            yield np.frombuffer(b"".join(joined), TOKEN), np.array([len(ids) for ids in joined]) // TOKEN.itemsize
 
 
 def word_encoder(end_id: int, folder: str | None = None) -> Encoder:
@@ -79,17 +83,27 @@ def word_encoder(end_id: int, folder: str | None = None) -> Encoder:
     return WordEncoder.from_file(Path(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), end_id)
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word as bytes."""
+    stems, rests = pc.extract_regex(words, STEM_AND_REST).flatten()
+    stem_ids = _merge_each(tokenizer, pc.utf8_lower(stems.fill_null("")))
+    return pc.binary_join_element_wise(stem_ids, _encode_each(tokenizer, pc.coalesce(rests, words)), b"")
+
+
 def _merge_each(tokenizer: Tokenizer, stems: pa.Array) -> pa.Array:
     """The ids of each run of lower-case Latin-1 letters as bytes. Equal runs are merged once."""
     stems, as_bytes = stems.dictionary_encode(), ByteLevel(add_prefix_space=False, use_regex=False)
     symbols = [as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(256)]
-    spelt = " ".join(stems.dictionary.to_numpy(zero_copy_only=False)).translate(symbols).split(symbols[ord(" ")])
-    ids, ends = [], [0]
-    for tokens in map(tokenizer.model.tokenize, spelt):
-        for token in tokens:
-            ids.append(token.id)
-        ends.append(len(ids))
-    return binary_runs(np.array(ids, TOKEN), np.diff(ends)).take(stems.indices)
+    merged = [pa.array([], pa.binary())]
+    for start in range(0, len(stems.dictionary), STEMS_AT_ONCE):
+        distinct = stems.dictionary.slice(start, STEMS_AT_ONCE).to_numpy(zero_copy_only=False)
+        ids, ends = [], [0]
+        for tokens in map(tokenizer.model.tokenize, " ".join(distinct).translate(symbols).split(symbols[ord(" ")])):
+            for token in tokens:
+                ids.append(token.id)
+            ends.append(len(ids))
+        merged.append(binary_runs(np.array(ids, TOKEN), np.diff(ends)))
+    return pa.concat_arrays(merged).take(stems.indices)
 
 
 def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:

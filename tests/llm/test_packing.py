@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rentfold.llm.packing import pack_documents, packed_pieces
+from rentfold.llm.packing import pack_documents, pack_pieces, packed_pieces
 from rentfold.llm.packing_plan import Knapsack, plan_sequences
 from rentfold.llm.tokenizing import word_encoder
 from tests.llm.corpus import ODD_DOCS, as_bytes, checksum, docs_of, token_ids
@@ -82,3 +83,22 @@ def test_sequences_hold_the_very_ids_of_their_pieces(spark, docs):
         ends = [*offsets[1:], 64]
         found += [(doc_id, ids[4 * start : 4 * end]) for doc_id, start, end in zip(doc_ids, offsets, ends)]
     assert_same_rows(found, [(doc_id, as_bytes(ids)) for doc_id, _, _, ids in pieces_of(docs, 64)])
+
+
+def test_the_ids_of_a_large_batch_are_never_held_all_at_once():
+    texts = [f"Made-up words, number {number}. " * 4000 for number in range(4)] * 10
+    parts = list(word_encoder(0).encode([pa.record_batch({"doc_id": range(len(texts)), "text": texts})]))
+    assert max(len(doc_ids) for doc_ids, _, _ in parts) < len(texts) / 3
+    assert [doc_id for doc_ids, _, _ in parts for doc_id in doc_ids.to_pylist()] == list(range(len(texts)))
+    expected = [token for text in texts[:4] for token in token_ids(text, 0)] * 10
+    assert np.concatenate([ids for _, ids, _ in parts]).tolist() == expected
+
+
+def test_texts_reach_python_in_small_batches_while_they_are_packed(spark):
+    def one_piece_per_batch(batches):
+        for batch in batches:
+            yield pa.record_batch({"length": [1], "batch_bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('word ', 2000) as text")
+    placed = pack_pieces(texts.mapInArrow(one_piece_per_batch, "length long, batch_bytes long"))
+    assert max(rows_of(placed, "batch_bytes"))[0] < 8 * 2**20
