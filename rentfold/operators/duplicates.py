@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rentfold.operators.frames import aggregate, computed_once
+from rentfold.operators.frames import aggregate, computed_once, dealt
 from rentfold.operators.joins import HotKeys, is_hot, lookup
 from rentfold.runtime import shuffle_partitions
 
@@ -20,40 +20,58 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return aggregate(rows, rows.columns, "count(*) as copies")
 
 
-def compare_within_keys(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _per_key(rows: DataFrame, keys: Sequence[str], hot: HotKeys, tasks: int, *measures: str) -> DataFrame:
+    """An aggregation over keys that mostly have one row each, in so many `tasks`.
+
+    Folding such rows before the shuffle would only fill memory, so just those of `hot` keys are folded in two steps.
+    """
+    if not (tasks and hot):
+        return aggregate(dealt(rows, keys, tasks), keys, *measures)
+    ordinary, spread = _salted_shuffle(rows, keys, hot, tasks)
+    return aggregate(ordinary, [*keys, "salt"], *measures).drop("salt").union(aggregate(spread, keys, *measures))
+
+
+def _salted_shuffle(rows: DataFrame, keys: Sequence[str], hot: HotKeys, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """From one shuffle: the rows of ordinary keys, together by key and `salt`, and those of `hot` keys, spread out."""
+    salt = f"if({is_hot(keys, hot)}, spark_partition_id() % {shuffle_partitions(rows.sparkSession)}, -1) as salt"
+    salted = rows.selectExpr("*", salt).repartition(*([tasks] if tasks else []), *keys, "salt")
+    salted = computed_once(salted.selectExpr("*", "salt >= 0 as is_spread"), ["is_spread"])
+    return salted.where("not is_spread").drop("is_spread"), salted.where("is_spread").select(rows.columns)
+
+
+def compare_within_keys(
+    rows: DataFrame, keys: Sequence[str], value: str, hot: HotKeys = (), tasks: int = 0
+) -> DataFrame:
     """Per key, its smallest `value` and whether that value is `unanimous` among the key's rows."""
-    return aggregate(rows, keys, f"min({value}) as {value}", f"min({value}) = max({value}) as unanimous")
+    return _per_key(rows, keys, hot, tasks, f"min({value}) as {value}", f"min({value}) = max({value}) as unanimous")
 
 
-def contested_keys(distinct_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def contested_keys(distinct_rows: DataFrame, keys: Sequence[str], hot: HotKeys = (), tasks: int = 0) -> DataFrame:
     """The keys that more than one distinct row claims. Takes rows with their number of `copies`."""
-    claims = aggregate(distinct_rows, keys, "sum(copies) > max(copies) as contested")
+    claims = _per_key(distinct_rows, keys, hot, tasks, "sum(copies) > max(copies) as contested")
     return claims.where("contested").drop("contested")
 
 
-def flag_contested(distinct_rows: DataFrame, keys: Sequence[str], flag: str, hot: HotKeys) -> DataFrame:
+def flag_contested(distinct_rows: DataFrame, keys: Sequence[str], flag: str, hot: HotKeys, tasks: int = 0) -> DataFrame:
     """Add `flag` to rows with their number of `copies`: true if another row has the same key, and otherwise null."""
-    contested = contested_keys(distinct_rows, keys).selectExpr("*", f"true as {flag}")
-    return lookup(distinct_rows, contested, keys, "left", hot)
+    contested = contested_keys(distinct_rows, keys, hot, tasks).selectExpr("*", f"true as {flag}")
+    return lookup(distinct_rows, contested, keys, "left", hot, tasks)
 
 
-def copies_and_rivals(rows: DataFrame, key: str, flag: str, hot: HotKeys) -> DataFrame:
+def copies_and_rivals(rows: DataFrame, key: str, flag: str, hot: HotKeys, tasks: int = 0) -> DataFrame:
     """Each distinct row once, with its number of `copies` and a `flag` that is true if another has the same key.
 
     One shuffle by the key settles both. Only the rows of `hot` keys, which that shuffle spreads out, go further.
     """
 
-    def settled(dealt: DataFrame, keys: str) -> DataFrame:
-        return count_copies(dealt).selectExpr("*", f"count(*) over (partition by {keys}) > 1 as {flag}")
+    def settled(together: DataFrame, keys: str) -> DataFrame:
+        return count_copies(together).selectExpr("*", f"count(*) over (partition by {keys}) > 1 as {flag}")
 
     if not hot:
-        return settled(rows.repartition(key), key)
-    salt = f"if({is_hot([key], hot)}, spark_partition_id() % {shuffle_partitions(rows.sparkSession)}, -1) as salt"
-    dealt = rows.selectExpr("*", salt).repartition(key, "salt")
-    dealt = computed_once(dealt.selectExpr("*", "salt >= 0 as is_spread"), ["is_spread"])
-    ordinary = settled(dealt.where("not is_spread"), f"{key}, salt").drop("salt", "is_spread")
-    spread = count_copies(dealt.where("is_spread").select(rows.columns))
-    return ordinary.unionByName(flag_contested(spread, [key], flag, hot))
+        return settled(rows.repartition(tasks, key) if tasks else rows.repartition(key), key)
+    ordinary, spread = _salted_shuffle(rows, [key], hot, tasks)
+    ordinary = settled(ordinary, f"{key}, salt").drop("salt")
+    return ordinary.unionByName(flag_contested(count_copies(spread), [key], flag, hot))
 
 
 def repeat_rows(rows: DataFrame, times: str, spread: bool = True, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:

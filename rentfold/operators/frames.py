@@ -52,3 +52,8 @@ def computed_once(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         return rows.selectExpr("inline(array(struct(*)))")
     names = ", ".join(columns)
     return rows.selectExpr(f"inline(array(struct({names})))", f"* except ({names})")
+
+
+def dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The rows shuffled by their keys into so many tasks. With 0 tasks, any shuffle is left to Spark."""
+    return rows.repartition(tasks, *keys) if tasks else rows

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentfold.operators.frames import aggregate, computed_once
+from rentfold.operators.frames import aggregate, computed_once, dealt
 from rentfold.period import Period
 from rentfold.runtime import fits_broadcast, shuffle_partitions
 
@@ -17,7 +17,7 @@ CHANCE_HITS = 5
 HotKeys = tuple[int, ...]
 
 
-def _key_hash(keys: Sequence[str]) -> str:
+def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
@@ -28,7 +28,7 @@ def fair_share(spark: SparkSession) -> float:
 
 def is_hot(keys: Sequence[str], hot: HotKeys) -> str:
     """SQL condition: a row's key is one of the `hot` ones."""
-    return f"{_key_hash(keys)} in ({', '.join(map(str, hot))})" if hot else "false"
+    return f"{key_hash(keys)} in ({', '.join(map(str, hot))})" if hot else "false"
 
 
 def hot_keys_by_set(
@@ -42,7 +42,7 @@ def hot_keys_by_set(
     """
     if fits_broadcast(stored):
         return [()] * len(key_sets)
-    hashes = f"posexplode(array({', '.join(map(_key_hash, key_sets))})) as (key_set, key_hash)"
+    hashes = f"posexplode(array({', '.join(map(key_hash, key_sets))})) as (key_set, key_hash)"
     sample = derive(stored.sample(SAMPLED_SHARE, seed=0)).selectExpr(hashes)
     sizes = aggregate(sample, ["key_set", "key_hash"], "count(*) as size")
     fair_size = aggregate(sizes, [], f"sum(size) * {fair_share(stored.sparkSession) / len(key_sets)}D")
@@ -57,21 +57,24 @@ def hot_keys(
     return sum(hot_keys_by_set(stored, *key_sets, derive=derive), ())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = ()) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = (), tasks: int = 0
+) -> DataFrame:
     """Join `rows`, where one key may hold a large share of all rows, to a `table` with one row per key.
 
     The `hot` keys are salted: their table row goes to every partition, and their rows stay as spread out as they were.
     Beyond that, adaptive execution broadcasts the table if its measured size is small, or splits partitions that are
     still too large. It gives up on both when a join shares its partitioning with an aggregation before or after it.
-    Hiding the keys on either side gives the join shuffles of its own.
+    Hiding the keys on either side gives the join shuffles of its own. A number of `tasks` fixes their size instead.
     """
     if not hot:
-        return computed_once(rows.join(computed_once(table, keys), list(keys), how), keys)
+        rows, table = dealt(rows, keys, tasks), dealt(computed_once(table, keys), keys, tasks)
+        return computed_once(rows.join(table, list(keys), how), keys)
     spread, salts = is_hot(keys, hot), shuffle_partitions(rows.sparkSession)
     # Unlike a random number, the partition id is the same when a lost task runs again. Unlike a hash, it splits copies.
     salted = rows.selectExpr("*", f"if({spread}, spark_partition_id() % {salts}, 0) as salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, if({spread}, {salts - 1}, 0))) as salt")
-    return lookup(salted, repeated, [*keys, "salt"], how).drop("salt")
+    return lookup(salted, repeated, [*keys, "salt"], how, tasks=tasks).drop("salt")
 
 
 def salted_lookup(stored: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -79,16 +79,18 @@ def measure_reading_coverage(extracts: Extracts) -> DataFrame:
     """Per property and month, the units that were metered, had only rejected readings, or sent none."""
     portfolio, period = extracts.accepted, extracts.period
     readings = extracts.judged(METER_READINGS).where(f"has_parent and {period.contains('reading_month')}")
+    # An accepted reading is the only one of its unit and month, so only rejected ones need to be told apart by unit.
     unit_months = aggregate(
         readings,
-        ["property_id", "unit_id", f"{month_of('reading_month')} as month"],
-        "max(if(reason_code is null, floor_area_sqm, null)) as metered_area",
+        ["property_id", "if(reason_code is null, null, unit_id) as rejected", f"{month_of('reading_month')} as month"],
+        "count_if(reason_code is null) as metered_units",
+        "sum(if(reason_code is null, floor_area_sqm, null)) as metered_area",
     )
     heard = aggregate(
         unit_months,
         ["property_id", "month"],
-        "count(metered_area) as metered_units",
-        "count_if(metered_area is null) as quarantined_units",
+        "sum(metered_units) as metered_units",
+        "count(rejected) as quarantined_units",
         "sum(metered_area) as metered_area",
     )
     return on_month_spine(portfolio.property_sizes, heard, "property_id", period).selectExpr(

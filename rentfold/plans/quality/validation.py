@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from rentfold.functions.measures import month_of
 from rentfold.functions.parsing import parsed, strict_date
 from rentfold.functions.text import code_list, identifier, trimmed
-from rentfold.operators.duplicates import compare_within_keys, copies_and_rivals, flag_contested, repeat_rows
+from rentfold.operators.duplicates import (
+    compare_within_keys,
+    copies_and_rivals,
+    flag_contested,
+    repeat_rows,
+)
 from rentfold.operators.frames import computed_once
 from rentfold.operators.intervals import overlapping_starts
 from rentfold.operators.joins import HotKeys, hot_keys_by_set, lookup
@@ -86,19 +91,20 @@ def _interpreted(packed: DataFrame, source: Source) -> DataFrame:
     return texts.selectExpr("*", *values)
 
 
-def sound_rows(raw: DataFrame, source: Source, period: Period, hot: HotRawKeys) -> DataFrame:
+def sound_rows(raw: DataFrame, source: Source, period: Period, hot: HotRawKeys, tasks: int = 0) -> DataFrame:
     """The typed rows that break no rule of their own and have no rival. Parents and overlaps are not checked here."""
     packed = packed_rows(raw, source)
-    distinct = copies_and_rivals(packed.select("raw", "record_id"), "record_id", "rivalled", hot.ids)
+    distinct = copies_and_rivals(packed.select("raw", "record_id"), "record_id", "rivalled", hot.ids, tasks)
     broken = " or ".join(f"({condition})" for condition in ["rivalled", *rules.row_rules(source, period).values()])
     checked = _interpreted(distinct, source).selectExpr(*source.columns, f"({broken}) is not true as sound")
     sound = computed_once(checked).where("sound")
     if source is METER_READINGS:
         slot = unique_keys(source)[rules.DUPLICATE_UNIT_MONTH]
         # A reading that got this far has no rival under its own id, so any rival for its slot has another id.
-        contested = compare_within_keys(packed, slot, "record_id").where("not unanimous").selectExpr(*slot)
+        claims = compare_within_keys(packed, slot, "record_id", hot.others, tasks)
+        contested = claims.where("not unanimous").selectExpr(*slot)
         slotted = sound.selectExpr("*", *_slot("unit_id", "reading_month"))
-        sound = lookup(slotted, contested, slot, "left_anti", hot.others)
+        sound = lookup(slotted, contested, slot, "left_anti", hot.others, tasks)
     return sound.selectExpr(*source.columns)
 
 
@@ -107,18 +113,21 @@ def flag_of(code: str) -> str:
     return f"has_{code.lower()}"
 
 
-def distinct_rows(raw: DataFrame, source: Source, hot: HotRawKeys) -> DataFrame:
+def distinct_rows(raw: DataFrame, source: Source, hot: HotRawKeys, tasks: int = 0) -> DataFrame:
     """Each of the `packed_rows` once, with its number of `copies` and a flag for each unique key that it must share."""
-    rows = copies_and_rivals(packed_rows(raw, source), "record_id", flag_of(rules.DUPLICATE_ID), hot.ids)
+    rows = copies_and_rivals(packed_rows(raw, source), "record_id", flag_of(rules.DUPLICATE_ID), hot.ids, tasks)
     if slot := unique_keys(source).get(rules.DUPLICATE_UNIT_MONTH):
-        return flag_contested(rows, slot, flag_of(rules.DUPLICATE_UNIT_MONTH), hot.others)
+        return flag_contested(rows, slot, flag_of(rules.DUPLICATE_UNIT_MONTH), hot.others, tasks)
     return rows
 
 
-def _with_parent(packed: DataFrame, key: str, parents: DataFrame, hot: HotKeys) -> DataFrame:
-    children = packed.selectExpr("*", f"{trimmed(f'raw.{key}')} as parent_id")
+def _with_parent_id(packed: DataFrame, key: str) -> DataFrame:
+    return packed.selectExpr("*", f"{trimmed(f'raw.{key}')} as parent_id")
+
+
+def _with_parent(packed: DataFrame, key: str, parents: DataFrame, hot: HotKeys, tasks: int) -> DataFrame:
     known = parents.withColumnRenamed(key, "parent_id").selectExpr("*", "true as has_parent")
-    return lookup(children, known, ["parent_id"], "left", hot)
+    return lookup(_with_parent_id(packed, key), known, ["parent_id"], "left", hot, tasks)
 
 
 def _with_rule_flags(packed: DataFrame, source: Source, row_rules: Mapping[str, str]) -> DataFrame:
@@ -129,12 +138,22 @@ def _with_rule_flags(packed: DataFrame, source: Source, row_rules: Mapping[str,
     return computed_once(checked, ["copies", *source.columns, *map(flag_of, row_rules)])
 
 
-def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period: Period, hot: HotKeys) -> DataFrame:
+def judge(
+    distinct: DataFrame,
+    source: Source,
+    parents: DataFrame | None,
+    period: Period,
+    hot: HotKeys,
+    tasks: int = 0,
+    parented: DataFrame | None = None,
+) -> DataFrame:
     """Give each of the `distinct_rows` its reasons, checking it against the accepted `parents`.
 
     The result has the original text as the struct `raw`, the parsed columns, `copies`, `reason_code` for the first
     copy, null if it is accepted, and `copy_reason_code` for every further one. A child also gets `parent_id`,
     `has_parent` and its parent's columns. Other columns of `distinct` are passed through.
+
+    If `parents` are bare ids, further rows that are known to have one may come as `parented`. They skip the join.
     """
     row_rules = rules.row_rules(source, period)
     rivalries = {code: flag_of(code) for code in unique_keys(source)}
@@ -143,7 +162,9 @@ def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period
 
     rows = distinct
     if source.parent:
-        rows = _with_parent(rows, source.parent.key, parents, hot)
+        rows = _with_parent(rows, source.parent.key, parents, hot, tasks)
+        if parented is not None:
+            rows = rows.unionByName(_with_parent_id(parented, source.parent.key).selectExpr("*", "true as has_parent"))
         faults[rules.UNKNOWN_PARENT[source.parent]] = "has_parent is null"
     # Parsing comes after the joins, so that they shuffle the text only.
     judged = _with_rule_flags(rows, source, row_rules).selectExpr(
@@ -151,14 +172,14 @@ def judge(distinct: DataFrame, source: Source, parents: DataFrame | None, period
         f"{code_list({**faults, **rivalries})} as reason_code",
         f"if(copies > 1, {code_list({**faults, rules.EXACT_DUPLICATE: 'true'})}, null) as copy_reason_code",
     )
-    return _with_overlap_reasons(judged, hot) if source is LEASES else judged
+    return _with_overlap_reasons(judged, hot, tasks) if source is LEASES else judged
 
 
-def _with_overlap_reasons(leases: DataFrame, hot: HotKeys) -> DataFrame:
+def _with_overlap_reasons(leases: DataFrame, hot: HotKeys, tasks: int) -> DataFrame:
     """Reject the leases that overlap. Only leases without any other reason can overlap or be overlapped."""
     overlapping = overlapping_starts(leases.where("reason_code is null"), "unit_id")
     marked = overlapping.selectExpr("*", f"'{rules.OVERLAPPING_LEASE}' as overlap")
-    return lookup(leases, marked, ["unit_id", "start_date"], "left", hot).selectExpr(
+    return lookup(leases, marked, ["unit_id", "start_date"], "left", hot, tasks).selectExpr(
         "* except (reason_code, overlap)", "coalesce(reason_code, overlap) as reason_code"
     )
 

@@ -20,6 +20,8 @@ from rentfold.errors import SettingsError
 from rentfold.sources.files import OwnFolder, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK_SETTING = "spark.rentfold.rowsPerTask"
+ROWS_PER_TASK = 250_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -113,6 +115,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate is not None and _in_bytes(estimate[1]) <= limit
 
 
+def tasks_for(stored: DataFrame) -> int:
+    """How many tasks must share these rows so that each can sort its part in memory, or 0 if one task could.
+
+    Adaptive execution sizes tasks by compressed bytes, and never makes more of them than the session's partitions.
+    """
+    if fits_broadcast(stored):
+        return 0
+    spark = stored.sparkSession
+    needed = -(-stored.count() // int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK))))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 0
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-process session may fall back to a local one."""
     context = spark.sparkContext
