@@ -5,16 +5,34 @@ map side by aggregates of fixed size, or salted and folded in two steps.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rentfold.operators.frames import aggregate, computed_once, dealt
-from rentfold.operators.joins import HotKeys, is_hot, lookup
-from rentfold.runtime import shuffle_partitions
+from rentfold.operators.joins import HotKeys, is_hot, key_hash, lookup
+from rentfold.operators.sieve import Sieve
+from rentfold.runtime import Scratch, shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
 
 
+def may_repeat(
+    stored: DataFrame, key_sets: Sequence[Sequence[str]], hot: HotKeys, tasks: int, scratch: Scratch
+) -> Column:
+    """A condition that holds for every row that shares one of these keys with another row, and for a few more.
+
+    Only hashes are shuffled to find them. The other rows have neither copy nor rival, and so need no comparing.
+    """
+    hashes = stored.selectExpr(f"explode(array({', '.join(map(key_hash, key_sets))})) as id")
+    ordinary = hashes.where(~F.col("id").isin(*hot)) if hot else hashes
+    counts = aggregate(ordinary.repartition(tasks, "id"), ["id"], "count(*) as row_count")
+    repeated = Sieve(counts.where("row_count > 1"), scratch)
+    return reduce(or_, (repeated.passes(key_hash(keys)) | F.expr(is_hot(keys, hot)) for keys in key_sets))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of `copies`."""
     return aggregate(rows, rows.columns, "count(*) as copies")

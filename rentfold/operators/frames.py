@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -57,3 +57,9 @@ def computed_once(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 def dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """The rows shuffled by their keys into so many tasks. With 0 tasks, any shuffle is left to Spark."""
     return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows for which a condition holds, and all others."""
+    marked = computed_once(rows.withColumn("is_chosen", condition), ["is_chosen"])
+    return marked.where("is_chosen").drop("is_chosen"), marked.where("is_chosen is not true").drop("is_chosen")
