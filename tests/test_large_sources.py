@@ -51,3 +51,8 @@ def test_readings_without_copy_rival_or_unknown_unit_stay_in_the_task_that_read_
     placed = rows_of(large.verdicts(METER_READINGS), "reading_id", "spark_partition_id()", "reason_code")
     read = rows_of(large.raw(METER_READINGS), "reading_id", "spark_partition_id()", "string(null)")
     assert sorted(placed) == sorted(read)
+
+
+def test_a_quality_run_of_large_sources_stores_no_uncompressed_rows(spark, check_as_large, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    check_as_large("quality_run")
