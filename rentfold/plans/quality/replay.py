@@ -9,7 +9,7 @@ from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.diagnostics import reasons_by_id
 from rentfold.plans.quality.run import stage_extracts
-from rentfold.runtime import materialize, new_run_id
+from rentfold.runtime import measured, new_run_id
 from rentfold.sources.extracts import SOURCES, Source
 from rentfold.sources.layout import Layout
 from rentfold.sources.staging import read_quarantine, read_staging
@@ -24,12 +24,11 @@ def with_delivered_rows(extracts: Extracts, delivered: DataFrame) -> Extracts:
 def _changed_verdicts(spark: SparkSession, before: Extracts, layout: Layout, source: Source) -> DataFrame:
     sightings = union_all(
         [
-            before.raw(source).selectExpr(f"{cleaned(source.key)} as record_id", "true as was_known"),
-            before.accepted.rows(source).selectExpr(f"{source.key} as record_id", "true as was_accepted"),
+            before.verdicts(source).selectExpr("record_id", "true as was_known", "reason_code is null as was_accepted"),
             read_staging(spark, layout, source).selectExpr(f"{source.key} as record_id", "true as is_accepted"),
         ]
     )
-    flags = [f"count({flag}) > 0 as {flag}" for flag in ("was_known", "was_accepted", "is_accepted")]
+    flags = [f"any({flag} is true) as {flag}" for flag in ("was_known", "was_accepted", "is_accepted")]
     changed = aggregate(sightings, ["record_id"], *flags).where("was_accepted <> is_accepted")
     rejected = read_quarantine(spark, layout, source).selectExpr(f"{cleaned(source.key)} as record_id", "reason_code")
     return changed.join(reasons_by_id(rejected, "record_id"), "record_id", "left").selectExpr(
@@ -43,7 +42,7 @@ def _changed_verdicts(spark: SparkSession, before: Extracts, layout: Layout, sou
 def replay_with_deliveries(extracts: Extracts, files: DataFrame, layout: Layout) -> DataFrame:
     """Rewrite staging and quarantine with the complete deliveries included, and list the ids whose verdict changed."""
     spark = files.sparkSession
-    delivered = materialize(complete_delivery_rows(files))
+    delivered = measured(complete_delivery_rows(files))
     stage_extracts(spark, with_delivered_rows(extracts, delivered), layout, new_run_id())
     return union_all(_changed_verdicts(spark, extracts, layout, source) for source in SOURCES)
 

@@ -102,6 +102,12 @@ def test_a_replay_lists_what_differs_between_two_whole_validations(spark, tmp_pa
     assert_same_rows(rows_of(queries.quarantine_replay(spark, data_dir)), expected)
 
 
+def test_a_replay_of_large_sources_stores_no_uncompressed_rows(spark, tmp_path, odd_dir, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.rentfold.rowsPerTask": "200"})
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    test_a_replay_lists_what_differs_between_two_whole_validations(spark, tmp_path, odd_dir)
+
+
 def test_repairs_are_proposed_only_where_one_reading_is_left(spark):
     # Made-up rows, mangled on purpose.
     tables = raw_with(
