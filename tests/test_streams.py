@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rentfold import queries
+from rentfold.operators.joins import lookup
 from rentfold.plans.mart.model import Mart
 from rentfold.plans.portfolio import accepted_portfolio
 from rentfold.sources.mart_tables import FACTS
@@ -136,6 +137,29 @@ def test_readings_that_compete_by_id_and_by_month_are_withdrawn_once_over_many_b
     assert_same_rows(rows_of(running.quarantine()), rejected("validate_meter_readings", data_dir))
 
 
+def test_a_large_batch_compares_only_the_rows_that_have_a_copy_or_a_rival(spark, tmp_path, layout, monkeypatch):
+    units = [(f"u{number}", "01", "10", "1") for number in range(100)]
+    first, second = ([(f"{month}-{unit}", unit, f"2026-{month}-01", "5") for unit, *_ in units] for month in (1, 2))
+    repeats = [first[0], second[0], ("1-u1", "u1", "2026-3-01", "6"), ("rival", "u2", "2026-1-09", "7")]
+    data_dir = write_tables(tmp_path / "data", {**RAW, "raw_units": units, "raw_meter_readings": first})
+    write_tables(data_dir, {"raw_meter_readings": second + repeats})
+    portfolio, compared = accepted_portfolio(spark, data_dir), []
+    running = energy_totals(TableStore(spark, layout.root), portfolio)
+
+    def counted_lookup(rows, *arguments):
+        compared.append(rows.count())
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr("rentfold.streaming.running_totals.tasks_for", lambda _: 2)
+    monkeypatch.setattr("rentfold.streaming.running_totals.lookup", counted_lookup)
+    running.follow(stream_table(spark, data_dir, "raw_meter_readings", files_per_batch=1), portfolio)
+
+    assert max(compared) < 20
+    totals = rows_of(running.totals(), "property_id", "month", "row_count", "energy_kwh", "energy_intensity_kwh_sqm")
+    assert_same_rows(totals, stated_rows("meter_energy_stream", data_dir))
+    assert_same_rows(rows_of(running.quarantine()), rejected("validate_meter_readings", data_dir))
+
+
 def test_an_older_correction_never_overwrites_a_newer_one(spark, run_roughly, odd_dir, layout):
     dashboard = run_roughly(queries.dashboard_stream, "stage_property_month")
     assert_as_stated(dashboard.toArrow(), "dashboard_stream", odd_dir)
