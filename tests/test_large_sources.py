@@ -47,6 +47,10 @@ def test_the_coverage_of_many_readings_is_as_stated(check_as_large):
     check_as_large("meter_reading_coverage")
 
 
+def test_leases_are_swept_for_overlaps_in_tasks_of_bounded_size(large):
+    assert_in_bounded_tasks(large.accepted.own_rows(LEASES))
+
+
 def test_readings_without_copy_rival_or_unknown_unit_stay_in_the_task_that_read_them(large):
     placed = rows_of(large.verdicts(METER_READINGS), "reading_id", "spark_partition_id()", "reason_code")
     read = rows_of(large.raw(METER_READINGS), "reading_id", "spark_partition_id()", "string(null)")
