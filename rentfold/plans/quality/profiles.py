@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rentfold.functions.parsing import parsed
 from rentfold.functions.sketches import distinct_estimate, distinct_sketch
 from rentfold.functions.text import cleaned, code_list
-from rentfold.operators.frames import aggregate, computed_once, union_all
-from rentfold.operators.joins import salted_lookup
+from rentfold.operators.duplicates import may_repeat
+from rentfold.operators.frames import aggregate, computed_once, split, union_all
+from rentfold.operators.joins import hot_keys, lookup
 from rentfold.plans.quality.validation import as_text
+from rentfold.runtime import Scratch, tasks_for
 from rentfold.sources.extracts import SOURCES, UNIT_CHILDREN, UNITS, Source
 from rentfold.sources.tables import read_table
 
@@ -74,8 +76,14 @@ def estimate_cardinalities(raw: DataFrame, source: Source) -> DataFrame:
 def find_key_violations(raw: DataFrame, source: Source) -> DataFrame:
     """The ids that are empty or repeated, and how their rows differ. Only those rows are compared in full."""
     rows = as_text(raw, source).selectExpr("*", f"{cleaned(source.key)} as record_id")
+    hot = hot_keys(rows, ["record_id"])
+    if tasks := tasks_for(raw):
+        scratch = Scratch(raw.sparkSession)
+        doubtful, _ = split(rows, may_repeat(rows, [["record_id"]], hot, tasks, scratch) | (rows.record_id == ""))
+        rows = scratch.table(doubtful)
+        tasks = tasks_for(rows)
     suspects = aggregate(rows, ["record_id"], "count(*) as row_count").where("row_count > 1 or record_id = ''")
-    involved = salted_lookup(rows, suspects, ["record_id"]).selectExpr(
+    involved = lookup(rows, suspects, ["record_id"], hot=hot, tasks=tasks).selectExpr(
         "record_id",
         "row_count",
         f"struct({', '.join(source.columns)}) as raw",

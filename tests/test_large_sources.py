@@ -60,3 +60,15 @@ def test_readings_without_copy_rival_or_unknown_unit_stay_in_the_task_that_read_
 def test_a_quality_run_of_large_sources_stores_no_uncompressed_rows(spark, check_as_large, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
     check_as_large("quality_run")
+
+
+def test_only_rows_with_doubtful_ids_are_searched_for_key_violations(spark, odd_tables, check_as_large, monkeypatch):
+    joined = []
+
+    def counted_lookup(rows, *arguments, **options):
+        joined.append(rows.count())
+        return joins.lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr("rentfold.plans.quality.profiles.lookup", counted_lookup)
+    check_as_large("source_key_violations")
+    assert joined[-1] < len(odd_tables[METER_READINGS.raw_table]) * 0.75
