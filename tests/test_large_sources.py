@@ -5,6 +5,7 @@ import pytest
 from rentfold import queries
 from rentfold.operators import joins
 from rentfold.plans.portfolio import Extracts
+from rentfold.plans.quality.validation import distinct_rows
 from rentfold.sources.extracts import LEASES, METER_READINGS, PROPERTIES, UNITS
 from tests.support.results import assert_as_stated, rows_of
 
@@ -62,6 +63,18 @@ def test_a_quality_run_of_large_sources_stores_no_uncompressed_rows(spark, check
     check_as_large("quality_run")
 
 
+def test_the_rules_of_large_sources_are_counted_without_comparing_all_rows(odd_tables, check_as_large, monkeypatch):
+    compared = {}
+
+    def counted_distinct_rows(raw, source, *arguments):
+        compared[source] = raw.count()
+        return distinct_rows(raw, source, *arguments)
+
+    monkeypatch.setattr("rentfold.plans.portfolio.distinct_rows", counted_distinct_rows)
+    check_as_large("quality_rule_counts")
+    assert compared[METER_READINGS] < len(odd_tables[METER_READINGS.raw_table])
+
+
 def test_only_rows_with_doubtful_ids_are_searched_for_key_violations(spark, odd_tables, check_as_large, monkeypatch):
     joined = []
 
