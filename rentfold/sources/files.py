@@ -134,6 +134,7 @@ class OwnFolder:
     """A folder under a new random name. Nothing else can be in it, so it is safe to remove."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
         self.path = join_path(parent, f"{label}-{uuid.uuid4().hex}")
         self._file_system, self._location = _locate(spark, self.path)
 
@@ -141,6 +142,12 @@ class OwnFolder:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def hand_over(self, pattern: str, target: str) -> None:
+        """Give the one file here whose name fits the pattern its lasting path, on the same file system."""
+        (found,) = self._file_system.globStatus(_locate(self._spark, join_path(literal_glob(self.path), pattern))[1])
+        if not self._file_system.rename(found.getPath(), _locate(self._spark, target)[1]):
+            raise OSError(f"{target} could not be put in place.")
+
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
