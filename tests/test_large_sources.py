@@ -85,3 +85,19 @@ def test_only_rows_with_doubtful_ids_are_searched_for_key_violations(spark, odd_
     monkeypatch.setattr("rentfold.plans.quality.profiles.lookup", counted_lookup)
     check_as_large("source_key_violations")
     assert joined[-1] < len(odd_tables[METER_READINGS.raw_table]) * 0.75
+
+
+def test_sound_readings_without_copy_or_rival_stay_in_the_task_that_read_them(large):
+    place = ["reading_id", "spark_partition_id()"]
+    assert sorted(rows_of(large.sound(METER_READINGS), *place)) == sorted(rows_of(large.raw(METER_READINGS), *place))
+
+
+def test_readings_meet_their_units_in_bounded_tasks_without_being_sorted(large, capsys):
+    readings = large.accepted.at_units(large.raw(METER_READINGS), tasks=large.tasks(METER_READINGS))
+    readings.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert_in_bounded_tasks(readings)
+
+
+def test_the_figures_of_large_sources_are_as_stated(check_as_large):
+    check_as_large("mart_drift")
