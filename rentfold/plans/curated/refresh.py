@@ -1,8 +1,9 @@
 """Keeps the curated table current as deliveries arrive, recomputing only the properties that they affect.
 
 It is the same table that loading and publishing read. Each month folder is divided into shards of properties, and a
-refresh rewrites only the shards that it touches. The raw tables are sieved while they are scanned, so only the rows of
-affected properties are shuffled.
+refresh rewrites only the shards that it touches. Beside it, the monthly sums of every unit are kept. An affected
+property is summed up again from those, so one late row in a large building has only its own unit validated anew. The
+raw tables are sieved while they are scanned, so only the rows of such units are shuffled.
 
 New shards are first committed together with their deliveries, and then copied into place. A refresh that stops in
 between is finished by the next one.
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from rentfold.errors import SettingsError
 from rentfold.functions.text import cleaned
-from rentfold.operators.frames import computed_once, schema_of, union_all
+from rentfold.operators.frames import computed_once, schema_of, split, union_all
 from rentfold.operators.joins import lookup, salted_lookup
 from rentfold.operators.sieve import Sieve
 from rentfold.period import DEFAULT_PERIOD, Period
-from rentfold.plans.curated.kpis import KPI_TYPES, checked_kpis, read_curated
+from rentfold.plans.curated.kpis import KPI_TYPES, checked_kpis, read_curated, sum_by_unit
 from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.replay import with_delivered_rows
@@ -36,6 +37,8 @@ APPLIED_DELIVERIES = "applied_deliveries"
 DELIVERED_ROWS = "delivered_rows"
 PENDING_KPIS = "pending_kpis"
 PENDING_PROPERTIES = "pending_properties"
+UNIT_SUMS = "unit_sums"
+REVISED_UNIT_SUMS = "revised_unit_sums"
 
 LEAST_SHARDS = 16
 PROPERTIES_PER_SHARD = 100_000
@@ -52,27 +55,41 @@ def _with_ids(extracts: Extracts, source: Source, ids: DataFrame, scratch: Scrat
     return salted_lookup(scratch.table(passed), ids.distinct(), ["id"], "left_semi").drop("id")
 
 
-def affected_properties(known: Extracts, new_rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `id` of every property whose figures change if the new rows join the `known` ones.
+def _parents_touched(
+    known: Extracts, new_rows: DataFrame, scratch: Scratch, source: Source, *more_ids: DataFrame
+) -> DataFrame:
+    new = source_rows(new_rows, source)
+    earlier = _with_ids(known, source, union_all([_ids(new, source.key), *more_ids]), scratch)
+    return _ids(new.unionByName(earlier), source.parent.key)
+
+
+def affected_units(known: Extracts, new_rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `id` of every unit whose sums change if the new rows join the `known` ones.
 
     A new row can change its own verdict and that of every row with its id, wherever that row belongs. Overlaps and
-    competing readings stay within a unit, so they add no further property.
+    competing readings stay within a unit, so they add no further one.
     """
+    searches = [partial(_parents_touched, known, new_rows, scratch, source) for source in UNIT_CHILDREN]
+    return scratch.table(union_all(side_by_side(scratch.spark, *searches)).distinct())
 
-    def parents_touched(source: Source, *more_ids: DataFrame) -> DataFrame:
-        new = source_rows(new_rows, source)
-        earlier = _with_ids(known, source, union_all([_ids(new, source.key), *more_ids]), scratch)
-        return scratch.table(_ids(new.unionByName(earlier), source.parent.key).distinct())
 
-    unit_ids = side_by_side(scratch.spark, *(partial(parents_touched, source) for source in UNIT_CHILDREN))
+def affected_properties(
+    known: Extracts, new_rows: DataFrame, scratch: Scratch, unit_ids: DataFrame | None = None
+) -> DataFrame:
+    """The `id` of every property whose figures change with the new rows. The `affected_units` may be given."""
+    if unit_ids is None:
+        unit_ids = affected_units(known, new_rows, scratch)
     new_properties = _ids(source_rows(new_rows, PROPERTIES), PROPERTIES.key)
-    return scratch.table(new_properties.union(parents_touched(UNITS, *unit_ids)).distinct())
+    return scratch.table(new_properties.union(_parents_touched(known, new_rows, scratch, UNITS, unit_ids)).distinct())
 
 
-def narrowed_to(extracts: Extracts, property_ids: DataFrame, scratch: Scratch) -> Extracts:
+def narrowed_to(
+    extracts: Extracts, property_ids: DataFrame, scratch: Scratch, unit_ids: DataFrame | None = None
+) -> Extracts:
     """The raw rows that decide the figures of the given properties: their own, and all that share an id with those.
 
-    Other rows that slip through do no harm, since they belong to none of these properties.
+    Other rows that slip through do no harm, since they belong to none of these properties. With `unit_ids`, the
+    leases, orders and readings are only those that decide the sums of these units.
     """
 
     def with_rivals(source: Source, parent_ids: Sieve) -> DataFrame:
@@ -81,19 +98,24 @@ def narrowed_to(extracts: Extracts, property_ids: DataFrame, scratch: Scratch) -
         is_own = parent_ids.passes("parent_id")
         own_ids = Sieve(raw.where(is_own).where("id <> ''"), scratch)
         # Own rows without an id are needed too: such a reading still competes for its unit's month.
-        return scratch.table(raw.where(is_own | own_ids.passes("id")).drop("id", "parent_id"))
+        return scratch.table(split(raw, is_own | own_ids.passes("id"))[0].drop("id", "parent_id"))
 
     properties, units = side_by_side(
         scratch.spark,
         lambda: scratch.table(_with_ids(extracts, PROPERTIES, property_ids, scratch)),
         lambda: with_rivals(UNITS, Sieve(property_ids, scratch)),
     )
-    of_units = Sieve(_ids(units, "unit_id"), scratch)
+    of_units = Sieve(_ids(units, "unit_id") if unit_ids is None else unit_ids, scratch)
     children = side_by_side(scratch.spark, *(partial(with_rivals, source, of_units) for source in UNIT_CHILDREN))
     rows = {PROPERTIES: properties, UNITS: units, **dict(zip(UNIT_CHILDREN, children, strict=True))}
     return Extracts(rows.get, extracts.period)
 
 
+def _revised(unit_sums: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The sums, with all months of each revised unit replaced."""
+    return unit_sums.join(revisions.select("unit_id").distinct(), "unit_id", "left_anti").unionByName(revisions)
+
+
 class CuratedRefresh:
     """The curated table and the staged properties of one output folder, and the deliveries that they have taken in."""
 
@@ -106,7 +128,7 @@ class CuratedRefresh:
         months, held = self.extracts.period.months, self.store.notes.get("months")
         if held not in (None, months):
             raise SettingsError(f"{self.layout.root} holds the months {held}; use a new folder for {months}.")
-        if not held or not exists(self.spark, self._build_mark()):
+        if UNIT_SUMS not in self.store or not exists(self.spark, self._build_mark()):
             self._build()
         elif self.store.notes["pending_shards"]:
             self._put_in_place()
@@ -145,17 +167,31 @@ class CuratedRefresh:
 
     def _build(self) -> None:
         accepted, period = self._known_rows().accepted, self.extracts.period
-        kpis = checked_kpis(accepted)
+        unit_sums = sum_by_unit(accepted)
+        # The new build has no mark until it is whole, so a run that stops from here on builds again.
+        self.store.commit(
+            self.store.replace(UNIT_SUMS, unit_sums),
+            self.store.replace(REVISED_UNIT_SUMS, unit_sums.limit(0)),
+            build=uuid.uuid4().hex,
+        )
+        kpis = checked_kpis(accepted, self.store.read(UNIT_SUMS))
         shards = max(LEAST_SHARDS, kpis.count() // len(period) // PROPERTIES_PER_SHARD)
-        self.store.commit(build=uuid.uuid4().hex, months=period.months, shards=shards, pending_shards=[])
+        self.store.commit(months=period.months, shards=shards, pending_shards=[])
         self._write(kpis, accepted.properties, "static")
         publish_json(self.spark, self._build_mark(), {"shards": shards})
 
     def _commit(self, new_rows: DataFrame, scratch: Scratch) -> None:
         known = self._known_rows()
-        affected = affected_properties(known, new_rows, scratch)
-        accepted = narrowed_to(with_delivered_rows(known, new_rows), affected, scratch).accepted
-        shards = self._shards_of(affected, "id")
+        units = affected_units(known, new_rows, scratch)
+        affected = affected_properties(known, new_rows, scratch, units)
+        narrowed = narrowed_to(with_delivered_rows(known, new_rows), affected, scratch, units)
+        accepted, shards = narrowed.accepted, self._shards_of(affected, "id")
+
+        # A unit that has lost all its rows keeps one without a month, which hides its earlier sums.
+        summed = scratch.table(units.selectExpr("id as unit_id").join(sum_by_unit(accepted), "unit_id", "left"))
+        revisions = _revised(self.store.read(REVISED_UNIT_SUMS), summed)
+        as_built = Sieve(_ids(narrowed.raw(UNITS), "unit_id"), scratch).passing(self.store.read(UNIT_SUMS), "unit_id")
+        unit_sums = _revised(as_built, revisions).where("month is not null")
 
         # An affected property that is no longer accepted has no recomputed rows, and so drops out.
         def merged(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
@@ -163,11 +199,12 @@ class CuratedRefresh:
             return untouched.unionByName(recomputed)
 
         stored = self.spark.read.schema(schema_of({**KPI_TYPES, "shard": "int"})).parquet(self.layout.curated)
-        kpis = merged(stored.where(F.col("shard").isin(shards)).drop("shard"), checked_kpis(accepted))
+        kpis = merged(stored.where(F.col("shard").isin(shards)).drop("shard"), checked_kpis(accepted, unit_sums))
         properties = merged(read_staging(self.spark, self.layout, PROPERTIES), accepted.properties)
         self.store.commit(
             self.store.replace(PENDING_KPIS, kpis),
             self.store.replace(PENDING_PROPERTIES, properties),
+            self.store.replace(REVISED_UNIT_SUMS, revisions),
             self.store.append(DELIVERED_ROWS, new_rows),
             self.store.append(APPLIED_DELIVERIES, new_rows.select("delivery_id").distinct()),
             pending_shards=shards,

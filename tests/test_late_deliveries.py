@@ -7,13 +7,13 @@ import pytest
 
 from rentfold import queries
 from rentfold.period import Period
-from rentfold.plans.curated.kpis import curate, read_curated
+from rentfold.plans.curated.kpis import build_kpis, curate, read_curated
 from rentfold.plans.curated.lake import LAKE_PREFIX, own_table_name, register_lake
-from rentfold.plans.curated.refresh import CuratedRefresh
+from rentfold.plans.curated.refresh import CuratedRefresh, narrowed_to
 from rentfold.plans.mart.lake_check import LakeVerdict, read_lake_comparison, verify_lake
 from rentfold.plans.mart.load import load_mart, prepare_load
 from rentfold.sources.datasets import write_months
-from rentfold.sources.extracts import SOURCES
+from rentfold.sources.extracts import SOURCES, WORK_ORDERS
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.small_portfolio import JANUARY, MARCH, MART, RAW, raw_with
 from tests.support.tables import csv_bytes, extracts_of, file_contents, frame, write_tables
@@ -73,6 +73,32 @@ def test_a_refresh_leaves_other_shards_alone_and_recovers_from_a_close_in_betwee
     assert_same_rows(rows_of(read_curated(spark, layout)), refreshed)
 
 
+def test_a_refresh_validates_only_the_units_that_late_rows_touch(spark, layout, monkeypatch):
+    # A second made-up delivery: rivals for all that 04-a and 02-a had, and for the unit 01-c.
+    rivals = {
+        "properties": [("06", "Far Shed", "Ålvik")],
+        "units": [("01-c", "06", "40", "0")],
+        "leases": [("L9", "nowhere", "2026-01-01", "", "1")],
+        "work_orders": [("W9", "nowhere", "2026-01-05", "", "LOW", "", "5", "OPEN")],
+        "meter_readings": [("R3", "nowhere", "2026-01-01", "1")],
+    }
+    later = [(2, s.filename, FILES[0][2], csv_bytes(s.columns, rivals[s.name])) for s in SOURCES]
+    validated = set()
+
+    def watched_narrowed_to(*arguments):
+        narrowed = narrowed_to(*arguments)
+        validated.update(rows_of(narrowed.raw(WORK_ORDERS), "work_order_id"))
+        return narrowed
+
+    monkeypatch.setattr("rentfold.plans.curated.refresh.narrowed_to", watched_narrowed_to)
+    for files in (FILES, later):
+        CuratedRefresh(spark, extracts_of(spark, RAW, ONE_MONTH), layout).take_in(frame(spark, files, "extract_files"))
+
+    assert validated == {("W5",), ("W6",), ("W9",)}
+    together = extracts_of(spark, raw_with(**{name: DELIVERED[name] + rivals[name] for name in rivals}), ONE_MONTH)
+    assert_same_rows(rows_of(read_curated(spark, layout)), rows_of(build_kpis(together.accepted)))
+
+
 def test_a_lake_with_swapped_figures_and_a_lost_month_fails_its_check(spark, tmp_path, layout):
     quarter, empty_mart = Period(JANUARY, MARCH), dict.fromkeys(MART, [])
     prepare_load(spark, write_tables(tmp_path / "data", RAW | empty_mart), quarter, layout.root)
