@@ -8,7 +8,8 @@ from rentfold.errors import DataCheckError
 from rentfold.functions.measures import IS_COMPLIANT
 from rentfold.functions.parsing import EARLIEST_DATE, LATEST_DATE
 from rentfold.functions.text import cleaned, identifier
-from rentfold.operators.frames import aggregate, schema_of, union_all
+from rentfold.operators.frames import aggregate, dealt, schema_of, union_all
+from rentfold.runtime import tasks_for
 from rentfold.sources.datasets import read_csv, write_csv
 from rentfold.sources.extracts import EXTRAS, WORK_ORDERS, Source
 from rentfold.sources.layout import Layout
@@ -56,12 +57,21 @@ def _has_bad_value(source: Source) -> str:
     return " or ".join(faults)
 
 
+def _is_beyond_doubt(rows: DataFrame, tasks: int) -> bool:
+    """Whether no row has a fault and no two ids share a hash. Only the hashes are shuffled."""
+    hashes = rows.selectExpr("xxhash64(source, id) as hash", f"is_bad or {cleaned('id')} = '' as is_faulty")
+    counts = aggregate(dealt(hashes, ["hash"], tasks), ["hash"], "sum(if(is_faulty, 2, 1)) > 1 as is_doubtful")
+    return not counts.where("is_doubtful").count()
+
+
 def check_staging(staged: Mapping[Source, DataFrame]) -> None:
     """Refuse missing or repeated ids and values that validation rules out. All sources share one pass."""
     rows = union_all(
         table.selectExpr(f"'{source.name}' as source", f"{source.key} as id", f"{_has_bad_value(source)} as is_bad")
         for source, table in staged.items()
     )
+    if (tasks := tasks_for(rows)) and _is_beyond_doubt(rows, tasks):
+        return
     findings = aggregate(
         rows,
         ["source"],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentfold import queries
 from rentfold.errors import DataCheckError, SettingsError
+from rentfold.operators.frames import aggregate
 from rentfold.period import Period
 from rentfold.plans.curated import backfill
 from rentfold.plans.curated.kpis import build_kpis, check_kpis, curate, curate_staging, read_curated
@@ -86,6 +87,22 @@ def test_staging_is_checked_for_what_validation_rules_out(spark, unit, complaint
         check_staging({UNITS: frame(spark, [unit], STAGED_UNITS)})
 
 
+def test_the_ids_of_large_staging_are_compared_as_text_only_in_doubt(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.rentfold.rowsPerTask": "10"})
+    units = [(str(number), "01", 5.0, 1) for number in range(30)]
+    faults = {"Repeated unit_id": units[0], "Missing unit_id": (None, "01", 5.0, 1), "values": ("a", "01", 5.0, 2)}
+    for complaint, unit in faults.items():
+        with pytest.raises(DataCheckError, match=f"{complaint} in 1 rows of staged units"):
+            check_staging({UNITS: frame(spark, [*units, unit], STAGED_UNITS)})
+
+    def hashes_only(rows, *arguments):
+        assert "string" not in dict(rows.dtypes).values()
+        return aggregate(rows, *arguments)
+
+    monkeypatch.setattr("rentfold.sources.staging.aggregate", hashes_only)
+    check_staging({UNITS: frame(spark, units, STAGED_UNITS)})
+
+
 def test_a_mistyped_optional_value_in_csv_staging_is_not_taken_for_a_missing_one(spark, tmp_path):
     layout = Layout(str(tmp_path), staging_format="csv")
     folder = Path(layout.staging(LEASES))
