@@ -33,9 +33,9 @@ def _sweep_starts(intervals: DataFrame, key: str, *carried: str, tasks: int = 0,
     ).selectExpr("*", "(starting > 1 or joins_earlier or joins_later) is true as overlapping")
 
 
-def overlapping_starts(intervals: DataFrame, key: str) -> DataFrame:
+def overlapping_starts(intervals: DataFrame, key: str, tasks: int = 0, hot: HotKeys = ()) -> DataFrame:
     """The pairs of key and start date whose intervals all share a day with another interval."""
-    return _sweep_starts(intervals, key).where("overlapping").select(key, "start_date")
+    return _sweep_starts(intervals, key, tasks=tasks, hot=hot).where("overlapping").select(key, "start_date")
 
 
 def without_overlaps(intervals: DataFrame, key: str, tasks: int = 0, hot: HotKeys = ()) -> DataFrame:

@@ -208,7 +208,7 @@ def judge(
 
 def _with_overlap_reasons(leases: DataFrame, hot: HotKeys, tasks: int) -> DataFrame:
     """Reject the leases that overlap. Only leases without any other reason can overlap or be overlapped."""
-    overlapping = overlapping_starts(leases.where("reason_code is null"), "unit_id")
+    overlapping = overlapping_starts(leases.where("reason_code is null"), "unit_id", tasks, hot)
     marked = overlapping.selectExpr("*", f"'{rules.OVERLAPPING_LEASE}' as overlap")
     return lookup(leases, marked, ["unit_id", "start_date"], "left", hot, tasks).selectExpr(
         "* except (reason_code, overlap)", "coalesce(reason_code, overlap) as reason_code"

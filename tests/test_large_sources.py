@@ -101,3 +101,17 @@ def test_readings_meet_their_units_in_bounded_tasks_without_being_sorted(large,
 
 def test_the_figures_of_large_sources_are_as_stated(check_as_large):
     check_as_large("mart_drift")
+
+
+def test_the_withheld_amounts_of_large_sources_are_found_without_comparing_all_rows(
+    odd_tables, check_as_large, monkeypatch
+):
+    compared = {}
+
+    def counted_distinct_rows(raw, source, *arguments):
+        compared[source] = raw.count()
+        return distinct_rows(raw, source, *arguments)
+
+    monkeypatch.setattr("rentfold.plans.portfolio.distinct_rows", counted_distinct_rows)
+    check_as_large("quarantine_impact")
+    assert compared[METER_READINGS] < len(odd_tables[METER_READINGS.raw_table])
