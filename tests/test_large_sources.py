@@ -5,6 +5,7 @@ import pytest
 from rentfold import queries
 from rentfold.operators import joins
 from rentfold.plans.portfolio import Extracts
+from rentfold.plans.quality.repair import _rejected
 from rentfold.plans.quality.validation import distinct_rows
 from rentfold.sources.extracts import LEASES, METER_READINGS, PROPERTIES, UNITS
 from tests.support.results import assert_as_stated, rows_of
@@ -115,3 +116,14 @@ def test_the_withheld_amounts_of_large_sources_are_found_without_comparing_all_r
     monkeypatch.setattr("rentfold.plans.portfolio.distinct_rows", counted_distinct_rows)
     check_as_large("quarantine_impact")
     assert compared[METER_READINGS] < len(odd_tables[METER_READINGS.raw_table])
+
+
+def test_rows_to_repair_are_found_without_joining_sound_rows_to_their_units(large, monkeypatch):
+    joined = []
+
+    def counted_lookup(rows, *arguments):
+        joined.append(rows.count())
+        return joins.lookup(rows, *arguments)
+
+    monkeypatch.setattr("rentfold.plans.quality.validation.lookup", counted_lookup)
+    assert _rejected(large, METER_READINGS).count() == 0 and max(joined) == 0
