@@ -49,17 +49,18 @@ def _ids(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"{cleaned(column)} as id").where("id <> ''")
 
 
-def _with_ids(extracts: Extracts, source: Source, ids: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_ids(raw: DataFrame, source: Source, ids: DataFrame, scratch: Scratch) -> DataFrame:
     """Exactly the raw rows with one of the ids. The join sees only what a sieve lets through."""
-    passed = Sieve(ids, scratch).passing(extracts.raw(source).selectExpr("*", f"{cleaned(source.key)} as id"), "id")
+    passed = Sieve(ids, scratch).passing(raw.selectExpr("*", f"{cleaned(source.key)} as id"), "id")
     return salted_lookup(scratch.table(passed), ids.distinct(), ["id"], "left_semi").drop("id")
 
 
 def _parents_touched(
     known: Extracts, new_rows: DataFrame, scratch: Scratch, source: Source, *more_ids: DataFrame
 ) -> DataFrame:
-    new = source_rows(new_rows, source)
-    earlier = _with_ids(known, source, union_all([_ids(new, source.key), *more_ids]), scratch)
+    links = [source.key, source.parent.key]
+    new, raw = source_rows(new_rows, source).select(links), known.raw(source).select(links)
+    earlier = _with_ids(raw, source, union_all([_ids(new, source.key), *more_ids]), scratch)
     return _ids(new.unionByName(earlier), source.parent.key)
 
 
@@ -102,7 +103,7 @@ def narrowed_to(
 
     properties, units = side_by_side(
         scratch.spark,
-        lambda: scratch.table(_with_ids(extracts, PROPERTIES, property_ids, scratch)),
+        lambda: scratch.table(_with_ids(extracts.raw(PROPERTIES), PROPERTIES, property_ids, scratch)),
         lambda: with_rivals(UNITS, Sieve(property_ids, scratch)),
     )
     of_units = Sieve(_ids(units, "unit_id") if unit_ids is None else unit_ids, scratch)
@@ -139,7 +140,7 @@ class CuratedRefresh:
         if APPLIED_DELIVERIES in self.store:
             files = lookup(files, self.store.read(APPLIED_DELIVERIES), ["delivery_id"], "left_anti")
         with Scratch(self.spark) as scratch:
-            new_rows = scratch.table(complete_delivery_rows(files))
+            new_rows = scratch.table_by(complete_delivery_rows(files), "filename")
             if not new_rows.isEmpty():
                 self._commit(new_rows, scratch)
                 self._put_in_place()

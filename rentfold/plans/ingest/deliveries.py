@@ -97,11 +97,10 @@ def file_verdicts(files: DataFrame) -> DataFrame:
 
 
 def complete_delivery_rows(files: DataFrame) -> DataFrame:
-    """The `text_rows` of the deliveries whose five files are all ok."""
-    passed = inspect_files(files).where("status = 'ok'")
-    counts = aggregate(passed, ["delivery_id"], "count(*) as files_ok")
-    complete = counts.where(f"files_ok = {len(SOURCES)}").select("delivery_id")
-    return text_rows(passed.join(complete, "delivery_id", "left_semi"), "delivery_id")
+    """The `text_rows` of the deliveries whose five files are all ok. Each file is read and inspected once."""
+    passed = inspect_files(files.where("delivery_id is not null")).where("status = 'ok'")
+    counted = passed.selectExpr("*", "count(*) over (partition by delivery_id) as files_ok")
+    return text_rows(counted.where(f"files_ok = {len(SOURCES)}"), "delivery_id")
 
 
 def find_resent_deliveries(files: DataFrame) -> DataFrame:

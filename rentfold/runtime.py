@@ -182,6 +182,12 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def table_by(self, rows: DataFrame, column: str) -> DataFrame:
+        """A `table` with a folder for each of a column's few values, so that a filter on one reads no others."""
+        path = self.new_path()
+        rows.write.partitionBy(column).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
 
 def measured(rows: DataFrame) -> DataFrame:
     """A scratch table that lasts as long as the application, for rows that a returned result still reads.

@@ -1,5 +1,6 @@
 """Late deliveries reach the curated table, the mart and the lake, and a lake that lags is found out."""
 
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,11 +10,15 @@ from rentfold import queries
 from rentfold.period import Period
 from rentfold.plans.curated.kpis import build_kpis, curate, read_curated
 from rentfold.plans.curated.lake import LAKE_PREFIX, own_table_name, register_lake
-from rentfold.plans.curated.refresh import CuratedRefresh, narrowed_to
+from rentfold.plans.curated.refresh import CuratedRefresh, affected_properties, narrowed_to
+from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
 from rentfold.plans.mart.lake_check import LakeVerdict, read_lake_comparison, verify_lake
 from rentfold.plans.mart.load import load_mart, prepare_load
+from rentfold.plans.portfolio import Extracts
+from rentfold.runtime import Scratch
 from rentfold.sources.datasets import write_months
 from rentfold.sources.extracts import SOURCES, WORK_ORDERS
+from rentfold.sources.tables import read_table
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.small_portfolio import JANUARY, MARCH, MART, RAW, raw_with
 from tests.support.tables import csv_bytes, extracts_of, file_contents, frame, write_tables
@@ -99,6 +104,36 @@ def test_a_refresh_validates_only_the_units_that_late_rows_touch(spark, layout,
     assert_same_rows(rows_of(read_curated(spark, layout)), rows_of(build_kpis(together.accepted)))
 
 
+def test_delivered_files_are_read_once_to_find_the_complete_deliveries_and_their_rows(spark, tmp_path, capsys):
+    incomplete = [(2, *file[1:]) for file in FILES[:-1]]
+    data_dir = write_tables(tmp_path, {"extract_files": FILES + incomplete})
+    rows = complete_delivery_rows(read_table(spark, data_dir, "extract_files"))
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    expected = [(1, source.filename, list(row)) for source in SOURCES for row in DELIVERED[source.name]]
+    assert sorted(map(tuple, rows.drop("record_number").collect())) == sorted(expected)
+
+
+def test_the_delivered_rows_of_one_source_are_read_without_those_of_the_others(spark, layout, monkeypatch, capsys):
+    monkeypatch.setattr(CuratedRefresh, "start", lambda _: None)
+    monkeypatch.setattr(CuratedRefresh, "_put_in_place", lambda _: None)
+    monkeypatch.setattr(CuratedRefresh, "_commit", lambda _, rows, scratch: source_rows(rows, WORK_ORDERS).explain())
+    CuratedRefresh(spark, extracts_of(spark, RAW), layout).take_in(frame(spark, FILES, "extract_files"))
+    assert re.search(rf"PartitionFilters: \[[^]]*{WORK_ORDERS.filename}", capsys.readouterr().out)
+
+
+def test_affected_properties_are_found_from_the_ids_of_the_raw_rows_alone(spark, tmp_path):
+    stored = Extracts.from_tables(spark, write_tables(tmp_path, RAW))
+
+    def with_unreadable_values(source):
+        columns = [name if name.endswith("_id") else f"string(raise_error({name}))" for name in source.columns]
+        return stored.raw(source).selectExpr(*columns).toDF(*source.columns)
+
+    late = spark.sql("select 'meter_readings.csv' as filename, array('R3', '01-b', '2026-02-01', '5') as field_values")
+    affected = affected_properties(Extracts(with_unreadable_values), late, Scratch(spark))
+    assert_same_rows(rows_of(affected), [("01",), ("02",)])
+
+
 def test_a_lake_with_swapped_figures_and_a_lost_month_fails_its_check(spark, tmp_path, layout):
     quarter, empty_mart = Period(JANUARY, MARCH), dict.fromkeys(MART, [])
     prepare_load(spark, write_tables(tmp_path / "data", RAW | empty_mart), quarter, layout.root)
