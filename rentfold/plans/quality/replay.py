@@ -1,18 +1,22 @@
 """Revalidation after new deliveries: late parents release their children, late rivals revoke accepted rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentfold.functions.text import cleaned
-from rentfold.operators.frames import aggregate, union_all
+from rentfold.operators.frames import aggregate, split, union_all
+from rentfold.operators.sieve import Sieve
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
 from rentfold.plans.portfolio import Extracts
 from rentfold.plans.quality.diagnostics import reasons_by_id
+from rentfold.plans.quality.rules import DUPLICATE_ID, EXACT_DUPLICATE
 from rentfold.plans.quality.run import stage_extracts
-from rentfold.runtime import measured, new_run_id
-from rentfold.sources.extracts import SOURCES, Source
+from rentfold.runtime import Scratch, measured, new_run_id, side_by_side
+from rentfold.sources.extracts import LEASES, PROPERTIES, SOURCES, UNIT_CHILDREN, UNITS, Source
 from rentfold.sources.layout import Layout
-from rentfold.sources.staging import read_quarantine, read_staging
+from rentfold.sources.staging import read_quarantine
 from rentfold.sources.tables import read_table
 
 
@@ -21,17 +25,48 @@ def with_delivered_rows(extracts: Extracts, delivered: DataFrame) -> Extracts:
     return Extracts(lambda source: union_all([extracts.raw(source), source_rows(delivered, source)]), extracts.period)
 
 
-def _changed_verdicts(spark: SparkSession, before: Extracts, layout: Layout, source: Source) -> DataFrame:
-    sightings = union_all(
-        [
-            before.verdicts(source).selectExpr("record_id", "true as was_known", "reason_code is null as was_accepted"),
-            read_staging(spark, layout, source).selectExpr(f"{source.key} as record_id", "true as is_accepted"),
-        ]
-    )
-    flags = [f"any({flag} is true) as {flag}" for flag in ("was_known", "was_accepted", "is_accepted")]
-    changed = aggregate(sightings, ["record_id"], *flags).where("was_accepted <> is_accepted")
-    rejected = read_quarantine(spark, layout, source).selectExpr(f"{cleaned(source.key)} as record_id", "reason_code")
-    return changed.join(reasons_by_id(rejected, "record_id"), "record_id", "left").selectExpr(
+def _stored_by_source(delivered: DataFrame) -> DataFrame:
+    """The text rows in a table per source, so that each is read alone. Unlike a partitioned write, it needs no sort."""
+
+    def stored(source: Source) -> DataFrame:
+        values = measured(delivered.where(f"filename = '{source.filename}'").select("field_values"))
+        return values.selectExpr(f"'{source.filename}' as filename", "field_values")
+
+    return union_all(side_by_side(delivered.sparkSession, *(partial(stored, source) for source in SOURCES)))
+
+
+def _unsettled_rows(extracts: Extracts, new_units: DataFrame, layout: Layout, source: Source) -> DataFrame:
+    """The raw leases, orders or readings that may be rejected with or without the deliveries. All others pass both.
+
+    Deliveries take no fault, copy or rival away, so a row that had one has its id in the new quarantine. Any other row
+    was rejected only if its unit is among the `new_units`, or if it overlapped a lease that now has a rival. Both
+    sides of every conflict are therefore kept, and these rows get the same verdicts alone as among all.
+    """
+    raw = extracts.raw(source)
+    rejected, scratch = read_quarantine(raw.sparkSession, layout, source), Scratch(raw.sparkSession)
+    # The prefix tells a unit from a row with the same id.
+    record_id, unit_id = cleaned(source.key), f"concat('unit ', {cleaned(UNITS.key)})"
+    ids = [rejected.selectExpr(f"{record_id} as id"), new_units.selectExpr(f"{unit_id} as id")]
+    if source is LEASES:
+        ids.append(rejected.where(f"contains(reason_code, '{DUPLICATE_ID}')").selectExpr(f"{unit_id} as id"))
+    sieve = Sieve(union_all(ids), scratch)
+    return scratch.table(split(raw, sieve.passes(record_id) | sieve.passes(unit_id))[0])
+
+
+def _earlier_verdicts(before: Extracts, source: Source, parents: DataFrame | None = None) -> DataFrame:
+    return before.verdicts(source, parents).selectExpr("record_id", "reason_code is null as was_accepted")
+
+
+def _changed_verdicts(earlier: DataFrame, delivered: DataFrame, layout: Layout, source: Source) -> DataFrame:
+    record_id = f"{cleaned(source.key)} as record_id"
+    sightings = [earlier.selectExpr("*", "true as was_known"), source_rows(delivered, source).selectExpr(record_id)]
+    flags = [f"any({flag} is true) as {flag}" for flag in ("was_known", "was_accepted")]
+    ids = aggregate(union_all(sightings), ["record_id"], *flags)
+    rejected = read_quarantine(earlier.sparkSession, layout, source).selectExpr(record_id, "reason_code")
+    # Every row is staged or quarantined, so an id is staged if the quarantine holds at most its further copies.
+    is_accepted = f"(reason_code is null or reason_code = '{EXACT_DUPLICATE}')"
+    compared = ids.join(reasons_by_id(rejected, "record_id"), "record_id", "left")
+    return compared.where(f"was_accepted <> {is_accepted}").selectExpr(
         f"'{source.name}' as source",
         "record_id",
         "case when was_accepted then 'revoked' when was_known then 'released' else 'added' end as change_type",
@@ -42,9 +77,24 @@ def _changed_verdicts(spark: SparkSession, before: Extracts, layout: Layout, sou
 def replay_with_deliveries(extracts: Extracts, files: DataFrame, layout: Layout) -> DataFrame:
     """Rewrite staging and quarantine with the complete deliveries included, and list the ids whose verdict changed."""
     spark = files.sparkSession
-    delivered = measured(complete_delivery_rows(files))
-    stage_extracts(spark, with_delivered_rows(extracts, delivered), layout, new_run_id())
-    return union_all(_changed_verdicts(spark, extracts, layout, source) for source in SOURCES)
+    delivered = _stored_by_source(measured(complete_delivery_rows(files)))
+    together = with_delivered_rows(extracts, delivered)
+    stage_extracts(spark, together, layout, new_run_id())
+
+    property_changes = _changed_verdicts(_earlier_verdicts(extracts, PROPERTIES), delivered, layout, PROPERTIES)
+    units = measured(_earlier_verdicts(extracts, UNITS))
+    unit_changes = measured(_changed_verdicts(units, delivered, layout, UNITS))
+    earlier_units = units.where("was_accepted").selectExpr("record_id as unit_id")
+    new_units = unit_changes.where("change_type <> 'revoked'").selectExpr("record_id as unit_id")
+    unsettled = Extracts(partial(_unsettled_rows, extracts, new_units, layout), extracts.period)
+
+    def child_changes(source: Source) -> DataFrame:
+        # A source that fits into one task is not worth a sieve.
+        before = unsettled if together.tasks(source) else extracts
+        return _changed_verdicts(_earlier_verdicts(before, source, earlier_units), delivered, layout, source)
+
+    children = side_by_side(spark, *(partial(child_changes, source) for source in UNIT_CHILDREN))
+    return union_all([property_changes, unit_changes, *children])
 
 
 def quarantine_replay(
