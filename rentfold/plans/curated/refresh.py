@@ -10,6 +10,7 @@ between is finished by the next one.
 """
 
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from rentfold.operators.sieve import Sieve
 from rentfold.period import DEFAULT_PERIOD, Period
 from rentfold.plans.curated.kpis import KPI_TYPES, checked_kpis, read_curated, sum_by_unit
 from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
-from rentfold.plans.portfolio import Extracts
+from rentfold.plans.portfolio import Extracts, RowsBySource
 from rentfold.plans.quality.replay import with_delivered_rows
 from rentfold.runtime import Scratch, side_by_side
 from rentfold.sources.extracts import PROPERTIES, UNIT_CHILDREN, UNITS, Source
@@ -49,9 +50,9 @@ def _ids(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"{cleaned(column)} as id").where("id <> ''")
 
 
-def _with_ids(raw: DataFrame, source: Source, ids: DataFrame, scratch: Scratch) -> DataFrame:
-    """Exactly the raw rows with one of the ids. The join sees only what a sieve lets through."""
-    passed = Sieve(ids, scratch).passing(raw.selectExpr("*", f"{cleaned(source.key)} as id"), "id")
+def _with_ids(raw: DataFrame, source: Source, ids: DataFrame, sieve: Sieve, scratch: Scratch) -> DataFrame:
+    """Exactly the raw rows with one of the ids. The join sees only what the `sieve` of those ids lets through."""
+    passed = sieve.passing(raw.selectExpr("*", f"{cleaned(source.key)} as id"), "id")
     return salted_lookup(scratch.table(passed), ids.distinct(), ["id"], "left_semi").drop("id")
 
 
@@ -60,7 +61,8 @@ def _parents_touched(
 ) -> DataFrame:
     links = [source.key, source.parent.key]
     new, raw = source_rows(new_rows, source).select(links), known.raw(source).select(links)
-    earlier = _with_ids(raw, source, union_all([_ids(new, source.key), *more_ids]), scratch)
+    ids = union_all([_ids(new, source.key), *more_ids])
+    earlier = _with_ids(raw, source, ids, Sieve(ids, scratch), scratch)
     return _ids(new.unionByName(earlier), source.parent.key)
 
 
@@ -84,27 +86,41 @@ def affected_properties(
     return scratch.table(new_properties.union(_parents_touched(known, new_rows, scratch, UNITS, unit_ids)).distinct())
 
 
+def _ids_under(rows: RowsBySource, source: Source, parent_ids: Sieve) -> DataFrame:
+    """The ids of the rows that may belong to one of these parents."""
+    links = rows(source).selectExpr(source.key, f"{cleaned(source.parent.key)} as parent_id")
+    return _ids(parent_ids.passing(links, "parent_id"), source.key)
+
+
 def narrowed_to(
-    extracts: Extracts, property_ids: DataFrame, scratch: Scratch, unit_ids: DataFrame | None = None
+    extracts: Extracts,
+    property_ids: DataFrame,
+    scratch: Scratch,
+    unit_ids: DataFrame | None = None,
+    shared_ids: Callable[[Source, Sieve], DataFrame] | None = None,
 ) -> Extracts:
     """The raw rows that decide the figures of the given properties: their own, and all that share an id with those.
 
     Other rows that slip through do no harm, since they belong to none of these properties. With `unit_ids`, the
     leases, orders and readings are only those that decide the sums of these units.
+
+    `shared_ids` saves the scan for the ids of own rows. Given a source and a sieve of its parents, it must name every
+    id that an own row shares with another row, and may name more.
     """
+    shared_ids = shared_ids or partial(_ids_under, extracts.raw)
 
     def with_rivals(source: Source, parent_ids: Sieve) -> DataFrame:
         ids = [f"{cleaned(source.key)} as id", f"{cleaned(source.parent.key)} as parent_id"]
         raw = computed_once(extracts.raw(source).selectExpr("*", *ids), ["id", "parent_id"])
-        is_own = parent_ids.passes("parent_id")
-        own_ids = Sieve(raw.where(is_own).where("id <> ''"), scratch)
+        is_own, shared = parent_ids.passes("parent_id"), Sieve(shared_ids(source, parent_ids), scratch)
         # Own rows without an id are needed too: such a reading still competes for its unit's month.
-        return scratch.table(split(raw, is_own | own_ids.passes("id"))[0].drop("id", "parent_id"))
+        return scratch.table(split(raw, is_own | shared.passes("id"))[0].drop("id", "parent_id"))
 
+    of_properties = Sieve(property_ids, scratch)
     properties, units = side_by_side(
         scratch.spark,
-        lambda: scratch.table(_with_ids(extracts.raw(PROPERTIES), PROPERTIES, property_ids, scratch)),
-        lambda: with_rivals(UNITS, Sieve(property_ids, scratch)),
+        lambda: scratch.table(_with_ids(extracts.raw(PROPERTIES), PROPERTIES, property_ids, of_properties, scratch)),
+        lambda: with_rivals(UNITS, of_properties),
     )
     of_units = Sieve(_ids(units, "unit_id") if unit_ids is None else unit_ids, scratch)
     children = side_by_side(scratch.spark, *(partial(with_rivals, source, of_units) for source in UNIT_CHILDREN))
@@ -112,9 +128,9 @@ def narrowed_to(
     return Extracts(rows.get, extracts.period)
 
 
-def _revised(unit_sums: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The sums, with all months of each revised unit replaced."""
-    return unit_sums.join(revisions.select("unit_id").distinct(), "unit_id", "left_anti").unionByName(revisions)
+def _revised(unit_sums: DataFrame, units: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The sums, with all months of the `units` replaced by their `revisions`."""
+    return unit_sums.join(units, "unit_id", "left_anti").unionByName(revisions)
 
 
 class CuratedRefresh:
@@ -123,6 +139,8 @@ class CuratedRefresh:
     def __init__(self, spark: SparkSession, extracts: Extracts, layout: Layout):
         self.spark, self.extracts, self.layout = spark, extracts, layout
         self.store = TableStore(spark, layout.deliveries)
+        # The known rows that may share an id, from a build until the next deliveries are committed.
+        self._doubtful: RowsBySource | None = None
 
     def start(self) -> None:
         """Build the table unless it is the one that the last refresh left, and finish a refresh that stopped."""
@@ -167,7 +185,9 @@ class CuratedRefresh:
         side_by_side(self.spark, partial(writer.parquet, self.layout.curated), stage_properties)
 
     def _build(self) -> None:
-        accepted, period = self._known_rows().accepted, self.extracts.period
+        known = self._known_rows()
+        accepted, period = known.accepted, known.period
+        accepted.store_properties()
         unit_sums = sum_by_unit(accepted)
         # The new build has no mark until it is whole, so a run that stops from here on builds again.
         self.store.commit(
@@ -180,19 +200,29 @@ class CuratedRefresh:
         self.store.commit(months=period.months, shards=shards, pending_shards=[])
         self._write(kpis, accepted.properties, "static")
         publish_json(self.spark, self._build_mark(), {"shards": shards})
+        self._doubtful = known.doubtful
 
     def _commit(self, new_rows: DataFrame, scratch: Scratch) -> None:
         known = self._known_rows()
+        doubtful, self._doubtful = self._doubtful or known.raw, None
+
+        # Of two rows with one id, either both are doubtful or one is new.
+        def shared_ids(source: Source, parent_ids: Sieve) -> DataFrame:
+            return _ids_under(doubtful, source, parent_ids).union(_ids(source_rows(new_rows, source), source.key))
+
         units = affected_units(known, new_rows, scratch)
         affected = affected_properties(known, new_rows, scratch, units)
-        narrowed = narrowed_to(with_delivered_rows(known, new_rows), affected, scratch, units)
+        narrowed = narrowed_to(with_delivered_rows(known, new_rows), affected, scratch, units, shared_ids)
         accepted, shards = narrowed.accepted, self._shards_of(affected, "id")
+        accepted.store_properties()
 
+        touched, earlier = units.selectExpr("id as unit_id"), self.store.read(REVISED_UNIT_SUMS)
         # A unit that has lost all its rows keeps one without a month, which hides its earlier sums.
-        summed = scratch.table(units.selectExpr("id as unit_id").join(sum_by_unit(accepted), "unit_id", "left"))
-        revisions = _revised(self.store.read(REVISED_UNIT_SUMS), summed)
+        summed = scratch.table(touched.join(sum_by_unit(accepted), "unit_id", "left"))
+        revisions = _revised(earlier, touched, summed)
+        revised_units = earlier.select("unit_id").union(touched).distinct()
         as_built = Sieve(_ids(narrowed.raw(UNITS), "unit_id"), scratch).passing(self.store.read(UNIT_SUMS), "unit_id")
-        unit_sums = _revised(as_built, revisions).where("month is not null")
+        unit_sums = _revised(as_built, revised_units, revisions).where("month is not null")
 
         # An affected property that is no longer accepted has no recomputed rows, and so drops out.
         def merged(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

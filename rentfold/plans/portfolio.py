@@ -86,6 +86,10 @@ class Portfolio:
     def meter_readings(self) -> DataFrame:
         return self.at_units(self.own_rows(METER_READINGS), tasks=self.tasks(METER_READINGS))
 
+    def store_properties(self) -> None:
+        """Compute the accepted properties now, for a job that goes on to read them in several Spark actions."""
+        self.properties = measured(self.properties)
+
     def store_units(self) -> None:
         """Compute the accepted units now, for a job that goes on to look them up in several Spark actions."""
         self.units = materialize(self.units)
@@ -125,6 +129,10 @@ class Extracts:
     def from_tables(cls, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> Extracts:
         return cls(lambda source: read_table(spark, data_dir, source.raw_table), period)
 
+    def doubtful(self, source: Source) -> DataFrame:
+        """The raw rows that may have a copy or a rival. Those of a large source are stored once it is validated."""
+        return self._screened(source)[0] if self.tasks(source) else self.raw(source)
+
     def sound(self, source: Source) -> DataFrame:
         """Rows that are valid but for their parent and, for leases, overlaps."""
         if not self.tasks(source):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from rentfold import queries
+from rentfold.operators.sieve import Sieve
 from rentfold.period import Period
 from rentfold.plans.curated.kpis import build_kpis, curate, read_curated
 from rentfold.plans.curated.lake import LAKE_PREFIX, own_table_name, register_lake
@@ -104,6 +105,43 @@ def test_a_refresh_validates_only_the_units_that_late_rows_touch(spark, layout,
     assert_same_rows(rows_of(read_curated(spark, layout)), rows_of(build_kpis(together.accepted)))
 
 
+def test_a_refresh_after_a_build_finds_all_rivals_without_searching_the_raw_tables_for_ids(
+    spark, tmp_path, layout, monkeypatch
+):
+    # Made-up faults: rivals under untouched and missing parents, a copy, and rows without an id.
+    order = ("2026-01-05", "", "LOW", "", "5", "OPEN")
+    faults = {
+        "units": [("01-c", "02", "40", "0"), ("04-b", None, "10", "1"), (None, "01", "5", "1")],
+        "leases": [("L9", None, "2026-01-01", "", "1")],
+        "work_orders": [(" W5", "02-a", *order), *[("W7", "01-b", *order)] * 2, ("W8", "01-b", *order), (None,) * 8],
+        "meter_readings": [(None, "01-b", "2026-01-15", "9")],
+    }
+    late_faults = {"units": [("04-b", "04", "10", "1")], "work_orders": [("W8", "", *order)]}
+    first = {name: rows + late_faults.get(name, []) for name, rows in DELIVERED.items()}
+    data_dir, searched = write_tables(tmp_path / "data", raw_with(**faults)), []
+    together = raw_with(**{name: rows + faults.get(name, []) for name, rows in first.items()})
+    expected = rows_of(build_kpis(extracts_of(spark, together, ONE_MONTH).accepted))
+
+    def watched_sieve(ids, scratch):
+        searched.extend(path for path in ids.inputFiles() if data_dir in path)
+        return Sieve(ids, scratch)
+
+    def take_in(number, rows):
+        files = [(number, s.filename, FILES[0][2], csv_bytes(s.columns, rows[s.name])) for s in SOURCES]
+        refresh.take_in(frame(spark, files, "extract_files"))
+        return rows_of(read_curated(spark, layout))
+
+    monkeypatch.setattr("rentfold.plans.curated.refresh.Sieve", watched_sieve)
+    refresh = CuratedRefresh(spark, Extracts.from_tables(spark, data_dir, ONE_MONTH), layout)
+    with monkeypatch.context() as as_large:
+        as_large.setattr("rentfold.plans.portfolio.tasks_for", lambda _: 2)
+        refresh.start()
+    assert_same_rows(take_in(1, first), expected)
+    assert not searched
+    # The rivals that the first delivery brought are unknown to the build, and must still be found.
+    assert_same_rows(take_in(2, DELIVERED), expected)
+
+
 def test_delivered_files_are_read_once_to_find_the_complete_deliveries_and_their_rows(spark, tmp_path, capsys):
     incomplete = [(2, *file[1:]) for file in FILES[:-1]]
     data_dir = write_tables(tmp_path, {"extract_files": FILES + incomplete})
