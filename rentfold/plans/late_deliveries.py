@@ -12,7 +12,7 @@ from rentfold.plans.mart.exports import export_reports
 from rentfold.plans.mart.load import load_mart
 from rentfold.plans.mart.model import Mart
 from rentfold.plans.portfolio import Extracts
-from rentfold.runtime import new_run_id, side_by_side
+from rentfold.runtime import measured, new_run_id, side_by_side
 from rentfold.sources.layout import Layout
 from rentfold.sources.mart_tables import DIM_PROPERTY, FACTS, TOTAL
 from rentfold.sources.run_lock import RunLock
@@ -48,7 +48,11 @@ def publish_late_deliveries(extracts: Extracts, files: DataFrame, layout: Layout
             mart.commit(mart.replace(FACTS_AT_CLOSE, at_close))
         refresh.take_in(files)
         mart = load_and_publish()
-        export_reports(mart.table(FACTS), mart.table(DIM_PROPERTY), layout, period)
+        # Every report scans its facts, so those of the period are picked out of the mart's history only once.
+        facts = measured(mart.table(FACTS).where(period.contains("month")))
+        export_reports(facts, mart.table(DIM_PROPERTY), layout, period)
+        # The export points the dashboard view at the facts that it was given, but the view covers all months.
+        mart.register_views()
     return mart
 
 

@@ -13,6 +13,7 @@ from rentfold.plans.curated.kpis import build_kpis, curate, read_curated
 from rentfold.plans.curated.lake import LAKE_PREFIX, own_table_name, register_lake
 from rentfold.plans.curated.refresh import CuratedRefresh, affected_properties, narrowed_to
 from rentfold.plans.ingest.deliveries import complete_delivery_rows, source_rows
+from rentfold.plans.mart.exports import export_reports
 from rentfold.plans.mart.lake_check import LakeVerdict, read_lake_comparison, verify_lake
 from rentfold.plans.mart.load import load_mart, prepare_load
 from rentfold.plans.portfolio import Extracts
@@ -21,7 +22,7 @@ from rentfold.sources.datasets import write_months
 from rentfold.sources.extracts import SOURCES, WORK_ORDERS
 from rentfold.sources.tables import read_table
 from tests.support.results import assert_same_rows, rows_of
-from tests.support.small_portfolio import JANUARY, MARCH, MART, RAW, raw_with
+from tests.support.small_portfolio import JANUARY, MARCH, MART, RAW, raw_with, stored_fact
 from tests.support.tables import csv_bytes, extracts_of, file_contents, frame, write_tables
 
 ONE_MONTH = Period(JANUARY, JANUARY)
@@ -60,6 +61,27 @@ def test_a_delivery_reaches_mart_lake_and_reports_although_the_run_stops_midway(
     assert b"New Yard" in b"".join(file_contents(layout.export("query_1")).values())
 
 
+def test_the_reports_do_not_each_search_the_history_and_still_get_every_fact(spark, tmp_path, layout, monkeypatch):
+    # Made-up faults in the stored mart: a fact in mid-month, which no load replaces, and one without a property.
+    mid_month = JANUARY.replace(day=15)
+    facts = [*MART["fact_property_month"], stored_fact("09", mid_month), stored_fact(None, mid_month)]
+    data_dir = write_tables(tmp_path / "data", {**RAW, **MART, "fact_property_month": facts, "extract_files": []})
+    searched = []
+
+    def watched_export(facts, *arguments):
+        searched.extend(path for path in facts.inputFiles() if data_dir in path)
+        return export_reports(facts, *arguments)
+
+    monkeypatch.setattr("rentfold.plans.late_deliveries.export_reports", watched_export)
+    queries.late_delivery_publish(spark, data_dir, ONE_MONTH, layout.root)
+
+    exported = spark.read.csv(layout.export("query_5"), header=True)
+    assert_same_rows(rows_of(exported, "month", "total_units"), [("2026-01-01", "6"), ("2026-01-15", "8")])
+    viewed = rows_of(spark.table("portfolio_dashboard"), "string(month)")
+    assert_same_rows(viewed, [("2025-12-01",), ("2026-01-01",), ("2026-01-15",)])
+    assert not searched
+
+
 def test_a_refresh_leaves_other_shards_alone_and_recovers_from_a_close_in_between(spark, layout):
     # Unlike 02, this property shares its shard with none that the delivery affects.
     extracts = extracts_of(spark, raw_with(properties=[("05", "Bystander", "Ålvik")]), ONE_MONTH)
